@@ -1,0 +1,63 @@
+"""Densely linked groups of nodes, found by parallel greedy merging for modularity."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablepulse.functions.measures import total
+from tablepulse.operators.graph import compose_labels, relabel
+from tablepulse.operators.joins import lookup
+from tablepulse.sources.scratch import materialize, materialize_measuring
+
+
+def communities(links: DataFrame, min_gain: float = 0.002, max_levels: int = 50) -> DataFrame:
+    """A community ``label`` for each ``node``.
+
+    ``links`` holds each link in both directions as ``src``, ``dst`` and a whole ``weight``. At
+    each level every group names the partner it is most tightly linked with, and moves there if
+    that partner is the larger one and stays put itself. Then the merged groups become the nodes of
+    the next, smaller graph. Only linked groups ever merge, and ties are broken by hash, so the
+    same graph gives the same grouping.
+
+    Merging ends when all wanted moves together would add less than ``min_gain`` to the modularity.
+    """
+    links, sums = materialize_measuring(links, weight=total("weight"))
+    levels = []
+    for _ in range(max_levels):
+        wishes, wanted = materialize_measuring(_wishes(links, sums["weight"]), gain=total("gain"))
+        staying = wishes.where(F.col("partner").isNull()).select(F.col("node").alias("host"))
+        destination = F.coalesce("partner", "node")
+        labels = wishes.join(staying, destination == F.col("host"), "left").select(
+            "node", F.coalesce("host", "node").alias("label")
+        )
+        levels.append(labels)
+        if wanted["gain"] < min_gain:
+            break
+        merged = relabel(links, labels).groupBy("src", "dst")
+        links = materialize(merged.agg(F.sum("weight").alias("weight")))
+    return compose_labels(levels)
+
+
+def _wishes(links: DataFrame, all_weight: int) -> DataFrame:
+    """Each ``node`` with the ``partner`` it wants to join, if any, and the modularity ``gain``."""
+    volumes = links.groupBy("src").agg(F.sum("weight").cast("double").alias("volume"))
+    sized = lookup(lookup(links, volumes, ["src"]), volumes.toDF("dst", "dst_volume"), ["dst"])
+    own, other = F.col("volume"), F.col("dst_volume")
+    surplus = F.col("weight") - own * other / all_weight
+    offer = F.struct(
+        # Relative to its chance fluctuation (Noack and Rotta, 2009), or hubs would attract all.
+        (surplus / F.sqrt(own * other)).alias("tightness"),
+        F.xxhash64("dst").alias("tie"),
+        "dst",
+        surplus.alias("surplus"),
+        ((other > own) | ((other == own) & (F.xxhash64("dst") > F.xxhash64("src")))).alias("larger"),
+    )
+    worthwhile = (F.col("src") != F.col("dst")) & (surplus > 0)
+    best = sized.groupBy("src").agg(F.max(F.when(worthwhile, offer)).alias("best"))
+    moving = F.col("best.larger")
+    return best.select(
+        F.col("src").alias("node"),
+        F.when(moving, F.col("best.dst")).alias("partner"),
+        F.when(moving, 2 * F.col("best.surplus") / all_weight).alias("gain"),
+    )

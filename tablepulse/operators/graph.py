@@ -1,0 +1,268 @@
+"""Graph algorithms as repeated joins over an edge table of ``src`` and ``dst`` node numbers.
+
+Every step writes its result to the shared scratch folder, so plans stay short and a lost executor
+costs one step at most. A step returns nothing but a few counts. Neighbors are only ever combined
+by aggregates that tasks pre-compute, so a hub with a third of all edges is not gathered anywhere.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablepulse.functions.measures import total
+from tablepulse.operators.joins import lookup
+from tablepulse.sources.scratch import materialize, materialize_counting, materialize_measuring
+
+# A search leaps over several edges at once while that joins at most this many times the rows
+# that single steps would. Long thin chains then take logarithmically many steps.
+_LEAP_COST = 4
+
+
+def number_nodes(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``node``, a fixed number that ascends with ``order`` and is cheaper to join than names."""
+    return materialize(rows.orderBy(*order).withColumn("node", F.monotonically_increasing_id()))
+
+
+def number_edges(pairs: DataFrame, nodes: DataFrame, key: str, src: str, dst: str) -> DataFrame:
+    """Replace two columns that hold a ``key`` of ``nodes`` by the numbers ``src`` and ``dst``."""
+    for column, end in ((src, "src"), (dst, "dst")):
+        numbers = nodes.select(F.col(key).alias(column), F.col("node").alias(end))
+        pairs = pairs.join(numbers, column).drop(column)
+    return pairs
+
+
+def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The edges between the ``label`` of their ends; a ``node`` without one keeps its number."""
+    for end in ("src", "dst"):
+        edges = _apply_labels(edges, end, labels)
+    return edges
+
+
+def compose_labels(steps: Sequence[DataFrame]) -> DataFrame:
+    """The final ``label`` of each ``node`` of the first step, where each step relabels the last."""
+    return reduce(lambda later, step: _apply_labels(step, "label", later), reversed(steps))
+
+
+def all_distances(edges: DataFrame) -> DataFrame:
+    """The fewest ``hops`` from each ``src`` to each ``dst`` it reaches, itself if on a cycle."""
+    paths, edge_count = materialize_counting(edges.select("src", "dst", F.lit(1).alias("hops")))
+    leaps, stride, depth = paths, 1, 1
+    while True:
+        longer = _extend(paths, depth, leaps)
+        depth += stride
+        paths, found = materialize_measuring(
+            longer, paths=F.count("*"), open_ends=F.count_if(F.col("hops") == depth)
+        )
+        if not found["open_ends"]:
+            return paths
+        if found["paths"] <= _LEAP_COST * depth * edge_count:
+            leaps, stride = paths, depth
+
+
+def distances_from(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+    """The fewest ``hops`` to each reachable ``node`` from any ``node`` of ``seeds``."""
+    starts = seeds.select(F.col("node").alias("dst"))
+    useful = edges.join(starts, "dst", "left_anti").select("src", "dst", F.lit(1).alias("hops"))
+    leaps, edge_count = materialize_counting(useful)
+    paths = starts.select(F.lit(0).alias("src"), "dst", F.lit(0).alias("hops"))
+    stride, depth = 1, 0
+    for step in count(1):
+        longer = _extend(paths, depth, leaps)
+        depth += stride
+        paths, open_ends = materialize_counting(longer, F.col("hops") == depth)
+        if not open_ends:
+            return paths.select(F.col("dst").alias("node"), "hops")
+        # Most searches end within a few steps, before longer leaps would pay for themselves.
+        if step >= 4 and _extension_size(leaps, stride) <= _LEAP_COST * stride * edge_count:
+            leaps, stride = materialize(_extend(leaps, stride, leaps)), 2 * stride
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """A ``label`` for each ``node`` with an edge, shared by all that edges link in any direction.
+
+    Randomized contraction (Boegeholz, Brand and Todor, 2020): each node joins the neighbor with the
+    smallest hash. The graph shrinks by a constant factor per step, whatever its shape.
+    """
+    steps = []
+    for step in count():
+        neighbors = _both_ways(edges).select("src", F.explode(F.array("src", "dst")).alias("dst"))
+        labels = neighbors.groupBy(F.col("src").alias("node")).agg(
+            F.min_by("dst", F.xxhash64(F.lit(step), "dst")).alias("label")
+        )
+        steps.append(labels)
+        contracted = relabel(edges, labels).select(
+            F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+        )
+        edges, remaining = materialize_counting(contracted.where("src != dst").distinct())
+        if not remaining:
+            return materialize(compose_labels(steps))
+
+
+def strong_components(edges: DataFrame) -> DataFrame:
+    """A ``label`` shared by the nodes that reach each other; a ``node`` without a row is alone.
+
+    Nodes of one component agree on the least node upstream of them and on the least downstream.
+    Where those two are the same node, its component is found. Edges between nodes that disagree
+    lie on no cycle and are cut, which splits the rest for the next pass.
+    """
+    found = [edges.select(F.col("src").alias("node"), F.col("src").alias("label")).limit(0)]
+    while True:
+        edges, remaining = _trim(edges.select("src", "dst"))
+        if not remaining:
+            return reduce(DataFrame.unionByName, found)
+        marks = _least_reachable(edges)
+        settled = F.col("upstream") == F.col("downstream")
+        found.append(marks.where(settled).select("node", F.col("upstream").alias("label")))
+        unsettled = marks.where(~settled)
+        edges = edges.join(unsettled.withColumnRenamed("node", "src"), "src").join(
+            unsettled.withColumnRenamed("node", "dst"), ["dst", "upstream", "downstream"]
+        )
+
+
+def longest_paths(edges: DataFrame) -> DataFrame:
+    """For each ``node`` that an edge of an acyclic graph enters, its longest path's ``length``.
+
+    Each node remembers where its longest known path starts. It lengthens the paths of its
+    successors by one edge, and its own by the whole path into that start, which doubles the
+    known length along a chain at every step.
+    """
+    best = [F.max_by("start", "length").alias("start"), F.max("length").alias("length")]
+    offers = edges.select(
+        F.col("dst").alias("node"), F.col("src").alias("start"), F.lit(1).alias("length")
+    )
+    known = None
+    while True:
+        paths, sums = materialize_measuring(offers.groupBy("node").agg(*best), sum=total("length"))
+        if sums["sum"] == known:
+            return paths.select("node", "length")
+        known = sums["sum"]
+        onward = paths.join(edges, F.col("node") == F.col("src")).select(
+            F.col("dst").alias("node"), "start", (F.col("length") + 1).alias("length")
+        )
+        before = paths.toDF("start", "earlier_start", "earlier_length")
+        spliced = paths.join(before, "start").select(
+            "node",
+            F.col("earlier_start").alias("start"),
+            (F.col("length") + F.col("earlier_length")).alias("length"),
+        )
+        offers = paths.unionByName(onward).unionByName(spliced)
+
+
+def personalized_page_rank(
+    base: DataFrame, edges: DataFrame, iterations: int, damping: float
+) -> DataFrame:
+    """Each ``node``'s ``value`` after that many steps from ``base``, whose values add up to 1.
+
+    A node hands its value to its successors in proportion to ``weight``. What is damped away, or
+    has no successor to go to, is shared out like ``base``.
+
+    That share is all that ties nodes together, and it is a multiple of ``base``. So ``base`` is
+    pushed through the graph just once, as a wave that shrinks as it runs out of edges, and the
+    result is a weighted sum of the wave's positions.
+    """
+    outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
+    part = damping * F.col("weight") / F.col("outflow")
+    flows = materialize(
+        lookup(edges, outflow, ["src"]).select(F.col("src").alias("node"), "dst", part.alias("part"))
+    )
+    waves, masses = [base.select("node", "value")], []
+    while len(masses) < iterations and all(masses):
+        passed = waves[-1].join(flows, "node").groupBy(F.col("dst").alias("node"))
+        wave, sums = materialize_measuring(
+            passed.agg(F.sum(F.col("value") * F.col("part")).alias("value")), mass=total("value")
+        )
+        waves.append(wave)
+        masses.append(sums["mass"])
+
+    # At each step, the multiple of the base that tops the older waves up to a total of 1.
+    restarts = [1.0]
+    for _ in range(iterations):
+        restarts.append(1 - sum(mass * share for mass, share in zip(masses, reversed(restarts))))
+    weighted = (
+        wave.withColumn("value", F.col("value") * share)
+        for wave, share in zip(waves, reversed(restarts))
+    )
+    return reduce(DataFrame.unionByName, weighted).groupBy("node").agg(F.sum("value").alias("value"))
+
+
+def _apply_labels(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    mapping = labels.select(F.col("node").alias(column), F.col("label").alias("_label"))
+    labelled = lookup(rows, mapping, [column])
+    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    ahead = F.struct("src", "dst", F.lit(True).alias("forward"))
+    back = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(False).alias("forward"))
+    return edges.select(F.inline(F.array(ahead, back)))
+
+
+def _extend(paths: DataFrame, depth: int, leaps: DataFrame) -> DataFrame:
+    """Shortest paths, known up to ``depth``, with the longest of them continued by ``leaps``."""
+    ends = paths.where(F.col("hops") == depth).select("src", F.col("dst").alias("via"))
+    onward = ends.join(leaps.withColumnRenamed("src", "via"), "via").select(
+        "src", "dst", (F.col("hops") + depth).alias("hops")
+    )
+    return paths.unionByName(onward).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+
+
+def _extension_size(leaps: DataFrame, stride: int) -> float:
+    """How many rows doubling the leaps would join, worked out from degrees alone."""
+    arriving = leaps.where(F.col("hops") == stride).groupBy(F.col("dst").alias("via")).count()
+    leaving = leaps.groupBy(F.col("src").alias("via")).agg(F.count("*").cast("double").alias("out"))
+    return arriving.join(leaving, "via").agg(total(F.col("count") * F.col("out"))).first()[0]
+
+
+def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Peel off edges that leave a source or enter a sink, for as long as that halves the graph."""
+    before = float("inf")
+    while True:
+        entered = edges.select(F.col("dst").alias("src")).distinct()
+        exited = edges.select(F.col("src").alias("dst")).distinct()
+        inner = lookup(lookup(edges, entered, ["src"], "left_semi"), exited, ["dst"], "left_semi")
+        edges, remaining = materialize_counting(inner)
+        if not remaining or remaining > before / 2:
+            return edges, remaining
+        before = remaining
+
+
+def _least_reachable(edges: DataFrame) -> DataFrame:
+    """Per ``node``, the node with the least hash among itself and all ``upstream``; and downstream.
+
+    A mark moves along the edges, and also straight to all nodes that carry its holder as their
+    mark, so it crosses a long chain in few steps.
+    """
+    arcs = _both_ways(edges).withColumnRenamed("src", "node")
+    offers = arcs.select(
+        F.col("dst").alias("node"), "forward", F.explode(F.array("node", "dst")).alias("mark")
+    ).withColumn("held", F.lit(False))
+    while True:
+        least = F.min_by("mark", F.xxhash64("mark"))
+        previous = F.max(F.when(F.col("held"), F.col("mark")))
+        chosen = offers.groupBy("node", "forward").agg(
+            least.alias("mark"), least.eqNullSafe(previous).alias("held")
+        )
+        marks, moved = materialize_counting(chosen, ~F.col("held"))
+        marks = marks.drop("held")
+        if not moved:
+            break
+        passed = marks.join(arcs, ["node", "forward"]).select("dst", "forward", "mark")
+        of_marks = marks.toDF("mark", "forward", "next_mark")
+        jumped = marks.join(of_marks, ["mark", "forward"]).select("node", "forward", "next_mark")
+        new = passed.union(jumped).withColumn("held", F.lit(False))
+        offers = marks.withColumn("held", F.lit(True)).union(new)
+
+    def mark_where(direction: Column) -> Column:
+        return F.coalesce(F.max(F.when(direction, F.col("mark"))), "node")
+
+    forward = F.col("forward")
+    return materialize(
+        marks.groupBy("node").agg(
+            mark_where(forward).alias("upstream"), mark_where(~forward).alias("downstream")
+        )
+    )
