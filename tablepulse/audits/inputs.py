@@ -14,7 +14,7 @@ from tablepulse.functions.measures import has_state, total
 from tablepulse.functions.tables import TABLE, any_null, noise_tests
 from tablepulse.functions.times import day_of
 from tablepulse.models.inventory import MODEL_NAMES
-from tablepulse.models.log import QueryLog
+from tablepulse.models.log import QueryLog, each_query_once
 from tablepulse.sources.inputs import Sources
 
 CHECKED_TABLES = (
@@ -46,11 +46,11 @@ def quality_report(sources: Sources) -> DataFrame:
     return reduce(DataFrame.unionByName, reports).withColumn("passed", F.col("rows_failed") == 0)
 
 
-def late_arrivals(log: QueryLog) -> DataFrame:
+def late_arrivals(queries: DataFrame) -> DataFrame:
     """Per day of submission, how many queries reached the log how late."""
     delay = F.col("logged_at") - F.col("create_time")
     return (
-        log.distinct_queries("create_time", "logged_at")
+        each_query_once(queries, "create_time", "logged_at")
         .groupBy(day_of().alias("query_date"))
         .agg(
             F.count("*").alias("query_count"),
@@ -65,7 +65,7 @@ def noise_outcomes(log: QueryLog) -> DataFrame:
     """Per catalog, how many raw accesses are kept and how many each rule drops."""
     finished = F.col("finished")
     tests = {"no_query": finished.isNull(), "not_finished": ~finished, **noise_tests(log.noise)}
-    states = log.distinct_queries(has_state("FINISHED").alias("finished"))
+    states = each_query_once(log.queries, has_state("FINISHED").alias("finished"))
     return (
         log.query_tables.join(states, "query_id", "left")
         .groupBy("query_id", "catalog_name", first_label(tests, "kept").alias("outcome"))

@@ -24,7 +24,7 @@ def late_arrival_audit(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How late queries reach the log, per day, to choose windows and spot export outages."""
-    return inputs.late_arrivals(Workspace(spark, data_dir, settings).log)
+    return inputs.late_arrivals(Workspace(spark, data_dir, settings).queries)
 
 
 def noise_exclusion_audit(

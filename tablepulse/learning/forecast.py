@@ -9,23 +9,25 @@ from pyspark.sql import functions as F
 
 from tablepulse.functions.labels import resource_group
 from tablepulse.functions.times import day_of, moment
-from tablepulse.models.log import QueryLog
+from tablepulse.models.log import each_query_once
 from tablepulse.sources.scratch import materialize
 
 # With a shorter history, the rhythm of the week would pass for a trend.
 _MIN_DAYS_FOR_TREND = 56
 
 
-def forecast_volume(log: QueryLog, cutoff: date, end: date, half_life_days: int = 90) -> DataFrame:
+def forecast_volume(
+    queries: DataFrame, cutoff: date, end: date, half_life_days: int = 90
+) -> DataFrame:
     """Each known group's forecast and real count for the days from ``cutoff`` until ``end``.
 
     The forecast is a straight line through the group's history, scaled by the weekday's usual part
     of it. A day counts half as much for every ``half_life_days`` that it lies back.
     """
     group = "resource_group_id"
+    queries = queries.where(F.col("create_time") < moment(end))
     counts = materialize(
-        log.where(F.col("create_time") < moment(end))
-        .distinct_queries(resource_group(), day_of().alias("date"))
+        each_query_once(queries, resource_group(), day_of().alias("date"))
         .groupBy(group, "date")
         .agg(F.count("*").alias("actual_queries"))
     )

@@ -57,8 +57,8 @@ def capacity_forecast(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A month of daily query volume per resource group, for capacity planning."""
-    log = Workspace(spark, data_dir, settings).log
-    return forecast.forecast_volume(log, *_last_month(settings))
+    workspace = Workspace(spark, data_dir, settings)
+    return forecast.forecast_volume(workspace.queries, *_last_month(settings))
 
 
 def _last_month(settings: Settings) -> tuple[date, date]:

@@ -20,7 +20,7 @@ from tablepulse.functions.statements import statement_pattern
 from tablepulse.functions.tables import TABLE
 from tablepulse.functions.times import day_of, month_of
 from tablepulse.learning.regression import fit_mean, fit_probability
-from tablepulse.models.log import QueryLog
+from tablepulse.models.log import QueryLog, each_query_once
 from tablepulse.sources.scratch import materialize, materialize_measuring
 
 _TRAITS = ["login", "client", "queue", "hour", "pattern"]
@@ -67,7 +67,8 @@ def _describe(
         F.xxhash64("resource_group_id", F.hour("create_time"), F.weekday(day_of()) >= 5),
         F.xxhash64(statement_pattern()),
     )
-    queries = log.distinct_queries(
+    queries = each_query_once(
+        log.queries,
         outcome.alias("outcome"),
         F.when(day_of() < cutoff, month_of()).otherwise(cutoff).alias("period"),
         F.log1p(F.coalesce(F.length("query_text"), F.lit(0))).alias("text_length"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablepulse.models.log import QueryLog
-from tablepulse.sources.scratch import materialize_counting
+from tablepulse.sources.scratch import materialize
 
 _SIZES = ["query_count", "table_count", "bytes_per_query"]
 
@@ -32,8 +32,8 @@ def workload_profiles(log: QueryLog) -> DataFrame:
 def segment_logins(log: QueryLog, segments: int = 5, seed: int = 1) -> DataFrame:
     """The :func:`workload_profiles` with a k-means ``segment``, numbered from the least busy."""
     # Sorted rows give the seeded start of k-means the same points to choose from in every run.
-    profiles, logins = materialize_counting(workload_profiles(log).sortWithinPartitions("user_email"))
-    if logins < 2:
+    profiles = materialize(workload_profiles(log).sortWithinPartitions("user_email"))
+    if profiles.drop("user_email").distinct().limit(2).count() < 2:
         return profiles.withColumn("segment", F.lit(1))
 
     logarithms = {f"log_{name}": F.log1p(name) for name in _SIZES}

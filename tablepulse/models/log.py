@@ -59,10 +59,6 @@ class QueryLog:
         """
         return replace(self, query_tables=self.query_tables.where(within_ids_of(self.queries)))
 
-    def distinct_queries(self, *columns: Column | str) -> DataFrame:
-        """Each query once, in any state."""
-        return self.queries.select("query_id", *columns).distinct()
-
     def finished_queries(self, *columns: Column | str) -> DataFrame:
         """Each finished query once, with its ``create_time`` and the ``copies`` the log holds."""
         finished = self.queries.where(has_state("FINISHED"))
@@ -151,6 +147,11 @@ class QueryLog:
         return {name: shared.where(F.col(name)) for name in windows}
 
 
+def each_query_once(queries: DataFrame, *columns: Column | str) -> DataFrame:
+    """``query_id`` and these columns or expressions, without the log's repeated rows."""
+    return queries.select("query_id", *columns).distinct()
+
+
 def activity_measures() -> list[Column]:
     """Aggregates that combine activity rows of disjoint queries into a row of the same shape."""
     latest = F.max("last_accessed_ts")

@@ -1,8 +1,6 @@
 -- Accesses of finished queries to real tables.
+-- uses: tracked_accesses
 SELECT query_id, create_time::DATE AS query_date, create_time, logged_at, usr, source,
        catalog_name, schema_name, table_name, is_output, physical_bytes, physical_rows
-FROM completed_queries JOIN query_tables USING (query_id)
+FROM completed_queries JOIN tracked_accesses USING (query_id)
 WHERE query_state = 'FINISHED'
-  AND catalog_name NOT IN ('system', 'jmx', 'tpch', 'tpcds', 'metadb')
-  AND schema_name <> 'information_schema'
-  AND NOT regexp_matches(table_name, '^tmp.|..dbt_tmp|\$', 's')

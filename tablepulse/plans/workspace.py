@@ -31,6 +31,10 @@ class Workspace:
         self.sources = Sources(spark, data_dir)
         self.settings = settings
 
+    @cached_property
+    def queries(self) -> DataFrame:
+        return self.sources["completed_queries"]
+
     @cached_property
     def log(self) -> QueryLog:
         return QueryLog.of(self.sources, self.settings.noise)
@@ -50,7 +54,7 @@ class Workspace:
 
     def identities(self) -> DataFrame:
         """Every login of the log, resolved."""
-        return self.people.resolve(logins_of(self.sources["completed_queries"]))
+        return self.people.resolve(logins_of(self.queries))
 
     def table_usage(self) -> DataFrame:
         if self.settings.model_dir:
@@ -65,9 +69,8 @@ class Workspace:
     def query_performance(self) -> DataFrame:
         if self.settings.model_dir:
             return self._stored("query_performance").read()
-        queries = self.sources["completed_queries"]
         start = self.settings.days_ago(self.settings.lookback_days)
-        return query_performance.build(queries, self.people, self.settings, start)
+        return query_performance.build(self.queries, self.people, self.settings, start)
 
     def usage_and_access(self) -> tuple[DataFrame, DataFrame]:
         """The table usage and user access models, from one pass over the logs."""

@@ -16,12 +16,12 @@ from tablepulse.functions.times import (
     from_micros,
     to_micros,
 )
-from tablepulse.models.log import QueryLog
+from tablepulse.models.log import each_query_once
 from tablepulse.operators.percentiles import exact_percentiles, nearest_rank
 from tablepulse.sources.scratch import materialize
 
 
-def hourly_queue_pressure(log: QueryLog) -> DataFrame:
+def hourly_queue_pressure(queries: DataFrame) -> DataFrame:
     """Waits and processor time per resource group and hour, with the heaviest login."""
     hour = from_micros(floor_to(to_micros("create_time"), MICROS_PER_HOUR))
     key = ["resource_group_id", "hour_start"]
@@ -31,14 +31,14 @@ def hourly_queue_pressure(log: QueryLog) -> DataFrame:
     user = F.col("user_email")
     heaviest = F.min_by(user, F.struct(user.isNull(), -F.col("sum_cpu_ms"), user))
     load = (
-        log.distinct_queries(*grain, login(), "queued_time_ms", "cpu_time_ms")
+        each_query_once(queries, *grain, login(), "queued_time_ms", "cpu_time_ms")
         .groupBy(*key, "user_email")
         .agg(*named(counters), total("cpu_time_ms").alias("sum_cpu_ms"))
         .groupBy(*key)
         .agg(*sums(*counters, "sum_cpu_ms"), heaviest.alias("heaviest_user"))
     )
     waits = (
-        log.distinct_queries(*grain, "queued_time_ms")
+        each_query_once(queries, *grain, "queued_time_ms")
         .groupBy(*key, "queued_time_ms")
         .agg(F.count("*").alias("frequency"))
     )
@@ -47,7 +47,7 @@ def hourly_queue_pressure(log: QueryLog) -> DataFrame:
     return hours.select(*key, *counters, "p95_queued_ms", "sum_cpu_ms", "heaviest_user")
 
 
-def peak_concurrency(log: QueryLog) -> DataFrame:
+def peak_concurrency(queries: DataFrame) -> DataFrame:
     """The most queries in flight at once per resource group and day, and when that first was.
 
     The running count of starts and ends is taken per minute, in parallel; a day then only has to
@@ -60,9 +60,9 @@ def peak_concurrency(log: QueryLog) -> DataFrame:
         F.struct(end.alias("at"), F.lit(-1).alias("change")),
     )
     day = ["resource_group_id", "midnight"]
+    timed = queries.where(F.col("wall_time_ms") > 0).withColumn("start", to_micros("create_time"))
     instants = (
-        log.where(F.col("wall_time_ms") > 0)
-        .distinct_queries(resource_group(), to_micros("create_time").alias("start"), "wall_time_ms")
+        each_query_once(timed, resource_group(), "start", "wall_time_ms")
         .withColumn("end", start + F.col("wall_time_ms") * 1000)
         .withColumn("midnight", F.explode(days))
         .select(*day, F.inline(edges))
@@ -98,7 +98,7 @@ def peak_concurrency(log: QueryLog) -> DataFrame:
 
 
 def latency_regressions(
-    log: QueryLog,
+    queries: DataFrame,
     baseline_days: int = 28,
     min_days: int = 7,
     min_queries: int = 5,
@@ -113,9 +113,9 @@ def latency_regressions(
         slowdown: Factor by which a flagged day's median exceeds the baseline.
     """
     key = ["resource_group_id", "date"]
+    timed = queries.where(has_state("FINISHED") & F.col("wall_time_ms").isNotNull())
     latencies = materialize(
-        log.where(has_state("FINISHED") & F.col("wall_time_ms").isNotNull())
-        .distinct_queries(resource_group(), day_of().alias("date"), "wall_time_ms")
+        each_query_once(timed, resource_group(), day_of().alias("date"), "wall_time_ms")
         .groupBy(*key, "wall_time_ms")
         .agg(F.count("*").alias("frequency"))
     )

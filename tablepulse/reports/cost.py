@@ -10,7 +10,7 @@ from tablepulse.functions.measures import total
 from tablepulse.functions.statements import statement_pattern
 from tablepulse.functions.tables import TABLE
 from tablepulse.functions.times import month_of
-from tablepulse.models.log import QueryLog
+from tablepulse.models.log import QueryLog, each_query_once
 from tablepulse.operators.joins import lookup
 from tablepulse.operators.ranking import top_per_group
 from tablepulse.sources.scratch import materialize
@@ -90,12 +90,12 @@ def cpu_per_table(log: QueryLog) -> DataFrame:
     )
 
 
-def expensive_patterns(log: QueryLog, limit: int = 50) -> DataFrame:
+def expensive_patterns(queries: DataFrame, limit: int = 50) -> DataFrame:
     """The recurring statements that take the most processor time in each resource group."""
-    queries = log.where(F.col("query_text").isNotNull()).distinct_queries(
-        resource_group(), statement_pattern().alias("pattern"), login(), "cpu_time_ms", "total_bytes"
-    )
-    patterns = queries.groupBy("resource_group_id", "pattern").agg(
+    worded = queries.where(F.col("query_text").isNotNull())
+    pattern = statement_pattern().alias("pattern")
+    runs = each_query_once(worded, resource_group(), pattern, login(), "cpu_time_ms", "total_bytes")
+    patterns = runs.groupBy("resource_group_id", "pattern").agg(
         F.count("*").alias("query_count"),
         F.count_distinct("user_email").alias("unique_users"),
         total("cpu_time_ms").alias("sum_cpu_ms"),

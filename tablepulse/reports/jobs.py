@@ -237,28 +237,28 @@ def expensive_query_patterns(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The fifty statement patterns with the most processor time in each resource group."""
-    return cost.expensive_patterns(Workspace(spark, data_dir, settings).log)
+    return cost.expensive_patterns(Workspace(spark, data_dir, settings).queries)
 
 
 def queue_pressure_hourly(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Waits per resource group and hour, with the login that took the most processor time."""
-    return capacity.hourly_queue_pressure(Workspace(spark, data_dir, settings).log)
+    return capacity.hourly_queue_pressure(Workspace(spark, data_dir, settings).queries)
 
 
 def peak_concurrency(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The most queries in flight at once per resource group and day."""
-    return capacity.peak_concurrency(Workspace(spark, data_dir, settings).log)
+    return capacity.peak_concurrency(Workspace(spark, data_dir, settings).queries)
 
 
 def latency_regressions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The days on which a resource group ran much slower than in the four weeks before."""
-    return capacity.latency_regressions(Workspace(spark, data_dir, settings).log)
+    return capacity.latency_regressions(Workspace(spark, data_dir, settings).queries)
 
 
 def approx_table_users(
@@ -277,5 +277,5 @@ def approx_latency_rollup(
     """Store a latency histogram per resource group and day; estimate monthly percentiles."""
     workspace = Workspace(spark, data_dir, settings)
     histograms = workspace.output_table("latency_histograms")
-    histograms.overwrite(summaries.summarize_latencies(workspace.log))
+    histograms.overwrite(summaries.summarize_latencies(workspace.queries))
     return summaries.monthly_latencies(histograms.read())

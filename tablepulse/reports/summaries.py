@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablepulse.functions.labels import resource_group
 from tablepulse.functions.tables import TABLE
 from tablepulse.functions.times import day_of, month_of
-from tablepulse.models.log import QueryLog
+from tablepulse.models.log import QueryLog, each_query_once
 from tablepulse.operators.percentiles import log_bucket, nearest_rank
 
 # 2**14 HyperLogLog registers: a standard error of 0.8% in at most 16 KiB.
@@ -46,12 +46,12 @@ def users_per_level(sketches: DataFrame) -> DataFrame:
     )
 
 
-def summarize_latencies(log: QueryLog) -> DataFrame:
+def summarize_latencies(queries: DataFrame) -> DataFrame:
     """One histogram of wall times per resource group and day, over buckets of 1.5%."""
     key = ["resource_group_id", "date"]
+    timed = queries.where(F.col("wall_time_ms") >= 0)
     return (
-        log.where(F.col("wall_time_ms") >= 0)
-        .distinct_queries(resource_group(), day_of().alias("date"), "wall_time_ms")
+        each_query_once(timed, resource_group(), day_of().alias("date"), "wall_time_ms")
         .groupBy(*key, log_bucket(F.col("wall_time_ms")).alias("bucket"))
         .agg(F.count("*").alias("queries"), F.max("wall_time_ms").alias("longest_ms"))
         .groupBy(*key)

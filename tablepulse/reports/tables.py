@@ -19,8 +19,7 @@ from tablepulse.functions.times import (
     month_of,
     to_micros,
 )
-from tablepulse.models.log import QueryLog
-from tablepulse.operators.joins import lookup
+from tablepulse.models.log import QueryLog, each_query_once
 from tablepulse.operators.percentiles import exact_percentiles
 from tablepulse.sources.scratch import materialize
 
@@ -136,7 +135,8 @@ def read_freshness(log: QueryLog) -> DataFrame:
 def performance_profile(log: QueryLog, usage: DataFrame) -> DataFrame:
     """Latency, memory and failure rate of the queries, in any state, on each live table."""
     live = usage.where(is_live()).select(*TABLE, F.round(priority(), 2).alias("priority_score"))
-    queries = log.distinct_queries(
+    queries = each_query_once(
+        log.queries,
         has_state("FAILED").alias("failed"),
         "wall_time_ms",
         "queued_time_ms",

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
+from typing import Any
 
 
 @dataclass(frozen=True)
@@ -68,6 +70,15 @@ class Settings:
         if not 0 < self.tier_limits[0] <= self.tier_limits[1]:
             raise ValueError("tier_limits must be positive and ascending")
 
+    @classmethod
+    def from_mapping(cls, values: Mapping[str, Any]) -> Settings:
+        """Settings from a configuration file, with ``noise`` and ``logins`` as nested tables."""
+        rules = {
+            "noise": NoiseRules(**_frozen(values.get("noise", {}))),
+            "logins": LoginRules(**_frozen(values.get("logins", {}))),
+        }
+        return cls(**(_frozen(values) | rules))
+
     @property
     def run_date(self) -> date:
         return self.run_time.date()
@@ -85,4 +96,10 @@ class Settings:
         return [self.earlier(every_days * back) for back in reversed(range(runs))]
 
 
+def _frozen(value: Any) -> Any:
+    if isinstance(value, Mapping):
+        return {key: _frozen(entry) for key, entry in value.items()}
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value
+
+
 DEFAULTS = Settings()

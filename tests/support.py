@@ -1,16 +1,101 @@
-"""Comparing Spark results with SQL, and with each other."""
+"""Building small inputs, and comparing Spark results with SQL and with each other."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tablepulse.sources.schemas import SOURCE_SCHEMAS
 
+# As on a cluster: nothing is small enough to broadcast or to fit in one partition.
+SPREAD_OUT = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def query(query_id: int, at: str = "2025-06-30 12:00", logged: str | None = None, **values) -> dict:
+    """A finished query of a made-up person, logged at once unless told otherwise."""
+    return {
+        "query_id": query_id,
+        "create_time": datetime.fromisoformat(at),
+        "logged_at": datetime.fromisoformat(logged or at),
+        "usr": "ann.lee@corp.example",
+        "source": "cli",
+        "query_state": "FINISHED",
+        **values,
+    }
+
+
+def access(query_id: int, table: str, is_output: bool | None = False, **values) -> dict:
+    """A read, or a write, of a table in ``lakehouse.core``."""
+    names = {"catalog_name": "lakehouse", "schema_name": "core", "table_name": table}
+    return {"query_id": query_id, **names, "is_output": is_output, **values}
+
+
+def listed(table: str, day: str = "2025-07-01") -> dict:
+    """A table of ``lakehouse.core`` in one day's listing."""
+    names = {"table_catalog": "lakehouse", "table_schema": "core", "table_name": table}
+    return {**names, "listed_on": datetime.fromisoformat(day).date()}
+
+
+def employee(record_id: int, first: str, last: str, **values) -> dict:
+    """The HR record of a made-up active employee."""
+    return {
+        "record_id": record_id,
+        "primary_work_email": f"{first}.{last}@corp.example",
+        "first_name": first,
+        "last_name": last,
+        "full_name": f"{first} {last}",
+        "active_status": 1,
+        "is_deleted": False,
+        **values,
+    }
+
+
+def write_inputs(folder: Path, **tables: list[dict]) -> str:
+    """Add one file to each of these input tables; values that a row lacks are null."""
+    for name, rows in tables.items():
+        schema = to_arrow_schema(StructType.fromDDL(SOURCE_SCHEMAS[name]))
+        target = folder / f"{name}.parquet"
+        target.mkdir(parents=True, exist_ok=True)
+        # A running stream ignores the hidden name, so it never sees half a file.
+        pq.write_table(pa.Table.from_pylist(rows, schema), target / "_draft")
+        (target / "_draft").rename(target / f"{uuid4().hex}.parquet")
+    return str(folder)
+
+
+@contextmanager
+def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a block."""
+    before = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def pick(result: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns of all rows, sorted by them."""
+    return [tuple(row) for row in result.select(*columns).orderBy(*columns).collect()]
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table in the folder."""
