@@ -28,7 +28,11 @@ CHECKED_TABLES = (
 )
 
 # Delays that matter when choosing how far back a run looks.
-_DELAYS = {"1h": timedelta(hours=1), "3d": timedelta(days=3), "7d": timedelta(days=7)}
+_DELAYS = {
+    "late_over_1h": timedelta(hours=1),
+    "late_over_3d": timedelta(days=3),
+    "late_over_7d": timedelta(days=7),
+}
 
 
 def quality_report(sources: Sources) -> DataFrame:
@@ -54,7 +58,7 @@ def late_arrivals(queries: DataFrame) -> DataFrame:
         .groupBy(day_of().alias("query_date"))
         .agg(
             F.count("*").alias("query_count"),
-            *(F.count_if(delay > span).alias(f"late_over_{name}") for name, span in _DELAYS.items()),
+            *(F.count_if(delay > span).alias(name) for name, span in _DELAYS.items()),
             F.count_if(day_of("logged_at") > day_of()).alias("logged_on_later_date"),
             F.floor(F.max(delay).cast("decimal(18,6)")).cast("bigint").alias("max_delay_seconds"),
         )
@@ -82,7 +86,9 @@ def noise_outcomes(log: QueryLog) -> DataFrame:
 def access_drift(log: QueryLog, access: DataFrame) -> DataFrame:
     """The tables for which the user access model and the log it should cover disagree."""
     truth = log.touches().select(
-        *TABLE, F.col("query_count").alias("true_queries"), F.col("bytes_scanned").alias("true_bytes")
+        *TABLE,
+        F.col("query_count").alias("true_queries"),
+        F.col("bytes_scanned").alias("true_bytes"),
     )
     stored = access.select(
         *TABLE,
@@ -143,7 +149,8 @@ def _log_checks(queries: DataFrame, query_tables: DataFrame) -> DataFrame:
 
 
 def _grant_checks(grants: DataFrame, roles: DataFrame) -> DataFrame:
-    per_role = grants.groupBy("role_id").count().join(roles, F.col("role_id") == F.col("id"), "left")
+    counts = grants.groupBy("role_id").count()
+    per_role = counts.join(roles, F.col("role_id") == F.col("id"), "left")
     unknown = F.when(F.col("id").isNull(), F.col("count"))
     return _report(per_role, {"grant_unknown_role": (total("count"), total(unknown))})
 

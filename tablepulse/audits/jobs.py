@@ -48,7 +48,15 @@ def identity_gap_audit(
 ) -> DataFrame:
     """Logins that match no employee, or that the models attribute to different ones."""
     workspace = Workspace(spark, data_dir, settings)
-    return people.identity_gaps(workspace.log, workspace.people)
+    return people.identity_gaps(workspace.queries, workspace.people)
+
+
+def legacy_domain_logins(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Who still logs in through a legacy domain, and whether the domain bridge finds them."""
+    workspace = Workspace(spark, data_dir, settings)
+    return people.legacy_logins(workspace.queries, workspace.people)
 
 
 def alias_suggestions(

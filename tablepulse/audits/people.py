@@ -16,17 +16,9 @@ from tablepulse.operators.joins import lookup
 from tablepulse.sources.scratch import materialize
 
 
-def identity_gaps(log: QueryLog, people: People) -> DataFrame:
+def identity_gaps(queries: DataFrame, people: People) -> DataFrame:
     """People's logins that match nobody, or somebody else without aliases and domain pairs."""
-    logins = materialize(
-        log.queries.where(ran_by_person(people.rules))
-        .groupBy(login())
-        .agg(
-            F.count_distinct("query_id").alias("query_count"),
-            F.max("create_time").alias("last_seen_ts"),
-        )
-    )
-    rows = logins
+    rows = logins = _login_activity(queries.where(ran_by_person(people.rules)))
     for name, view in (("full_record_id", people), ("short_record_id", people.without_overrides())):
         found = view.resolve(logins.select("user_email"))
         rows = rows.join(found.select("user_email", F.col("record_id").alias(name)), "user_email")
@@ -42,6 +34,15 @@ def identity_gaps(log: QueryLog, people: People) -> DataFrame:
     ).where(F.col("gap").isNotNull())
 
 
+def legacy_logins(queries: DataFrame, people: People) -> DataFrame:
+    """The logins still on a legacy domain, how HR knows them, and when they were last used."""
+    domains = [old for old, _ in people.rules.domain_pairs]
+    domain = F.substring_index(F.lower("usr"), "@", -1)
+    logins = _login_activity(queries.where(F.col("usr").contains("@") & domain.isin(domains)))
+    shown = ["user_email", "hr_email", "resolved_by", "matched_by", "employee_name"]
+    return people.resolve(logins.select("user_email")).select(*shown).join(logins, "user_email")
+
+
 def alias_suggestions(identities: DataFrame, people: People) -> DataFrame:
     """Employees whose name differs from an unmatched login only by a short or long given name.
 
@@ -91,7 +92,8 @@ def role_usage(log: QueryLog, holders: DataFrame, roles: DataFrame, since: datet
         .agg(F.count_distinct(*TABLE).alias("table_count"))
     )
     names = roles.select(F.col("name").alias("role_name")).distinct()
-    return names.join(by_holders, "role_name", "left").join(by_tables, "role_name", "left").fillna(0)
+    rows = names.join(by_holders, "role_name", "left").join(by_tables, "role_name", "left")
+    return rows.fillna(0)
 
 
 def leaver_access(
@@ -124,6 +126,15 @@ def leaver_access(
     )
 
 
+def _login_activity(queries: DataFrame) -> DataFrame:
+    return materialize(
+        queries.groupBy(login()).agg(
+            F.count_distinct("query_id").alias("query_count"),
+            F.max("create_time").alias("last_seen_ts"),
+        )
+    )
+
+
 def _with_name_parts(rows: DataFrame, handle: Column) -> DataFrame:
     """Split a handle at its first dot into ``given`` and ``family``; both must have text."""
     parts = F.split(handle, r"\.", 2)

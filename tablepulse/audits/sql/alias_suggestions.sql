@@ -2,7 +2,8 @@
 -- uses: identity_resolution, employee_directory
 WITH logins AS (
     SELECT user_email,
-           regexp_extract(split_part(user_email, '@', 1), '^([^.]+)\.(.+)$', ['given', 'family']) AS a
+           split_part(user_email, '@', 1)
+               .regexp_extract('^([^.]+)\.(.+)$', ['given', 'family']) AS a
     FROM identity_resolution WHERE user_type = 'human' AND matched_by = 'none'
 ), handles AS (
     SELECT *, regexp_extract(lookup_key, '^([^.]+)\.(.+)$', ['given', 'family']) AS b

@@ -8,7 +8,8 @@ SELECT role_name, count(DISTINCT holder) AS holder_count,
        count(DISTINCT lower(usr)) AS active_holders,
        count(DISTINCT holder) FILTER (is_output) AS writing_holders,
        count(DISTINCT query_id) AS query_count,
-       count(DISTINCT (catalog_name, schema_name, table_name)) FILTER (usr IS NOT NULL) AS table_count
+       count(DISTINCT (catalog_name, schema_name, table_name))
+           FILTER (usr IS NOT NULL) AS table_count
 FROM holders
 LEFT JOIN table_access_facts ON holder = lower(usr) AND create_time >= '2025-04-02 06:00'
 GROUP BY ALL

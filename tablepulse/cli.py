@@ -53,13 +53,23 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _run_models(arguments: argparse.Namespace) -> None:
     settings, spark = _settings(arguments), build_session()
     folder = Location(spark, arguments.model_dir)
-    daily.run_models(Sources(spark, arguments.sources), folder, settings, arguments.select)
+    sources = Sources(spark, arguments.sources)
+    daily.run_models(sources, folder, settings, arguments.select, arguments.rebuild)
     daily.describe_models(folder, arguments.select).show(truncate=False)
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
     settings = _settings(arguments)
-    result = JOBS[arguments.name](build_session(), arguments.sources, settings)
+    _deliver(JOBS[arguments.name](build_session(), arguments.sources, settings), arguments)
+
+
+def _run_sql(arguments: argparse.Namespace) -> None:
+    spark = build_session()
+    daily.register_views(Location(spark, arguments.model_dir))
+    _deliver(spark.sql(arguments.statement), arguments)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.format(arguments.format).option("header", True).save(arguments.save)
     else:
@@ -84,6 +94,11 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--run-time", type=_utc_time, default="now", help="ISO time, UTC if bare")
     shared.add_argument("--settings", type=Path, help="TOML file with fields of Settings")
 
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--save", help="new folder for the result, which is otherwise shown")
+    result.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
+    result.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
     parser = argparse.ArgumentParser(prog="tablepulse", description=__doc__)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="name all jobs").set_defaults(command=_list_jobs)
@@ -91,14 +106,17 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[shared], help="backfill or update the models")
     run.add_argument("--model-dir", required=True, help="folder of the stored models")
     run.add_argument("--select", nargs="+", choices=daily.MODELS, default=daily.MODELS)
+    run.add_argument("--rebuild", action="store_true", help="backfill, whatever is stored")
     run.set_defaults(command=_run_models)
 
-    job = commands.add_parser("job", parents=[shared], help="run one job")
+    job = commands.add_parser("job", parents=[shared, result], help="run one job")
     job.add_argument("name", choices=JOBS, metavar="name", help="see the command 'list'")
     job.add_argument("--model-dir", help="read the stored models instead of computing them")
     job.add_argument("--output-dir", help="folder for the tables that the job maintains")
-    job.add_argument("--save", help="new folder for the result, which is otherwise shown")
-    job.add_argument("--format", choices=["parquet", "json", "csv"], default="parquet")
-    job.add_argument("--rows", type=int, default=20, help="how many rows to show")
     job.set_defaults(command=_run_job)
+
+    sql = commands.add_parser("sql", parents=[result], help="query the stored models by name")
+    sql.add_argument("statement")
+    sql.add_argument("--model-dir", required=True, help="folder of the stored models")
+    sql.set_defaults(command=_run_sql)
     return parser

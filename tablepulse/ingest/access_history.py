@@ -20,11 +20,11 @@ def normalize(history: DataFrame) -> NormalizedLog:
     objects = _objects(history, is_output=False).unionByName(_objects(history, is_output=True))
     place = ["query_id", "is_output", "object_no"]
     reason = F.when(F.col("object_name").isNull(), "no_name").otherwise("not_three_segments")
-    started = F.col("query_start_time").alias("create_time")
+    started, usable = F.col("query_start_time").alias("create_time"), F.col("usable")
     return NormalizedLog(
         history.select("query_id", started, _user()).distinct(),
-        objects.where("usable").select(*place, *TABLE).distinct(),
-        objects.where("not usable").select(*place, "object_name", reason.alias("reason")).distinct(),
+        objects.where(usable).select(*place, *TABLE).distinct(),
+        objects.where(~usable).select(*place, "object_name", reason.alias("reason")).distinct(),
     )
 
 

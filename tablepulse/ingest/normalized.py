@@ -24,12 +24,12 @@ class NormalizedLog:
     Attributes:
         queries: One row per query, with at least ``query_id`` and ``create_time``.
         accesses: The tables that each ``query_id`` read and wrote.
-        rejected: Input that could not be used, with the ``reason``, if the log can have any.
+        quarantine: Input that could not be used, with the ``reason``, if the log can have any.
     """
 
     queries: DataFrame
     accesses: DataFrame
-    rejected: DataFrame | None = None
+    quarantine: DataFrame | None = None
 
     @classmethod
     def from_columns(
@@ -45,16 +45,17 @@ class NormalizedLog:
             accesses.withColumns(dict(access_columns)).select(*access_columns),
         )
 
-    def store(self, folder: Location) -> NormalizedLog:
-        """Write the tables ``queries``, ``accesses`` and ``quarantine``, and read them back."""
-
-        def stored(name: str, rows: DataFrame) -> DataFrame:
-            return StoredTable(folder / name).overwrite(rows).read()
+    def tables(self) -> dict[str, DataFrame]:
+        """The parts that the log has, by name."""
+        return {name: rows for name, rows in vars(self).items() if rows is not None}
 
-        rejected = None if self.rejected is None else stored("quarantine", self.rejected)
-        return NormalizedLog(
-            stored("queries", self.queries), stored("accesses", self.accesses), rejected
-        )
+    def store(self, folder: Location) -> NormalizedLog:
+        """Write each part as a table of its name, and return the log as stored."""
+        stored = {
+            name: StoredTable(folder / name).overwrite(rows).read()
+            for name, rows in self.tables().items()
+        }
+        return NormalizedLog(**stored)
 
     def access_rows(self, *query_columns: str) -> DataFrame:
         """Each access with these columns of its query."""
@@ -82,5 +83,6 @@ class NormalizedLog:
 
 
 def _as_input(rows: DataFrame, name: str) -> DataFrame:
-    others = [field for field in StructType.fromDDL(SOURCE_SCHEMAS[name]) if field.name != "query_id"]
+    declared = StructType.fromDDL(SOURCE_SCHEMAS[name])
+    others = [column for column in declared if column.name != "query_id"]
     return conform(rows, StructType([rows.schema["query_id"], *others]))

@@ -23,6 +23,7 @@ SELECT query_id, access_no::INT AS access_no, delivery_id, create_time, query_st
        texts[1] AS usr, texts[2] AS source, texts[3] AS resource_group_id,
        numbers[1] AS wall_time_ms, numbers[2] AS cpu_time_ms, numbers[3] AS queued_time_ms,
        texts[4] AS catalog_name, texts[5] AS schema_name, texts[6] AS table_name,
-       if(json_type(entry, '$.output') = 'BOOLEAN', (entry ->> 'output') = 'true', NULL) AS is_output,
+       if(json_type(entry, '$.output') = 'BOOLEAN', (entry ->> 'output') = 'true', NULL)
+           AS is_output,
        numbers[4] AS physical_bytes, numbers[5] AS physical_rows
 FROM fields

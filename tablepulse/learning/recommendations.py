@@ -64,7 +64,7 @@ def recommend(log: QueryLog, rules: LoginRules, cutoff: date, limit: int = 10) -
 def _leading_tables(
     seen: DataFrame, tables: DataFrame, within: Sequence[str], limit: int
 ) -> DataFrame:
-    """Per person and list they have read from, its top: as many as they read, and ``limit`` more."""
+    """The top of each list that a person has read from: as many as they read, plus ``limit``."""
     ranked = with_rank(tables, within, [F.desc("readers"), *TABLE])
     places = F.explode(F.sequence(F.lit(1), F.col("count") + limit)).alias("rank")
     wanted = seen.groupBy("user_email", *within).count().select("user_email", *within, places)

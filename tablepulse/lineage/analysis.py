@@ -63,8 +63,8 @@ def migration_groups(lineage: LineageGraph, log: QueryLog) -> DataFrame:
         log.tracked_tables()
         .join(members.select("table.*", "label"), TABLE)
         .select("query_id", "label")
-        .join(log.finished_queries(), "query_id", "left_semi")
         .distinct()
+        .join(log.finished_queries(), "query_id")
         .groupBy("label")
         .agg(F.count("*").alias("group_queries"))
     )

@@ -54,7 +54,7 @@ def select_tables(
     listings: DataFrame,
     rules: LoginRules,
     budget: int = 50,
-    shortlist_size: int = 400,
+    shortlist_size: int = 200,
     max_summary_rows: int = 50_000,
 ) -> DataFrame:
     """Pick ``budget`` existing tables, each the one that completes the most queries of people.
@@ -82,14 +82,15 @@ def select_tables(
             break
         picks.update(islice(summary.certain_picks(), budget - len(picks)))
 
+    gains = list(picks.values())
     place = F.array_position(_numbers(list(picks)), F.col("node")).cast("int")
     return (
         candidates.where(place > 0)
         .select(
             place.alias("pick_no"),
             *TABLE,
-            F.get(_numbers(list(picks.values())), place - 1).alias("queries_gained"),
-            F.get(_numbers(list(accumulate(picks.values()))), place - 1).alias("queries_answerable"),
+            F.get(_numbers(gains), place - 1).alias("queries_gained"),
+            F.get(_numbers(list(accumulate(gains))), place - 1).alias("queries_answerable"),
         )
         .orderBy("pick_no")
     )
@@ -101,8 +102,8 @@ def _summarize(
     shortlist = [node for node, _ in _best_additions(baskets, candidates, chosen, size)]
     while True:
         within = (
-            baskets.where(F.size(F.array_except("missing", _numbers(chosen + shortlist))) == 0)
-            .groupBy(F.array_except("missing", _numbers(chosen)))
+            baskets.where(F.size(_missing_beside(chosen + shortlist)) == 0)
+            .groupBy(_missing_beside(chosen).alias("rest"))
             .agg(F.sum("weight"))
             .take(max_rows + 1)
         )
@@ -119,16 +120,20 @@ def _best_additions(
 ) -> list[tuple[int, int]]:
     """The ``(node, gain)`` of the best tables to add if the ``loaded`` ones were all there."""
     gains = (
-        baskets.withColumn("missing", F.array_except("missing", _numbers(loaded)))
+        baskets.withColumn("missing", _missing_beside(loaded))
         .where(F.size("missing") == 1)
         .groupBy(F.get("missing", 0).alias("node"))
         .agg(F.sum("weight").alias("gain"))
     )
-    others = candidates.where(~F.array_contains(_numbers(loaded), F.col("node"))).select("node")
+    others = candidates.where(~F.col("node").isin(loaded)).select("node")
     best = others.join(gains, "node", "left").fillna(0).orderBy(F.desc("gain"), "node")
     return [tuple(row) for row in best.take(limit)]
 
 
+def _missing_beside(loaded: list[int]) -> Column:
+    return F.filter("missing", lambda node: ~node.isin(loaded))
+
+
 def _merit(addition: tuple[int, int]) -> tuple[int, int]:
     node, gain = addition
     return gain, -node

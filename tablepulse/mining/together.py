@@ -38,7 +38,8 @@ def join_suggestions(log: QueryLog, limit: int = 5, min_shared: int = 2) -> Data
 def subject_areas(log: QueryLog, min_shared: int = 2) -> DataFrame:
     """Each table that is regularly read with another, with the area it belongs to."""
     links = materialize(Baskets.of(log).links(min_shared).withColumnRenamed("shared", "weight"))
-    tables = number_nodes(links.groupBy("table").agg(F.sum("weight").alias("link_weight")), ["table"])
+    weights = links.groupBy("table").agg(F.sum("weight").alias("link_weight"))
+    tables = number_nodes(weights, ["table"])
     labels = communities(number_edges(links, tables, "table", "table", "partner"))
     return tables.join(labels, "node").select(
         "table.*", "link_weight", F.col("label").alias("area_id")
@@ -55,7 +56,8 @@ def frequent_sets(log: QueryLog, min_queries: int = 10, max_size: int = 4) -> Da
     baskets = Baskets.of(log, identity=F.concat_ws(".", *TABLE))
     frequent = F.col("queries") >= min_queries
     tables = number_nodes(baskets.support().where(frequent), ["queries", "table"])
-    members = materialize(baskets.members().join(tables, "table").select("basket", "weight", "node"))
+    numbered = lookup(baskets.members(), tables, ["table"], "inner")
+    members = materialize(numbered.select("basket", "weight", "node"))
     pairs = materialize(
         number_edges(baskets.pair_counts(min_queries), tables, "table", "first", "second").select(
             F.sort_array(F.array("src", "dst")).alias("nodes"), F.col("shared").alias("queries")

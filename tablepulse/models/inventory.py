@@ -63,8 +63,8 @@ def current_tables(listings: DataFrame) -> DataFrame:
 def listing_history(listings: DataFrame) -> DataFrame:
     """For every table ever listed: when it appeared, when it went and how often it came back."""
     # One row per day with a listing, so the calendar bounds this window.
-    days = listings.select("listed_on").distinct()
-    calendar = days.withColumn("next_listing", F.lead("listed_on").over(Window.orderBy("listed_on")))
+    days, in_order = listings.select("listed_on").distinct(), Window.orderBy("listed_on")
+    calendar = days.withColumn("next_listing", F.lead("listed_on").over(in_order))
     sightings = lookup(listed_tables(listings).distinct(), calendar, ["listed_on"], "inner")
     expected = F.lag("next_listing").over(Window.partitionBy(*TABLE).orderBy("listed_on"))
     removed_at = F.max_by("next_listing", "listed_on")

@@ -13,8 +13,9 @@ from tablepulse.functions.times import day_of
 from tablepulse.models import log
 from tablepulse.models.columns import QUERY_PERFORMANCE
 from tablepulse.models.identity import People, logins_of
-from tablepulse.operators.merge import conform
+from tablepulse.operators.merge import conform, sync_columns, upsert
 from tablepulse.settings import Settings
+from tablepulse.sources.scratch import materialize
 
 KEY = ["date", "user_email", "source", "resource_group_id"]
 
@@ -30,12 +31,24 @@ _LOGGED_AS = {
     "task_mem_bytes": "peak_task_total_memory",
     "splits": "completed_splits",
 }
-_SUMS = ["wall_ms", "cpu_ms", "queued_ms", "bytes_scanned", "output_bytes", "rows_scanned", "splits"]
+_SUMS = [
+    "wall_ms",
+    "cpu_ms",
+    "queued_ms",
+    "bytes_scanned",
+    "output_bytes",
+    "rows_scanned",
+    "splits",
+]
 _MAXIMA = ["wall_ms", "mem_bytes", "task_mem_bytes", "queued_ms", "splits"]
 _PERCENTILES = {"wall_ms": (50, 95, 99), "mem_bytes": (50, 95, 99), "queued_ms": (95,)}
 
 NEEDS = {
-    "completed_queries": [*log.NEEDS["completed_queries"], "resource_group_id", *_LOGGED_AS.values()]
+    "completed_queries": [
+        *log.NEEDS["completed_queries"],
+        "resource_group_id",
+        *_LOGGED_AS.values(),
+    ]
 }
 
 
@@ -72,7 +85,21 @@ def measures() -> dict[str, Column]:
     }
 
 
-def build(queries: DataFrame, people: People, settings: Settings, start: datetime) -> DataFrame:
+def backfill(queries: DataFrame, people: People, settings: Settings) -> DataFrame:
+    """The model from nothing."""
+    return _build(queries, people, settings, settings.lookback_start)
+
+
+def update(stored: DataFrame, queries: DataFrame, people: People, settings: Settings) -> DataFrame:
+    """The days from :func:`update_start` on, given what is ``stored`` of those days."""
+    rows = _build(queries, people, settings, update_start(settings))
+    if settings.replace_whole_days:
+        return rows
+    merged = upsert(sync_columns(stored, QUERY_PERFORMANCE), materialize(rows), KEY)
+    return conform(merged, QUERY_PERFORMANCE)
+
+
+def _build(queries: DataFrame, people: People, settings: Settings, start: datetime) -> DataFrame:
     """The model's rows for the queries from ``start`` on that the run can see."""
     visible = log.created_since(start) & log.logged_before(settings.run_time)
     queries = queries.where(visible & F.col("usr").isNotNull())

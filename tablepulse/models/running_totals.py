@@ -31,7 +31,7 @@ def accumulate_table_usage(log: QueryLog, folder: Location, settings: Settings)
     notes = by_login.notes()
     log = log.where(logged_before(settings.run_time))
     if not notes:
-        start = settings.days_ago(settings.lookback_days)
+        start = settings.lookback_start
         rows = sum_activity(log.where(created_since(start)).touches("usr"), *TABLE, "usr")
         by_login.overwrite(rows, start=start.isoformat(), end=settings.run_time.isoformat())
     elif (previous := datetime.fromisoformat(notes["end"])) < settings.run_time:
@@ -54,7 +54,7 @@ def merge_late_access(
     stored = model.read_if_present()
     spans = model.notes().get("spans", [])
     if stored is None:
-        start = settings.days_ago(settings.lookback_days)
+        start = settings.lookback_start
     elif datetime.fromisoformat(spans[-1]["end"]) >= settings.run_time:
         return stored
     else:

@@ -4,7 +4,9 @@ WITH listings AS (
     SELECT listed_on, row_number() OVER (ORDER BY listed_on) AS number
     FROM (SELECT DISTINCT listed_on FROM existing_tables)
 ), stays AS (
-    SELECT *, number - row_number() OVER (PARTITION BY catalog_name, schema_name, table_name ORDER BY number) AS stay
+    SELECT *, number - row_number() OVER (
+               PARTITION BY catalog_name, schema_name, table_name ORDER BY number
+           ) AS stay
     FROM listed_tables JOIN listings USING (listed_on)
 ), spans AS (
     SELECT catalog_name, schema_name, table_name, min(listed_on) AS first_listed,

@@ -25,7 +25,7 @@ KEY = [*TABLE, "user_email", "source"]
 def high_mark(stored: DataFrame, settings: Settings) -> datetime:
     """The latest access that is stored, or the start of the look-back if there is none."""
     (latest,) = stored.agg(F.max("last_accessed_ts")).first()
-    return latest or settings.days_ago(settings.lookback_days)
+    return latest or settings.lookback_start
 
 
 def window(stored: DataFrame | None, settings: Settings) -> Column:

@@ -45,13 +45,14 @@ def _wishes(links: DataFrame, all_weight: int) -> DataFrame:
     sized = lookup(lookup(links, volumes, ["src"]), volumes.toDF("dst", "dst_volume"), ["dst"])
     own, other = F.col("volume"), F.col("dst_volume")
     surplus = F.col("weight") - own * other / all_weight
+    larger = (other > own) | ((other == own) & (F.xxhash64("dst") > F.xxhash64("src")))
     offer = F.struct(
         # Relative to its chance fluctuation (Noack and Rotta, 2009), or hubs would attract all.
         (surplus / F.sqrt(own * other)).alias("tightness"),
         F.xxhash64("dst").alias("tie"),
         "dst",
         surplus.alias("surplus"),
-        ((other > own) | ((other == own) & (F.xxhash64("dst") > F.xxhash64("src")))).alias("larger"),
+        larger.alias("larger"),
     )
     worthwhile = (F.col("src") != F.col("dst")) & (surplus > 0)
     best = sized.groupBy("src").agg(F.max(F.when(worthwhile, offer)).alias("best"))

@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablepulse.functions.measures import total
+from tablepulse.functions.measures import sums, total
 from tablepulse.operators.joins import lookup
 from tablepulse.sources.scratch import materialize, materialize_counting, materialize_measuring
 
@@ -24,7 +24,7 @@ _LEAP_COST = 4
 
 
 def number_nodes(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``node``, a fixed number that ascends with ``order`` and is cheaper to join than names."""
+    """Add ``node``, a fixed number that ascends with ``order`` and joins faster than names."""
     return materialize(rows.orderBy(*order).withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -137,10 +137,10 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     )
     known = None
     while True:
-        paths, sums = materialize_measuring(offers.groupBy("node").agg(*best), sum=total("length"))
-        if sums["sum"] == known:
+        paths, found = materialize_measuring(offers.groupBy("node").agg(*best), sum=total("length"))
+        if found["sum"] == known:
             return paths.select("node", "length")
-        known = sums["sum"]
+        known = found["sum"]
         onward = paths.join(edges, F.col("node") == F.col("src")).select(
             F.col("dst").alias("node"), "start", (F.col("length") + 1).alias("length")
         )
@@ -168,16 +168,16 @@ def personalized_page_rank(
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
     part = damping * F.col("weight") / F.col("outflow")
     flows = materialize(
-        lookup(edges, outflow, ["src"]).select(F.col("src").alias("node"), "dst", part.alias("part"))
+        lookup(edges, outflow, ["src"]).select("src", "dst", part).toDF("node", "dst", "part")
     )
     waves, masses = [base.select("node", "value")], []
     while len(masses) < iterations and all(masses):
         passed = waves[-1].join(flows, "node").groupBy(F.col("dst").alias("node"))
-        wave, sums = materialize_measuring(
+        wave, found = materialize_measuring(
             passed.agg(F.sum(F.col("value") * F.col("part")).alias("value")), mass=total("value")
         )
         waves.append(wave)
-        masses.append(sums["mass"])
+        masses.append(found["mass"])
 
     # At each step, the multiple of the base that tops the older waves up to a total of 1.
     restarts = [1.0]
@@ -187,7 +187,7 @@ def personalized_page_rank(
         wave.withColumn("value", F.col("value") * share)
         for wave, share in zip(waves, reversed(restarts))
     )
-    return reduce(DataFrame.unionByName, weighted).groupBy("node").agg(F.sum("value").alias("value"))
+    return reduce(DataFrame.unionByName, weighted).groupBy("node").agg(*sums("value"))
 
 
 def _apply_labels(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -198,7 +198,8 @@ def _apply_labels(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     ahead = F.struct("src", "dst", F.lit(True).alias("forward"))
-    back = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(False).alias("forward"))
+    swapped = [F.col("dst").alias("src"), F.col("src").alias("dst")]
+    back = F.struct(*swapped, F.lit(False).alias("forward"))
     return edges.select(F.inline(F.array(ahead, back)))
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tablepulse.operators.joins import lookup
 
@@ -24,14 +24,14 @@ def upsert(stored: DataFrame | None, updates: DataFrame, keys: Sequence[str]) ->
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns, types and descriptions of ``schema``; missing columns are null."""
     present = set(rows.columns)
-    return rows.select(
-        *(
-            (F.col(column.name) if column.name in present else F.lit(None))
-            .cast(column.dataType.simpleString())
-            .alias(column.name, metadata=column.metadata)
-            for column in schema
-        )
-    )
+
+    def conformed(column: StructField) -> Column:
+        value = F.col(column.name) if column.name in present else F.lit(None)
+        typed = value.cast(column.dataType.simpleString())
+        # ``DataFrame.to`` would do, but its descriptions do not reach the files that are written.
+        return typed.alias(column.name, metadata=column.metadata)
+
+    return rows.select(*map(conformed, schema))
 
 
 def sync_columns(stored: DataFrame, schema: StructType) -> DataFrame:

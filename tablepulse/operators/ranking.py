@@ -60,10 +60,11 @@ def with_running_totals(
     )
     part = [*keys, "_range"]
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts))
     shifts = (
         ranged.groupBy(*part)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(*part, F.struct(*(F.sum(n).over(earlier).alias(n) for n in amounts)).alias("_shift"))
+        .select(*part, shift.alias("_shift"))
     )
     so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {

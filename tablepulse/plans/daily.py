@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -13,14 +14,11 @@ from pyspark.sql import functions as F
 
 from tablepulse.functions.measures import total
 from tablepulse.models import identity, inventory, log, query_performance, table_usage, user_access
-from tablepulse.models.columns import QUERY_PERFORMANCE
 from tablepulse.models.identity import People, logins_of
 from tablepulse.models.log import QueryLog
-from tablepulse.operators.merge import conform, sync_columns, upsert
 from tablepulse.settings import Settings
 from tablepulse.sources.files import Location
 from tablepulse.sources.inputs import Sources
-from tablepulse.sources.scratch import materialize
 from tablepulse.sources.store import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -42,6 +40,34 @@ _FIGURES = {
 }
 
 
+def run_models(
+    sources: Sources,
+    folder: Location,
+    settings: Settings,
+    models: Sequence[str] = MODELS,
+    rebuild: bool = False,
+) -> None:
+    """Update the models stored in ``folder`` and backfill the others; with ``rebuild``, all.
+
+    The sources are checked before anything is written. Each model changes all at once and notes
+    the run time, so a run that stopped halfway is simply started again and does what is left.
+    """
+    tables = {model: model_table(folder, model) for model in models}
+    sources.require(needed_columns(models))
+    steps = {
+        model: _Step(table, sources, settings, is_update=table.exists() and not rebuild)
+        for model, table in tables.items()
+        if rebuild or _is_due(table, settings)
+    }
+    activity = _read_activity(steps, sources, settings)
+    if step := steps.get("table_usage"):
+        step.store_table_usage(activity["table_usage"])
+    if step := steps.get("user_access"):
+        step.store_user_access(activity["user_access"])
+    if step := steps.get("query_performance"):
+        step.store_query_performance()
+
+
 def model_table(folder: Location, model: str) -> StoredTable:
     """Where a model is stored. The performance model is kept by date, to replace dates alone."""
     if model not in MODELS:
@@ -59,28 +85,22 @@ def needed_columns(models: Sequence[str] = MODELS) -> dict[str, list[str]]:
     return {table: sorted(columns) for table, columns in needs.items()}
 
 
-def run_models(
-    sources: Sources, folder: Location, settings: Settings, models: Sequence[str] = MODELS
-) -> None:
-    """Backfill each model that has nothing stored in ``folder``, and update the others.
+def last_run(table: StoredTable) -> datetime:
+    """The time of a model's latest run; before any other time if none is noted."""
+    return datetime.fromisoformat(table.notes().get("run_time", datetime.min.isoformat()))
 
-    The sources are checked before anything is written. Each model changes all at once and notes
-    the run time, so a run that stopped halfway is simply started again and does what is left.
-    """
-    tables = {model: model_table(folder, model) for model in models}
-    sources.require(needed_columns(models))
-    due = {model: table for model, table in tables.items() if _is_due(table, settings)}
-    stored = {model: due[model].read_if_present() for model in _ACTIVITY_WINDOWS if model in due}
-    activity = _read_activity(sources, stored, settings)
 
-    if table := due.get("table_usage"):
-        rows = table_usage.build(activity["table_usage"], sources, settings, stored["table_usage"])
-        table.overwrite(rows, **_run_notes(table, settings))
-    if table := due.get("user_access"):
-        rows = _user_access(stored["user_access"], activity["user_access"], sources, settings)
-        table.overwrite(rows, **_run_notes(table, settings))
-    if table := due.get("query_performance"):
-        _store_performance(table, sources, settings)
+def covered_span(table: StoredTable) -> Column:
+    """The queries that a stored model should hold: from its backfill's start to its latest run."""
+    start = datetime.fromisoformat(table.notes()["start"])
+    return log.created_since(start) & log.logged_before(last_run(table))
+
+
+def register_views(folder: Location) -> None:
+    """Make each stored model available to ``spark.sql`` under its name."""
+    for model in MODELS:
+        if (table := model_table(folder, model)).exists():
+            table.read().createOrReplaceTempView(model)
 
 
 def describe_models(folder: Location, models: Sequence[str] = MODELS) -> DataFrame:
@@ -88,12 +108,11 @@ def describe_models(folder: Location, models: Sequence[str] = MODELS) -> DataFra
 
     def describe(model: str) -> DataFrame:
         table = model_table(folder, model)
-        rows, notes = table.read(), table.notes()
         queries, scanned, day = _FIGURES[model]
-        return rows.agg(
+        return table.read().agg(
             F.lit(model).alias("model_name"),
-            F.lit(datetime.fromisoformat(notes["run_time"]).date()).alias("run_date"),
-            F.lit(notes["run_mode"]).alias("run_mode"),
+            F.lit(last_run(table).date()).alias("run_date"),
+            F.lit(table.notes()["run_mode"]).alias("run_mode"),
             F.count("*").alias("row_count"),
             total(queries).alias("query_total"),
             total(scanned).alias("bytes_total"),
@@ -103,15 +122,54 @@ def describe_models(folder: Location, models: Sequence[str] = MODELS) -> DataFra
     return reduce(DataFrame.unionByName, map(describe, models))
 
 
-def covered_span(table: StoredTable) -> Column:
-    """The queries that a stored model should hold: from its backfill's start to its latest run."""
-    start, end = (datetime.fromisoformat(table.notes()[note]) for note in ("start", "run_time"))
-    return log.created_since(start) & log.logged_before(end)
+@dataclass(frozen=True)
+class _Step:
+    """One model's part of a run."""
+
+    table: StoredTable
+    sources: Sources
+    settings: Settings
+    is_update: bool
+
+    def stored(self) -> DataFrame | None:
+        return self.table.read() if self.is_update else None
+
+    def store_table_usage(self, activity: DataFrame) -> None:
+        rows = table_usage.build(activity, self.sources, self.settings, self.stored())
+        self.table.overwrite(rows, **self._notes())
+
+    def store_user_access(self, activity: DataFrame) -> None:
+        people = People.of(self.sources, self.settings.logins)
+        if self.is_update:
+            rows = user_access.update(self.table.read(), activity, people)
+        else:
+            queries = self.sources["completed_queries"].where(log.backfill_window(self.settings))
+            rows = user_access.backfill(activity, people, logins_of(queries))
+        self.table.overwrite(rows, **self._notes())
+
+    def store_query_performance(self) -> None:
+        people = People.of(self.sources, self.settings.logins)
+        queries = self.sources["completed_queries"]
+        if self.is_update:
+            first_day = query_performance.update_start(self.settings).date()
+            recent = self.table.read(since=first_day)
+            rows = query_performance.update(recent, queries, people, self.settings)
+            self.table.replace_partitions(rows, since=first_day, **self._notes())
+        else:
+            rows = query_performance.backfill(queries, people, self.settings)
+            self.table.overwrite(rows, **self._notes())
+
+    def _notes(self) -> dict[str, str]:
+        start = self.settings.lookback_start.isoformat()
+        return {
+            "run_time": self.settings.run_time.isoformat(),
+            "run_mode": "incremental" if self.is_update else "backfill",
+            "start": self.table.notes().get("start", start) if self.is_update else start,
+        }
 
 
 def _is_due(table: StoredTable, settings: Settings) -> bool:
-    noted = table.notes().get("run_time")
-    previous = datetime.fromisoformat(noted) if noted else datetime.min
+    previous = last_run(table)
     if previous > settings.run_time:
         raise ValueError(f"{table.location.path} already holds the later run of {previous}")
     if previous == settings.run_time:
@@ -119,48 +177,18 @@ def _is_due(table: StoredTable, settings: Settings) -> bool:
     return previous < settings.run_time
 
 
-def _run_notes(table: StoredTable, settings: Settings) -> dict[str, str]:
-    earlier = table.notes()
-    return {
-        "run_time": settings.run_time.isoformat(),
-        "run_mode": "incremental" if table.exists() else "backfill",
-        "start": earlier.get("start", settings.days_ago(settings.lookback_days).isoformat()),
-    }
-
-
 def _read_activity(
-    sources: Sources, stored: dict[str, DataFrame | None], settings: Settings
+    steps: dict[str, _Step], sources: Sources, settings: Settings
 ) -> dict[str, DataFrame]:
-    """What each of these models has to take in, from a single join of the two logs."""
-    if not stored:
+    """What the usage and access models have to take in, from a single join of the two logs."""
+    windows = {
+        model: window(steps[model].stored(), settings)
+        for model, window in _ACTIVITY_WINDOWS.items()
+        if model in steps
+    }
+    if not windows:
         return {}
-    windows = {model: _ACTIVITY_WINDOWS[model](rows, settings) for model, rows in stored.items()}
     query_log = QueryLog.of(sources, settings.noise)
-    if all(rows is not None for rows in stored.values()):
+    if all(steps[model].is_update for model in windows):
         query_log = query_log.where(reduce(or_, windows.values())).narrowed()
     return query_log.activity_per_window(windows)
-
-
-def _user_access(
-    stored: DataFrame | None, activity: DataFrame, sources: Sources, settings: Settings
-) -> DataFrame:
-    people = People.of(sources, settings.logins)
-    if stored is not None:
-        return user_access.update(stored, activity, people)
-    logins = logins_of(sources["completed_queries"].where(log.backfill_window(settings)))
-    return user_access.backfill(activity, people, logins)
-
-
-def _store_performance(table: StoredTable, sources: Sources, settings: Settings) -> None:
-    queries, people = sources["completed_queries"], People.of(sources, settings.logins)
-    notes = _run_notes(table, settings)
-    if not table.exists():
-        start = settings.days_ago(settings.lookback_days)
-        table.overwrite(query_performance.build(queries, people, settings, start), **notes)
-        return
-    start = query_performance.update_start(settings)
-    rows = query_performance.build(queries, people, settings, start)
-    if not settings.replace_whole_days:
-        recent = sync_columns(table.read(since=start.date()), QUERY_PERFORMANCE)
-        rows = conform(upsert(recent, materialize(rows), query_performance.KEY), QUERY_PERFORMANCE)
-    table.replace_partitions(rows, since=start.date(), **notes)

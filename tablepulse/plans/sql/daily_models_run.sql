@@ -34,7 +34,7 @@ WITH first_facts AS (
            sum(physical_bytes) FILTER (counts) AS bytes, max(query_date) AS date
     FROM facts JOIN range(2) AS runs (run) ON day <= run
     GROUP BY model_name, run, catalog_name, schema_name, table_name,
-             CASE WHEN model_name = 'user_access' THEN [lower(usr), coalesce(source, '<unknown>')] END
+             if(model_name = 'user_access', [lower(usr), coalesce(source, '<unknown>')], NULL)
     UNION ALL
     SELECT 'query_performance', run, queries, bytes, date
     FROM days JOIN range(2) AS runs (run) ON day <= run

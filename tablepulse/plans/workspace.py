@@ -7,15 +7,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablepulse.functions.tables import TABLE
 from tablepulse.models import query_performance, table_usage, user_access
 from tablepulse.models.identity import People, logins_of
-from tablepulse.models.log import QueryLog, backfill_window
-from tablepulse.plans.daily import model_table, run_models
+from tablepulse.models.log import QueryLog, backfill_window, sum_activity
+from tablepulse.plans.daily import last_run, model_table, run_models
 from tablepulse.session import prefer_skew_splitting
 from tablepulse.settings import DEFAULTS, Settings
 from tablepulse.sources.files import Location
 from tablepulse.sources.inputs import Sources
-from tablepulse.sources.scratch import new_folder
+from tablepulse.sources.scratch import materialize, new_folder
 from tablepulse.sources.store import StoredTable
 
 
@@ -69,17 +70,14 @@ class Workspace:
     def query_performance(self) -> DataFrame:
         if self.settings.model_dir:
             return self._stored("query_performance").read()
-        start = self.settings.days_ago(self.settings.lookback_days)
-        return query_performance.build(self.queries, self.people, self.settings, start)
+        return query_performance.backfill(self.queries, self.people, self.settings)
 
     def usage_and_access(self) -> tuple[DataFrame, DataFrame]:
         """The table usage and user access models, from one pass over the logs."""
         if self.settings.model_dir:
             return self.table_usage(), self.user_access()
-        window = backfill_window(self.settings)
-        activity = self.log.activity_per_window({"usage": window, "access": window})
-        usage = table_usage.build(activity["usage"], self.sources, self.settings)
-        return usage, self._access_from(activity["access"])
+        activity = materialize(sum_activity(self._lookback.activity(), *TABLE, "usr", "source"))
+        return table_usage.build(activity, self.sources, self.settings), self._access_from(activity)
 
     def maintained(self, model: str) -> StoredTable:
         """A model with a past: the stored one, or else the outcome of three weekly runs.
@@ -97,7 +95,7 @@ class Workspace:
     def _catch_up(self, folder: Location, model: str, runs: Iterable[Settings]) -> StoredTable:
         table = model_table(folder, model)
         for settings in runs:
-            if table.notes().get("run_time", "") < settings.run_time.isoformat():
+            if last_run(table) < settings.run_time:
                 run_models(self.sources, folder, settings, [model])
         return table
 

@@ -120,7 +120,8 @@ def latency_regressions(
         .agg(F.count("*").alias("frequency"))
     )
     counts = latencies.groupBy(*key).agg(F.sum("frequency").alias("query_count"))
-    days = counts.join(exact_percentiles(latencies, key, "wall_time_ms", {"median_wall_ms": 50}), key)
+    typical = exact_percentiles(latencies, key, "wall_time_ms", {"median_wall_ms": 50})
+    days = counts.join(typical, key)
 
     by_day = Window.partitionBy("resource_group_id").orderBy(F.unix_date("date"))
     medians = F.collect_list("median_wall_ms").over(by_day.rangeBetween(-baseline_days, -1))

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tablepulse.functions.labels import is_human, is_team_member, login, ran_by_person
 from tablepulse.functions.measures import idle_days, is_idle, is_live, priority, tier_number
-from tablepulse.functions.tables import TABLE
+from tablepulse.functions.tables import TABLE, role_names
+from tablepulse.models import inventory
 from tablepulse.models.log import QueryLog
-from tablepulse.operators.joins import lookup
+from tablepulse.operators.joins import lookup, lookup_ignoring_case
 from tablepulse.operators.ranking import first_per_group, top_overall, top_per_group, with_rank
 from tablepulse.settings import LoginRules
 from tablepulse.sources.scratch import materialize
@@ -93,13 +94,12 @@ def top_users(access: DataFrame, limit: int = 3, merge_clients: bool = False) ->
 
 def source_breakdown(access: DataFrame) -> DataFrame:
     """Each table's clients with their share of its queries, and the part that people ran."""
-    # A table has one row per client here, however many queries it gets.
-    table = Window.partitionBy(*TABLE)
-    queries = F.col("queries_from_source")
-    rank = F.row_number().over(table.orderBy(queries.desc(), "source"))
-    return _queries_per_source(access).withColumns(
-        {"source_share": queries / F.sum(queries).over(table), "source_rank": rank.cast("bigint")}
-    )
+    clients, queries = materialize(_queries_per_source(access)), F.col("queries_from_source")
+    totals = clients.groupBy(*TABLE).agg(F.sum(queries).alias("all_queries"))
+    # Clients name themselves freely, some anew for each run, so a hot table can have any number.
+    ranked = with_rank(clients, TABLE, [queries.desc(), "source"], "source_rank")
+    share = (queries / F.col("all_queries")).alias("source_share")
+    return lookup(ranked, totals, TABLE).select(*clients.columns, share, "source_rank")
 
 
 def recommendation(
@@ -108,16 +108,11 @@ def recommendation(
     """Each live table with its priority, top users, their teams, main client and owner."""
     needed = ["user_email", "source", "query_count", "user_type", "employee_name", "cost_center"]
     access = materialize(access.select(*TABLE, *needed))
-    # Collecting skips nulls. Inside a struct they survive, so an unknown person keeps their place.
-    places = F.collect_list(F.struct("user_rank", "employee_name"))
-    teams = F.collect_set(F.struct("cost_center"))
+    teams = F.array_sort(F.array_distinct(_in_order("cost_center", "user_rank")))
     audience = (
         top_users(access, users, merge_clients)
         .groupBy(*TABLE)
-        .agg(
-            F.sort_array(places)["employee_name"].alias("top_users"),
-            F.array_sort(teams["cost_center"]).alias("teams"),
-        )
+        .agg(_in_order("employee_name", "user_rank").alias("top_users"), teams.alias("teams"))
     )
     main_clients = first_per_group(
         _queries_per_source(access), TABLE, [F.desc("queries_from_source"), "source"]
@@ -154,6 +149,44 @@ def configuration(usage: DataFrame, limits: Sequence[int]) -> DataFrame:
     )
 
 
+def manifest(
+    usage: DataFrame,
+    uploads: DataFrame,
+    columns: DataFrame,
+    partners: DataFrame,
+    limits: Sequence[int],
+    max_columns: int = 10,
+) -> DataFrame:
+    """What an assistant is told about each live table.
+
+    Every table comes with the description and owner of its model. Above the last tier it also
+    comes with its most read ``columns`` and its join ``partners``, both best first.
+    """
+    described = inventory.latest_models(uploads, "description").select(*TABLE, "description")
+    top_columns = (
+        columns.where(F.col("column_rank") <= max_columns)
+        .groupBy(*TABLE)
+        .agg(_in_order("column_name", "column_rank").alias("top_columns"))
+    )
+    top_partners = (
+        partners.withColumn("partner", F.concat_ws(".", *role_names("partner")))
+        .groupBy(*TABLE)
+        .agg(_in_order("partner", "partner_rank").alias("join_partners"))
+    )
+    tables = tiered_tables(usage, limits, "dbt_owner").join(top_partners, TABLE, "left")
+    for details in (described, top_columns):
+        tables = lookup_ignoring_case(tables, details, TABLE)
+    detailed = F.col("tier") <= len(limits)
+    return tables.select(
+        *TABLE,
+        "tier",
+        "priority_score",
+        "description",
+        "dbt_owner",
+        *(F.when(detailed, F.col(name)).alias(name) for name in ("top_columns", "join_partners")),
+    )
+
+
 def publish_tier_lists(tiers: DataFrame, lists: StoredTable) -> None:
     """Replace the published lists with the included tables of a :func:`configuration`."""
     lists.overwrite(tiers.where(F.col("exclusion_reason").isNull()).drop("exclusion_reason"))
@@ -245,6 +278,11 @@ def coverage(
     return per_team.withColumn("covered_share", share)
 
 
+def _in_order(value: str, rank: str) -> Column:
+    """The values of a top list as an array. Collected inside a struct, nulls keep their place."""
+    return F.sort_array(F.collect_list(F.struct(rank, value)))[value]
+
+
 def _queries_per_source(access: DataFrame) -> DataFrame:
     return access.groupBy(*TABLE, "source").agg(
         F.sum("query_count").alias("queries_from_source"),

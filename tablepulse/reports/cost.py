@@ -11,7 +11,6 @@ from tablepulse.functions.statements import statement_pattern
 from tablepulse.functions.tables import TABLE
 from tablepulse.functions.times import month_of
 from tablepulse.models.log import QueryLog, each_query_once
-from tablepulse.operators.joins import lookup
 from tablepulse.operators.ranking import top_per_group
 from tablepulse.sources.scratch import materialize
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablepulse.ingest import access_history, job_history, lineage_log, listener
+from tablepulse.mining import together
 from tablepulse.plans.workspace import Workspace
 from tablepulse.reports import capacity, cleanup, context, cost, summaries, tables, teams
 from tablepulse.settings import DEFAULTS, Settings
@@ -61,6 +62,20 @@ def context_tiers(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return tiers
 
 
+def context_manifest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """What to load for each live table: its description and, by tier, its columns and joins."""
+    workspace = Workspace(spark, data_dir, settings)
+    return context.manifest(
+        workspace.table_usage(),
+        workspace.sources["dbt_models"],
+        tables.column_usage(access_history.column_reads(workspace.sources["access_history"])),
+        together.join_suggestions(workspace.log),
+        settings.tier_limits,
+    )
+
+
 def team_context_tiers(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -8,7 +8,7 @@ WITH members AS (
 SELECT DISTINCT ON (1, 2, 3)
        catalog_name, schema_name, table_name, cost_center AS suggested_team,
        user_email AS suggested_contact,
-       CASE WHEN writes IS NULL THEN 'none' WHEN writes > 0 THEN 'writes' ELSE 'queries' END AS basis,
+       CASE WHEN writes > 0 THEN 'writes' WHEN writes = 0 THEN 'queries' ELSE 'none' END AS basis,
        coalesce(writes, 0) AS team_writes, coalesce(queries, 0) AS team_queries
 FROM table_usage_backfill
 LEFT JOIN team_table_use USING (catalog_name, schema_name, table_name)

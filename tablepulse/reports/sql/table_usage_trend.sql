@@ -1,7 +1,8 @@
 -- Each table's use per month, silent months included.
 -- uses: table_access_facts
 WITH used AS (
-    SELECT catalog_name, schema_name, table_name, date_trunc('month', query_date)::DATE AS month_start,
+    SELECT catalog_name, schema_name, table_name,
+           date_trunc('month', query_date)::DATE AS month_start,
            count(DISTINCT query_id) AS queries, count(DISTINCT lower(usr)) AS users
     FROM table_access_facts GROUP BY ALL
 ), calendar AS (

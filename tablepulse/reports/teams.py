@@ -58,7 +58,8 @@ def owner_suggestions(usage: DataFrame, access: DataFrame) -> DataFrame:
     return (
         usage.where(F.col("table_exists") & ~has_owner())
         .join(best, TABLE, "left")
-        .select(*TABLE, "suggested_team", "suggested_contact", basis.alias("basis"), writes, queries)
+        .withColumn("basis", basis)
+        .select(*TABLE, "suggested_team", "suggested_contact", "basis", writes, queries)
         .fillna(0, ["team_writes", "team_queries"])
     )
 

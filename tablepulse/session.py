@@ -23,7 +23,9 @@ def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
         f"local[{cores}]",
         {
             "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
             "spark.sql.session.timeZone": "UTC",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -83,6 +83,10 @@ class Settings:
     def run_date(self) -> date:
         return self.run_time.date()
 
+    @property
+    def lookback_start(self) -> datetime:
+        return self.days_ago(self.lookback_days)
+
     def days_ago(self, days: int) -> datetime:
         """The moment that many days before the run."""
         return self.run_time - timedelta(days=days)

@@ -23,12 +23,15 @@ class SourceError(ValueError):
 class Sources:
     """A folder with one ``<name>.parquet`` file or folder per input table.
 
+    A table's files are listed once, at its first use, so all steps of a run see the same rows.
     A table that lives elsewhere, in a catalog or behind JDBC, is passed to :meth:`using`.
     """
 
     spark: SparkSession
     data_dir: str
     given: Mapping[str, DataFrame] = field(default_factory=dict)
+    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _stored_types: dict[str, dict[str, str]] = field(default_factory=dict, init=False, repr=False)
 
     def using(self, **tables: DataFrame) -> Sources:
         """The same sources with some tables taken from these DataFrames."""
@@ -37,9 +40,15 @@ class Sources:
         return replace(self, given={**self.given, **tables})
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A table under its declared schema; an absent optional table is empty."""
+        """A table as it was when first asked for."""
         if name in self.given:
             return self.given[name]
+        if name not in self._opened:
+            self._opened[name] = self.open(name)
+        return self._opened[name]
+
+    def open(self, name: str) -> DataFrame:
+        """A table's present files under its declared schema; an absent optional one is empty."""
         location = self._location(name)
         if name in OPTIONAL_SOURCES and not location.exists():
             logger.warning("%s is absent; going on without it", location.path)
@@ -68,13 +77,16 @@ class Sources:
 
     def _faults(self, name: str, columns: Iterable[str]) -> list[str]:
         if name in self.given:
-            found = self.given[name].schema
-        elif self._location(name).exists():
-            found = self.spark.read.parquet(self._location(name).path).schema
+            actual = _types(self.given[name].schema)
+        elif name in self._stored_types:
+            actual = self._stored_types[name]
+        elif (location := self._location(name)).exists():
+            stored = self.spark.read.parquet(location.path).schema
+            actual = self._stored_types[name] = _types(stored)
         else:
             return [] if name in OPTIONAL_SOURCES else [f"{name} is missing"]
-        actual = _types(found)
         declared = _types(StructType.fromDDL(SOURCE_SCHEMAS[name]))
+        # Query ids are only ever compared, and other engines use text for them.
         if name in self.given and actual.get("query_id") == "string":
             declared["query_id"] = "string"
         return [

@@ -9,7 +9,6 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablepulse.sources.files import Location
@@ -53,13 +52,12 @@ class StoredTable:
         if version.schema is None:
             raise FileNotFoundError(f"nothing is stored at {self.location.path}")
         spark, data = self.location.spark, self.location / "data"
-        schema = StructType.fromJson(version.schema)
+        schema = StructType.fromJson(version.schema).toNullable()
         folders = [name for name in version.folders if not since or _is_from(name, since)]
         if not folders:
             return spark.createDataFrame([], schema).limit(0)
         reader = spark.read.schema(schema).option("basePath", data.path)
-        rows = reader.parquet(*((data / name).path for name in folders))
-        return rows.select(*(F.col(f.name).alias(f.name, metadata=f.metadata) for f in schema))
+        return reader.parquet(*((data / name).path for name in folders)).to(schema)
 
     def read_if_present(self, since: date | None = None) -> DataFrame | None:
         """:meth:`read`, or ``None`` before the first write."""
@@ -89,6 +87,10 @@ class StoredTable:
         ]
         return self._publish(base, rows, kept + written, notes)
 
+    def compact(self) -> StoredTable:
+        """Rewrite the folders of many small appends as one. Do so while no job is writing."""
+        return self.overwrite(self.read(), **self.notes())
+
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use. Ask while no job is writing."""
         data = self.location / "data"

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tablepulse.functions.measures import total
 from tablepulse.functions.times import day_of
 from tablepulse.ingest import listener
-from tablepulse.models.log import within_ids_of
 from tablepulse.sources.files import Location
 from tablepulse.sources.store import StoredTable
-from tablepulse.streaming.sink import Feed, holds_batch
+from tablepulse.streaming.ledger import Ledger
+from tablepulse.streaming.sink import Feed, append_once
 
 _COUNTED_BY = ["event_date", "query_state"]
 
@@ -19,32 +19,24 @@ _COUNTED_BY = ["event_date", "query_state"]
 def listener_feed(deliveries: DataFrame, folder: Location) -> Feed:
     """Append new queries, their accesses and the rejects, and count what came in per day and state.
 
-    The tables ``queries``, ``accesses`` and ``quarantine`` grow by appending. ``seen`` lists each
+    The tables ``queries``, ``accesses`` and ``quarantine`` grow by appending. A ledger lists each
     query under every day and state it was delivered with. The feed's own table, ``counts``, is
     written last, so a batch is repeated until all of them hold it.
     """
-    seen, counts = StoredTable(folder / "seen"), StoredTable(folder / "counts")
+    counts, ledger = StoredTable(folder / "counts"), Ledger(StoredTable(folder / "ledger"))
 
     def store(batch: DataFrame, number: int) -> None:
         valid, invalid = batch.where(listener.is_valid()), batch.where(~listener.is_valid())
-        sightings = valid.select("query_id", *_count_key()).distinct()
-        if seen.exists():
-            # A repeated batch must not find the ids that its own first attempt noted.
-            earlier = seen.read().where((F.col("batch") < number) & within_ids_of(valid))
-            valid = valid.join(earlier, "query_id", "left_anti")
-            sightings = sightings.join(earlier, sightings.columns, "left_anti")
+        sightings = valid.select("query_id", *_count_key())
+        earlier = ledger.earlier_rows(sightings, number)
+        first_sightings = sightings.subtract(earlier)
+        new = listener.split(valid.join(earlier, "query_id", "left_anti").unionByName(invalid))
 
-        new = listener.split(valid.unionByName(invalid))
-        additions = {
-            "queries": new.queries,
-            "accesses": new.accesses,
-            "quarantine": new.rejected,
-            "seen": sightings.withColumn("batch", F.lit(number).cast("bigint")),
-        }
-        for name, rows in additions.items():
-            if not holds_batch(table := StoredTable(folder / name), number):
-                table.append(rows, batch=number)
-        counts.overwrite(_add_counts(counts.read_if_present(), batch, sightings), batch=number)
+        for name, rows in new.tables().items():
+            append_once(StoredTable(folder / name), rows, number)
+        ledger.record(first_sightings, number)
+        totals = _add_counts(counts.read_if_present(), batch, first_sightings)
+        counts.overwrite(totals, batch=number)
 
     return Feed(listener.parse(deliveries), counts, store)
 
@@ -52,7 +44,8 @@ def listener_feed(deliveries: DataFrame, folder: Location) -> Feed:
 def _count_key() -> list[Column]:
     """The day and state of a delivery; both null if it is invalid."""
     values = (day_of(), F.col("query_state"))
-    return [F.when(listener.is_valid(), value).alias(name) for value, name in zip(values, _COUNTED_BY)]
+    valid = listener.is_valid()
+    return [F.when(valid, value).alias(name) for value, name in zip(values, _COUNTED_BY)]
 
 
 def _add_counts(stored: DataFrame | None, batch: DataFrame, sightings: DataFrame) -> DataFrame:

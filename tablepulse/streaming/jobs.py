@@ -5,7 +5,7 @@ Given the same ``settings.output_dir`` again, a job resumes where it ended.
 
 from __future__ import annotations
 
-from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,8 +22,10 @@ def stream_user_access(
 ) -> DataFrame:
     """Keep the access counts per table, login and client current."""
     workspace = Workspace(spark, data_dir, settings)
-    log = replace(workspace.log, queries=workspace.sources.stream("completed_queries"))
-    return user_access_feed(log, workspace.output / "live_user_access").catch_up()
+    queries = workspace.sources.stream("completed_queries")
+    accesses = partial(workspace.sources.open, "query_tables")
+    folder = workspace.output / "live_user_access"
+    return user_access_feed(queries, accesses, folder, settings.noise).catch_up()
 
 
 def stream_table_usage(

@@ -19,6 +19,7 @@ _STATE_STORE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -53,7 +54,7 @@ class Feed:
         return cls(rows, table, store, output_mode)
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Run on at an interval such as ``"5 minutes"``; without one, until the input is used up."""
+        """Keep running at an interval such as ``"5 minutes"``, or else until all input is in."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.outputMode(self.output_mode).trigger(**trigger)
         writer = writer.option("checkpointLocation", (self.table.location / "checkpoint").path)
@@ -71,13 +72,14 @@ class Feed:
         # Written out, the batch updates the stream's state once however often a merge reads it,
         # and the merge runs in the caller's session, where adaptive execution is on.
         with materialized(batch, self.rows.sparkSession) as rows:
-            if not holds_batch(self.table, number):
+            if not _holds_batch(self.table, number):
                 self.store(rows, number)
 
 
-def holds_batch(table: StoredTable, number: int) -> bool:
-    """Whether a batch has been stored in a table already."""
-    return table.exists() and table.notes()["batch"] >= number
+def append_once(table: StoredTable, rows: DataFrame, number: int) -> None:
+    """Add a batch's rows to a table, unless an earlier attempt at that batch has."""
+    if not _holds_batch(table, number):
+        table.append(rows, batch=number)
 
 
 def once_per_query(queries: DataFrame, remember_for: str | None = None) -> DataFrame:
@@ -94,6 +96,10 @@ def once_per_query(queries: DataFrame, remember_for: str | None = None) -> DataF
     return recent.dropDuplicatesWithinWatermark(["query_id"]).drop("delivered_at")
 
 
+def _holds_batch(table: StoredTable, number: int) -> bool:
+    return table.exists() and table.notes()["batch"] >= number
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Use RocksDB for streams started in the block, unless the cluster has made its own choice."""

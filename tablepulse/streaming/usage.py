@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Callable
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablepulse.functions.measures import has_state, idle_days, usage_status
+from tablepulse.functions.measures import has_state, idle_days, sums, usage_status
 from tablepulse.functions.tables import TABLE, is_tracked
 from tablepulse.functions.times import day_of
 from tablepulse.models import user_access
@@ -15,19 +16,29 @@ from tablepulse.models.log import QueryLog
 from tablepulse.settings import NoiseRules
 from tablepulse.sources.files import Location
 from tablepulse.sources.store import StoredTable
+from tablepulse.streaming.ledger import Ledger
 from tablepulse.streaming.sink import Feed, once_per_query
 
 
-def user_access_feed(log: QueryLog, folder: Location, remember_for: str | None = None) -> Feed:
-    """Access counts per table, login and client; the queries stream, the accesses are at rest."""
-    finished = log.queries.where(has_state("FINISHED"))
-    queries = finished.select("query_id", "create_time", "query_state", "usr", "source")
+def user_access_feed(
+    queries: DataFrame,
+    read_query_tables: Callable[[], DataFrame],
+    folder: Location,
+    noise: NoiseRules,
+    remember_for: str | None = None,
+) -> Feed:
+    """Access counts per table, login and client, from a stream of queries.
+
+    The accesses are read at rest, anew for each batch, and must be there before their query is.
+    """
+    needed = ["query_id", "create_time", "query_state", "usr", "source"]
+    finished = once_per_query(queries.where(has_state("FINISHED")).select(*needed), remember_for)
 
     def merge(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        activity = QueryLog(batch, log.query_tables, log.noise).narrowed().activity()
+        activity = QueryLog(batch, read_query_tables(), noise).narrowed().activity()
         return user_access.add(stored, user_access.measure(activity))
 
-    return Feed.merging(once_per_query(queries, remember_for), StoredTable(folder), merge)
+    return Feed.merging(finished, StoredTable(folder), merge)
 
 
 def table_usage_feed(
@@ -39,31 +50,52 @@ def table_usage_feed(
 ) -> Feed:
     """Each table's queries, last read, last write and freshness, from two streams.
 
-    Whichever side of a query comes first waits in the join's state for the other. Freshness is
-    judged as of ``today``, or else as of the day of each batch.
+    Whichever side of a query comes first waits in a ledger for the other. Freshness is judged as
+    of ``today``, or else as of the day of each batch.
     """
     finished = queries.where(has_state("FINISHED")).select("query_id", "create_time")
-    # An access shows that the query used the table, and perhaps that it read or wrote it. Each of
-    # these passes once, so a query that reads now and writes in a later batch counts once.
-    direction = F.when(F.col("is_output"), "write").when(~F.col("is_output"), "read")
-    signs = F.explode(F.array_compact(F.array(F.lit("use"), direction))).alias("sign")
-    news = query_tables.where(is_tracked(noise)).select("query_id", *TABLE, signs).dropDuplicates()
-    times = {"use": "last_accessed_ts", "read": "last_read_ts", "write": "last_write_ts"}
+    accesses = query_tables.where(is_tracked(noise)).select("query_id", *TABLE, "is_output")
+    table, ledger = StoredTable(folder), Ledger(StoredTable(folder / "ledger"))
+    times = ["last_accessed_ts", "last_read_ts", "last_write_ts"]
 
-    def merge(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        sign = F.col("sign")
-        rows = batch.select(
-            *TABLE,
-            (sign == "use").cast("bigint").alias("total_query_count"),
-            *(F.when(sign == kind, F.col("create_time")).alias(name) for kind, name in times.items()),
-        )
-        if stored is not None:
-            rows = rows.unionByName(stored.drop("usage_status"))
+    def store(batch: DataFrame, number: int) -> None:
+        rows = _completed_uses(ledger.earlier_rows(batch, number), batch)
+        if table.exists():
+            rows = rows.unionByName(table.read().drop("usage_status"))
         tables = rows.groupBy(*TABLE).agg(
-            F.sum("total_query_count").alias("total_query_count"),
-            *(F.max(name).alias(name) for name in times.values()),
+            *sums("total_query_count"), *(F.max(name).alias(name) for name in times)
         )
-        days = idle_days(day_of("last_accessed_ts"), today or date.today())
-        return tables.withColumn("usage_status", usage_status(days))
+        days = idle_days(day_of("last_accessed_ts"), today or datetime.now(UTC).date())
+        ledger.record(batch, number)
+        table.overwrite(tables.withColumn("usage_status", usage_status(days)), batch=number)
+
+    return Feed(finished.unionByName(accesses, allowMissingColumns=True), table, store)
+
 
-    return Feed.merging(news.join(once_per_query(finished), "query_id"), StoredTable(folder), merge)
+def _completed_uses(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+    """Each query and table of which both sides are there, counting 1 if they were not before.
+
+    A row without a table is the query's own side.
+    """
+    rows = earlier.withColumn("known", F.lit(True))
+    rows = rows.unionByName(batch.withColumn("known", F.lit(False)))
+    is_access, at = F.col("table_name").isNotNull(), F.col("create_time")
+    queries = (
+        rows.where(~is_access)
+        .groupBy("query_id", "create_time")
+        .agg(F.bool_or("known").alias("query_known"))
+    )
+    counted_before = F.col("query_known") & F.bool_or("known")
+    return (
+        rows.where(is_access)
+        .drop("create_time")
+        .join(queries, "query_id")
+        .groupBy(*queries.columns, *TABLE)
+        .agg(
+            (~counted_before).cast("bigint").alias("total_query_count"),
+            at.alias("last_accessed_ts"),
+            F.when(F.bool_or(~F.col("is_output")), at).alias("last_read_ts"),
+            F.when(F.bool_or("is_output"), at).alias("last_write_ts"),
+        )
+        .drop(*queries.columns)
+    )

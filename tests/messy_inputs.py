@@ -250,7 +250,8 @@ def _deliveries(random: Random) -> Rows:
             "statement": 'SELECT "}"',
         }
         text = json.dumps({key: value for key, value in event.items() if random.random() < 0.97})
-        broken = [text[:-1], text[:70], text + text, text + "]", f"[{text}]", text.replace('"', "'")]
+        single_quoted = text.replace('"', "'")
+        broken = [text[:-1], text[:70], text + text, text + "]", f"[{text}]", single_quoted]
         return random.choice([text] * 30 + [f" {text}\n", *broken, "", "null", "17", None])
 
     return [
@@ -260,8 +261,9 @@ def _deliveries(random: Random) -> Rows:
 
 
 def _access_history(random: Random) -> Rows:
-    names = ["LAKEHOUSE.CORE.T0", "LAKEHOUSE.CORE.T1", 'LAKEHOUSE."a.b".C', 'LAKEHOUSE.CORE."T0"'] * 3
-    names += ["LAKEHOUSE.CORE.TMP_X", "A. B.É\n", "CORE.T0", "A.B.C.D", "A..C", 'A."".C', 'A.B"x".C']
+    names = [f"LAKEHOUSE.{name}" for name in ("CORE.T0", "CORE.T1", '"a.b".C', 'CORE."T0"')] * 3
+    names += ["LAKEHOUSE.CORE.TMP_X", "A. B.É\n"]
+    names += ["CORE.T0", "A.B.C.D", "A..C", 'A."".C', 'A.B"x".C']
 
     def objects() -> list | None:
         entries = [
@@ -292,7 +294,8 @@ def _access_history(random: Random) -> Rows:
 def _job_history(random: Random) -> Rows:
     def table() -> dict | None:
         names = random.choice(TABLES[:4] * 3 + NOISE + [("lakehouse", "_results", "anon")])
-        return random.choice([dict(zip(["project_id", "dataset_id", "table_id"], names))] * 5 + [None])
+        entry = dict(zip(["project_id", "dataset_id", "table_id"], names))
+        return random.choice([entry] * 5 + [None])
 
     errors = [None] * 4 + [{"reason": reason} for reason in ("stopped", "invalid", None)]
     rows = [

@@ -26,6 +26,9 @@ def test_run_a_model_and_report_on_it(spark, small_dir, tmp_path, capsys):
     sizes = dict(pick(spark.read.parquet(report).groupBy("tier").count(), "tier", "count"))
     assert (sizes["Tier 1"], sizes["Tier 2"]) == (2, 3)
 
+    cli.main(["sql", "SELECT 'tables: ' || count(*) FROM table_usage", *common[2:]])
+    assert f"|tables: {sum(sizes.values())} " in capsys.readouterr().out
+
 
 def test_settings_come_from_nested_tables():
     values = {"lookback_days": 30, "logins": {"domain_pairs": [["a.example", "b.example"]]}}

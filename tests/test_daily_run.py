@@ -70,6 +70,16 @@ def test_a_run_cannot_go_back_in_time(spark, messy_dir, unbroken):
         run_models(Sources(spark, messy_dir), unbroken, YESTERDAY)
 
 
+def test_a_rebuild_ignores_what_is_stored(spark, messy_dir, folder):
+    workspace = Workspace(spark, messy_dir, YESTERDAY)
+    run_models(workspace.sources, folder, TODAY)
+    run_models(workspace.sources, folder, YESTERDAY, rebuild=True)
+    fresh = (workspace.table_usage(), workspace.user_access(), workspace.query_performance())
+    for model, expected in zip(MODELS, fresh):
+        assert_same_rows(model_table(folder, model).read().collect(), expected.collect())
+    assert pick(describe_models(folder), "run_mode") == [("backfill",)] * 3
+
+
 def test_column_descriptions_are_stored_with_the_rows(spark, unbroken):
     schemas = (columns.TABLE_USAGE, columns.USER_ACCESS, columns.QUERY_PERFORMANCE)
     for model, schema in zip(MODELS, schemas):

@@ -77,7 +77,7 @@ def test_personalized_page_rank(spark, edges):
     weights = {edge: 1 + sum(edge) % 4 for edge in edges}
     ranks = graph.personalized_page_rank(
         spark.createDataFrame(list(base.items()), "node bigint, value double"),
-        spark.createDataFrame([(*edge, w) for edge, w in weights.items()], ["src", "dst", "weight"]),
+        spark.createDataFrame([(*e, w) for e, w in weights.items()], ["src", "dst", "weight"]),
         iterations=7,
         damping=0.8,
     )

@@ -28,7 +28,7 @@ def sources(spark, tmp_path_factory):
         ],
         email_aliases=[{"login_email": login, "hr_email": hr} for login, hr in aliases],
         access_roles=[{"id": n, "name": name} for n, name in enumerate(["b", "B", "b"], 1)],
-        role_grants=[{"subject_user": user, "role_id": role} for user, role in grants + [(None, 1)]],
+        role_grants=[{"subject_user": user, "role_id": n} for user, n in [*grants, (None, 1)]],
     )
     return Sources(spark, data)
 

@@ -48,7 +48,8 @@ def test_a_wrong_type_costs_only_its_own_column(spark, tmp_path, folder):
     rows = ingest(spark, tmp_path, folder, [json.dumps(EVENT | parts)])
     of_query = pick(rows, "create_time", "usr", "source", "wall_time_ms", "cpu_time_ms")
     assert of_query == [(datetime(2025, 2, 28, 21, 30, 0, 250_000), None, " CLI ", None, 12)] * 2
-    assert pick(rows, "access_no", "table_name", "is_output", "physical_bytes", "physical_rows") == [
+    of_access = ["access_no", "table_name", "is_output", "physical_bytes", "physical_rows"]
+    assert pick(rows, *of_access) == [
         (1, None, None, None, None),
         (2, "a", None, None, 4),
     ]
@@ -57,7 +58,8 @@ def test_a_wrong_type_costs_only_its_own_column(spark, tmp_path, folder):
 def test_object_names_are_split_or_quarantined(spark, tmp_path, folder):
     names = {'DB."My.Schema".T': "Table", "DB.T": "View", None: "Table", "JUST_A_STAGE": "Stage"}
     objects = [{"object_name": name, "object_domain": domain} for name, domain in names.items()]
-    data = write_inputs(tmp_path, access_history=[{"query_id": "q", "objects_accessed": objects}] * 2)
+    row = {"query_id": "q", "objects_accessed": objects}
+    data = write_inputs(tmp_path, access_history=[row, row])
     rows = jobs.normalize_access_history(spark, data, Settings(output_dir=folder.path))
     assert pick(rows, "catalog_name", "schema_name", "table_name") == [("db", "My.Schema", "t")]
     quarantine = StoredTable(folder / "access_history" / "quarantine").read()
@@ -80,7 +82,8 @@ def test_the_models_run_on_another_engines_log(spark, small_dir, folder):
 
 
 def test_a_column_mapping_adapts_a_plain_scan_log(spark):
-    statements = spark.createDataFrame([(1, "2025-03-01", 0), (2, "2025-03-01", 1)], ["id", "at", "aborted"])
+    rows = [(1, "2025-03-01", 0), (2, "2025-03-01", 1)]
+    statements = spark.createDataFrame(rows, ["id", "at", "aborted"])
     scans = spark.createDataFrame([(1, "orders"), (2, "refunds")], ["id", "relation"])
     log = NormalizedLog.from_columns(
         statements,

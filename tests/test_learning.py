@@ -111,7 +111,8 @@ def test_runtimes_beat_the_median(spark, large_dir):
 
 
 def test_failures_are_ranked_and_calibrated(spark, large_dir):
-    later = f"SELECT query_id, query_state = 'FAILED' FROM ({QUERIES}) WHERE create_time >= '{JUNE}'"
+    later = f"SELECT query_id, query_state = 'FAILED' FROM ({QUERIES})"
+    later += f" WHERE create_time >= '{JUNE}'"
     rows = jobs.query_failure_model(spark, large_dir).collect()
     assert_same_rows([row[:2] for row in rows], ask(large_dir, later))
     assert area_under_curve([row[1:] for row in rows]) > 0.66
@@ -142,7 +143,8 @@ def test_segments_describe_each_login(spark, messy_dir):
 
 
 def test_the_forecast_beats_the_historical_mean(spark, large_dir):
-    counts = Counter(ask(large_dir, f"SELECT resource_group_id, create_time::DATE FROM ({QUERIES})"))
+    submissions = f"SELECT resource_group_id, create_time::DATE FROM ({QUERIES})"
+    counts = Counter(ask(large_dir, submissions))
     days = (JUNE.date() - min(day for _, day in counts)).days
     history = Counter(group for group, day in counts.elements() if day < JUNE.date())
     rows = jobs.capacity_forecast(spark, large_dir).collect()
@@ -172,7 +174,8 @@ def test_the_forecast_follows_a_weekly_rhythm(spark, tmp_path):
 )
 def test_what_happens_in_june_changes_no_prediction(spark, messy_dir, other_june, job, key):
     real, other = (
-        {row[:key]: row[-1] for row in job(spark, data).collect()} for data in (messy_dir, other_june)
+        {row[:key]: row[-1] for row in job(spark, data).collect()}
+        for data in (messy_dir, other_june)
     )
     assert real and all(math.isfinite(value) and value >= 0 for value in real.values())
     assert real == {subject: other[subject] for subject in real}

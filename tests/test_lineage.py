@@ -39,7 +39,7 @@ def test_migration_groups(spark, data):
     used = uses(data)
     groups = {table: frozenset([table]) for _, table in used} | plain.components(edge_weights(data))
     queries = Counter(group for _, group in {(query_id, groups[table]) for query_id, table in used})
-    expected = [(*table, *min(group), len(group), queries[group]) for table, group in groups.items()]
+    expected = [(*table, *min(g), len(g), queries[g]) for table, g in groups.items()]
     assert_same_rows(jobs.migration_groups(spark, data).collect(), expected)
 
 

@@ -29,7 +29,8 @@ def write_baskets(folder, baskets):
 def greedy_picks(data, places):
     baskets = baskets_of(data, definition("human_reads"))
     latest = "listed_on = (SELECT max(listed_on) FROM existing_tables)"
-    existing = {row[:3] for row in ask(data, f"FROM ({definition('listed_tables')}) WHERE {latest}")}
+    listing = ask(data, f"FROM ({definition('listed_tables')}) WHERE {latest}")
+    existing = {row[:3] for row in listing}
     readers = Counter(table for basket in baskets for table in basket)
     candidates = {table for table in readers if tuple(map(str.lower, table)) in existing}
     chosen, picks, answerable = set(), [], 0

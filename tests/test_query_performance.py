@@ -37,7 +37,8 @@ def test_replacing_whole_days_keeps_it_whole(spark, split_day):
 
 @pytest.mark.parametrize("whole_days", [False, True])
 def test_an_update_rewrites_only_recent_days(spark, split_day, folder, whole_days):
-    settings, table = Settings(replace_whole_days=whole_days), model_table(folder, "query_performance")
+    settings = Settings(replace_whole_days=whole_days)
+    table = model_table(folder, "query_performance")
     files = []
     for run in settings.schedule(every_days=1, runs=2):
         run_models(Sources(spark, split_day), folder, run, ["query_performance"])
@@ -73,5 +74,6 @@ def test_legacy_logins_are_bridged_only_on_request(spark, tmp_path):
         employee_list=[employee(1, "Ann", "Lee", primary_work_email="alee@corp.example")],
     )
     for bridge, name in ((False, None), (True, "Ann Lee")):
-        model = Workspace(spark, data, Settings(bridge_performance_logins=bridge)).query_performance()
+        settings = Settings(bridge_performance_logins=bridge)
+        model = Workspace(spark, data, settings).query_performance()
         assert pick(model, "employee_name") == [(name,)]

@@ -52,7 +52,8 @@ def test_top_users_keep_unknown_people_and_one_place_per_client(spark, tmp_path)
 def test_new_tier_lists_replace_the_earlier_ones_whole(spark, small_dir, folder):
     lists = StoredTable(folder / "context_tiers")
     for limits, tiers in (((5, 10), 3), ((5, 1000), 2)):
-        result = jobs.context_tiers(spark, small_dir, Settings(tier_limits=limits, output_dir=folder.path))
+        settings = Settings(tier_limits=limits, output_dir=folder.path)
+        result = jobs.context_tiers(spark, small_dir, settings)
         included = result.where("tier != 'Excluded'").drop("exclusion_reason")
         assert_same_rows(lists.read().collect(), included.collect())
         assert len({name.split("/")[-2] for name in lists.read().inputFiles()}) == tiers
@@ -65,10 +66,11 @@ def test_each_teams_list_has_its_own_folder_whatever_its_name(spark, tmp_path, f
         completed_queries=[query(n, usr=f"user.{n}") for n in range(5)],
         query_tables=[access(n, f"t{n}") for n in range(5)],
         existing_tables=[listed(f"t{n}") for n in range(5)],
-        employee_list=[employee(n, "User", str(n), cost_center=name) for n, name in enumerate(teams)],
+        employee_list=[employee(n, "User", str(n), cost_center=teams[n]) for n in range(5)],
     )
     jobs.team_context_tiers(spark, data, Settings(output_dir=folder.path))
     lists = StoredTable(folder / "team_context_tiers")
     assert len({name.split("/")[-2] for name in lists.read().inputFiles()}) == len(teams)
     for n, team in enumerate(teams):
-        assert pick(context.read_team_list(lists, team), "cost_center", "table_name") == [(team, f"t{n}")]
+        own = context.read_team_list(lists, team)
+        assert pick(own, "cost_center", "table_name") == [(team, f"t{n}")]

@@ -53,6 +53,12 @@ def test_appending_keeps_the_stored_rows(spark, folder):
     assert pick(table.read(), "id") == [(0,), (0,), (1,)]
 
 
+def test_compacting_keeps_rows_and_notes(spark, folder):
+    table = StoredTable(folder).append(spark.range(1)).append(spark.range(2), batch=1).compact()
+    assert (table.read().count(), table.notes()) == (3, {"batch": 1})
+    assert len(table.superseded_folders()) == 2
+
+
 def test_partitions_are_replaced_alone(spark, folder):
     table = StoredTable(folder, "day").overwrite(days(spark, "old", 1, 2, 3, 4))
     table.replace_partitions(days(spark, "new", 2))

@@ -79,7 +79,8 @@ def test_later_rows_withdraw_an_alert(spark, tmp_path, folder):
 @pytest.mark.parametrize("remember_for", [None, "14 days"])
 def test_a_late_query_unites_two_sessions_in_a_running_feed(spark, tmp_path, folder, remember_for):
     apart = [query(1, "2024-10-01 10:00"), query(2, "2024-10-01 11:00"), query(3, "2025-06-30")]
-    queries = Sources(spark, write_inputs(tmp_path, completed_queries=apart)).stream("completed_queries")
+    data = write_inputs(tmp_path, completed_queries=apart)
+    queries = Sources(spark, data).stream("completed_queries")
     feed = session_feed(queries, folder, remember_for=remember_for)
     running = feed.start(every="100 milliseconds")
     try:

@@ -46,7 +46,8 @@ def test_user_estimates_are_close_at_every_level(spark, data):
 
 def test_monthly_percentiles_are_at_most_a_bucket_too_high(spark, data):
     months = f"""
-        SELECT resource_group_id, date_trunc('month', create_time)::DATE, list_sort(list(wall_time_ms))
+        SELECT resource_group_id, date_trunc('month', create_time)::DATE,
+               list_sort(list(wall_time_ms))
         FROM ({definition("single_queries")}) WHERE wall_time_ms >= 0 GROUP BY ALL
     """
     exact = {row[:2]: row[2] for row in ask(data, months)}

@@ -78,7 +78,8 @@ def test_only_active_rows_follow_a_move_until_the_refresh(spark, tmp_path, two_w
     write_inputs(tmp_path, employee_list=[employee(1, "Ann", "Lee", cost_center="Growth")])
     run_models(Sources(spark, two_weeks), folder, TODAY, ["user_access"])
     model = model_table(folder, "user_access")
-    assert pick(model.read(), "table_name", "cost_center") == [("busy", "Growth"), ("quiet", "Risk")]
+    teams = pick(model.read(), "table_name", "cost_center")
+    assert teams == [("busy", "Growth"), ("quiet", "Risk")]
 
     people, notes = Workspace(spark, two_weeks).people, model.notes()
     changes = user_access.refresh_people(model, people)
