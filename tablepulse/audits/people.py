@@ -73,7 +73,7 @@ def role_usage(log: QueryLog, holders: DataFrame, roles: DataFrame, since: datet
     The log is reduced per login before it meets the roles, so a login with fifty roles does not
     multiply its accesses by fifty.
     """
-    use = materialize(log.where(created_since(since)).login_footprints())
+    use = materialize(log.during(created_since(since)).login_footprints())
     has_table = F.col("table_name").isNotNull()
     by_holders = (
         holders.join(use.where(~has_table), "user_email", "left")

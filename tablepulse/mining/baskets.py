@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablepulse.functions.measures import sums
 from tablepulse.functions.tables import table_key
 from tablepulse.models.log import QueryLog
-from tablepulse.operators.joins import tile_count, tiled_join
+from tablepulse.operators.joins import lookup, tile_count, tiled_join
 from tablepulse.operators.overlap import count_shared
 from tablepulse.operators.ranking import top_per_group
 from tablepulse.sources.scratch import materialize, materialize_counting
@@ -35,14 +36,16 @@ class Baskets:
         table = table_key() if identity is None else identity.alias("table")
         reads = log.only_reads().accesses().select("query_id", table).distinct()
         # By now a query has one row per distinct table, and the rows are partitioned by query.
-        sized = reads.withColumn("width", F.count("*").over(Window.partitionBy("query_id")))
+        query = Window.partitionBy("query_id")
+        contents = F.array(*(part.over(query) for part in _fingerprint("table")))
+        sized = reads.withColumns({"width": F.count("*").over(query), "contents": contents})
         wide = F.col("width") > narrow
         baskets = (
-            sized.groupBy("query_id", "width", F.when(wide, F.col("table")))
+            sized.groupBy("query_id", "width", "contents", F.when(wide, F.col("table")))
             .agg(F.sort_array(F.collect_list("table")).alias("tables"))
-            .groupBy("tables", "width", F.when(wide, F.col("query_id")))
+            .groupBy("width", "contents", "tables")
             .agg(F.min("query_id").alias("basket"), F.count("*").alias("weight"))
-            .select("basket", "weight", "width", "tables")
+            .drop("contents")
         )
         rows, wide_rows = materialize_counting(baskets, wide)
         return cls(rows, narrow, wide_rows > 0)
@@ -59,11 +62,14 @@ class Baskets:
         """The number of queries that read anything."""
         return self.rows.select("basket", "weight").distinct().select(F.sum("weight")).scalar()
 
-    def pair_counts(self, min_shared: int) -> DataFrame:
+    def pair_counts(self, min_shared: int, partners: int | None = None) -> DataFrame:
         """Tables ``first`` < ``second`` that enough queries read together, counted as ``shared``.
 
         The counts are exact. A narrow basket gives a bounded number of pairs. A wide one is not
         expanded in full: it is looked up for the pairs that can reach ``min_shared`` at all.
+
+        With ``partners``, a pair may be missing if it is provably not among that many best of
+        either table, going by count and then by name.
         """
         pairs = (
             self.rows.where(F.col("width").between(2, self.narrow))
@@ -73,35 +79,59 @@ class Baskets:
         )
         if self.has_wide:
             wide = self.members().where(F.col("width") > self.narrow)
-            unseen = _wide_candidates(wide, min_shared).withColumn("shared", F.lit(0))
+            unseen = _wide_candidates(wide, min_shared, partners).withColumn("shared", F.lit(0))
             pairs = materialize(_summed(pairs.unionByName(unseen)))
-            in_wide = count_shared(pairs.select("first", "second"), wide, "table", "basket")
+            in_wide = count_shared(pairs, wide, "table", "basket", F.col("weight"))
             pairs = pairs.unionByName(in_wide.select(*pairs.columns))
         return _summed(pairs).where(F.col("shared") >= min_shared)
 
-    def links(self, min_shared: int) -> DataFrame:
+    def links(self, min_shared: int, partners: int | None = None) -> DataFrame:
         """:meth:`pair_counts` seen from both sides, as ``table``, ``partner`` and ``shared``."""
         sides = (
             F.struct(F.col(own).alias("table"), F.col(other).alias("partner"))
             for own, other in (("first", "second"), ("second", "first"))
         )
-        return self.pair_counts(min_shared).select(F.inline(F.array(*sides)), "shared")
+        return self.pair_counts(min_shared, partners).select(F.inline(F.array(*sides)), "shared")
 
 
 def _summed(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("first", "second").agg(F.sum("shared").alias("shared"))
+    return pairs.groupBy("first", "second").agg(*sums("shared"))
+
 
+def _fingerprint(element: str) -> list[Column]:
+    """Aggregates that identify a set of distinct elements by 128 bits, without gathering it."""
+    return [F.bit_xor(F.xxhash64(F.lit(seed), element)) for seed in (1, 2)]
 
-def _wide_candidates(wide: DataFrame, min_shared: int) -> DataFrame:
+
+def _wide_candidates(wide: DataFrame, min_shared: int, partners: int | None) -> DataFrame:
     """Pairs that wide baskets alone may bring to ``min_shared``.
 
-    Such a pair still meets in one basket after each table has left its ``min_shared - 1`` widest.
-    So a query that sweeps a whole catalog yields no pairs by itself.
+    Such a pair still meets in one basket after each table has left its widest ones, up to a weight
+    just below ``min_shared``. So a query that sweeps a whole catalog yields no pairs by itself.
     """
     widest = top_per_group(wide, ["table"], [F.desc("width"), "basket"], min_shared - 1)
-    rest = wide.join(widest, ["basket", "table"], "left_anti").select(
+    so_far = F.sum("weight").over(Window.partitionBy("table").orderBy("rank"))
+    left = widest.withColumn("so_far", so_far).where(F.col("so_far") < min_shared)
+    tables = wide.join(left, ["basket", "table"], "left_anti").select(
         "basket", "table", tile_count(F.col("width") * F.col("width"))
     )
-    firsts, seconds = (rest.withColumnRenamed("table", side) for side in ("first", "second"))
-    pairs = tiled_join(firsts, seconds, "basket", spread_by="first")
-    return pairs.where(F.col("first") < F.col("second")).select("first", "second")
+    table, other = F.col("table"), F.col("other")
+    others, wanted = tables, table < other
+    if partners is not None:
+        others = lookup(tables, _leaders(wide, partners), ["table"], "inner")
+        wanted = table != other
+    return (
+        tiled_join(tables, others.withColumnRenamed("table", "other"), "basket", spread_by="table")
+        .where(wanted)
+        .select(F.least(table, other).alias("first"), F.greatest(table, other).alias("second"))
+    )
+
+
+def _leaders(wide: DataFrame, partners: int) -> DataFrame:
+    """The tables that wide baskets alone can make one of another table's best ``partners``.
+
+    Tables that are in the very same wide baskets tie there, so only the first by name can win. A
+    sweep that recurs every night thus pairs each table with a few others, not with all.
+    """
+    alike = wide.groupBy("table").agg(F.array(*_fingerprint("basket")).alias("baskets"))
+    return top_per_group(alike, ["baskets"], ["table"], partners + 1).select("table")

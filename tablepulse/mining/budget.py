@@ -8,7 +8,7 @@ that outsider, so the result is exactly that of picking one table per pass.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, islice
 
@@ -30,19 +30,19 @@ from tablepulse.sources.scratch import materialize
 class _Summary:
     """What one pass tells about the next picks. A smaller node number wins a tie."""
 
-    shortlist: list[int]
+    shortlist: set[int]
     baskets: list[tuple[set[int], int]]
     outsider: tuple[int, int] | None
 
     def certain_picks(self) -> Iterator[tuple[int, int]]:
         """Each next ``(node, gain)``, until a table off the shortlist might do better."""
         chosen: set[int] = set()
-        while gains := {node: 0 for node in self.shortlist if node not in chosen}:
+        while gains := dict.fromkeys(self.shortlist - chosen, 0):
             for missing, weight in self.baskets:
                 if len(rest := missing - chosen) == 1:
                     gains[rest.pop()] += weight
             best = max(gains.items(), key=_merit)
-            # The shortlist starts with the best table of all, so the first pick needs no proof.
+            # The shortlist holds the best table of all, so the first pick needs no proof.
             if chosen and self.outsider and _merit(self.outsider) > _merit(best):
                 return
             chosen.add(best[0])
@@ -54,7 +54,7 @@ def select_tables(
     listings: DataFrame,
     rules: LoginRules,
     budget: int = 50,
-    shortlist_size: int = 200,
+    shortlist_size: int = 400,
     max_summary_rows: int = 50_000,
 ) -> DataFrame:
     """Pick ``budget`` existing tables, each the one that completes the most queries of people.
@@ -78,7 +78,7 @@ def select_tables(
     picks: dict[int, int] = {}
     while len(picks) < budget:
         summary = _summarize(answerable, candidates, list(picks), shortlist_size, max_summary_rows)
-        if not summary.shortlist:
+        if summary is None:
             break
         picks.update(islice(summary.certain_picks(), budget - len(picks)))
 
@@ -98,40 +98,45 @@ def select_tables(
 
 def _summarize(
     baskets: DataFrame, candidates: DataFrame, chosen: list[int], size: int, max_rows: int
-) -> _Summary:
-    shortlist = [node for node, _ in _best_additions(baskets, candidates, chosen, size)]
+) -> _Summary | None:
+    """Shortlist the best table now and the most read ones, as many as fit in ``max_rows``."""
+    best = _best_addition(baskets, candidates, lambda node: node.isin(chosen))
+    if best is None:
+        return None
+    certain = [*chosen, best[0]]
+    most_read = [row.node for row in candidates.select("node").orderBy("node").take(size)]
+
+    def in_view(node: Column) -> Column:
+        return node.isin(certain) | (node <= max(most_read, default=-1))
+
     while True:
         within = (
-            baskets.where(F.size(_missing_beside(chosen + shortlist)) == 0)
-            .groupBy(_missing_beside(chosen).alias("rest"))
+            baskets.where(F.forall("missing", in_view))
+            .groupBy(F.filter("missing", lambda node: ~node.isin(chosen)).alias("missing"))
             .agg(F.sum("weight"))
             .take(max_rows + 1)
         )
-        if len(within) <= max_rows:
+        if len(within) <= max_rows or not most_read:
             break
-        shortlist = shortlist[: len(shortlist) // 2]
-    outsiders = _best_additions(baskets, candidates, chosen + shortlist, 1)
+        del most_read[len(most_read) // 2 :]
     contents = [(set(missing), weight) for missing, weight in within]
-    return _Summary(shortlist, contents, outsiders[0] if outsiders else None)
+    outsider = _best_addition(baskets, candidates, in_view)
+    return _Summary({best[0], *most_read} - set(chosen), contents, outsider)
 
 
-def _best_additions(
-    baskets: DataFrame, candidates: DataFrame, loaded: list[int], limit: int
-) -> list[tuple[int, int]]:
-    """The ``(node, gain)`` of the best tables to add if the ``loaded`` ones were all there."""
+def _best_addition(
+    baskets: DataFrame, candidates: DataFrame, is_loaded: Callable[[Column], Column]
+) -> tuple[int, int] | None:
+    """The ``(node, gain)`` of the best table to add if some others were all there already."""
     gains = (
-        baskets.withColumn("missing", _missing_beside(loaded))
+        baskets.withColumn("missing", F.filter("missing", lambda node: ~is_loaded(node)))
         .where(F.size("missing") == 1)
         .groupBy(F.get("missing", 0).alias("node"))
         .agg(F.sum("weight").alias("gain"))
     )
-    others = candidates.where(~F.col("node").isin(loaded)).select("node")
-    best = others.join(gains, "node", "left").fillna(0).orderBy(F.desc("gain"), "node")
-    return [tuple(row) for row in best.take(limit)]
-
-
-def _missing_beside(loaded: list[int]) -> Column:
-    return F.filter("missing", lambda node: ~node.isin(loaded))
+    others = candidates.where(~is_loaded(F.col("node"))).select("node")
+    best = others.join(gains, "node", "left").fillna(0).orderBy(F.desc("gain"), "node").first()
+    return best and tuple(best)
 
 
 def _merit(addition: tuple[int, int]) -> tuple[int, int]:

@@ -20,8 +20,8 @@ from tablepulse.sources.scratch import materialize
 def join_suggestions(log: QueryLog, limit: int = 5, min_shared: int = 2) -> DataFrame:
     """For each table, those most often read with it, with the confidence and lift of the rule."""
     baskets = Baskets.of(log)
-    order = [F.desc("shared"), "partner"]
-    partners = top_per_group(baskets.links(min_shared), ["table"], order, limit, "partner_rank")
+    links, order = baskets.links(min_shared, partners=limit), [F.desc("shared"), "partner"]
+    partners = top_per_group(links, ["table"], order, limit, "partner_rank")
     for side in ("table", "partner"):
         partners = lookup(partners, baskets.support().toDF(side, f"{side}_queries"), [side])
     confidence = F.col("shared") / F.col("table_queries")

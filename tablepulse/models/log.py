@@ -48,16 +48,17 @@ class QueryLog:
         """The log of the queries that meet a condition."""
         return replace(self, queries=self.queries.where(condition))
 
-    def only_reads(self) -> QueryLog:
-        """The log without writes and without accesses of unknown direction."""
-        return replace(self, query_tables=self.query_tables.where(~F.col("is_output")))
-
-    def narrowed(self) -> QueryLog:
-        """The same log, with the range of its query ids pushed into the scan of the accesses.
+    def during(self, window: Column) -> QueryLog:
+        """:meth:`where` for a span of time, whose range of ids is pushed into the access scan.
 
         Accesses have no time of their own, so a run over a few days would otherwise read them all.
         """
-        return replace(self, query_tables=self.query_tables.where(within_ids_of(self.queries)))
+        queries = self.queries.where(window)
+        return QueryLog(queries, self.query_tables.where(within_ids_of(queries)), self.noise)
+
+    def only_reads(self) -> QueryLog:
+        """The log without writes and without accesses of unknown direction."""
+        return replace(self, query_tables=self.query_tables.where(~F.col("is_output")))
 
     def finished_queries(self, *columns: Column | str) -> DataFrame:
         """Each finished query once, with its ``create_time`` and the ``copies`` the log holds."""
@@ -138,7 +139,7 @@ class QueryLog:
 
     def activity_per_window(self, windows: Mapping[str, Column]) -> dict[str, DataFrame]:
         """:meth:`activity` for each of several conditions on the queries, from one pass."""
-        log = self.where(reduce(or_, windows.values()))
+        log = self.during(reduce(or_, windows.values()))
         if len(windows) == 1:
             return dict.fromkeys(windows, log.activity())
         flags = [window.alias(name) for name, window in windows.items()]

@@ -32,11 +32,11 @@ def accumulate_table_usage(log: QueryLog, folder: Location, settings: Settings)
     log = log.where(logged_before(settings.run_time))
     if not notes:
         start = settings.lookback_start
-        rows = sum_activity(log.where(created_since(start)).touches("usr"), *TABLE, "usr")
+        rows = sum_activity(log.during(created_since(start)).touches("usr"), *TABLE, "usr")
         by_login.overwrite(rows, start=start.isoformat(), end=settings.run_time.isoformat())
     elif (previous := datetime.fromisoformat(notes["end"])) < settings.run_time:
         unseen = created_since(datetime.fromisoformat(notes["start"])) & ~logged_before(previous)
-        fresh = log.where(unseen).narrowed().touches("usr")
+        fresh = log.during(unseen).touches("usr")
         both = by_login.read().unionByName(fresh, allowMissingColumns=True)
         rows = sum_activity(both, *TABLE, "usr")
         by_login.overwrite(rows, start=notes["start"], end=settings.run_time.isoformat())
@@ -60,16 +60,14 @@ def merge_late_access(
     else:
         start = user_access.high_mark(stored, settings) - allowed_lateness + _TICK
 
-    log = log.where(created_since(start) & logged_before(settings.run_time))
+    unseen = created_since(start) & logged_before(settings.run_time)
     for span in reversed(spans):
         span_start, span_end = (datetime.fromisoformat(span[edge]) for edge in ("start", "end"))
-        log = log.where(~(created_since(span_start) & logged_before(span_end)))
+        unseen &= ~(created_since(span_start) & logged_before(span_end))
         if span_start <= start:
             # Whatever older runs counted from ``start`` on lies within this span too.
             break
-    if stored is not None:
-        log = log.narrowed()
 
-    rows = user_access.add(stored, user_access.measure(log.activity()))
+    rows = user_access.add(stored, user_access.measure(log.during(unseen).activity()))
     span = {"start": start.isoformat(), "end": settings.run_time.isoformat()}
     return model.overwrite(rows, spans=[*spans, span]).read()

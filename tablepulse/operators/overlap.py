@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablepulse.operators.joins import lookup
 
 
-def count_shared(pairs: DataFrame, members: DataFrame, owner: str, element: str) -> DataFrame:
+def count_shared(
+    pairs: DataFrame, members: DataFrame, owner: str, element: str, weight: Column | int = 1
+) -> DataFrame:
     """The distinct ``first``/``second`` pairs that overlap, with ``shared`` and both sizes.
 
-    ``members`` has one row per set, named by ``owner``, and ``element``. No set is gathered into
-    a row: the smaller one's elements are looked up in the larger, so a huge set costs nothing for
-    each of its small partners.
+    ``members`` has one row per set, named by ``owner``, and ``element``, which counts as
+    ``weight``. No set is gathered into a row: the smaller one's elements are looked up in the
+    larger, so a huge set costs nothing for each of its small partners.
     """
     sizes = members.groupBy(owner).count()
     for side in ("first", "second"):
         pairs = lookup(pairs, sizes.toDF(side, f"{side}_size"), [side], "inner")
     first, second = F.col("first"), F.col("second")
     first_is_smaller = F.col("first_size") <= F.col("second_size")
-    elements = members.select(owner, element)
+    of_smaller = members.select(owner, element, F.lit(weight)).toDF("smaller", element, "weight")
+    of_larger = members.select(owner, element).toDF("larger", element)
     return (
         pairs.withColumn("smaller", F.when(first_is_smaller, first).otherwise(second))
-        .join(elements.toDF("smaller", element), "smaller")
+        .join(of_smaller, "smaller")
         .withColumn("larger", F.when(first_is_smaller, second).otherwise(first))
-        .join(elements.toDF("larger", element), ["larger", element], "left_semi")
+        .join(of_larger, ["larger", element], "left_semi")
         .groupBy("first", "second", "first_size", "second_size")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("weight").alias("shared"))
     )

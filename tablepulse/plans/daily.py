@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -188,7 +187,4 @@ def _read_activity(
     }
     if not windows:
         return {}
-    query_log = QueryLog.of(sources, settings.noise)
-    if all(steps[model].is_update for model in windows):
-        query_log = query_log.where(reduce(or_, windows.values())).narrowed()
-    return query_log.activity_per_window(windows)
+    return QueryLog.of(sources, settings.noise).activity_per_window(windows)

@@ -101,7 +101,7 @@ class Workspace:
 
     @cached_property
     def _lookback(self) -> QueryLog:
-        return self.log.where(backfill_window(self.settings))
+        return self.log.during(backfill_window(self.settings))
 
     def _access_from(self, activity: DataFrame) -> DataFrame:
         return user_access.backfill(activity, self.people, logins_of(self._lookback.queries))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -89,6 +91,7 @@ def once_per_query(queries: DataFrame, remember_for: str | None = None) -> DataF
     span runs from a query's first delivery, so no late query is dropped; only a repeat that comes
     later still would count again.
     """
+    queries = _without_nearby_repeats(queries)
     if remember_for is None:
         return queries.dropDuplicates(["query_id"])
     stamped = queries.withColumn("delivered_at", F.current_timestamp())
@@ -96,6 +99,21 @@ def once_per_query(queries: DataFrame, remember_for: str | None = None) -> DataF
     return recent.dropDuplicatesWithinWatermark(["query_id"]).drop("delivered_at")
 
 
+def _without_nearby_repeats(queries: DataFrame) -> DataFrame:
+    """Keep one row per query in each Arrow batch.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so a storm of copies of one
+    query would otherwise land in a single task.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("query_id")
+            yield batch.take(pc.index_in(pc.unique(ids), ids))
+
+    return queries.mapInArrow(thin, queries.schema)
+
+
 def _holds_batch(table: StoredTable, number: int) -> bool:
     return table.exists() and table.notes()["batch"] >= number
 

@@ -12,7 +12,7 @@ from tablepulse.functions.measures import has_state, idle_days, sums, usage_stat
 from tablepulse.functions.tables import TABLE, is_tracked
 from tablepulse.functions.times import day_of
 from tablepulse.models import user_access
-from tablepulse.models.log import QueryLog
+from tablepulse.models.log import QueryLog, within_ids_of
 from tablepulse.settings import NoiseRules
 from tablepulse.sources.files import Location
 from tablepulse.sources.store import StoredTable
@@ -35,8 +35,8 @@ def user_access_feed(
     finished = once_per_query(queries.where(has_state("FINISHED")).select(*needed), remember_for)
 
     def merge(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-        activity = QueryLog(batch, read_query_tables(), noise).narrowed().activity()
-        return user_access.add(stored, user_access.measure(activity))
+        log = QueryLog(batch, read_query_tables().where(within_ids_of(batch)), noise)
+        return user_access.add(stored, user_access.measure(log.activity()))
 
     return Feed.merging(finished, StoredTable(folder), merge)
 

@@ -66,6 +66,18 @@ def test_a_query_over_a_whole_catalog_is_not_expanded_into_pairs(spark, tmp_path
     assert found == [("t1", "t2", 2), ("t2", "t1", 2)]
 
 
+def test_nor_is_one_that_recurs(spark, tmp_path):
+    catalog = [f"t{n:05d}" for n in range(30_000)]
+    data = write_baskets(tmp_path, [catalog, catalog, catalog[1:], ["t29998", "t29999"]])
+    suggestions = jobs.join_suggestions(spark, data)
+    assert suggestions.count() == 5 * len(catalog)
+    last = suggestions.where("table_name = 't29999'")
+    assert pick(last, "partner_rank", "partner_table", "shared_queries") == [
+        (1, "t29998", 4),
+        *((rank, catalog[rank - 1], 3) for rank in range(2, 6)),
+    ]
+
+
 @pytest.mark.parametrize("inputs", ["medium_dir", "messy_dir"])
 def test_budget_selection_equals_picking_one_by_one(spark, request, inputs):
     data = request.getfixturevalue(inputs)
