@@ -13,7 +13,7 @@ from tablepulse.models.log import QueryLog
 from tablepulse.operators.communities import communities
 from tablepulse.operators.graph import number_edges, number_nodes
 from tablepulse.operators.joins import lookup
-from tablepulse.operators.ranking import top_per_group
+from tablepulse.operators.ranking import top_per_group, with_rank
 from tablepulse.sources.scratch import materialize
 
 
@@ -39,7 +39,8 @@ def subject_areas(log: QueryLog, min_shared: int = 2) -> DataFrame:
     """Each table that is regularly read with another, with the area it belongs to."""
     links = materialize(Baskets.of(log).links(min_shared).withColumnRenamed("shared", "weight"))
     weights = links.groupBy("table").agg(F.sum("weight").alias("link_weight"))
-    tables = number_nodes(weights, ["table"])
+    # Ties are broken by these numbers, so they must not depend on how the rows are partitioned.
+    tables = materialize(with_rank(weights, [], ["table"], "node"))
     labels = communities(number_edges(links, tables, "table", "table", "partner"))
     return tables.join(labels, "node").select(
         "table.*", "link_weight", F.col("label").alias("area_id")

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablepulse.functions.tables import TABLE, any_null, lowered_names
@@ -42,8 +42,7 @@ def combine_listings(catalogs: Iterable[DataFrame], listed_on: date) -> DataFram
 
 def listed_tables(listings: DataFrame) -> DataFrame:
     """The user tables of every listing, with ``listed_on``; a table can occur twice."""
-    own = listings.where(~F.col("table_schema").isin(SYSTEM_SCHEMAS))
-    return own.select(*lowered_names(LISTED_NAMES), "listed_on")
+    return listings.where(_is_user_table()).select(*lowered_names(LISTED_NAMES), "listed_on")
 
 
 def tables_on(listings: DataFrame, day: date) -> DataFrame:
@@ -52,12 +51,14 @@ def tables_on(listings: DataFrame, day: date) -> DataFrame:
 
 
 def current_tables(listings: DataFrame) -> DataFrame:
-    """The tables of the latest listing, with the day on which each was ``first_listed``."""
+    """All tables of the latest listing, with ``first_listed`` and ``is_user_table``."""
     latest = listings.select(F.max("listed_on")).scalar()
-    spans = listed_tables(listings).groupBy(*TABLE).agg(
-        F.min("listed_on").alias("first_listed"), F.max("listed_on").alias("last_listed")
+    return (
+        listings.withColumn("current", F.when(F.col("listed_on") == latest, _is_user_table()))
+        .groupBy(*lowered_names(LISTED_NAMES))
+        .agg(F.min("listed_on").alias("first_listed"), F.bool_or("current").alias("is_user_table"))
+        .where(F.col("is_user_table").isNotNull())
     )
-    return spans.where(F.col("last_listed") == latest).drop("last_listed")
 
 
 def listing_history(listings: DataFrame) -> DataFrame:
@@ -97,3 +98,7 @@ def latest_models(uploads: DataFrame, *extra: str) -> DataFrame:
         .agg(F.min_by(model, F.struct(*newest_first, *ties)).alias("model"))
         .select(*TABLE, "model.*")
     )
+
+
+def _is_user_table() -> Column:
+    return ~F.col("table_schema").isin(SYSTEM_SCHEMAS)

@@ -24,7 +24,7 @@ _LEAP_COST = 4
 
 
 def number_nodes(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``node``, a fixed number that ascends with ``order`` and joins faster than names."""
+    """Add ``node``, a number that ascends with ``order``, with gaps that differ between runs."""
     return materialize(rows.orderBy(*order).withColumn("node", F.monotonically_increasing_id()))
 
 

@@ -26,22 +26,18 @@ def hourly_queue_pressure(queries: DataFrame) -> DataFrame:
     hour = from_micros(floor_to(to_micros("create_time"), MICROS_PER_HOUR))
     key = ["resource_group_id", "hour_start"]
     grain = [resource_group(), hour.alias("hour_start")]
+    runs = materialize(each_query_once(queries, *grain, login(), "queued_time_ms", "cpu_time_ms"))
 
     counters = {"query_count": F.count("*"), **queue_counters()}
     user = F.col("user_email")
     heaviest = F.min_by(user, F.struct(user.isNull(), -F.col("sum_cpu_ms"), user))
     load = (
-        each_query_once(queries, *grain, login(), "queued_time_ms", "cpu_time_ms")
-        .groupBy(*key, "user_email")
+        runs.groupBy(*key, "user_email")
         .agg(*named(counters), total("cpu_time_ms").alias("sum_cpu_ms"))
         .groupBy(*key)
         .agg(*sums(*counters, "sum_cpu_ms"), heaviest.alias("heaviest_user"))
     )
-    waits = (
-        each_query_once(queries, *grain, "queued_time_ms")
-        .groupBy(*key, "queued_time_ms")
-        .agg(F.count("*").alias("frequency"))
-    )
+    waits = runs.groupBy(*key, "queued_time_ms").agg(F.count("*").alias("frequency"))
     slow_waits = exact_percentiles(waits, key, "queued_time_ms", {"p95_queued_ms": 95})
     hours = load.join(slow_waits, key, "left")
     return hours.select(*key, *counters, "p95_queued_ms", "sum_cpu_ms", "heaviest_user")

@@ -47,6 +47,7 @@ def never_queried(query_tables: DataFrame, listings: DataFrame, uploads: DataFra
     managed = F.col("dbt_unique_id").isNotNull()
     return (
         inventory.current_tables(listings)
+        .where("is_user_table")
         .join(named, TABLE, "left_anti")
         .join(inventory.latest_models(uploads), TABLE, "left")
         .select(*TABLE, "first_listed", managed.alias("is_dbt_model"), "dbt_owner")

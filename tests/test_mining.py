@@ -12,7 +12,16 @@ from tablepulse.mining import budget, jobs
 from tablepulse.mining.baskets import Baskets
 from tablepulse.plans.workspace import Workspace
 from tests import plain_graphs as plain
-from tests.support import access, ask, assert_same_rows, pick, query, write_inputs
+from tests.support import (
+    SPREAD_OUT,
+    access,
+    ask,
+    assert_same_rows,
+    configured,
+    pick,
+    query,
+    write_inputs,
+)
 
 
 def baskets_of(data, reads):
@@ -29,8 +38,8 @@ def write_baskets(folder, baskets):
 def greedy_picks(data, places):
     baskets = baskets_of(data, definition("human_reads"))
     latest = "listed_on = (SELECT max(listed_on) FROM existing_tables)"
-    listing = ask(data, f"FROM ({definition('listed_tables')}) WHERE {latest}")
-    existing = {row[:3] for row in listing}
+    names = "lower(table_catalog), lower(table_schema), lower(table_name)"
+    existing = set(ask(data, f"SELECT {names} FROM existing_tables WHERE {latest}"))
     readers = Counter(table for basket in baskets for table in basket)
     candidates = {table for table in readers if tuple(map(str.lower, table)) in existing}
     chosen, picks, answerable = set(), [], 0
@@ -114,3 +123,9 @@ def test_subject_areas_follow_the_links_better_than_schemas_do(spark, request, i
     assert all(area <= connected[min(area)] for area in plain.groups_of(areas.items()))
     schemas = {table: table[:2] for table in areas}
     assert plain.modularity(links, areas) >= plain.modularity(links, schemas)
+
+
+def test_subject_areas_do_not_depend_on_the_partitioning(spark, medium_dir):
+    areas = jobs.subject_areas(spark, medium_dir).collect()
+    with configured(spark, SPREAD_OUT):
+        assert_same_rows(jobs.subject_areas(spark, medium_dir).collect(), areas)
