@@ -134,6 +134,9 @@ class _Step:
         return self.table.read() if self.is_update else None
 
     def store_table_usage(self, activity: DataFrame) -> None:
+        today = self.settings.run_date
+        if self.sources["existing_tables"].where(F.col("listed_on") == today).isEmpty():
+            logger.warning("there is no catalog listing for %s; no table counts as existing", today)
         rows = table_usage.build(activity, self.sources, self.settings, self.stored())
         self.table.overwrite(rows, **self._notes())
 

@@ -79,6 +79,16 @@ class Workspace:
         activity = materialize(sum_activity(self._lookback.activity(), *TABLE, "usr", "source"))
         return table_usage.build(activity, self.sources, self.settings), self._access_from(activity)
 
+    def usage_then_and_now(self, days: int) -> tuple[DataFrame, DataFrame]:
+        """The table usage model as backfilled some days ago and now, from one pass."""
+        then, now = self.settings.earlier(days), self.settings
+        windows = {"then": backfill_window(then), "now": backfill_window(now)}
+        activity = self.log.activity_per_window(windows)
+        return (
+            table_usage.build(activity["then"], self.sources, then),
+            table_usage.build(activity["now"], self.sources, now),
+        )
+
     def maintained(self, model: str) -> StoredTable:
         """A model with a past: the stored one, or else the outcome of three weekly runs.
 

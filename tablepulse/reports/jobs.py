@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,8 +88,7 @@ def team_context_tiers(
 
 def tier_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tables that entered, left or moved between the tiers over the last two weeks."""
-    then = replace(settings.earlier(days=14), model_dir=None)
-    old, new = (Workspace(spark, data_dir, run).table_usage() for run in (then, settings))
+    old, new = Workspace(spark, data_dir, settings).usage_then_and_now(days=14)
     return context.tier_changes(old, new, settings.tier_limits)
 
 

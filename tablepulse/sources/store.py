@@ -59,9 +59,9 @@ class StoredTable:
         reader = spark.read.schema(schema).option("basePath", data.path)
         return reader.parquet(*((data / name).path for name in folders)).to(schema)
 
-    def read_if_present(self, since: date | None = None) -> DataFrame | None:
+    def read_if_present(self) -> DataFrame | None:
         """:meth:`read`, or ``None`` before the first write."""
-        return self.read(since) if self.exists() else None
+        return self.read() if self.exists() else None
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> StoredTable:
         """Make these rows the whole table."""

@@ -62,7 +62,7 @@ def stream_user_sessions(
     """Keep a table of each login's working sessions."""
     workspace = Workspace(spark, data_dir, settings)
     queries = workspace.sources.stream("completed_queries")
-    return session_feed(queries, workspace.output / "user_sessions").catch_up()
+    return session_feed(queries, workspace.output / "user_sessions").catch_up().drop("end_month")
 
 
 def stream_listener_ingest(

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tablepulse.functions.labels import login
 from tablepulse.functions.measures import has_state, total
-from tablepulse.functions.times import floor_to, to_micros
-from tablepulse.operators.joins import lookup
+from tablepulse.functions.times import floor_to, month_of, to_micros
 from tablepulse.sources.files import Location
 from tablepulse.sources.store import StoredTable
 from tablepulse.streaming.sink import Feed, once_per_query
@@ -26,7 +25,10 @@ def session_feed(
     gap: timedelta = timedelta(minutes=30),
     remember_for: str | None = None,
 ) -> Feed:
-    """Sessions of queries that follow each other within ``gap``."""
+    """Sessions of queries that follow each other within ``gap``, stored by ``end_month``.
+
+    A batch rewrites only the months with sessions that end late enough to meet one of its queries.
+    """
     singles = queries.where(F.col("usr").isNotNull()).select(
         "query_id",
         login(),
@@ -37,19 +39,20 @@ def session_feed(
         F.col("cpu_time_ms").alias("sum_cpu_ms"),
     )
     slot = floor_to(to_micros("session_start"), gap // timedelta(microseconds=1))
+    table = StoredTable(folder, partition_by="end_month")
 
-    def merge(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    def store(batch: DataFrame, number: int) -> None:
         # Queries in one slot as long as the gap share a session, so tasks combine them up front.
         # That leaves even the busiest login one row per slot.
         pieces = _combine(batch, slot)
-        if stored is None:
-            return _join_pieces(pieces, gap)
-        logins = batch.select("user_email").distinct()
-        theirs = lookup(stored, logins, ["user_email"], "left_semi")
-        others = lookup(stored, logins, ["user_email"], "left_anti")
-        return others.unionByName(_join_pieces(theirs.unionByName(pieces), gap))
+        (earliest,) = batch.agg(F.min("session_start")).first()
+        since = earliest and (earliest - gap).date().replace(day=1)
+        if since and table.exists():
+            pieces = pieces.unionByName(table.read(since).drop("end_month"))
+        sessions = _join_pieces(pieces, gap).withColumn("end_month", month_of("session_end"))
+        table.replace_partitions(sessions, since, batch=number)
 
-    return Feed.merging(once_per_query(singles, remember_for), StoredTable(folder), merge)
+    return Feed(once_per_query(singles, remember_for), table, store)
 
 
 def _join_pieces(pieces: DataFrame, gap: timedelta) -> DataFrame:

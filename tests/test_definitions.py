@@ -1,5 +1,7 @@
 """Every job that SQL can state returns what its definition does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tablepulse.cli import JOBS
@@ -7,17 +9,27 @@ from tablepulse.definitions import definition, has_definition
 from tests.support import SPREAD_OUT, assert_matches_sql, assert_same_rows, configured
 
 DEFINED = [name for name in JOBS if has_definition(name)]
+INPUTS = {"medium_dir": {}, "messy_dir": SPREAD_OUT}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, medium_dir, name):
-    assert_matches_sql(JOBS[name](spark, medium_dir), medium_dir, definition(name))
+@pytest.fixture(scope="module", params=INPUTS)
+def comparisons(spark, request):
+    """The selected comparisons on one set of inputs, run side by side since each mostly waits."""
+    data = request.getfixturevalue(request.param)
+    cases = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
+    names = [case["name"] for case in cases if case.get("comparisons") == request.param]
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, data), data, definition(name))
+
+    with configured(spark, INPUTS[request.param]), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition_on_messy_rows(spark, messy_dir, name):
-    with configured(spark, SPREAD_OUT):
-        assert_matches_sql(JOBS[name](spark, messy_dir), messy_dir, definition(name))
+def test_job_matches_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(

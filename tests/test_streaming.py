@@ -78,7 +78,7 @@ def test_later_rows_withdraw_an_alert(spark, tmp_path, folder):
 
 @pytest.mark.parametrize("remember_for", [None, "14 days"])
 def test_a_late_query_unites_two_sessions_in_a_running_feed(spark, tmp_path, folder, remember_for):
-    apart = [query(1, "2024-10-01 10:00"), query(2, "2024-10-01 11:00"), query(3, "2025-06-30")]
+    apart = [query(1, "2024-10-31 23:40"), query(2, "2024-11-01 00:40"), query(3, "2025-06-30")]
     data = write_inputs(tmp_path, completed_queries=apart)
     queries = Sources(spark, data).stream("completed_queries")
     feed = session_feed(queries, folder, remember_for=remember_for)
@@ -86,7 +86,7 @@ def test_a_late_query_unites_two_sessions_in_a_running_feed(spark, tmp_path, fol
     try:
         running.processAllAvailable()
         assert pick(feed.table.read(), "query_count") == [(1,), (1,), (1,)]
-        write_inputs(tmp_path, completed_queries=[apart[0], query(4, "2024-10-01 10:30")])
+        write_inputs(tmp_path, completed_queries=[apart[0], query(4, "2024-11-01 00:10")])
         running.processAllAvailable()
         assert pick(feed.table.read(), "query_count") == [(1,), (3,)]
     finally:
