@@ -9,9 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablepulse.functions.labels import first_label
-from tablepulse.functions.measures import has_state, total
-from tablepulse.functions.tables import TABLE, any_null, noise_tests
+from tablepulse.functions.general import any_null, first_label, total
+from tablepulse.functions.measures import has_state
+from tablepulse.functions.tables import TABLE, noise_tests
 from tablepulse.functions.times import day_of
 from tablepulse.models.inventory import MODEL_NAMES
 from tablepulse.models.log import QueryLog, each_query_once

@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablepulse.functions.labels import first_label, handle_of, is_human, login, ran_by_person
+from tablepulse.functions.general import first_label
+from tablepulse.functions.labels import handle_of, is_human, login, ran_by_person
 from tablepulse.functions.tables import TABLE, table_key
 from tablepulse.models.identity import People
 from tablepulse.models.log import QueryLog, created_since

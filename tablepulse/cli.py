@@ -19,13 +19,15 @@ from tablepulse.learning import jobs as learning
 from tablepulse.lineage import jobs as lineage
 from tablepulse.mining import jobs as mining
 from tablepulse.models import jobs as models
+from tablepulse.models.identity import People
+from tablepulse.models.user_access import refresh_people
 from tablepulse.plans import daily
 from tablepulse.plans import jobs as plans
 from tablepulse.reports import jobs as reports
 from tablepulse.session import build_session
 from tablepulse.settings import Settings
 from tablepulse.sources.files import Location
-from tablepulse.sources.inputs import Sources
+from tablepulse.sources.inputs import SourceError, Sources
 from tablepulse.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str, Settings], DataFrame]
@@ -42,7 +44,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tablepulse").setLevel(logging.INFO)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except (SourceError, FileNotFoundError) as error:
+        raise SystemExit(f"tablepulse: {error}") from None
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -58,6 +63,13 @@ def _run_models(arguments: argparse.Namespace) -> None:
     daily.describe_models(folder, arguments.select).show(truncate=False)
 
 
+def _refresh_people(arguments: argparse.Namespace) -> None:
+    settings, spark = _settings(arguments), build_session()
+    people = People.of(Sources(spark, arguments.sources), settings.logins)
+    model = daily.model_table(Location(spark, arguments.model_dir), "user_access")
+    _deliver(refresh_people(model, people), arguments)
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     settings = _settings(arguments)
     _deliver(JOBS[arguments.name](build_session(), arguments.sources, settings), arguments)
@@ -109,6 +121,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rebuild", action="store_true", help="backfill, whatever is stored")
     run.set_defaults(command=_run_models)
 
+    refresh = commands.add_parser(
+        "refresh", parents=[shared, result], help="renew the HR columns of all of user_access"
+    )
+    refresh.add_argument("--model-dir", required=True, help="folder of the stored models")
+    refresh.set_defaults(command=_refresh_people)
+
     job = commands.add_parser("job", parents=[shared, result], help="run one job")
     job.add_argument("name", choices=JOBS, metavar="name", help="see the command 'list'")
     job.add_argument("--model-dir", help="read the stored models instead of computing them")

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablepulse.functions.general import first_label
 from tablepulse.settings import LoginRules
 
 # Stand-ins for a missing client and for a missing resource group or team.
@@ -14,12 +13,6 @@ UNKNOWN_SOURCE = "<unknown>"
 UNASSIGNED = "(unassigned)"
 
 
-def first_label(tests: Mapping[str, Column], otherwise: str | None = None) -> Column:
-    """The label of the first test that holds."""
-    labels = (F.when(test, label) for label, test in tests.items())
-    return F.coalesce(*labels, F.lit(otherwise).cast("string"))
-
-
 def login() -> Column:
     """The login of a query, whatever case it was typed in, as ``user_email``."""
     return F.lower("usr").alias("user_email")

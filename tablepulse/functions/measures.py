@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablepulse.functions.labels import first_label
+from tablepulse.functions.general import first_label
 
 # Idle days that a table must exceed to get each usage status; below all of them it is active.
 IDLE_DAYS = {"stale": 180, "unused": 90, "low_usage": 30}
@@ -19,21 +19,6 @@ NOTICEABLE_WAIT_MS = 1_000
 LONG_WAIT_MS = 10_000
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """Each expression under its name."""
-    return [column.alias(name) for name, column in columns.items()]
-
-
-def sums(*names: str) -> list[Column]:
-    """Aggregates that add up these columns and keep their names."""
-    return [F.sum(name).alias(name) for name in names]
-
-
-def total(column: Column | str) -> Column:
-    """A sum that is 0, not null, without values."""
-    return F.coalesce(F.sum(column), F.lit(0))
-
-
 def has_state(state: str) -> Column:
     """Whether a query ended in that state."""
     return F.col("query_state") == state

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablepulse.functions.general import any_null
 from tablepulse.settings import NoiseRules
 
 TABLE = ["catalog_name", "schema_name", "table_name"]
@@ -34,11 +35,6 @@ def lowered_names(columns: Sequence[str] = TABLE) -> list[Column]:
     return [F.lower(column).alias(name) for column, name in zip(columns, TABLE)]
 
 
-def any_null(columns: Sequence[str]) -> Column:
-    """Whether at least one of the columns is null."""
-    return reduce(or_, (F.col(column).isNull() for column in columns))
-
-
 def noise_tests(rules: NoiseRules) -> dict[str, Column]:
     """Each reason to ignore an access with its test, in the order in which reasons are given."""
     name = F.col("table_name")

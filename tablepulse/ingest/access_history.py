@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablepulse.functions.general import computed_once
 from tablepulse.functions.tables import TABLE
 from tablepulse.ingest.normalized import NormalizedLog
 
@@ -37,10 +38,13 @@ def column_reads(history: DataFrame) -> DataFrame:
 def _objects(history: DataFrame, is_output: bool) -> DataFrame:
     listed = F.posexplode("objects_modified" if is_output else "objects_accessed")
     name = F.col("object.object_name")
+    usable = name.isNotNull() & name.rlike(_QUALIFIED_NAME)
+    segments = F.regexp_extract_all(name, F.lit(_SEGMENT))
+    names = {part: _unquoted(F.get(segments, place)) for place, part in enumerate(TABLE)}
     return (
         history.select("query_id", _user(), listed.alias("position", "object"))
         .where(F.col("object.object_domain").isin(TABLE_DOMAINS))
-        .withColumn("segments", F.regexp_extract_all(name, F.lit(_SEGMENT)))
+        .select("*", computed_once(usable=usable, **names))
         .select(
             "query_id",
             "usr",
@@ -48,8 +52,8 @@ def _objects(history: DataFrame, is_output: bool) -> DataFrame:
             (F.col("position") + 1).alias("object_no"),
             name,
             "object.column_names",
-            (name.isNotNull() & name.rlike(_QUALIFIED_NAME)).alias("usable"),
-            *(_unquoted(F.get("segments", i)).alias(part) for i, part in enumerate(TABLE)),
+            "usable",
+            *TABLE,
         )
     )
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablepulse.functions.tables import TABLE, any_null
+from tablepulse.functions.general import any_null
+from tablepulse.functions.tables import TABLE
 from tablepulse.ingest.normalized import NormalizedLog
 from tablepulse.operators.ranking import first_per_group
 

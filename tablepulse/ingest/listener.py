@@ -7,10 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablepulse.functions.labels import first_label
+from tablepulse.functions.general import computed_once, first_label
 from tablepulse.functions.times import from_micros
 from tablepulse.ingest.normalized import NormalizedLog
 from tablepulse.operators.ranking import first_per_group
+from tablepulse.session import shuffle_partitions
 from tablepulse.sources.scratch import materialize
 
 # The parts are read as variants, so a value of the wrong type costs its own column and no more.
@@ -56,11 +57,10 @@ def parse(deliveries: DataFrame) -> DataFrame:
     payload = F.col("payload")
     # The parser stops after the first value. Inside a list, anything behind it shows.
     alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]"))).eqNullSafe(2)
-    read = F.struct(
-        F.from_json(payload, PAYLOAD_SCHEMA, _STRICT_JSON).alias("event"), alone.alias("alone")
-    )
-    # Behind a generator the payload is parsed once; a projection is copied into every filter.
-    events = deliveries.select("*", F.inline(F.array(read)))
+    read = F.from_json(payload, PAYLOAD_SCHEMA, _STRICT_JSON)
+    # JSON compresses so well that the files make too few tasks for the work of parsing it.
+    spread = deliveries.repartition(shuffle_partitions(deliveries.sparkSession), "delivery_id")
+    events = spread.select("*", computed_once(event=read, alone=alone))
 
     event = F.col("event")
     written_time = _typed(event["create_time"], "string")

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablepulse.functions.measures import idle_days, total
+from tablepulse.functions.general import total
+from tablepulse.functions.measures import idle_days
 from tablepulse.functions.tables import TABLE
 from tablepulse.functions.times import day_of, moment
 from tablepulse.learning.regression import fit_probability

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablepulse.functions.measures import sums
+from tablepulse.functions.general import sums
 from tablepulse.functions.tables import table_key
 from tablepulse.models.log import QueryLog
 from tablepulse.operators.joins import lookup, tile_count, tiled_join

@@ -7,8 +7,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablepulse.functions.general import any_null
 from tablepulse.functions.labels import handle_of, login, user_type
-from tablepulse.functions.tables import any_null
 from tablepulse.settings import LoginRules
 from tablepulse.sources.inputs import Sources
 

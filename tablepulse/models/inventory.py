@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablepulse.functions.tables import TABLE, any_null, lowered_names
+from tablepulse.functions.general import any_null
+from tablepulse.functions.tables import TABLE, lowered_names
 from tablepulse.functions.times import to_micros
 from tablepulse.operators.joins import lookup
 

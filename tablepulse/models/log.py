@@ -11,8 +11,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablepulse.functions.general import sums, total
 from tablepulse.functions.labels import login
-from tablepulse.functions.measures import has_state, total
+from tablepulse.functions.measures import has_state
 from tablepulse.functions.tables import TABLE, is_tracked
 from tablepulse.functions.times import day_of, moment
 from tablepulse.settings import NoiseRules, Settings
@@ -160,7 +161,7 @@ def activity_measures() -> list[Column]:
         F.min("first_accessed").alias("first_accessed"),
         latest.cast("date").alias("last_accessed"),
         latest.alias("last_accessed_ts"),
-        *(F.sum(name).alias(name) for name in ACTIVITY_SUMS),
+        *sums(*ACTIVITY_SUMS),
     ]
 
 

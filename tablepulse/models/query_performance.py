@@ -7,8 +7,9 @@ from datetime import datetime, time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablepulse.functions.general import named, total
 from tablepulse.functions.labels import client, login, resource_group
-from tablepulse.functions.measures import has_state, named, queue_counters, total
+from tablepulse.functions.measures import has_state, queue_counters
 from tablepulse.functions.times import day_of
 from tablepulse.models import log
 from tablepulse.models.columns import QUERY_PERFORMANCE

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablepulse.functions.measures import total
+from tablepulse.functions.general import sums, total
 from tablepulse.operators.graph import compose_labels, relabel
 from tablepulse.operators.joins import lookup
 from tablepulse.sources.scratch import materialize, materialize_measuring
@@ -22,10 +22,10 @@ def communities(links: DataFrame, min_gain: float = 0.002, max_levels: int = 50)
 
     Merging ends when all wanted moves together would add less than ``min_gain`` to the modularity.
     """
-    links, sums = materialize_measuring(links, weight=total("weight"))
+    links, whole = materialize_measuring(links, weight=total("weight"))
     levels = []
     for _ in range(max_levels):
-        wishes, wanted = materialize_measuring(_wishes(links, sums["weight"]), gain=total("gain"))
+        wishes, wanted = materialize_measuring(_wishes(links, whole["weight"]), gain=total("gain"))
         staying = wishes.where(F.col("partner").isNull()).select(F.col("node").alias("host"))
         destination = F.coalesce("partner", "node")
         labels = wishes.join(staying, destination == F.col("host"), "left").select(
@@ -35,7 +35,7 @@ def communities(links: DataFrame, min_gain: float = 0.002, max_levels: int = 50)
         if wanted["gain"] < min_gain:
             break
         merged = relabel(links, labels).groupBy("src", "dst")
-        links = materialize(merged.agg(F.sum("weight").alias("weight")))
+        links = materialize(merged.agg(*sums("weight")))
     return compose_labels(levels)
 
 

@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablepulse.functions.measures import sums, total
+from tablepulse.functions.general import sums, total
 from tablepulse.operators.joins import lookup
 from tablepulse.sources.scratch import materialize, materialize_counting, materialize_measuring
 

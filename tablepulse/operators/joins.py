@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablepulse.session import shuffle_partitions
+
 PAIRS_PER_TILE = 250_000
 
 
@@ -43,9 +45,8 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> D
     both sides carry ``tiles``, equal within a key. A key's left rows are dealt to that many tiles
     by ``spread_by``, and its right rows go to each of them.
     """
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(left.sparkSession)
     tiles = F.least("tiles", F.lit(4 * tasks))
     dealt = left.withColumn("_tile", F.pmod(F.xxhash64(spread_by), tiles)).drop("tiles")
     copied = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop("tiles")
-    # A stated number of partitions keeps Spark from merging the tiles again for being small.
     return dealt.repartition(tasks, key, "_tile").join(copied, [key, "_tile"]).drop("_tile")

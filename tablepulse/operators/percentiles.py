@@ -10,16 +10,13 @@ from pyspark.sql import functions as F
 
 from tablepulse.operators.joins import lookup
 
-BUCKET_GROWTH = 1.015
+# Under 200 such buckets hold all positive 64-bit numbers.
+_BUCKET_GROWTH = 1.25
 
 
-def log_bucket(value: Column) -> Column:
-    """The bucket of a whole number, in the numbers' order.
-
-    Numbers that share a bucket are within 1.5% of each other, and under 3,000 buckets hold all
-    positive 64-bit numbers.
-    """
-    size = F.floor(F.log(F.abs(value.cast("double"))) / math.log(BUCKET_GROWTH)) + 1
+def log_bucket(value: Column, growth: float) -> Column:
+    """The bucket of a whole number, in order; numbers in one are within a factor ``growth``."""
+    size = F.floor(F.log(F.abs(value.cast("double"))) / math.log(growth)) + 1
     return F.when(value == 0, 0).otherwise(F.signum(value) * size).cast("int")
 
 
@@ -40,7 +37,7 @@ def exact_percentiles(
     histogram locates the bucket that holds each percentile, and only that bucket is sorted.
     """
     values = counts.where(F.col(value).isNotNull()).select(
-        *keys, value, "frequency", log_bucket(F.col(value)).alias("_bucket")
+        *keys, value, "frequency", log_bucket(F.col(value), _BUCKET_GROWTH).alias("_bucket")
     )
     group = Window.partitionBy(*keys)
     histogram = values.groupBy(*keys, "_bucket").agg(F.sum("frequency").alias("_size"))

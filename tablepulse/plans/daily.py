@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablepulse.functions.measures import total
+from tablepulse.functions.general import total
 from tablepulse.models import identity, inventory, log, query_performance, table_usage, user_access
 from tablepulse.models.identity import People, logins_of
 from tablepulse.models.log import QueryLog

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablepulse.functions.general import named, sums, total
 from tablepulse.functions.labels import login, resource_group
-from tablepulse.functions.measures import has_state, named, queue_counters, sums, total
+from tablepulse.functions.measures import has_state, queue_counters
 from tablepulse.functions.times import (
     MICROS_PER_DAY,
     MICROS_PER_HOUR,

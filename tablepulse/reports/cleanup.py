@@ -8,8 +8,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablepulse.functions.general import total
 from tablepulse.functions.labels import login
-from tablepulse.functions.measures import has_owner, is_idle, total
+from tablepulse.functions.measures import has_owner, is_idle
 from tablepulse.functions.tables import TABLE, lowered_names
 from tablepulse.functions.times import day_of
 from tablepulse.models import inventory

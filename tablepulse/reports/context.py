@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablepulse.functions.general import sums
 from tablepulse.functions.labels import is_human, is_team_member, login, ran_by_person
 from tablepulse.functions.measures import idle_days, is_idle, is_live, priority, tier_number
 from tablepulse.functions.tables import TABLE, role_names
@@ -86,7 +87,7 @@ def top_users(access: DataFrame, limit: int = 3, merge_clients: bool = False) ->
     rows = access.where(is_human()).select(*TABLE, *person, "source", "query_count")
     order = [F.desc("query_count"), F.asc_nulls_last("user_email")]
     if merge_clients:
-        rows = rows.groupBy(*TABLE, *person).agg(F.sum("query_count").alias("query_count"))
+        rows = rows.groupBy(*TABLE, *person).agg(*sums("query_count"))
     else:
         order.append(F.asc("source"))
     return top_per_group(rows, TABLE, order, limit, "user_rank")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablepulse.functions.general import sums, total
 from tablepulse.functions.labels import UNASSIGNED, login, resource_group
-from tablepulse.functions.measures import total
 from tablepulse.functions.statements import statement_pattern
 from tablepulse.functions.tables import TABLE
 from tablepulse.functions.times import month_of
@@ -23,8 +23,7 @@ def chargeback(access: DataFrame) -> DataFrame:
             [["cost_center", "user_email"], ["cost_center"]], "cost_center", "user_email"
         ).agg(
             F.when(per_team, "team").otherwise("user").alias("level"),
-            F.sum("bytes_scanned").alias("bytes_scanned"),
-            F.sum("rows_scanned").alias("rows_scanned"),
+            *sums("bytes_scanned", "rows_scanned"),
             F.count_distinct(*TABLE).alias("table_count"),
         )
     )
@@ -49,7 +48,7 @@ def hierarchy_rollup(access: DataFrame) -> DataFrame:
         members.withColumn("depth", F.explode(F.sequence(F.lit(1), F.size(segments))))
         .withColumn("org_path", F.array_join(F.slice(segments, 1, depth), "/"))
         .groupBy("org_path", "depth", *TABLE, "user_email")
-        .agg(F.sum("bytes").alias("bytes"))
+        .agg(*sums("bytes"))
         .groupBy("org_path", "depth")
         .agg(
             F.sum(F.when(F.col("table_name").isNotNull(), F.col("bytes"))).alias("bytes_scanned"),

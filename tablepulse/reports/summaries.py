@@ -15,6 +15,8 @@ from tablepulse.operators.percentiles import log_bucket, nearest_rank
 
 # 2**14 HyperLogLog registers: a standard error of 0.8% in at most 16 KiB.
 _SKETCH_BITS = 14
+# Under 3,000 such buckets hold every possible wall time.
+_BUCKET_GROWTH = 1.015
 
 
 def summarize_users(log: QueryLog) -> DataFrame:
@@ -52,7 +54,7 @@ def summarize_latencies(queries: DataFrame) -> DataFrame:
     timed = queries.where(F.col("wall_time_ms") >= 0)
     return (
         each_query_once(timed, resource_group(), day_of().alias("date"), "wall_time_ms")
-        .groupBy(*key, log_bucket(F.col("wall_time_ms")).alias("bucket"))
+        .groupBy(*key, log_bucket(F.col("wall_time_ms"), _BUCKET_GROWTH).alias("bucket"))
         .agg(F.count("*").alias("queries"), F.max("wall_time_ms").alias("longest_ms"))
         .groupBy(*key)
         .agg(F.collect_list(F.struct("bucket", "queries", "longest_ms")).alias("histogram"))

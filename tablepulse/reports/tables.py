@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablepulse.functions.general import sums, total
 from tablepulse.functions.labels import login
-from tablepulse.functions.measures import has_state, is_live, priority, total
+from tablepulse.functions.measures import has_state, is_live, priority
 from tablepulse.functions.tables import TABLE, lowered_names
 from tablepulse.functions.times import (
     MICROS_PER_DAY,
@@ -83,7 +84,7 @@ def rolling_users(log: QueryLog, spans: Sequence[int] = (1, 7, 30)) -> DataFrame
         visits.withColumn("next_visit", next_visit)
         .select(*TABLE, F.inline(F.array(arrival, *departures)))
         .groupBy(*TABLE, "query_date")
-        .agg(F.bool_or("used").alias("used"), *(F.sum(name).alias(name) for name in names.values()))
+        .agg(F.bool_or("used").alias("used"), *sums(*names.values()))
     )
     so_far = Window.partitionBy(*TABLE).orderBy("query_date")
     running = changes.withColumns({name: F.sum(name).over(so_far) for name in names.values()})

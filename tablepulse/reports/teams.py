@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablepulse.functions.general import sums
 from tablepulse.functions.labels import is_human, is_team_member
 from tablepulse.functions.measures import has_owner
 from tablepulse.functions.tables import TABLE
@@ -43,15 +44,15 @@ def team_totals(access: DataFrame) -> DataFrame:
 def owner_suggestions(usage: DataFrame, access: DataFrame) -> DataFrame:
     """For each existing table without an owner, the team and person that write or query it most."""
     writes, queries = F.col("team_writes"), F.col("team_queries")
-    sums = [F.sum(writes).alias("team_writes"), F.sum(queries).alias("team_queries")]
+    both = sums("team_writes", "team_queries")
     contact = F.min_by("user_email", F.struct(-writes, -queries, "user_email"))
     teams = (
         access.where(is_team_member())
         .withColumnsRenamed({"write_count": "team_writes", "query_count": "team_queries"})
         .groupBy(*TABLE, "cost_center", "user_email")
-        .agg(*sums)
+        .agg(*both)
         .groupBy(*TABLE, F.col("cost_center").alias("suggested_team"))
-        .agg(*sums, contact.alias("suggested_contact"))
+        .agg(*both, contact.alias("suggested_contact"))
     )
     best = first_per_group(teams, TABLE, [writes.desc(), queries.desc(), "suggested_team"])
     basis = F.when(writes > 0, "writes").when(writes == 0, "queries").otherwise("none")
@@ -77,7 +78,7 @@ def monthly_performance(performance: DataFrame) -> DataFrame:
     teams = materialize(
         performance.groupBy(month_of("date"), "user_type", "cost_center").agg(
             F.count_distinct("user_email").alias("active_users"),
-            *(F.sum(name).alias(name) for name in summed),
+            *sums(*summed),
             F.max("max_wall_ms").alias("max_wall_ms"),
         )
     )

@@ -38,6 +38,15 @@ def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is sized for.
+
+    Stating it in a ``repartition`` keeps Spark from merging partitions that are small in bytes but
+    large in work.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def prefer_skew_splitting(spark: SparkSession) -> SparkSession:
     """Let Spark split a hot join key even where the next aggregate then needs its own shuffle.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablepulse.functions.measures import total
+from tablepulse.functions.general import total
 from tablepulse.functions.times import day_of
 from tablepulse.ingest import listener
 from tablepulse.sources.files import Location

@@ -11,8 +11,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablepulse.functions.general import total
 from tablepulse.functions.labels import login
-from tablepulse.functions.measures import has_state, total
+from tablepulse.functions.measures import has_state
 from tablepulse.functions.times import floor_to, month_of, to_micros
 from tablepulse.sources.files import Location
 from tablepulse.sources.store import StoredTable

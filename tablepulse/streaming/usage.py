@@ -8,7 +8,8 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablepulse.functions.measures import has_state, idle_days, sums, usage_status
+from tablepulse.functions.general import sums
+from tablepulse.functions.measures import has_state, idle_days, usage_status
 from tablepulse.functions.tables import TABLE, is_tracked
 from tablepulse.functions.times import day_of
 from tablepulse.models import user_access

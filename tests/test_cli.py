@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tablepulse import LoginRules, Settings, cli
-from tests.support import pick
+from tests.support import access, employee, pick, query, write_inputs
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -30,6 +30,20 @@ def test_run_a_model_and_report_on_it(spark, small_dir, tmp_path, capsys):
     assert f"|tables: {sum(sizes.values())} " in capsys.readouterr().out
 
 
+def test_refresh_shows_the_rows_that_changed(spark, tmp_path, capsys):
+    data = write_inputs(tmp_path, completed_queries=[query(1)], query_tables=[access(1, "a")])
+    common = ["--sources", data, "--model-dir", str(tmp_path / "models")]
+    cli.main(["run", *common, "--run-time", "2025-07-01", "--select", "user_access"])
+    write_inputs(tmp_path, employee_list=[employee(1, "Ann", "Lee")])
+    cli.main(["refresh", *common])
+    assert "|Ann Lee" in capsys.readouterr().out
+
+
+def test_a_missing_input_ends_with_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="completed_queries is missing"):
+        cli.main(["run", "--sources", str(tmp_path), "--model-dir", str(tmp_path / "models")])
+
+
 def test_settings_come_from_nested_tables():
     values = {"lookback_days": 30, "logins": {"domain_pairs": [["a.example", "b.example"]]}}
     logins = LoginRules(domain_pairs=(("a.example", "b.example"),))
