@@ -27,6 +27,7 @@ from tablepulse.settings import LoginRules
 from tablepulse.sources.scratch import materialize, materialize_counting
 
 _SCHEMA = ["catalog_name", "schema_name"]
+_PAGE = 1000
 
 # The base pull weighs as much as this many tables that the person has read.
 _BASE_READS = 5
@@ -66,6 +67,12 @@ def _leading_tables(
 ) -> DataFrame:
     """The top of each list that a person has read from: as many as they read, plus ``limit``."""
     ranked = with_rank(tables, within, [F.desc("readers"), *TABLE])
-    places = F.explode(F.sequence(F.lit(1), F.col("count") + limit)).alias("rank")
-    wanted = seen.groupBy("user_email", *within).count().select("user_email", *within, places)
+    depth, first = F.col("count") + limit, F.col("first")
+    # Page by page, so that someone who has read everything does not need one huge row.
+    wanted = (
+        seen.groupBy("user_email", *within)
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE))))
+        .withColumn("rank", F.explode(F.sequence(first, F.least(first + _PAGE - 1, depth))))
+    )
     return wanted.join(ranked, [*within, "rank"]).select("user_email", *TABLE, "readers")

@@ -18,19 +18,10 @@ from tablepulse.sources.scratch import materialize
 
 def downstream_impact(lineage: LineageGraph) -> DataFrame:
     """For each linked table, how many others are built from it and how far away they are."""
-    other = F.col("src") != F.col("dst")
-    reach = (
-        graph.all_distances(lineage.edges)
-        .groupBy(F.col("src").alias("node"))
-        .agg(
-            F.count_if(F.col("hops") == 1).alias("direct_count"),
-            F.count_if(other).alias("downstream_count"),
-            F.max(F.when(other, F.col("hops"))).alias("max_depth"),
-            F.bool_or(~other).alias("in_cycle"),
-        )
-    )
-    rows = lineage.linked_tables().join(reach, "node", "left")
-    return rows.select("table.*", *reach.columns[1:]).fillna(0).fillna(False)
+    direct = lineage.edges.groupBy("src").count().toDF("node", "direct_count")
+    reach = graph.reach(lineage.edges).toDF("node", "downstream_count", "max_depth", "in_cycle")
+    rows = lineage.linked_tables().join(direct, "node", "left").join(reach, "node", "left")
+    return rows.select("table.*", "direct_count", *reach.columns[1:]).fillna(0).fillna(False)
 
 
 def safe_cleanup(lineage: LineageGraph, since: datetime) -> DataFrame:

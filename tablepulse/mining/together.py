@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tablepulse.functions.tables import TABLE, role_names, unpack_table
 from tablepulse.mining.baskets import Baskets
 from tablepulse.models.log import QueryLog
-from tablepulse.operators.communities import communities
-from tablepulse.operators.graph import number_edges, number_nodes
+from tablepulse.operators.graph import communities, number_edges, number_nodes
 from tablepulse.operators.joins import lookup
 from tablepulse.operators.ranking import top_per_group, with_rank
 from tablepulse.sources.scratch import materialize

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablepulse.functions.general import sums, total
-from tablepulse.operators.graph import compose_labels, relabel
+from tablepulse.operators.graph.nodes import compose_labels, relabel
 from tablepulse.operators.joins import lookup
 from tablepulse.sources.scratch import materialize, materialize_measuring
 

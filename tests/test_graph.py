@@ -6,7 +6,6 @@ from random import Random
 import pytest
 
 from tablepulse.operators import graph
-from tablepulse.operators.communities import communities
 from tablepulse.sources.scratch import materialize
 from tests import plain_graphs as plain
 from tests.support import SPREAD_OUT, assert_same_rows, configured
@@ -36,14 +35,13 @@ def frame(spark, edges):
     return materialize(spark.createDataFrame(edges, "src bigint, dst bigint"))
 
 
-def test_all_distances(spark, edges):
-    following = plain.successors(edges)
-    expected = [
-        (start, node, hops)
-        for start in list(following)
-        for node, hops in plain.distances([start], following).items()
-    ]
-    assert_same_rows(graph.all_distances(frame(spark, edges)).collect(), expected)
+def test_reach(spark, edges):
+    following, expected = plain.successors(edges), []
+    for start in list(following):
+        others = plain.distances([start], following)
+        on_cycle = others.pop(start, None) is not None
+        expected.append((start, len(others), max(others.values()), on_cycle))
+    assert_same_rows(graph.reach(frame(spark, edges)).collect(), expected)
 
 
 def test_distances_from_seeds(spark, edges):
@@ -89,7 +87,7 @@ def test_communities_recover_loosely_tied_cliques(spark):
     links = [(a, b, 3) for clique in cliques for a, b in permutations(clique, 2)]
     links += [(*pair, 1) for a, b in pairwise(cliques[1:]) for pair in permutations((a[0], b[1]))]
     links = spark.createDataFrame(links, ["src", "dst", "weight"])
-    labels = communities(links).collect()
+    labels = graph.communities(links).collect()
     assert plain.groups_of(labels) == set(map(frozenset, cliques))
     with configured(spark, SPREAD_OUT):
-        assert_same_rows(communities(links.repartition(5)).collect(), labels)
+        assert_same_rows(graph.communities(links.repartition(5)).collect(), labels)
