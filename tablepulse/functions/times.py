@@ -31,6 +31,11 @@ def from_micros(micros: Column) -> Column:
     return moment(_EPOCH) + F.lit(timedelta(microseconds=1)) * micros
 
 
+def in_utc(instant: Column | str) -> Column:
+    """A timestamp with a zone as the zone-less time that it is in UTC."""
+    return from_micros(F.unix_micros(instant))
+
+
 def floor_to(micros: Column, step: int) -> Column:
     """The greatest multiple of ``step`` that is not above the value."""
     return micros - F.pmod(micros, F.lit(step))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablepulse.functions.general import computed_once, first_label
-from tablepulse.functions.times import from_micros
+from tablepulse.functions.times import in_utc
 from tablepulse.ingest.normalized import NormalizedLog
 from tablepulse.operators.ranking import first_per_group
 from tablepulse.session import shuffle_partitions
@@ -72,7 +72,7 @@ def parse(deliveries: DataFrame) -> DataFrame:
         (F.col("alone") & event["_unparsed"].isNull()).alias("well_formed"),
         _typed(event["query_id"], "string").alias("query_id"),
         _typed(event["state"], "string").alias("query_state"),
-        from_micros(F.unix_micros(instant)).alias("create_time"),
+        in_utc(instant).alias("create_time"),
         *_columns(event["context"], _CONTEXT),
         *_columns(event["stats"], _STATS),
         F.transform(

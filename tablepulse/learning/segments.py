@@ -33,7 +33,9 @@ def segment_logins(log: QueryLog, segments: int = 5, seed: int = 1) -> DataFrame
     """The :func:`workload_profiles` with a k-means ``segment``, numbered from the least busy."""
     # Sorted rows give the seeded start of k-means the same points to choose from in every run.
     profiles = materialize(workload_profiles(log).sortWithinPartitions("user_email"))
-    if profiles.drop("user_email").distinct().limit(2).count() < 2:
+    # MLlib fails when asked for more clusters than there are different points.
+    segments = min(segments, profiles.drop("user_email").distinct().count())
+    if segments < 2:
         return profiles.withColumn("segment", F.lit(1))
 
     logarithms = {f"log_{name}": F.log1p(name) for name in _SIZES}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablepulse.functions.tables import table_key
@@ -57,10 +57,8 @@ def _table_use(log: QueryLog, rules: LoginRules) -> DataFrame:
     """A row per table and query that both reads and writes; all other use summed per table."""
     read, wrote = F.col("read_count") > 0, F.col("write_count") > 0
     by_system = F.lower("usr").eqNullSafe(rules.system_login).alias("by_system")
-    # By now a query has one row per distinct table, and the rows are partitioned by query.
-    query = Window.partitionBy("query_id")
-    touches = log.touches(by_system).withColumns(
-        {"sources": F.count_if(read).over(query), "targets": F.count_if(wrote).over(query)}
+    touches = log.with_query_totals(
+        log.touches(by_system), sources=F.count_if(read), targets=F.count_if(wrote)
     )
     pairs = F.col("sources") * F.col("targets")
     consumed = read & (F.col("targets") == 0) & ~F.col("by_system")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablepulse.functions.general import sums
+from tablepulse.functions.general import named, sums
 from tablepulse.functions.tables import table_key
 from tablepulse.models.log import QueryLog
 from tablepulse.operators.joins import lookup, tile_count, tiled_join
@@ -35,17 +35,15 @@ class Baskets:
         """Reduce a log to baskets; ``identity`` says what a table is, by default its names."""
         table = table_key() if identity is None else identity.alias("table")
         reads = log.only_reads().accesses().select("query_id", table).distinct()
-        # By now a query has one row per distinct table, and the rows are partitioned by query.
-        query = Window.partitionBy("query_id")
-        contents = F.array(*(part.over(query) for part in _fingerprint("table")))
-        sized = reads.withColumns({"width": F.count("*").over(query), "contents": contents})
+        contents = _fingerprint("table")
+        sized = log.with_query_totals(reads, width=F.count("*"), **contents)
         wide = F.col("width") > narrow
         baskets = (
-            sized.groupBy("query_id", "width", "contents", F.when(wide, F.col("table")))
+            sized.groupBy("query_id", "width", *contents, F.when(wide, F.col("table")))
             .agg(F.sort_array(F.collect_list("table")).alias("tables"))
-            .groupBy("width", "contents", "tables")
+            .groupBy("width", *contents, "tables")
             .agg(F.min("query_id").alias("basket"), F.count("*").alias("weight"))
-            .drop("contents")
+            .drop(*contents)
         )
         rows, wide_rows = materialize_counting(baskets, wide)
         return cls(rows, narrow, wide_rows > 0)
@@ -98,9 +96,9 @@ def _summed(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("first", "second").agg(*sums("shared"))
 
 
-def _fingerprint(element: str) -> list[Column]:
+def _fingerprint(element: str) -> dict[str, Column]:
     """Aggregates that identify a set of distinct elements by 128 bits, without gathering it."""
-    return [F.bit_xor(F.xxhash64(F.lit(seed), element)) for seed in (1, 2)]
+    return {f"hash_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), element)) for seed in (1, 2)}
 
 
 def _wide_candidates(wide: DataFrame, min_shared: int, partners: int | None) -> DataFrame:
@@ -133,5 +131,6 @@ def _leaders(wide: DataFrame, partners: int) -> DataFrame:
     Tables that are in the very same wide baskets tie there, so only the first by name can win. A
     sweep that recurs every night thus pairs each table with a few others, not with all.
     """
-    alike = wide.groupBy("table").agg(F.array(*_fingerprint("basket")).alias("baskets"))
-    return top_per_group(alike, ["baskets"], ["table"], partners + 1).select("table")
+    baskets = _fingerprint("basket")
+    tables = wide.groupBy("table").agg(*named(baskets))
+    return top_per_group(tables, list(baskets), ["table"], partners + 1).select("table")

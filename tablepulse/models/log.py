@@ -8,14 +8,15 @@ from datetime import datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablepulse.functions.general import sums, total
+from tablepulse.functions.general import named, sums, total
 from tablepulse.functions.labels import login
 from tablepulse.functions.measures import has_state
 from tablepulse.functions.tables import TABLE, is_tracked
 from tablepulse.functions.times import day_of, moment
+from tablepulse.operators.joins import lookup
 from tablepulse.settings import NoiseRules, Settings
 from tablepulse.sources.inputs import Sources
 from tablepulse.sources.scratch import materialize
@@ -23,6 +24,8 @@ from tablepulse.sources.scratch import materialize
 ACCESS_COLUMNS = [*TABLE, "is_output", "physical_bytes", "physical_rows"]
 ACTIVITY_SUMS = ["query_count", "write_count", "read_count", "bytes_scanned", "rows_scanned"]
 
+MAX_WINDOW_ROWS = 20_000
+
 NEEDS = {
     "completed_queries": ["query_id", "create_time", "logged_at", "query_state", "usr", "source"],
     "query_tables": ["query_id", *ACCESS_COLUMNS],
@@ -110,6 +113,19 @@ class QueryLog:
             .drop("copies")
         )
 
+    def with_query_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """Add to rows made from this log's accesses some aggregates over their whole query.
+
+        A window does that without a further shuffle, but keeps each query in one task. So it is
+        used only if no query has too many accesses for that.
+        """
+        (most,) = self.query_tables.groupBy("query_id").count().agg(F.max("count")).first()
+        if (most or 0) <= MAX_WINDOW_ROWS:
+            query = Window.partitionBy("query_id")
+            return rows.withColumns({name: value.over(query) for name, value in aggregates.items()})
+        rows = materialize(rows)
+        return lookup(rows, rows.groupBy("query_id").agg(*named(aggregates)), ["query_id"])
+
     def login_footprints(self) -> DataFrame:
         """Each known login's distinct tables and distinct queries, from one pass.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablepulse.functions.general import sums, total
@@ -77,12 +77,10 @@ def cpu_per_table(log: QueryLog) -> DataFrame:
         .groupBy("query_id", "cpu_time_ms", month_of(), *TABLE)
         .agg(F.sum(F.greatest("physical_bytes", F.lit(0)).cast("double")).alias("weight"))
     )
-    # By now a query has one row per distinct table, and the rows are partitioned by query.
-    query = Window.partitionBy("query_id")
-    by_bytes = F.try_divide("weight", F.sum("weight").over(query))
-    share = F.coalesce(by_bytes, 1 / F.count("*").over(query))
+    share = F.coalesce(F.try_divide("weight", "all_weight"), 1 / F.col("tables"))
     return (
-        weights.withColumn("cpu_ms", F.coalesce("cpu_time_ms", F.lit(0)) * share)
+        log.with_query_totals(weights, all_weight=F.sum("weight"), tables=F.count("*"))
+        .withColumn("cpu_ms", F.coalesce("cpu_time_ms", F.lit(0)) * share)
         .groupBy(*TABLE, "month_start")
         .agg(F.count("*").alias("query_count"), F.sum("cpu_ms").alias("allocated_cpu_ms"))
     )

@@ -21,7 +21,9 @@ from tablepulse.functions.times import (
     to_micros,
 )
 from tablepulse.models.log import QueryLog, each_query_once
+from tablepulse.operators.joins import lookup
 from tablepulse.operators.percentiles import exact_percentiles
+from tablepulse.operators.ranking import with_rank
 from tablepulse.sources.scratch import materialize
 
 
@@ -94,8 +96,8 @@ def rolling_users(log: QueryLog, spans: Sequence[int] = (1, 7, 30)) -> DataFrame
 def read_freshness(log: QueryLog) -> DataFrame:
     """How long before each of its reads a table was last written.
 
-    This is an as-of join. To spread a hot table, its history is cut into days: within a day a
-    window finds the latest write, and each day inherits the last write of the days before it.
+    This is an as-of join. To spread a hot table, its history is cut into hours: within an hour a
+    window finds the latest write, and each hour inherits the last write of the hours before it.
     """
     instants = materialize(
         log.touches()
@@ -104,24 +106,24 @@ def read_freshness(log: QueryLog) -> DataFrame:
             F.count_if(F.col("read_count") > 0).alias("reads"),
             F.bool_or(F.col("write_count") > 0).alias("written"),
         )
-    ).withColumn("day", floor_to(F.col("at"), MICROS_PER_DAY))
+    ).withColumn("hour", floor_to(F.col("at"), MICROS_PER_HOUR))
     last_write = F.max(F.when(F.col("written"), F.col("at")))
     before = (Window.unboundedPreceding, -1)
-    earlier_days = Window.partitionBy(*TABLE).orderBy("day").rowsBetween(*before)
-    earlier_today = Window.partitionBy(*TABLE, "day").orderBy("at").rowsBetween(*before)
+    earlier_hours = Window.partitionBy(*TABLE).orderBy("hour").rowsBetween(*before)
+    within_hour = Window.partitionBy(*TABLE, "hour").orderBy("at").rowsBetween(*before)
 
     inherited = (
-        instants.groupBy(*TABLE, "day")
+        instants.groupBy(*TABLE, "hour")
         .agg(last_write.alias("last_write"))
-        .select(*TABLE, "day", F.max("last_write").over(earlier_days).alias("inherited"))
+        .select(*TABLE, "hour", F.max("last_write").over(earlier_hours).alias("inherited"))
     )
     reads, age = F.col("reads"), F.col("age")
     aged_reads = total(F.when(age.isNotNull(), reads))
     return (
-        instants.withColumn("written_today", last_write.over(earlier_today))
+        instants.withColumn("just_written", last_write.over(within_hour))
         .where(reads > 0)
-        .join(inherited, [*TABLE, "day"])
-        .withColumn("age", F.col("at") - F.coalesce("written_today", "inherited"))
+        .join(inherited, [*TABLE, "hour"])
+        .withColumn("age", F.col("at") - F.coalesce("just_written", "inherited"))
         .groupBy(*TABLE)
         .agg(
             F.sum(reads).alias("read_queries"),
@@ -214,16 +216,15 @@ def column_usage(reads: DataFrame) -> DataFrame:
     # Each read also gives a row without a column, which counts the queries of the whole table.
     columns = F.array_compact(F.coalesce("column_names", F.array()))
     entries = reads.withColumn("entry", F.explode(F.concat(F.array(F.lit(None)), columns)))
-    counts = (
+    counts = materialize(
         entries.select(*TABLE, F.lower("entry").alias("column_name"), "query_id", "usr")
         .distinct()
         .groupBy(*TABLE, "column_name")
         .agg(F.count("*").alias("query_count"), F.count_distinct("usr").alias("unique_users"))
     )
-    table, queries = Window.partitionBy(*TABLE), F.col("query_count")
-    rank = F.row_number().over(table.orderBy(queries.desc(), "column_name"))
-    return (
-        counts.withColumn("query_share", queries / F.max(queries).over(table))
-        .where(F.col("column_name").isNotNull())
-        .withColumn("column_rank", rank.cast("bigint"))
-    )
+    whole_table, queries = F.col("column_name").isNull(), F.col("query_count")
+    totals = counts.where(whole_table).select(*TABLE, queries.alias("all_queries"))
+    order = [queries.desc(), "column_name"]
+    ranked = with_rank(counts.where(~whole_table), TABLE, order, "column_rank")
+    share = (queries / F.col("all_queries")).alias("query_share")
+    return lookup(ranked, totals, TABLE).select(*counts.columns, share, "column_rank")

@@ -9,11 +9,15 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tablepulse.functions.times import in_utc
 from tablepulse.sources.files import Location
 from tablepulse.sources.schemas import OPTIONAL_SOURCES, SOURCE_SCHEMAS
 
 logger = logging.getLogger(__name__)
 
+# Types that can stand in for a declared one without loss.
+_READABLE_AS = {"int": "bigint", "timestamp": "timestamp_ntz"}
+
 
 class SourceError(ValueError):
     """An input table is missing, or lacks a column of the declared type."""
@@ -37,7 +41,8 @@ class Sources:
         """The same sources with some tables taken from these DataFrames."""
         if unknown := sorted(tables.keys() - SOURCE_SCHEMAS.keys()):
             raise SourceError(f"unknown input tables: {', '.join(unknown)}")
-        return replace(self, given={**self.given, **tables})
+        given = {name: _without_zones(rows) for name, rows in tables.items()}
+        return replace(self, given={**self.given, **given})
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table as it was when first asked for."""
@@ -92,12 +97,17 @@ class Sources:
         return [
             f"{name}.{column} should be {declared[column]} but is {actual.get(column, 'missing')}"
             for column in columns
-            if actual.get(column) != declared[column]
+            if declared[column] not in (actual.get(column), _READABLE_AS.get(actual.get(column)))
         ]
 
     def _location(self, name: str) -> Location:
         return Location(self.spark, self.data_dir) / f"{name}.parquet"
 
 
+def _without_zones(rows: DataFrame) -> DataFrame:
+    zoned = (name for name, kind in rows.dtypes if kind == "timestamp")
+    return rows.withColumns({name: in_utc(name) for name in zoned})
+
+
 def _types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}

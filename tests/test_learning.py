@@ -31,6 +31,24 @@ def other_june(spark, tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("other_june"), **tables)
 
 
+@pytest.fixture(scope="module")
+def planted(spark, tmp_path_factory):
+    """Two kinds of work, five months long, with repeated rows and unknown logins among them.
+
+    Queries on ``huge`` are slow and every other one fails. Those on ``daily`` tables are quick, and
+    each also reads a table that is never used again.
+    """
+    queries, accesses = [], []
+    for n in range(1500):
+        at, slow = str(datetime(2025, 2, 1) + timedelta(minutes=144 * n)), n % 5 == 0
+        state = "FAILED" if n % 10 == 0 else "FINISHED"
+        wall, usr = (60_000 if slow else 100), [None, "Ann", "ann"][n % 3]
+        queries += [query(n, at, usr=usr, query_state=state, wall_time_ms=wall)] * (1 + n % 2)
+        accesses += [access(n, t) for t in (["huge"] if slow else [f"daily{n % 97}", f"once{n}"])]
+    folder = tmp_path_factory.mktemp("planted")
+    return write_inputs(folder, completed_queries=queries, query_tables=accesses)
+
+
 def area_under_curve(outcomes_and_scores):
     yes, no = (
         np.sort([score for outcome, score in outcomes_and_scores if outcome == wanted])
@@ -119,6 +137,34 @@ def test_failures_are_ranked_and_calibrated(spark, large_dir):
     assert fmean(row[2] for row in rows) == pytest.approx(fmean(row[1] for row in rows), rel=0.3)
 
 
+def test_planted_runtimes_are_recovered(spark, planted):
+    rows = jobs.query_runtime_model(spark, planted).collect()
+    assert [row[2] for row in rows] == pytest.approx([row[1] for row in rows], rel=0.1)
+
+
+def test_planted_failure_rates_are_recovered(spark, planted):
+    rows = jobs.query_failure_model(spark, planted).collect()
+    assert fmean(risk for n, _, risk in rows if n % 5 == 0) == pytest.approx(0.5, abs=0.1)
+    assert max(risk for n, _, risk in rows if n % 5) < 0.05
+
+
+def test_regular_tables_are_told_from_one_off_tables(spark, planted):
+    chances = dict(pick(jobs.table_dormancy_model(spark, planted), "table_name", "use_probability"))
+    assert all((chance > 0.5) != name.startswith("once") for name, chance in chances.items())
+
+
+@pytest.mark.parametrize("kinds", [2, 5])
+def test_planted_workloads_get_a_segment_each(spark, tmp_path, kinds):
+    runs = [(kind, member) for kind in range(kinds) for member in range(4) for _ in range(3**kind)]
+    data = write_inputs(
+        tmp_path,
+        completed_queries=[query(n, usr=f"{kind}.{who}") for n, (kind, who) in enumerate(runs)],
+        query_tables=[access(n, "a", physical_bytes=-1) for n in range(len(runs))],
+    )
+    segments = pick(jobs.user_workload_segments(spark, data), "user_email", "segment")
+    assert segments == [(f"{kind}.{member}", kind + 1) for kind, member in sorted(set(runs))]
+
+
 def test_segments_are_tight_clusters(spark, large_dir):
     rows = jobs.user_workload_segments(spark, large_dir).collect()
     points = np.array([[*np.log1p(row[1:4]), row.write_share] for row in rows])
