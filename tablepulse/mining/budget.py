@@ -1,20 +1,13 @@
-"""The few tables that together make the most queries answerable, picked greedily.
-
-Asking the cluster for each pick would take one pass over all baskets per table. Instead a pass
-yields a summary of bounded size: a shortlist, the baskets that lie wholly within it, and the most
-that any other table could gain. Picks are made from the summary for as long as they provably beat
-that outsider, so the result is exactly that of picking one table per pass.
-"""
+"""The few tables that together make the most queries answerable, picked greedily."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import accumulate, islice
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablepulse.functions.general import total
 from tablepulse.functions.labels import ran_by_person
 from tablepulse.functions.tables import TABLE
 from tablepulse.mining.baskets import Baskets
@@ -26,66 +19,36 @@ from tablepulse.settings import LoginRules
 from tablepulse.sources.scratch import materialize
 
 
-@dataclass(frozen=True)
-class _Summary:
-    """What one pass tells about the next picks. A smaller node number wins a tie."""
-
-    shortlist: set[int]
-    baskets: list[tuple[set[int], int]]
-    outsider: tuple[int, int] | None
-
-    def certain_picks(self) -> Iterator[tuple[int, int]]:
-        """Each next ``(node, gain)``, until a table off the shortlist might do better."""
-        chosen: set[int] = set()
-        while gains := dict.fromkeys(self.shortlist - chosen, 0):
-            for missing, weight in self.baskets:
-                if len(rest := missing - chosen) == 1:
-                    gains[rest.pop()] += weight
-            best = max(gains.items(), key=_merit)
-            # The shortlist holds the best table of all, so the first pick needs no proof.
-            if chosen and self.outsider and _merit(self.outsider) > _merit(best):
-                return
-            chosen.add(best[0])
-            yield best
-
-
 def select_tables(
-    log: QueryLog,
-    listings: DataFrame,
-    rules: LoginRules,
-    budget: int = 50,
-    shortlist_size: int = 400,
-    max_summary_rows: int = 50_000,
+    log: QueryLog, listings: DataFrame, rules: LoginRules, budget: int = 50
 ) -> DataFrame:
     """Pick ``budget`` existing tables, each the one that completes the most queries of people.
 
-    The last two arguments only trade the number of passes against the size of a summary.
+    Ties go to the table that more queries read, then to the first by name. Every pick is one pass,
+    not over the log, but over the distinct sets of tables that can still be completed.
     """
     baskets = Baskets.of(log.where(ran_by_person(rules)), narrow=budget)
-    read = baskets.support().select("*", "table.*")
-    existing = lookup_ignoring_case(read, inventory.current_tables(listings), TABLE, "left_semi")
-    candidates = number_nodes(existing, [F.desc("queries"), "table"])
-    answerable = materialize(
+    tables = number_nodes(_contenders(baskets, listings, budget), [F.desc("queries"), "table"])
+    completable = (
         baskets.members()
         .where(F.col("width") <= budget)
-        .join(candidates, "table")
+        .join(tables, "table")
         .groupBy("basket", "weight", "width")
-        .agg(F.sort_array(F.collect_list("node")).alias("missing"))
-        .where(F.size("missing") == F.col("width"))
-        .select("missing", "weight")
+        .agg(F.collect_list("node").alias("nodes"))
+        .where(F.size("nodes") == F.col("width"))
+        .select("nodes", "weight")
     )
+    # A set of weight 0 for each table keeps it in the running when it has nothing to gain.
+    sets = materialize(completable.union(tables.select(F.array("node"), F.lit(0))))
 
     picks: dict[int, int] = {}
-    while len(picks) < budget:
-        summary = _summarize(answerable, candidates, list(picks), shortlist_size, max_summary_rows)
-        if summary is None:
-            break
-        picks.update(islice(summary.certain_picks(), budget - len(picks)))
+    while len(picks) < budget and (best := _gains(sets, list(picks)).first()):
+        picks[best.node] = best.gain
 
     gains = list(picks.values())
     place = F.array_position(_numbers(list(picks)), F.col("node")).cast("int")
     return (
-        candidates.where(place > 0)
+        tables.where(place > 0)
         .select(
             place.alias("pick_no"),
             *TABLE,
@@ -96,53 +59,32 @@ def select_tables(
     )
 
 
-def _summarize(
-    baskets: DataFrame, candidates: DataFrame, chosen: list[int], size: int, max_rows: int
-) -> _Summary | None:
-    """Shortlist the best table now and the most read ones, as many as fit in ``max_rows``."""
-    best = _best_addition(baskets, candidates, lambda node: node.isin(chosen))
-    if best is None:
-        return None
-    certain = [*chosen, best[0]]
-    most_read = [row.node for row in candidates.select("node").orderBy("node").take(size)]
-
-    def in_view(node: Column) -> Column:
-        return node.isin(certain) | (node <= max(most_read, default=-1))
-
-    while True:
-        within = (
-            baskets.where(F.forall("missing", in_view))
-            .groupBy(F.filter("missing", lambda node: ~node.isin(chosen)).alias("missing"))
-            .agg(F.sum("weight"))
-            .take(max_rows + 1)
-        )
-        if len(within) <= max_rows or not most_read:
-            break
-        del most_read[len(most_read) // 2 :]
-    contents = [(set(missing), weight) for missing, weight in within]
-    outsider = _best_addition(baskets, candidates, in_view)
-    return _Summary({best[0], *most_read} - set(chosen), contents, outsider)
-
-
-def _best_addition(
-    baskets: DataFrame, candidates: DataFrame, is_loaded: Callable[[Column], Column]
-) -> tuple[int, int] | None:
-    """The ``(node, gain)`` of the best table to add if some others were all there already."""
-    gains = (
-        baskets.withColumn("missing", F.filter("missing", lambda node: ~is_loaded(node)))
+def _contenders(baskets: Baskets, listings: DataFrame, budget: int) -> DataFrame:
+    """The existing tables that can be picked at all, with the ``queries`` that read them.
+
+    Of the ``budget`` tables that are most often read alone, one is left at every pick, and gains at
+    least that much. A table that fewer queries read in all can never beat it.
+    """
+    read = baskets.members().groupBy("table").agg(
+        F.sum("weight").alias("queries"),
+        total(F.when(F.col("width") == 1, F.col("weight"))).alias("alone"),
+    )
+    listed = inventory.current_tables(listings)
+    tables = materialize(lookup_ignoring_case(read.select("*", "table.*"), listed, TABLE, "semi"))
+    assured = tables.orderBy(F.desc("alone")).limit(budget).select(F.min("alone")).scalar()
+    return tables.where(F.col("queries") >= assured)
+
+
+def _gains(sets: DataFrame, chosen: list[int]) -> DataFrame:
+    """The ``gain`` of adding each other ``node``, best first."""
+    return (
+        sets.withColumn("missing", F.array_except("nodes", _numbers(chosen)))
         .where(F.size("missing") == 1)
         .groupBy(F.get("missing", 0).alias("node"))
         .agg(F.sum("weight").alias("gain"))
+        .orderBy(F.desc("gain"), "node")
     )
-    others = candidates.where(~is_loaded(F.col("node"))).select("node")
-    best = others.join(gains, "node", "left").fillna(0).orderBy(F.desc("gain"), "node").first()
-    return best and tuple(best)
-
-
-def _merit(addition: tuple[int, int]) -> tuple[int, int]:
-    node, gain = addition
-    return gain, -node
 
 
 def _numbers(values: list[int]) -> Column:
-    return F.lit(values).cast("array<bigint>")
+    return F.expr(f"array({', '.join(map(str, values))})").cast("array<bigint>")

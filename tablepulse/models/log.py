@@ -24,6 +24,7 @@ from tablepulse.sources.scratch import materialize
 ACCESS_COLUMNS = [*TABLE, "is_output", "physical_bytes", "physical_rows"]
 ACTIVITY_SUMS = ["query_count", "write_count", "read_count", "bytes_scanned", "rows_scanned"]
 
+# The most accesses of one query that may go through a single task.
 MAX_WINDOW_ROWS = 20_000
 
 NEEDS = {

@@ -94,16 +94,12 @@ def test_budget_selection_equals_picking_one_by_one(spark, request, inputs):
     assert list(map(tuple, picks)) == greedy_picks(data, 50)
 
 
-@pytest.mark.parametrize(
-    "limits",
-    [{"budget": 10, "shortlist_size": 4}, {"budget": 8, "max_summary_rows": 9}, {"budget": 500}],
-    ids=["short list", "small summary", "more places than tables"],
-)
-def test_budget_selection_does_not_depend_on_its_limits(spark, messy_dir, limits):
+@pytest.mark.parametrize("places", [1, 8, 10, 500])
+def test_budget_selection_for_other_budgets(spark, messy_dir, places):
     workspace = Workspace(spark, messy_dir)
     listings = workspace.sources["existing_tables"]
-    picks = budget.select_tables(workspace.log, listings, LoginRules(), **limits).collect()
-    assert list(map(tuple, picks)) == greedy_picks(messy_dir, limits["budget"])
+    picks = budget.select_tables(workspace.log, listings, LoginRules(), places).collect()
+    assert list(map(tuple, picks)) == greedy_picks(messy_dir, places)
 
 
 @pytest.mark.parametrize("inputs", ["medium_dir", "messy_dir"])
