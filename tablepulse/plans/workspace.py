@@ -58,16 +58,19 @@ class Workspace:
         return self.people.resolve(logins_of(self.queries))
 
     def table_usage(self) -> DataFrame:
+        """The table usage model: one row per table."""
         if self.settings.model_dir:
             return self._stored("table_usage").read()
         return table_usage.build(self._lookback.touches("usr"), self.sources, self.settings)
 
     def user_access(self) -> DataFrame:
+        """The user access model: one row per table, login and client."""
         if self.settings.model_dir:
             return self._stored("user_access").read()
         return self._access_from(self._lookback.activity())
 
     def query_performance(self) -> DataFrame:
+        """The performance model: one row per day, login, client and resource group."""
         if self.settings.model_dir:
             return self._stored("query_performance").read()
         return query_performance.backfill(self.queries, self.people, self.settings)

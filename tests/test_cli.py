@@ -1,6 +1,7 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +16,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in purposes.values())
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in cli.JOBS if f"| `{name}` |" not in readme] == []
+
+
 def test_run_a_model_and_report_on_it(spark, small_dir, tmp_path, capsys):
     settings, report = tmp_path / "settings.toml", str(tmp_path / "report")
     settings.write_text("tier_limits = [2, 5]")
