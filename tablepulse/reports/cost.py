@@ -89,9 +89,9 @@ def cpu_per_table(log: QueryLog) -> DataFrame:
 def expensive_patterns(queries: DataFrame, limit: int = 50) -> DataFrame:
     """The recurring statements that take the most processor time in each resource group."""
     worded = queries.where(F.col("query_text").isNotNull())
-    pattern = statement_pattern().alias("pattern")
-    runs = each_query_once(worded, resource_group(), pattern, login(), "cpu_time_ms", "total_bytes")
-    patterns = runs.groupBy("resource_group_id", "pattern").agg(
+    measures = ["cpu_time_ms", "total_bytes"]
+    runs = each_query_once(worded, resource_group(), "query_text", login(), *measures)
+    patterns = runs.groupBy("resource_group_id", statement_pattern().alias("pattern")).agg(
         F.count("*").alias("query_count"),
         F.count_distinct("user_email").alias("unique_users"),
         total("cpu_time_ms").alias("sum_cpu_ms"),

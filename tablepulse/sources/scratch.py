@@ -56,7 +56,7 @@ def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[
 
 @contextmanager
 def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """Rows computed once and readable through ``spark`` until the block ends."""
+    """Rows readable through ``spark`` during the block, in a new folder that is then removed."""
     folder = new_folder(spark)
     try:
         yield _write_and_read(rows, folder)

@@ -1,4 +1,4 @@
-"""The lineage jobs that SQL does not state, against textbook algorithms."""
+"""The lineage jobs against textbook algorithms."""
 
 from collections import Counter
 
