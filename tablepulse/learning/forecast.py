@@ -12,8 +12,8 @@ from tablepulse.functions.times import day_of, moment
 from tablepulse.models.log import each_query_once
 from tablepulse.sources.scratch import materialize
 
-# With a shorter history, the rhythm of the week would pass for a trend.
-_MIN_DAYS_FOR_TREND = 56
+# In days squared. It halves a trend seen over four weeks, and hardly touches one seen over months.
+_TREND_PENALTY = 1700.0
 
 
 def forecast_volume(
@@ -21,8 +21,9 @@ def forecast_volume(
 ) -> DataFrame:
     """Each known group's forecast and real count for the days from ``cutoff`` until ``end``.
 
-    The forecast is a straight line through the group's history, scaled by the weekday's usual part
-    of it. A day counts half as much for every ``half_life_days`` that it lies back.
+    Each weekday has its own level, and all grow at one rate. That rate is fitted within weekdays,
+    so the rhythm of the week cannot pass for a trend. A day counts half as much for every
+    ``half_life_days`` that it lies back.
     """
     group = "resource_group_id"
     queries = queries.where(F.col("create_time") < moment(end))
@@ -49,9 +50,14 @@ def forecast_volume(
     def mean(value: Column, over: WindowSpec = history) -> Column:
         return F.try_divide(F.sum(weight * value).over(over), F.sum(weight).over(over))
 
-    slope = F.try_divide(mean(x * y) - mean(x) * mean(y), mean(x * x) - mean(x) * mean(x))
-    long_enough = F.count(weight).over(history) >= _MIN_DAYS_FOR_TREND
-    line = mean(y) + F.when(long_enough, slope * (x - mean(x))).otherwise(0.0)
-    weekday_factor = F.coalesce(F.try_divide(mean(y, same_weekday), mean(y)), F.lit(1.0))
-    forecast = F.round(F.greatest(line * weekday_factor, F.lit(0.0)), 6)
-    return days.withColumn("forecast_queries", forecast).where(~past)
+    days = days.withColumns(
+        {
+            "level": F.coalesce(mean(y, same_weekday), mean(y)),
+            "offset": x - F.coalesce(mean(x, same_weekday), mean(x)),
+        }
+    )
+    level, offset = F.col("level"), F.col("offset")
+    spread = F.sum(weight * level * offset * offset).over(history) + _TREND_PENALTY * mean(y)
+    growth = F.try_divide(F.sum(weight * offset * y).over(history), spread)
+    forecast = F.round(F.greatest(level * (1 + growth * offset), F.lit(0.0)), 6)
+    return days.withColumn("forecast_queries", forecast).where(~past).drop("level", "offset")

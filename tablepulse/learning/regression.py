@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,6 +11,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+logger = logging.getLogger(__name__)
+
+# A fit ends at its tolerance; this only stops one that never gets there.
+MAX_ITERATIONS = 500
 # Just enough to keep constant, collinear or perfectly separating features harmless.
 _RIDGE = 1e-3
 
@@ -18,15 +23,22 @@ def fit_mean(examples: DataFrame, features: Sequence[str]) -> Column:
     """An expression over ``features`` that predicts the ``label``; 0 without examples."""
     if (only := _only_label(examples, otherwise=0.0)) is not None:
         return F.lit(only)
-    return _fit(LinearRegression(regParam=_RIDGE, solver="normal"), examples, features)
+    estimator = LinearRegression(regParam=_RIDGE, solver="normal", maxIter=MAX_ITERATIONS)
+    return _fit(estimator, examples, features)
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str]) -> Column:
     """An expression over ``features`` for the chance of ``label`` 1; a half without examples."""
     if (only := _only_label(examples, otherwise=0.5)) is not None:
         return F.lit(only)
-    log_odds = _fit(LogisticRegression(regParam=_RIDGE, maxIter=20), examples, features)
-    return 1 / (1 + F.exp(-log_odds))
+    estimator = LogisticRegression(regParam=_RIDGE, tol=1e-4, maxIter=MAX_ITERATIONS)
+    return 1 / (1 + F.exp(-_fit(estimator, examples, features)))
+
+
+def report_convergence(model: object, iterations: int) -> None:
+    """Warn if a fit used up its iterations instead of reaching its tolerance."""
+    if iterations >= MAX_ITERATIONS:
+        logger.warning("%s did not converge in %d iterations", type(model).__name__, iterations)
 
 
 def _only_label(examples: DataFrame, otherwise: float) -> float | None:
@@ -42,5 +54,6 @@ def _fit(
 ) -> Column:
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     model = estimator.fit(vectors.select("features", "label"))
+    report_convergence(model, model.summary.totalIterations)
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
     return sum(terms, F.lit(model.intercept))

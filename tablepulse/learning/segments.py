@@ -8,6 +8,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablepulse.learning.regression import MAX_ITERATIONS, report_convergence
 from tablepulse.models.log import QueryLog
 from tablepulse.sources.scratch import materialize
 
@@ -43,9 +44,10 @@ def segment_logins(log: QueryLog, segments: int = 5, seed: int = 1) -> DataFrame
     steps = [
         VectorAssembler(inputCols=[*logarithms, "write_share"], outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, maxIter=40, tol=0.01),
+        KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=0.01),
     ]
     model = Pipeline(stages=steps).fit(points)
+    report_convergence(model.stages[-1], model.stages[-1].summary.numIter)
     centers = [tuple(center) for center in model.stages[-1].clusterCenters()]
     numbers = F.lit([sorted(centers).index(center) + 1 for center in centers])
     segment = F.get(numbers, F.col("prediction")).alias("segment")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablepulse.functions.tables import table_key
-from tablepulse.models.log import QueryLog
+from tablepulse.models.log import QueryLog, with_query_totals
 from tablepulse.operators.graph import number_edges, number_nodes
 from tablepulse.operators.joins import tile_count, tiled_join
 from tablepulse.settings import LoginRules
@@ -57,7 +57,7 @@ def _table_use(log: QueryLog, rules: LoginRules) -> DataFrame:
     """A row per table and query that both reads and writes; all other use summed per table."""
     read, wrote = F.col("read_count") > 0, F.col("write_count") > 0
     by_system = F.lower("usr").eqNullSafe(rules.system_login).alias("by_system")
-    touches = log.with_query_totals(
+    touches = with_query_totals(
         log.touches(by_system), sources=F.count_if(read), targets=F.count_if(wrote)
     )
     pairs = F.col("sources") * F.col("targets")

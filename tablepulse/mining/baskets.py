@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablepulse.functions.general import named, sums
 from tablepulse.functions.tables import table_key
-from tablepulse.models.log import QueryLog
+from tablepulse.models.log import QueryLog, with_query_totals
 from tablepulse.operators.joins import lookup, tile_count, tiled_join
 from tablepulse.operators.overlap import count_shared
 from tablepulse.operators.ranking import top_per_group
@@ -36,7 +36,7 @@ class Baskets:
         table = table_key() if identity is None else identity.alias("table")
         reads = log.only_reads().accesses().select("query_id", table).distinct()
         contents = _fingerprint("table")
-        sized = log.with_query_totals(reads, width=F.count("*"), **contents)
+        sized = with_query_totals(reads, width=F.count("*"), **contents)
         wide = F.col("width") > narrow
         baskets = (
             sized.groupBy("query_id", "width", *contents, F.when(wide, F.col("table")))

@@ -8,7 +8,7 @@ from datetime import datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablepulse.functions.general import named, sums, total
@@ -24,9 +24,6 @@ from tablepulse.sources.scratch import materialize
 ACCESS_COLUMNS = [*TABLE, "is_output", "physical_bytes", "physical_rows"]
 ACTIVITY_SUMS = ["query_count", "write_count", "read_count", "bytes_scanned", "rows_scanned"]
 
-# The most accesses of one query that may go through a single task.
-MAX_WINDOW_ROWS = 20_000
-
 NEEDS = {
     "completed_queries": ["query_id", "create_time", "logged_at", "query_state", "usr", "source"],
     "query_tables": ["query_id", *ACCESS_COLUMNS],
@@ -114,19 +111,6 @@ class QueryLog:
             .drop("copies")
         )
 
-    def with_query_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """Add to rows made from this log's accesses some aggregates over their whole query.
-
-        A window does that without a further shuffle, but keeps each query in one task. So it is
-        used only if no query has too many accesses for that.
-        """
-        (most,) = self.query_tables.groupBy("query_id").count().agg(F.max("count")).first()
-        if (most or 0) <= MAX_WINDOW_ROWS:
-            query = Window.partitionBy("query_id")
-            return rows.withColumns({name: value.over(query) for name, value in aggregates.items()})
-        rows = materialize(rows)
-        return lookup(rows, rows.groupBy("query_id").agg(*named(aggregates)), ["query_id"])
-
     def login_footprints(self) -> DataFrame:
         """Each known login's distinct tables and distinct queries, from one pass.
 
@@ -171,6 +155,15 @@ def each_query_once(queries: DataFrame, *columns: Column | str) -> DataFrame:
     return queries.select("query_id", *columns).distinct()
 
 
+def with_query_totals(rows: DataFrame, **aggregates: Column) -> DataFrame:
+    """Add to each row some aggregates over all rows of its query.
+
+    Unlike a window, aggregating and joining back lets Spark split a query with very many rows.
+    """
+    rows = materialize(rows)
+    return lookup(rows, rows.groupBy("query_id").agg(*named(aggregates)), ["query_id"])
+
+
 def activity_measures() -> list[Column]:
     """Aggregates that combine activity rows of disjoint queries into a row of the same shape."""
     latest = F.max("last_accessed_ts")

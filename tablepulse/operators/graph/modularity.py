@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from tablepulse.functions.general import sums, total
 from tablepulse.operators.graph.nodes import compose_labels, relabel
 from tablepulse.operators.joins import lookup
-from tablepulse.sources.scratch import materialize, materialize_measuring
+from tablepulse.sources.scratch import (
+    materialize,
+    materialize_counting,
+    materialize_measuring,
+    release,
+)
 
 
-def communities(links: DataFrame, min_gain: float = 0.002, max_levels: int = 50) -> DataFrame:
+def communities(links: DataFrame) -> DataFrame:
     """A community ``label`` for each ``node``.
 
     ``links`` holds each link in both directions as ``src``, ``dst`` and a whole ``weight``. At
@@ -20,27 +25,30 @@ def communities(links: DataFrame, min_gain: float = 0.002, max_levels: int = 50)
     the next, smaller graph. Only linked groups ever merge, and ties are broken by hash, so the
     same graph gives the same grouping.
 
-    Merging ends when all wanted moves together would add less than ``min_gain`` to the modularity.
+    Merging ends when no two groups would gain by it. Until then the tightest pair names each other,
+    so every level merges something.
     """
     links, whole = materialize_measuring(links, weight=total("weight"))
     levels = []
-    for _ in range(max_levels):
-        wishes, wanted = materialize_measuring(_wishes(links, whole["weight"]), gain=total("gain"))
+    while True:
+        wishes, moves = materialize_counting(
+            _wishes(links, whole["weight"]), F.col("partner").isNotNull()
+        )
         staying = wishes.where(F.col("partner").isNull()).select(F.col("node").alias("host"))
         destination = F.coalesce("partner", "node")
         labels = wishes.join(staying, destination == F.col("host"), "left").select(
             "node", F.coalesce("host", "node").alias("label")
         )
         levels.append(labels)
-        if wanted["gain"] < min_gain:
-            break
-        merged = relabel(links, labels).groupBy("src", "dst")
-        links = materialize(merged.agg(*sums("weight")))
-    return compose_labels(levels)
+        if not moves:
+            return compose_labels(levels)
+        merged = materialize(relabel(links, labels).groupBy("src", "dst").agg(*sums("weight")))
+        release(links)
+        links = merged
 
 
 def _wishes(links: DataFrame, all_weight: int) -> DataFrame:
-    """Each ``node`` with the ``partner`` it wants to join, if any, and the modularity ``gain``."""
+    """Each ``node`` with the ``partner`` it wants to join, if any."""
     volumes = links.groupBy("src").agg(F.sum("weight").cast("double").alias("volume"))
     sized = lookup(lookup(links, volumes, ["src"]), volumes.toDF("dst", "dst_volume"), ["dst"])
     own, other = F.col("volume"), F.col("dst_volume")
@@ -51,14 +59,9 @@ def _wishes(links: DataFrame, all_weight: int) -> DataFrame:
         (surplus / F.sqrt(own * other)).alias("tightness"),
         F.xxhash64("dst").alias("tie"),
         "dst",
-        surplus.alias("surplus"),
         larger.alias("larger"),
     )
     worthwhile = (F.col("src") != F.col("dst")) & (surplus > 0)
     best = sized.groupBy("src").agg(F.max(F.when(worthwhile, offer)).alias("best"))
-    moving = F.col("best.larger")
-    return best.select(
-        F.col("src").alias("node"),
-        F.when(moving, F.col("best.dst")).alias("partner"),
-        F.when(moving, 2 * F.col("best.surplus") / all_weight).alias("gain"),
-    )
+    partner = F.when(F.col("best.larger"), F.col("best.dst"))
+    return best.select(F.col("src").alias("node"), partner.alias("partner"))

@@ -10,7 +10,7 @@ from tablepulse.functions.labels import UNASSIGNED, login, resource_group
 from tablepulse.functions.statements import statement_pattern
 from tablepulse.functions.tables import TABLE
 from tablepulse.functions.times import month_of
-from tablepulse.models.log import QueryLog, each_query_once
+from tablepulse.models.log import QueryLog, each_query_once, with_query_totals
 from tablepulse.operators.ranking import top_per_group
 from tablepulse.sources.scratch import materialize
 
@@ -79,7 +79,7 @@ def cpu_per_table(log: QueryLog) -> DataFrame:
     )
     share = F.coalesce(F.try_divide("weight", "all_weight"), 1 / F.col("tables"))
     return (
-        log.with_query_totals(weights, all_weight=F.sum("weight"), tables=F.count("*"))
+        with_query_totals(weights, all_weight=F.sum("weight"), tables=F.count("*"))
         .withColumn("cpu_ms", F.coalesce("cpu_time_ms", F.lit(0)) * share)
         .groupBy(*TABLE, "month_start")
         .agg(F.count("*").alias("query_count"), F.sum("cpu_ms").alias("allocated_cpu_ms"))

@@ -12,12 +12,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablepulse.sources.files import Location
 
+_folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 def new_folder(spark: SparkSession) -> Location:
     """An unused location under ``spark.checkpoint.dir``."""
@@ -32,14 +35,21 @@ def new_folder(spark: SparkSession) -> Location:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage. They stay until the application ends."""
+    """Compute rows once and cut their lineage. They last until released or Spark stops."""
     folder = new_folder(rows.sparkSession)
     written = _write_and_read(rows, folder)
     system, path = folder.hadoop()
     system.deleteOnExit(path)
+    _folders[written] = folder
     return written
 
 
+def release(written: DataFrame) -> None:
+    """Free the files of a result of :func:`materialize` that nothing will read again."""
+    system, path = _folders.pop(written).hadoop()
+    system.delete(path, True)
+
+
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, taking a few aggregates of the rows in the same pass."""
     observation = Observation()

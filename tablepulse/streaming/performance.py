@@ -28,7 +28,7 @@ _FIGURES = [
 ]
 
 
-def performance_feed(queries: DataFrame, folder: Location, remember_for: str | None = None) -> Feed:
+def performance_feed(queries: DataFrame, folder: Location) -> Feed:
     """The main figures of the performance model per day, login, client and resource group.
 
     The stream's state holds each row's percentile summary, so a late query updates its row
@@ -38,7 +38,7 @@ def performance_feed(queries: DataFrame, folder: Location, remember_for: str | N
     needed = ["query_state", "wall_time_ms", "cpu_time_ms", "queued_time_ms", "total_bytes"]
     known = queries.where(F.col("usr").isNotNull())
     days = (
-        once_per_query(known.select("query_id", *query_performance.grain(), *needed), remember_for)
+        once_per_query(known.select("query_id", *query_performance.grain(), *needed))
         .groupBy(*key)
         .agg(F.count("*").alias("query_count"), *(measures[name].alias(name) for name in _FIGURES))
     )
@@ -55,11 +55,7 @@ def performance_feed(queries: DataFrame, folder: Location, remember_for: str | N
 
 
 def queue_alert_feed(
-    queries: DataFrame,
-    folder: Location,
-    min_waiting: int = 3,
-    min_percent: int = 20,
-    remember_for: str | None = None,
+    queries: DataFrame, folder: Location, min_waiting: int = 3, min_percent: int = 20
 ) -> Feed:
     """The hours, starting every quarter, in which too many of a group's queries waited long.
 
@@ -68,7 +64,7 @@ def queue_alert_feed(
     """
     waits = queries.select("query_id", resource_group(), "create_time", "queued_time_ms")
     spans = (
-        once_per_query(waits, remember_for)
+        once_per_query(waits)
         .withColumn("span_start", F.window("create_time", "1 hour", "15 minutes")["start"])
         .groupBy("resource_group_id", "span_start")
         .agg(

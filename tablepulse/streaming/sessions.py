@@ -21,10 +21,7 @@ from tablepulse.streaming.sink import Feed, once_per_query
 
 
 def session_feed(
-    queries: DataFrame,
-    folder: Location,
-    gap: timedelta = timedelta(minutes=30),
-    remember_for: str | None = None,
+    queries: DataFrame, folder: Location, gap: timedelta = timedelta(minutes=30)
 ) -> Feed:
     """Sessions of queries that follow each other within ``gap``, stored by ``end_month``.
 
@@ -53,7 +50,7 @@ def session_feed(
         sessions = _join_pieces(pieces, gap).withColumn("end_month", month_of("session_end"))
         table.replace_partitions(sessions, since, batch=number)
 
-    return Feed(once_per_query(singles, remember_for), table, store)
+    return Feed(once_per_query(singles), table, store)
 
 
 def _join_pieces(pieces: DataFrame, gap: timedelta) -> DataFrame:

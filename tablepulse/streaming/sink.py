@@ -84,19 +84,9 @@ def append_once(table: StoredTable, rows: DataFrame, number: int) -> None:
         table.append(rows, batch=number)
 
 
-def once_per_query(queries: DataFrame, remember_for: str | None = None) -> DataFrame:
-    """A stream with each query once, however late it comes.
-
-    All ids are remembered unless ``remember_for``, such as ``"14 days"``, bounds the state. That
-    span runs from a query's first delivery, so no late query is dropped; only a repeat that comes
-    later still would count again.
-    """
-    queries = _without_nearby_repeats(queries)
-    if remember_for is None:
-        return queries.dropDuplicates(["query_id"])
-    stamped = queries.withColumn("delivered_at", F.current_timestamp())
-    recent = stamped.withWatermark("delivered_at", remember_for)
-    return recent.dropDuplicatesWithinWatermark(["query_id"]).drop("delivered_at")
+def once_per_query(queries: DataFrame) -> DataFrame:
+    """A stream with each query once, however often or late it comes."""
+    return _without_nearby_repeats(queries).dropDuplicates(["query_id"])
 
 
 def _without_nearby_repeats(queries: DataFrame) -> DataFrame:

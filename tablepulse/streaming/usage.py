@@ -26,14 +26,13 @@ def user_access_feed(
     read_query_tables: Callable[[], DataFrame],
     folder: Location,
     noise: NoiseRules,
-    remember_for: str | None = None,
 ) -> Feed:
     """Access counts per table, login and client, from a stream of queries.
 
     The accesses are read at rest, anew for each batch, and must be there before their query is.
     """
     needed = ["query_id", "create_time", "query_state", "usr", "source"]
-    finished = once_per_query(queries.where(has_state("FINISHED")).select(*needed), remember_for)
+    finished = once_per_query(queries.where(has_state("FINISHED")).select(*needed))
 
     def merge(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
         log = QueryLog(batch, read_query_tables().where(within_ids_of(batch)), noise)

@@ -208,6 +208,19 @@ def test_the_forecast_follows_a_weekly_rhythm(spark, tmp_path):
         assert expected == pytest.approx(20 if day.weekday() == 0 else 0, rel=0.2)
 
 
+def test_a_short_history_shows_a_trend_but_does_not_take_the_week_for_one(spark, tmp_path):
+    days = [date(2025, 5, 31) - timedelta(back) for back in reversed(range(42))]
+    runs = [(day, "growing") for number, day in enumerate(days) for _ in range(10 + number)]
+    runs += [(day, "weekly") for day in days for _ in range(1 + day.weekday())]
+    rows = [query(n, str(day), resource_group_id=group) for n, (day, group) in enumerate(runs)]
+    forecast = jobs.capacity_forecast(spark, write_inputs(tmp_path, completed_queries=rows))
+    for group, day, expected in pick(forecast, "resource_group_id", "date", "forecast_queries"):
+        if group == "weekly":
+            assert expected == pytest.approx(1 + day.weekday())
+        else:
+            assert expected == pytest.approx(51 + day.day, rel=0.25)
+
+
 @pytest.mark.parametrize(
     "job, key",
     [

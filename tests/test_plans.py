@@ -5,13 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tablepulse.cli import JOBS
-from tablepulse.definitions import definition
-from tablepulse.models.log import QueryLog, recent_window
+from tablepulse.models.log import QueryLog, recent_window, with_query_totals
 from tablepulse.operators.joins import lookup
 from tablepulse.plans.workspace import Workspace
 from tablepulse.reports import jobs
-from tests.support import assert_matches_sql, configured
+from tests.support import configured
 
 # Thresholds so low that a few thousand rows count as a skewed partition.
 SKEW_AT_SMALL_SIZE = {
@@ -89,15 +87,13 @@ def test_the_join_of_the_logs_splits_a_hot_query(spark, hot_accesses, plan_of):
     assert "skew=true" in plan_of(totals)
 
 
-@pytest.mark.parametrize("name", ["table_cpu_allocation", "lineage_edges", "join_suggestions"])
-def test_the_way_for_huge_queries_gives_the_same_result(spark, messy_dir, monkeypatch, name):
-    monkeypatch.setattr("tablepulse.models.log.MAX_WINDOW_ROWS", 1)
-    assert_matches_sql(JOBS[name](spark, messy_dir), messy_dir, definition(name))
-
-
-def test_a_hot_query_is_not_put_through_a_window(hot_accesses, plan_of):
-    log = QueryLog(hot_accesses.select("query_id"), hot_accesses)
-    assert "Window" not in plan_of(log.with_query_totals(hot_accesses, width=F.count("*")))
+def test_totals_per_query_split_a_hot_query(spark, hot_accesses, plan_of):
+    with configured(spark, SKEW_AT_SMALL_SIZE):
+        sized = with_query_totals(hot_accesses, width=F.count("*"))
+        totals = sized.agg(F.max("width"), F.max("physical_bytes"))
+        assert totals.collect()[0][0] == 30_000
+    plan = plan_of(totals)
+    assert "skew=true" in plan and "Window" not in plan
 
 
 def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark, hot_accesses, plan_of):

@@ -76,12 +76,11 @@ def test_later_rows_withdraw_an_alert(spark, tmp_path, folder):
     assert alerts_after([15], queued_ms=None) == 0
 
 
-@pytest.mark.parametrize("remember_for", [None, "14 days"])
-def test_a_late_query_unites_two_sessions_in_a_running_feed(spark, tmp_path, folder, remember_for):
+def test_a_late_query_unites_two_sessions_in_a_running_feed(spark, tmp_path, folder):
     apart = [query(1, "2024-10-31 23:40"), query(2, "2024-11-01 00:40"), query(3, "2025-06-30")]
     data = write_inputs(tmp_path, completed_queries=apart)
     queries = Sources(spark, data).stream("completed_queries")
-    feed = session_feed(queries, folder, remember_for=remember_for)
+    feed = session_feed(queries, folder)
     running = feed.start(every="100 milliseconds")
     try:
         running.processAllAvailable()
