@@ -11,7 +11,6 @@ from tablepulse.functions.general import computed_once, first_label
 from tablepulse.functions.times import in_utc
 from tablepulse.ingest.normalized import NormalizedLog
 from tablepulse.operators.ranking import first_per_group
-from tablepulse.session import shuffle_partitions
 from tablepulse.sources.scratch import materialize
 
 # The parts are read as variants, so a value of the wrong type costs its own column and no more.
@@ -52,15 +51,12 @@ _ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 def parse(deliveries: DataFrame) -> DataFrame:
     """Each delivery with its event's fields or, if invalid, a ``reason`` and its ``payload``.
 
-    Works on a stream as well.
+    Works on a stream as well. It lets the session's variants have repeated keys, as JSON does.
     """
+    deliveries.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     payload = F.col("payload")
-    # The parser stops after the first value. Inside a list, anything behind it shows.
-    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]"))).eqNullSafe(2)
     read = F.from_json(payload, PAYLOAD_SCHEMA, _STRICT_JSON)
-    # JSON compresses so well that the files make too few tasks for the work of parsing it.
-    spread = deliveries.repartition(shuffle_partitions(deliveries.sparkSession), "delivery_id")
-    events = spread.select("*", computed_once(event=read, alone=alone))
+    events = deliveries.select("*", computed_once(event=read, alone=_is_one_value(payload)))
 
     event = F.col("event")
     written_time = _typed(event["create_time"], "string")
@@ -121,6 +117,16 @@ def event_rows(log: NormalizedLog) -> DataFrame:
     return rows.select("query_id", "access_no", *_QUERY_COLUMNS, *_ACCESS)
 
 
+def _is_one_value(text: Column) -> Column:
+    """Whether nothing follows a text's first JSON value, after which the parser just stops.
+
+    The text is put in an object whose next key is its own digest, which it cannot spell itself.
+    """
+    seal = F.md5(text)
+    sealed = F.concat(F.lit('{"value":'), text, F.lit(',"'), seal, F.lit('":0}'))
+    return F.get(F.json_object_keys(sealed), 1).eqNullSafe(seal)
+
+
 def _typed(value: Column, kind: str) -> Column:
     """A variant's value if it is of that type; a cast alone would turn 7 into "7" and back."""
     return F.when(F.schema_of_variant(value) == kind.upper(), value.try_cast(kind))

@@ -11,6 +11,7 @@ from tablepulse.ingest.normalized import NormalizedLog
 from tablepulse.plans.daily import describe_models, run_models
 from tablepulse.sources.inputs import Sources
 from tablepulse.sources.store import StoredTable
+from tablepulse.streaming import jobs as streaming
 from tests.support import pick, write_inputs
 
 EVENT = {"query_id": "q", "state": "FINISHED", "create_time": "2025-03-01T03:00:00.250+05:30"}
@@ -29,6 +30,9 @@ def test_invalid_deliveries_are_quarantined_with_a_reason(spark, tmp_path, folde
         "[]": "not_a_json_object",
         json.dumps(EVENT)[:-1]: "not_a_json_object",
         json.dumps(EVENT) + " trailing": "not_a_json_object",
+        json.dumps(EVENT) + ",0] junk": "not_a_json_object",
+        json.dumps(EVENT) + ',"x":0} junk': "not_a_json_object",
+        json.dumps(EVENT) + ',"x":0': "not_a_json_object",
         json.dumps(EVENT | {"query_id": 7}): "no_query_id",
         json.dumps(EVENT | {"state": ""}): "no_state",
         json.dumps(EVENT | {"create_time": "2025-02-30T10:00:00Z"}): "bad_create_time",
@@ -55,6 +59,13 @@ def test_a_wrong_type_costs_only_its_own_column(spark, tmp_path, folder):
     ]
 
 
+@pytest.mark.parametrize("job", [jobs.listener_event_ingest, streaming.stream_listener_ingest])
+def test_a_repeated_unknown_key_is_ignored(spark, tmp_path, job):
+    payload = json.dumps(EVENT)[:-1] + ', "context": {"user": "a", "x": 1, "x": 2}}'
+    data = write_inputs(tmp_path, listener_events=[{"delivery_id": 1, "payload": payload}])
+    assert pick(job(spark.newSession(), data), "query_state") == [("FINISHED",)]
+
+
 def test_object_names_are_split_or_quarantined(spark, tmp_path, folder):
     names = {'DB."My.Schema".T': "Table", "DB.T": "View", None: "Table", "JUST_A_STAGE": "Stage"}
     objects = [{"object_name": name, "object_domain": domain} for name, domain in names.items()]
