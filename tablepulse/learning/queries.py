@@ -67,11 +67,9 @@ def _describe(
         F.xxhash64("resource_group_id", F.hour("create_time"), F.weekday(day_of()) >= 5),
         F.xxhash64(statement_pattern()),
     )
-    # Repeats go first: many copies of one query fit in one file, and masking its text is costly.
-    submitted = ["create_time", "usr", "source", "resource_group_id", "query_text"]
-    queries = each_query_once(log.queries, *submitted, outcome.alias("outcome")).select(
-        "query_id",
-        "outcome",
+    queries = each_query_once(
+        log.queries,
+        outcome.alias("outcome"),
         F.when(day_of() < cutoff, month_of()).otherwise(cutoff).alias("period"),
         F.log1p(F.coalesce(F.length("query_text"), F.lit(0))).alias("text_length"),
         traits.alias("traits"),

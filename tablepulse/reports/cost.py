@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablepulse.functions.general import sums, total
+from tablepulse.functions.general import named, sums, total
 from tablepulse.functions.labels import UNASSIGNED, login, resource_group
 from tablepulse.functions.statements import statement_pattern
 from tablepulse.functions.tables import TABLE
@@ -87,16 +87,27 @@ def cpu_per_table(log: QueryLog) -> DataFrame:
 
 
 def expensive_patterns(queries: DataFrame, limit: int = 50) -> DataFrame:
-    """The recurring statements that take the most processor time in each resource group."""
+    """The recurring statements that take the most processor time in each resource group.
+
+    Patterns are summed under a digest. Only those that cost at least as much as a group's last
+    place are then spelled out, from one of their queries.
+    """
     worded = queries.where(F.col("query_text").isNotNull())
-    measures = ["cpu_time_ms", "total_bytes"]
-    runs = each_query_once(worded, resource_group(), "query_text", login(), *measures)
-    patterns = runs.groupBy("resource_group_id", statement_pattern().alias("pattern")).agg(
-        F.count("*").alias("query_count"),
-        F.count_distinct("user_email").alias("unique_users"),
-        total("cpu_time_ms").alias("sum_cpu_ms"),
-        total("total_bytes").alias("sum_bytes_scanned"),
+    group, digest = ["resource_group_id"], F.unhex(F.md5(statement_pattern())).alias("digest")
+    runs = each_query_once(worded, resource_group(), digest, login(), "cpu_time_ms", "total_bytes")
+    figures = {
+        "query_count": F.count("*"),
+        "unique_users": F.count_distinct("user_email"),
+        "sum_cpu_ms": total("cpu_time_ms"),
+        "sum_bytes_scanned": total("total_bytes"),
+    }
+    patterns = materialize(
+        runs.groupBy(*group, "digest").agg(*named(figures), F.min("query_id").alias("query_id"))
     )
-    order = [F.desc("sum_cpu_ms"), "pattern"]
-    leaders = top_per_group(patterns, ["resource_group_id"], order, limit, "cost_rank")
-    return leaders.select("resource_group_id", "cost_rank", *patterns.columns[1:])
+    costliest = top_per_group(patterns, group, [F.desc("sum_cpu_ms")], limit)
+    bars = costliest.groupBy(*group).agg(F.min("sum_cpu_ms").alias("bar"))
+    contenders = materialize(lookup(patterns, bars, group).where("sum_cpu_ms >= bar"))
+    spelled = worded.select("query_id", "query_text").join(contenders, "query_id")
+    spelled = spelled.select(*group, statement_pattern().alias("pattern"), *figures).distinct()
+    leaders = top_per_group(spelled, group, [F.desc("sum_cpu_ms"), "pattern"], limit, "cost_rank")
+    return leaders.select(*group, "cost_rank", "pattern", *figures)

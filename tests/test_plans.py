@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tablepulse.learning import jobs as learning
 from tablepulse.models.log import QueryLog, recent_window, with_query_totals
 from tablepulse.operators.joins import lookup
 from tablepulse.plans.workspace import Workspace
 from tablepulse.reports import jobs
+from tablepulse.sources import scratch
 from tests.support import configured
 
 # Thresholds so low that a few thousand rows count as a skewed partition.
@@ -96,6 +98,25 @@ def test_totals_per_query_split_a_hot_query(spark, hot_accesses, plan_of):
     assert "skew=true" in plan and "Window" not in plan
 
 
+@pytest.mark.parametrize(
+    "job",
+    [jobs.expensive_query_patterns, learning.query_runtime_model, learning.query_failure_model],
+)
+def test_statement_texts_are_read_but_never_shuffled(spark, small_dir, plan_of, monkeypatch, job):
+    plans, write = [], scratch._write_and_read
+
+    def noting_the_plan(rows, folder):
+        plans.append(plan_of(rows))
+        return write(rows, folder)
+
+    monkeypatch.setattr(scratch, "_write_and_read", noting_the_plan)
+    result = job(spark, small_dir)
+    steps = "".join([*plans, plan_of(result)]).split("\n\n")
+    with_text = {step.split()[1] for step in steps if "query_text" in step}
+    assert "Scan" in with_text
+    assert not with_text & {"Exchange", "BroadcastExchange"}
+
+
 def test_a_lookup_in_an_aggregate_splits_a_hot_key(spark, hot_accesses, plan_of):
     with configured(spark, SKEW_AT_SMALL_SIZE):
         sized = lookup(hot_accesses, hot_accesses.groupBy("query_id").count(), ["query_id"])
