@@ -34,6 +34,11 @@ def total(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
+def fingerprint(element: str) -> dict[str, Column]:
+    """Aggregates that identify a set of distinct elements by 128 bits, without gathering it."""
+    return {f"hash_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), element)) for seed in (1, 2)}
+
+
 def first_label(tests: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first test that holds."""
     labels = (F.when(test, label) for label, test in tests.items())

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablepulse.functions.general import named, sums
+from tablepulse.functions.general import fingerprint, sums
 from tablepulse.functions.tables import table_key
+from tablepulse.mining.wide import WideBaskets
 from tablepulse.models.log import QueryLog, with_query_totals
-from tablepulse.operators.joins import lookup, tile_count, tiled_join
-from tablepulse.operators.overlap import count_shared
 from tablepulse.operators.ranking import top_per_group
 from tablepulse.sources.scratch import materialize, materialize_counting
 
@@ -35,7 +34,7 @@ class Baskets:
         """Reduce a log to baskets; ``identity`` says what a table is, by default its names."""
         table = table_key() if identity is None else identity.alias("table")
         reads = log.only_reads().accesses().select("query_id", table).distinct()
-        contents = _fingerprint("table")
+        contents = fingerprint("table")
         sized = with_query_totals(reads, width=F.count("*"), **contents)
         wide = F.col("width") > narrow
         baskets = (
@@ -60,77 +59,71 @@ class Baskets:
         """The number of queries that read anything."""
         return self.rows.select("basket", "weight").distinct().select(F.sum("weight")).scalar()
 
-    def pair_counts(self, min_shared: int, partners: int | None = None) -> DataFrame:
+    def pair_counts(self, min_shared: int) -> DataFrame:
         """Tables ``first`` < ``second`` that enough queries read together, counted as ``shared``.
 
-        The counts are exact. A narrow basket gives a bounded number of pairs. A wide one is not
-        expanded in full: it is looked up for the pairs that can reach ``min_shared`` at all.
-
-        With ``partners``, a pair may be missing if it is provably not among that many best of
-        either table, going by count and then by name.
+        The counts are exact. A narrow basket gives a bounded number of pairs. Wide ones are not
+        expanded in full: they are looked up for the pairs that can reach ``min_shared`` at all.
         """
-        pairs = (
-            self.rows.where(F.col("width").between(2, self.narrow))
-            .select("tables", "weight", F.posexplode("tables").alias("position", "first"))
-            .withColumn("second", F.explode(F.slice("tables", F.col("position") + 2, self.narrow)))
-            .select("first", "second", F.col("weight").alias("shared"))
-        )
+        pairs = self._narrow_pairs().where(F.col("first") < F.col("second"))
         if self.has_wide:
-            wide = self.members().where(F.col("width") > self.narrow)
-            unseen = _wide_candidates(wide, min_shared, partners).withColumn("shared", F.lit(0))
-            pairs = materialize(_summed(pairs.unionByName(unseen)))
-            in_wide = count_shared(pairs, wide, "table", "basket", F.col("weight"))
-            pairs = pairs.unionByName(in_wide.select(*pairs.columns))
+            wide = self._wide(min_shared)
+            pairs = _with_wide_counts(pairs, wide.candidates(), wide)
         return _summed(pairs).where(F.col("shared") >= min_shared)
 
-    def links(self, min_shared: int, partners: int | None = None) -> DataFrame:
+    def links(self, min_shared: int) -> DataFrame:
         """:meth:`pair_counts` seen from both sides, as ``table``, ``partner`` and ``shared``."""
         sides = (
             F.struct(F.col(own).alias("table"), F.col(other).alias("partner"))
             for own, other in (("first", "second"), ("second", "first"))
         )
-        return self.pair_counts(min_shared, partners).select(F.inline(F.array(*sides)), "shared")
+        return self.pair_counts(min_shared).select(F.inline(F.array(*sides)), "shared")
 
+    def best_links(self, limit: int, min_shared: int, tables: DataFrame | None = None) -> DataFrame:
+        """The :meth:`links` with a ``rank`` up to ``limit``, by count and then by name.
 
-def _summed(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("first", "second").agg(*sums("shared"))
+        With ``tables``, only their links are worked out. The pairs of narrow baskets and a few
+        likely ones of wide baskets are counted first. That sets each table a bar, and of the other
+        pairs only those that could beat it are counted at all.
+        """
 
+        def best(pairs: DataFrame) -> DataFrame:
+            enough = pairs.where(F.col("shared") >= min_shared).toDF("table", "partner", "shared")
+            return top_per_group(enough, ["table"], [F.desc("shared"), "partner"], limit)
+
+        pairs = self._narrow_pairs(tables)
+        if not self.has_wide:
+            return best(_summed(pairs))
+        wide = self._wide(min_shared)
+        asking = (wide.tables if tables is None else tables).select("table")
+        counted = materialize(
+            _summed(_with_wide_counts(pairs, wide.favorites(asking, limit), wide))
+        )
+        bars = asking.join(best(counted).where(F.col("rank") == limit), "table", "left").select(
+            "table",
+            F.coalesce("shared", F.lit(min_shared)).alias("bar"),
+            F.col("partner").alias("holder"),
+        )
+        rivals = wide.rivals(bars, limit).join(counted, ["first", "second"], "left_anti")
+        return best(counted.unionByName(wide.counts(rivals)))
 
-def _fingerprint(element: str) -> dict[str, Column]:
-    """Aggregates that identify a set of distinct elements by 128 bits, without gathering it."""
-    return {f"hash_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), element)) for seed in (1, 2)}
+    def _narrow_pairs(self, tables: DataFrame | None = None) -> DataFrame:
+        rows = self.rows.where(F.col("width").between(2, self.narrow))
+        rows = rows.withColumn("table", F.explode("tables"))
+        if tables is not None:
+            rows = rows.join(tables, "table", "left_semi")
+        pairs = rows.select("table", F.explode("tables"), "weight")
+        return pairs.toDF("first", "second", "shared").where("first != second")
 
+    def _wide(self, min_shared: int) -> WideBaskets:
+        return WideBaskets.of(self.members().where(F.col("width") > self.narrow), min_shared)
 
-def _wide_candidates(wide: DataFrame, min_shared: int, partners: int | None) -> DataFrame:
-    """Pairs that wide baskets alone may bring to ``min_shared``.
 
-    Such a pair still meets in one basket after each table has left its widest ones, up to a weight
-    just below ``min_shared``. So a query that sweeps a whole catalog yields no pairs by itself.
-    """
-    widest = top_per_group(wide, ["table"], [F.desc("width"), "basket"], min_shared - 1)
-    so_far = F.sum("weight").over(Window.partitionBy("table").orderBy("rank"))
-    left = widest.withColumn("so_far", so_far).where(F.col("so_far") < min_shared)
-    tables = wide.join(left, ["basket", "table"], "left_anti").select(
-        "basket", "table", tile_count(F.col("width") * F.col("width"))
-    )
-    table, other = F.col("table"), F.col("other")
-    others, wanted = tables, table < other
-    if partners is not None:
-        others = lookup(tables, _leaders(wide, partners), ["table"], "inner")
-        wanted = table != other
-    return (
-        tiled_join(tables, others.withColumnRenamed("table", "other"), "basket", spread_by="table")
-        .where(wanted)
-        .select(F.least(table, other).alias("first"), F.greatest(table, other).alias("second"))
-    )
-
-
-def _leaders(wide: DataFrame, partners: int) -> DataFrame:
-    """The tables that wide baskets alone can make one of another table's best ``partners``.
-
-    Tables that are in the very same wide baskets tie there, so only the first by name can win. A
-    sweep that recurs every night thus pairs each table with a few others, not with all.
-    """
-    baskets = _fingerprint("basket")
-    tables = wide.groupBy("table").agg(*named(baskets))
-    return top_per_group(tables, list(baskets), ["table"], partners + 1).select("table")
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("first", "second").agg(*sums("shared"))
+
+
+def _with_wide_counts(pairs: DataFrame, further: DataFrame, wide: WideBaskets) -> DataFrame:
+    """Rows that sum to the whole counts of the narrow baskets' pairs and of some further ones."""
+    pairs = materialize(_summed(pairs.unionByName(further.withColumn("shared", F.lit(0)))))
+    return pairs.unionByName(wide.counts(pairs))

@@ -7,26 +7,31 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablepulse.functions.tables import TABLE, role_names, unpack_table
+from tablepulse.functions.tables import TABLE, role_names, table_key, unpack_table
 from tablepulse.mining.baskets import Baskets
 from tablepulse.models.log import QueryLog
 from tablepulse.operators.graph import communities, number_edges, number_nodes
-from tablepulse.operators.joins import lookup
+from tablepulse.operators.joins import lookup, many_to_many
 from tablepulse.operators.ranking import top_per_group, with_rank
-from tablepulse.sources.scratch import materialize
+from tablepulse.sources.scratch import materialize, release
 
 
-def join_suggestions(log: QueryLog, limit: int = 5, min_shared: int = 2) -> DataFrame:
-    """For each table, those most often read with it, with the confidence and lift of the rule."""
+def join_suggestions(
+    log: QueryLog, limit: int = 5, min_shared: int = 2, tables: DataFrame | None = None
+) -> DataFrame:
+    """For each table, those most often read with it, with the confidence and lift of the rule.
+
+    With ``tables``, distinct rows of the three names, only those get suggestions.
+    """
     baskets = Baskets.of(log)
-    links, order = baskets.links(min_shared, partners=limit), [F.desc("shared"), "partner"]
-    partners = top_per_group(links, ["table"], order, limit, "partner_rank")
+    wanted = None if tables is None else tables.select(table_key())
+    partners = baskets.best_links(limit, min_shared, wanted)
     for side in ("table", "partner"):
         partners = lookup(partners, baskets.support().toDF(side, f"{side}_queries"), [side])
     confidence = F.col("shared") / F.col("table_queries")
     return partners.select(
         "table.*",
-        "partner_rank",
+        F.col("rank").alias("partner_rank"),
         *unpack_table("partner", role_names("partner")),
         F.col("shared").alias("shared_queries"),
         confidence.alias("confidence"),
@@ -66,11 +71,13 @@ def frequent_sets(log: QueryLog, min_queries: int = 10, max_size: int = 4) -> Da
 
     levels = [pairs]
     singles = members.select("basket", "weight", F.array("node").alias("nodes"))
-    sightings = _sightings(pairs, singles, members)
+    sightings = materialize(_sightings(pairs, singles, members))
     for _ in range(3, max_size + 1):
-        sightings = materialize(_sightings(_larger_sets(levels[-1], pairs), sightings, members))
+        candidates, smaller = materialize(_larger_sets(levels[-1], pairs)), sightings
+        sightings = materialize(_sightings(candidates, smaller, members))
+        release(smaller)
         counted = sightings.groupBy("nodes").agg(F.sum("weight").alias("queries"))
-        levels.append(counted.where(frequent))
+        levels.append(materialize(counted.where(frequent)))
 
     return (
         reduce(DataFrame.unionByName, levels)
@@ -98,8 +105,7 @@ def _larger_sets(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     steps = pairs.select(F.get("nodes", 0).alias("last"), F.get("nodes", 1).alias("node"))
     split = _split_last(sets)
     return (
-        split.withColumnRenamed("node", "last")
-        .join(steps, "last")
+        many_to_many(split.withColumnRenamed("node", "last"), steps, "last", spread_by="nodes")
         .join(split, ["nodes", "node"], "left_semi")
         .select(F.concat("nodes", F.array("last", "node")).alias("nodes"))
     )
@@ -108,7 +114,7 @@ def _larger_sets(sets: DataFrame, pairs: DataFrame) -> DataFrame:
 def _sightings(sets: DataFrame, smaller: DataFrame, members: DataFrame) -> DataFrame:
     """The baskets that hold each set, given those that hold the set without its last table."""
     return (
-        smaller.join(_split_last(sets), "nodes")
+        many_to_many(smaller, _split_last(sets), "nodes", spread_by="basket")
         .join(members, ["basket", "node"], "left_semi")
         .select("basket", "weight", F.concat("nodes", F.array("node")).alias("nodes"))
     )

@@ -8,8 +8,15 @@ from itertools import repeat
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablepulse.functions.bits import bit_of, block_of, without
 from tablepulse.functions.general import total
-from tablepulse.sources.scratch import materialize, materialize_counting, materialize_measuring
+from tablepulse.operators.joins import many_to_many
+from tablepulse.sources.scratch import (
+    materialize,
+    materialize_counting,
+    materialize_measuring,
+    release,
+)
 
 # A search leaps over several edges at once while that joins at most this many times the rows
 # that single steps would. Long thin chains then take logarithmically many steps.
@@ -21,23 +28,25 @@ def reach(edges: DataFrame) -> DataFrame:
 
     All nodes search at once, each taking over what its successors found in the step before. What
     a node has found is kept as bits, 64 neighboring node numbers to a row, so a hub that connects
-    most of the graph does not cost a row for every pair of nodes. A node that no edge leaves gets
-    no row.
+    most of the graph does not cost a row for every pair of nodes. A step writes only the bits that
+    are new. A node that no edge leaves gets no row.
     """
-    found = edges.groupBy("src", _block("dst").alias("block")).agg(
-        F.bit_or(_bit("dst")).alias("seen"),
-        F.bit_or(_bit("dst")).alias("frontier"),
+    successors = edges.groupBy("src", block_of("dst").alias("block")).agg(
+        F.bit_or(bit_of("dst")).alias("seen"),
+        F.bit_or(bit_of("dst")).alias("frontier"),
         F.lit(1).alias("depth"),
     )
+    found = latest = materialize(successors)
     searched = 1
     for leaps, stride in _leaps(edges):
-        further = _search_further(found, leaps, searched, stride)
+        further = _search_further(found, latest, leaps, searched, stride)
         searched += stride
-        found, open_ends = materialize_counting(further, F.col("frontier") != 0)
+        latest, open_ends = materialize_counting(further, F.col("frontier") != 0)
+        found = found.unionByName(latest)
         if not open_ends:
             break
     return found.groupBy(F.col("src").alias("node")).agg(
-        F.sum(F.bit_count(_without("seen", _own_bit()))).alias("reaches"),
+        F.sum(F.bit_count(without("seen", _own_bit()))).alias("reaches"),
         F.max("depth").alias("depth"),
         F.bool_or(F.col("seen").bitwiseAND(_own_bit()) != 0).alias("on_cycle"),
     )
@@ -45,14 +54,16 @@ def reach(edges: DataFrame) -> DataFrame:
 
 def distances_from(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """The fewest ``hops`` to each reachable ``node`` from any ``node`` of ``seeds``."""
-    found, searched = seeds.select("node", F.lit(0).alias("hops")), 0
+    found, searched = materialize(seeds.select("node", F.lit(0).alias("hops"))), 0
     useful = edges.join(seeds.select(F.col("node").alias("dst")), "dst", "left_anti")
     for leaps, stride in _leaps(materialize(useful)):
         ends = found.where(F.col("hops") == searched).select(F.col("node").alias("src"))
         onward = leaps.join(ends, "src").select("dst", F.col("hops") + searched)
         searched += stride
         nearest = found.union(onward).groupBy("node").agg(F.min("hops").alias("hops"))
-        found, open_ends = materialize_counting(nearest, F.col("hops") == searched)
+        nearest, open_ends = materialize_counting(nearest, F.col("hops") == searched)
+        release(found)
+        found = nearest
         if not open_ends:
             break
     return found
@@ -69,12 +80,14 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     offers = edges.select(
         F.col("dst").alias("node"), F.col("src").alias("start"), F.lit(1).alias("length")
     )
-    known = None
+    known = earlier = None
     while True:
         paths, found = materialize_measuring(offers.groupBy("node").agg(*best), sum=total("length"))
+        if earlier is not None:
+            release(earlier)
         if found["sum"] == known:
             return paths.select("node", "length")
-        known = found["sum"]
+        known, earlier = found["sum"], paths
         onward = paths.join(edges, F.col("node") == F.col("src")).select(
             F.col("dst").alias("node"), "start", (F.col("length") + 1).alias("length")
         )
@@ -87,13 +100,15 @@ def longest_paths(edges: DataFrame) -> DataFrame:
         offers = paths.unionByName(onward).unionByName(spliced)
 
 
-def _search_further(found: DataFrame, leaps: DataFrame, searched: int, stride: int) -> DataFrame:
-    """One step of :func:`reach`: from paths of ``searched`` edges to ``stride`` more."""
-    frontiers = found.where("frontier != 0").select(F.col("src").alias("dst"), "block", "frontier")
-    offers = leaps.join(frontiers, "dst").select(
+def _search_further(
+    found: DataFrame, latest: DataFrame, leaps: DataFrame, searched: int, stride: int
+) -> DataFrame:
+    """What one step of :func:`reach` adds: from paths of ``searched`` edges to ``stride`` more."""
+    frontiers = latest.where("frontier != 0").select(F.col("src").alias("dst"), "block", "frontier")
+    offers = many_to_many(leaps, frontiers, "dst", spread_by="src").select(
         "src", "block", (F.col("hops") + searched).alias("hops"), F.col("frontier").alias("bits")
     )
-    known = found.select("src", "block", F.coalesce("depth", F.lit(0)), "seen")
+    known = found.select("src", "block", F.lit(0), "seen")
     by_hops = Window.partitionBy("src", "block").orderBy("hops")
     nearer = F.bit_or("bits").over(by_hops.rowsBetween(Window.unboundedPreceding, -1))
     farthest = F.when(F.col("hops") == searched + stride, F.col("new")).otherwise(0)
@@ -101,12 +116,13 @@ def _search_further(found: DataFrame, leaps: DataFrame, searched: int, stride: i
         offers.union(known)
         .groupBy("src", "block", "hops")
         .agg(F.bit_or("bits").alias("bits"))
-        .withColumn("new", _without("bits", F.coalesce(nearer, F.lit(0))))
+        .withColumn("new", without("bits", F.coalesce(nearer, F.lit(0))))
+        .where("hops > 0 AND new != 0")
         .groupBy("src", "block")
         .agg(
             F.bit_or("new").alias("seen"),
             F.bit_or(farthest).alias("frontier"),
-            F.max(F.when(_without("new", _own_bit()) != 0, F.col("hops"))).alias("depth"),
+            F.max(F.when(without("new", _own_bit()) != 0, F.col("hops"))).alias("depth"),
         )
     )
 
@@ -134,17 +150,5 @@ def _extension_size(leaps: DataFrame, stride: int) -> float:
     return arriving.join(leaving, "via").agg(total(F.col("count") * F.col("out"))).first()[0]
 
 
-def _block(node: str) -> Column:
-    return F.shiftright(node, 6)
-
-
-def _bit(node: str) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(node, 64).cast("int"))
-
-
 def _own_bit() -> Column:
-    return F.when(F.col("block") == _block("src"), _bit("src")).otherwise(0)
-
-
-def _without(bits: str, others: Column) -> Column:
-    return F.col(bits).bitwiseAND(F.bitwise_not(others))
+    return F.when(F.col("block") == block_of("src"), bit_of("src")).otherwise(0)

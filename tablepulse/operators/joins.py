@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablepulse.session import shuffle_partitions
+from tablepulse.sources.scratch import materialize
 
 PAIRS_PER_TILE = 250_000
 
@@ -50,3 +51,12 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> D
     dealt = left.withColumn("_tile", F.pmod(F.xxhash64(spread_by), tiles)).drop("tiles")
     copied = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop("tiles")
     return dealt.repartition(tasks, key, "_tile").join(copied, [key, "_tile"]).drop("_tile")
+
+
+def many_to_many(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """:func:`tiled_join` for sides that are cheap to read twice, first to count each key's rows."""
+    counts = left.groupBy(key).count().toDF(key, "left").join(right.groupBy(key).count(), key)
+    tiles = counts.select(key, tile_count(F.col("left").cast("double") * F.col("count")))
+    large = materialize(tiles.where("tiles > 1"))
+    sides = (side.join(large, key, "left").fillna(1, ["tiles"]) for side in (left, right))
+    return tiled_join(*sides, key, spread_by)

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablepulse.operators.joins import lookup
+from tablepulse.operators.joins import lookup, many_to_many
+from tablepulse.sources.scratch import materialize
 
 
-def count_shared(
-    pairs: DataFrame, members: DataFrame, owner: str, element: str, weight: Column | int = 1
-) -> DataFrame:
-    """The distinct ``first``/``second`` pairs that overlap, with ``shared`` and both sizes.
+def common_elements(pairs: DataFrame, members: DataFrame, owner: str, element: str) -> DataFrame:
+    """For distinct ``first``/``second`` pairs, a row per ``element`` of both, with both sizes.
 
-    ``members`` has one row per set, named by ``owner``, and ``element``, which counts as
-    ``weight``. No set is gathered into a row: the smaller one's elements are looked up in the
+    ``members`` has one row per set, named by ``owner``, and element; the two that meet are ``one``
+    and ``other``. No set is gathered into a row: the smaller one's elements are looked up in the
     larger, so a huge set costs nothing for each of its small partners.
     """
     sizes = members.groupBy(owner).count()
@@ -22,13 +21,19 @@ def count_shared(
         pairs = lookup(pairs, sizes.toDF(side, f"{side}_size"), [side], "inner")
     first, second = F.col("first"), F.col("second")
     first_is_smaller = F.col("first_size") <= F.col("second_size")
-    of_smaller = members.select(owner, element, F.lit(weight)).toDF("smaller", element, "weight")
-    of_larger = members.select(owner, element).toDF("larger", element)
-    return (
-        pairs.withColumn("smaller", F.when(first_is_smaller, first).otherwise(second))
-        .join(of_smaller, "smaller")
-        .withColumn("larger", F.when(first_is_smaller, second).otherwise(first))
-        .join(of_larger, ["larger", element], "left_semi")
-        .groupBy("first", "second", "first_size", "second_size")
-        .agg(F.sum("weight").alias("shared"))
+    pairs = materialize(pairs).withColumns(
+        {
+            "smaller": F.when(first_is_smaller, first).otherwise(second),
+            "larger": F.when(first_is_smaller, second).otherwise(first),
+        }
     )
+    members = members.select(owner, element, F.struct("*"))
+    sought = many_to_many(pairs, members.toDF("smaller", element, "one"), "smaller", "larger")
+    return sought.join(members.toDF("larger", element, "other"), ["larger", element])
+
+
+def count_shared(pairs: DataFrame, members: DataFrame, owner: str, element: str) -> DataFrame:
+    """The pairs that have :func:`common_elements`, with their number, ``shared``, and the sizes."""
+    common = common_elements(pairs, members, owner, element)
+    sized = common.groupBy("first", "second", "first_size", "second_size")
+    return sized.agg(F.count("*").alias("shared"))

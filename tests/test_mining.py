@@ -10,6 +10,7 @@ from tablepulse import LoginRules
 from tablepulse.definitions import definition
 from tablepulse.mining import budget, jobs
 from tablepulse.mining.baskets import Baskets
+from tablepulse.mining.wide import WideBaskets
 from tablepulse.plans.workspace import Workspace
 from tests import plain_graphs as plain
 from tests.support import (
@@ -87,6 +88,38 @@ def test_nor_is_one_that_recurs(spark, tmp_path):
     ]
 
 
+def best_partners(baskets):
+    shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    partners = plain.successors((one, (-n, other)) for (one, other), n in shared.items() if n > 1)
+    return [(one, other, -n) for one in partners for n, other in sorted(partners[one])[:5]]
+
+
+@pytest.mark.parametrize("sweeps, width", [(30, 270), (150, 40)])
+def test_sweeps_that_overlap_but_differ_lose_no_partner(spark, tmp_path, sweeps, width):
+    random, names = Random(6), [f"t{n:03d}" for n in range(300)]
+    baskets = [random.sample(names, width) for _ in range(sweeps)]
+    baskets += baskets[:3] * 2 + baskets[:1] * 8 + [random.sample(names, 3) for _ in range(200)]
+    suggestions = jobs.join_suggestions(spark, write_baskets(tmp_path, baskets))
+    found = suggestions.select("table_name", "partner_table", "shared_queries").collect()
+    assert_same_rows(found, best_partners(baskets))
+
+
+def test_the_pairs_counted_for_such_sweeps_grow_with_the_tables(spark, tmp_path, monkeypatch):
+    counts, counted = WideBaskets.counts, Counter()
+
+    def counting(wide, pairs):
+        counted[size] += pairs.count()
+        return counts(wide, pairs)
+
+    monkeypatch.setattr(WideBaskets, "counts", counting)
+    for size in (300, 1200):
+        random = Random(7)
+        reads = {f"t{n:04d}": [random.random() < 0.9 for _ in range(30)] for n in range(size)}
+        baskets = [[name for name in reads if reads[name][sweep]] for sweep in range(30)]
+        jobs.join_suggestions(spark, write_baskets(tmp_path / str(size), baskets))
+    assert counted[1200] < 5 * counted[300]
+
+
 @pytest.mark.parametrize("inputs", ["medium_dir", "messy_dir"])
 def test_budget_selection_equals_picking_one_by_one(spark, request, inputs):
     data = request.getfixturevalue(inputs)
@@ -120,6 +153,13 @@ def test_subject_areas_follow_the_links_better_than_schemas_do(spark, request, i
     schemas = {table: table[:2] for table in areas}
     assert plain.modularity(links, areas) >= plain.modularity(links, schemas)
 
+    volumes, between = Counter(), Counter()
+    for (table, partner), weight in links.items():
+        volumes[areas[table]] += weight
+        between[areas[table], areas[partner]] += weight
+    for (one, other), weight in between.items():
+        assert one == other or weight * volumes.total() <= volumes[one] * volumes[other]
+
 
 def test_subject_areas_do_not_depend_on_the_partitioning(spark, medium_dir):
     areas = jobs.subject_areas(spark, medium_dir).collect()
