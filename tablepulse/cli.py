@@ -28,6 +28,7 @@ from tablepulse.session import build_session
 from tablepulse.settings import Settings
 from tablepulse.sources.files import Location
 from tablepulse.sources.inputs import SourceError, Sources
+from tablepulse.sources.store import StoredTable
 from tablepulse.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str, Settings], DataFrame]
@@ -58,14 +59,21 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _run_models(arguments: argparse.Namespace) -> None:
     settings, spark = _settings(arguments), build_session()
     folder = Location(spark, arguments.model_dir)
-    sources = Sources(spark, arguments.sources)
+    sources = Sources.of(spark, arguments.sources, settings)
+    sources.require(daily.needed_columns(arguments.select))
+    if "table_usage" in arguments.select and not arguments.allow_missing_listing:
+        if unlisted := daily.unlisted_catalogs(sources, settings):
+            raise SourceError(
+                f"no listing of {', '.join(unlisted)} for {settings.run_date}: all tables there"
+                " would count as dropped; pass --allow-missing-listing to run anyway"
+            )
     daily.run_models(sources, folder, settings, arguments.select, arguments.rebuild)
     daily.describe_models(folder, arguments.select).show(truncate=False)
 
 
 def _refresh_people(arguments: argparse.Namespace) -> None:
     settings, spark = _settings(arguments), build_session()
-    people = People.of(Sources(spark, arguments.sources), settings.logins)
+    people = People.of(Sources.of(spark, arguments.sources, settings), settings.logins)
     model = daily.model_table(Location(spark, arguments.model_dir), "user_access")
     _deliver(refresh_people(model, people), arguments)
 
@@ -81,6 +89,11 @@ def _run_sql(arguments: argparse.Namespace) -> None:
     _deliver(spark.sql(arguments.statement), arguments)
 
 
+def _list_superseded(arguments: argparse.Namespace) -> None:
+    for folder in StoredTable(Location(build_session(), arguments.table)).superseded_folders():
+        print(folder)
+
+
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.save:
         result.write.format(arguments.format).option("header", True).save(arguments.save)
@@ -102,7 +115,7 @@ def _utc_time(text: str) -> datetime:
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--sources", required=True, help="folder of the input tables")
+    shared.add_argument("--sources", help="folder of the inputs that the settings do not name")
     shared.add_argument("--run-time", type=_utc_time, default="now", help="ISO time, UTC if bare")
     shared.add_argument("--settings", type=Path, help="TOML file with fields of Settings")
 
@@ -119,6 +132,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--model-dir", required=True, help="folder of the stored models")
     run.add_argument("--select", nargs="+", choices=daily.MODELS, default=daily.MODELS)
     run.add_argument("--rebuild", action="store_true", help="backfill, whatever is stored")
+    run.add_argument(
+        "--allow-missing-listing",
+        action="store_true",
+        help="run although a verified catalog has no listing for the day",
+    )
     run.set_defaults(command=_run_models)
 
     refresh = commands.add_parser(
@@ -137,4 +155,8 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--model-dir", required=True, help="folder of the stored models")
     sql.set_defaults(command=_run_sql)
+
+    superseded = commands.add_parser("superseded", help="name the folders that may be expired")
+    superseded.add_argument("table", help="folder of a stored table that no job is writing")
+    superseded.set_defaults(command=_list_superseded)
     return parser

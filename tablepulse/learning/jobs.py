@@ -34,16 +34,16 @@ def query_runtime_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each query's wall time as predicted at submission, to spot expensive ones early."""
-    cutoff, _ = _last_month(settings)
-    return queries.predict_runtimes(Workspace(spark, data_dir, settings).log, cutoff)
+    log = Workspace(spark, data_dir, settings).log_with(*queries.NEEDS, "wall_time_ms")
+    return queries.predict_runtimes(log, _last_month(settings)[0])
 
 
 def query_failure_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each query's risk of failing as estimated at submission."""
-    cutoff, _ = _last_month(settings)
-    return queries.predict_failures(Workspace(spark, data_dir, settings).log, cutoff)
+    log = Workspace(spark, data_dir, settings).log_with(*queries.NEEDS)
+    return queries.predict_failures(log, _last_month(settings)[0])
 
 
 def user_workload_segments(

@@ -23,6 +23,9 @@ from tablepulse.learning.regression import fit_mean, fit_probability
 from tablepulse.models.log import QueryLog, each_query_once
 from tablepulse.sources.scratch import materialize, materialize_measuring
 
+# The columns of a query that its traits need besides the usual ones.
+NEEDS = ["resource_group_id", "query_text"]
+
 _TRAITS = ["login", "client", "queue", "hour", "pattern"]
 _FEATURES = [*_TRAITS, "worst_table", "average_table", "table_count", "text_length"]
 

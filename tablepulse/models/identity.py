@@ -42,6 +42,19 @@ def role_holders(grants: DataFrame, roles: DataFrame) -> DataFrame:
     return personal.select(F.lower("subject_user").alias("user_email"), "role_name").distinct()
 
 
+@dataclass(frozen=True)
+class Identities:
+    """The HR columns and roles of some distinct logins."""
+
+    known: DataFrame
+    rules: LoginRules
+
+    def enrich(self, rows: DataFrame) -> DataFrame:
+        """Add them, and the user type, to rows with a ``user_email`` in a single join."""
+        typed = rows.withColumn("user_type", user_type(F.col("user_email"), self.rules))
+        return typed.join(self.known, "user_email", "left")
+
+
 @dataclass(frozen=True)
 class People:
     """What is known about the people behind logins.
@@ -60,7 +73,8 @@ class People:
     @classmethod
     def of(cls, sources: Sources, rules: LoginRules) -> People:
         holders = role_holders(sources["role_grants"], sources["access_roles"])
-        return cls(sources["employee_list"], sources["email_aliases"], holders, rules)
+        employees = sources.table("employee_list", NEEDS["employee_list"])
+        return cls(employees, sources["email_aliases"], holders, rules)
 
     def without_overrides(self) -> People:
         """The same people, matched by the login alone: no aliases and no domain pairs."""
@@ -92,6 +106,26 @@ class People:
         The HR address is looked up as a work address first. Failing that, its handle is looked up
         as a ``first.last`` name, whatever the domain.
         """
+        return self._matched(self._with_hr_email(logins.join(self.roles(), "user_email", "left")))
+
+    def identify(self, logins: DataFrame) -> Identities:
+        """What the models show about each distinct ``user_email``."""
+        known = self.resolve(logins).select("user_email", *HR_COLUMNS, "roles")
+        return Identities(known, self.rules)
+
+    def identify_both_ways(self, logins: DataFrame) -> tuple[Identities, Identities]:
+        """:meth:`identify`, and the same :meth:`without_overrides`, from one chain of lookups."""
+        addresses = self._with_hr_email(logins.join(self.roles(), "user_email", "left")).select(
+            "user_email",
+            "roles",
+            F.posexplode(F.array("hr_email", "user_email")).alias("resolved_by", "hr_email"),
+        )
+        shown = ["user_email", *HR_COLUMNS, "roles"]
+        both = materialize(self._matched(addresses).select("resolved_by", *shown))
+        ways = (both.where(F.col("resolved_by") == way).select(*shown) for way in (0, 1))
+        return tuple(Identities(known, self.rules) for known in ways)
+
+    def _matched(self, addresses: DataFrame) -> DataFrame:
         emails = self.by_email().select(
             F.col("lookup_key").alias("hr_email"), F.col("record").alias("by_email")
         )
@@ -105,8 +139,7 @@ class People:
             .otherwise("none")
         )
         return (
-            self._with_hr_email(logins.join(self.roles(), "user_email", "left"))
-            .join(emails, "hr_email", "left")
+            addresses.join(emails, "hr_email", "left")
             .join(handles, handle_of("hr_email") == F.col("handle"), "left")
             .select(
                 "user_email",
@@ -119,15 +152,6 @@ class People:
             )
         )
 
-    def enrich(self, rows: DataFrame, logins: DataFrame) -> DataFrame:
-        """Add the user type, HR columns and roles to rows whose distinct logins are ``logins``.
-
-        The chain of lookups runs once per login; the rows themselves take part in a single join.
-        """
-        known = self.resolve(logins).select("user_email", *HR_COLUMNS, "roles")
-        typed = rows.withColumn("user_type", user_type(F.col("user_email"), self.rules))
-        return typed.join(known, "user_email", "left")
-
     def _best_record(self, key: Column) -> DataFrame:
         """Per lower-cased key, the oldest active record, or else the oldest of all."""
         usable = ~F.col("is_deleted") & ~any_null(["first_name", "last_name"]) & key.isNotNull()

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,8 +11,8 @@ from tablepulse.functions.general import any_null
 from tablepulse.functions.tables import TABLE, lowered_names
 from tablepulse.functions.times import to_micros
 from tablepulse.operators.joins import lookup
+from tablepulse.sources.schemas import LISTED_NAMES
 
-LISTED_NAMES = ["table_catalog", "table_schema", "table_name"]
 MODEL_NAMES = ["database_name", "schema_name", "alias"]
 
 # Schemas in which a catalog describes itself.
@@ -35,12 +33,6 @@ NEEDS = {
 }
 
 
-def combine_listings(catalogs: Iterable[DataFrame], listed_on: date) -> DataFrame:
-    """One day's ``existing_tables`` rows from each catalog's ``information_schema.tables``."""
-    rows = reduce(DataFrame.unionByName, (catalog.select(*LISTED_NAMES) for catalog in catalogs))
-    return rows.distinct().withColumn("listed_on", F.lit(listed_on))
-
-
 def listed_tables(listings: DataFrame) -> DataFrame:
     """The user tables of every listing, with ``listed_on``; a table can occur twice."""
     return listings.where(_is_user_table()).select(*lowered_names(LISTED_NAMES), "listed_on")

@@ -7,7 +7,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablepulse.models import inventory, running_totals
+from tablepulse.models import inventory, running_totals, user_access
+from tablepulse.models.facts import StoredFacts
 from tablepulse.plans.workspace import Workspace
 from tablepulse.settings import DEFAULTS, Settings
 
@@ -17,8 +18,7 @@ def table_access_facts(
 ) -> DataFrame:
     """Store the cleaned, dated accesses of finished queries, one folder per day."""
     workspace = Workspace(spark, data_dir, settings)
-    table = workspace.output_table("table_access_facts", partition_by="query_date")
-    return table.overwrite(workspace.log.facts()).read()
+    return StoredFacts.at(workspace.output).rebuild(workspace.log)
 
 
 def table_usage_backfill(
@@ -68,7 +68,7 @@ def user_access_late_merge(
 ) -> DataFrame:
     """Count accesses over three weekly runs, also those logged some days behind the high mark."""
     workspace = Workspace(spark, data_dir, settings)
-    table = workspace.output_table("user_access_counts")
+    table = user_access.stored_at(workspace.output / "user_access_counts")
     for run in settings.schedule(every_days=7):
         counts = running_totals.merge_late_access(workspace.log, table, run, allowed_lateness)
     return counts

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
-from functools import reduce
+from datetime import datetime, timedelta
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,9 @@ from tablepulse.functions.tables import TABLE, is_tracked
 from tablepulse.functions.times import day_of, moment
 from tablepulse.operators.joins import lookup
 from tablepulse.settings import NoiseRules, Settings
+from tablepulse.sources.files import Location
 from tablepulse.sources.inputs import Sources
+from tablepulse.sources.layers import SummedTable
 from tablepulse.sources.scratch import materialize
 
 ACCESS_COLUMNS = [*TABLE, "is_output", "physical_bytes", "physical_rows"]
@@ -30,6 +32,23 @@ NEEDS = {
 }
 
 
+@dataclass(frozen=True)
+class Span:
+    """The queries submitted from ``start`` on and logged before ``end``."""
+
+    start: datetime
+    end: datetime
+
+    @classmethod
+    def after(cls, mark: datetime, end: datetime) -> Span:
+        """The queries submitted strictly after ``mark``."""
+        return cls(mark + timedelta(microseconds=1), end)
+
+    def holds(self) -> Column:
+        """Whether a query is one of them."""
+        return created_since(self.start) & logged_before(self.end)
+
+
 @dataclass(frozen=True)
 class QueryLog:
     """The two raw logs, and the views of them that every job starts from.
@@ -43,8 +62,10 @@ class QueryLog:
     noise: NoiseRules = NoiseRules()
 
     @classmethod
-    def of(cls, sources: Sources, noise: NoiseRules) -> QueryLog:
-        return cls(sources["completed_queries"], sources["query_tables"], noise)
+    def of(cls, sources: Sources, noise: NoiseRules, *columns: str) -> QueryLog:
+        """The logs of the sources, which must have these further ``columns`` of the queries."""
+        queries = sources.table("completed_queries", [*NEEDS["completed_queries"], *columns])
+        return cls(queries, sources["query_tables"], noise)
 
     def where(self, condition: Column) -> QueryLog:
         """The log of the queries that meet a condition."""
@@ -94,20 +115,11 @@ class QueryLog:
         into a plain sum that tasks can pre-aggregate, however hot a table or login is.
         """
         queries = self.finished_queries(*columns)
-        copies, wrote = F.col("copies"), F.col("is_output")
         return (
             self.tracked_tables()
             .join(queries, "query_id")
             .groupBy(*queries.columns, *TABLE)
-            .agg(
-                day_of().alias("first_accessed"),
-                F.col("create_time").alias("last_accessed_ts"),
-                F.lit(1).cast("bigint").alias("query_count"),
-                (F.count_if(wrote) * copies).alias("write_count"),
-                (F.count_if(~wrote) * copies).alias("read_count"),
-                (total("physical_bytes") * copies).alias("bytes_scanned"),
-                (total("physical_rows") * copies).alias("rows_scanned"),
-            )
+            .agg(*touch_measures(F.col("copies")))
             .drop("copies")
         )
 
@@ -139,15 +151,21 @@ class QueryLog:
         """The rows from which the table usage and user access models are summed."""
         return self.touches("usr", "source")
 
-    def activity_per_window(self, windows: Mapping[str, Column]) -> dict[str, DataFrame]:
-        """:meth:`activity` for each of several conditions on the queries, from one pass."""
-        log = self.during(reduce(or_, windows.values()))
-        if len(windows) == 1:
-            return dict.fromkeys(windows, log.activity())
-        flags = [window.alias(name) for name, window in windows.items()]
-        touches = log.touches("usr", "source", *flags)
-        shared = materialize(sum_activity(touches, *TABLE, "usr", "source", *windows))
-        return {name: shared.where(F.col(name)) for name in windows}
+    def activity_per_window(self, spans: Mapping[str, Span]) -> dict[str, DataFrame]:
+        """:meth:`activity` for each of several spans, from one pass."""
+        log = self.during(reduce(or_, (span.holds() for span in spans.values())))
+        return split_by_span(spans, partial(log.touches, "usr", "source"))
+
+
+def split_by_span(
+    spans: Mapping[str, Span], activity: Callable[..., DataFrame]
+) -> dict[str, DataFrame]:
+    """The activity of each span, given that of all of them with any expressions of the query."""
+    if len(spans) == 1:
+        return dict.fromkeys(spans, activity())
+    flagged = activity(*(span.holds().alias(name) for name, span in spans.items()))
+    shared = materialize(sum_activity(flagged, *TABLE, "usr", "source", *spans))
+    return {name: shared.where(F.col(name)) for name in spans}
 
 
 def each_query_once(queries: DataFrame, *columns: Column | str) -> DataFrame:
@@ -164,6 +182,20 @@ def with_query_totals(rows: DataFrame, **aggregates: Column) -> DataFrame:
     return lookup(rows, rows.groupBy("query_id").agg(*named(aggregates)), ["query_id"])
 
 
+def touch_measures(copies: Column | int = 1) -> list[Column]:
+    """Aggregates over one query's accesses to one table, each of which counts ``copies`` times."""
+    wrote = F.col("is_output")
+    return [
+        day_of().alias("first_accessed"),
+        F.col("create_time").alias("last_accessed_ts"),
+        F.lit(1).cast("bigint").alias("query_count"),
+        (F.count_if(wrote) * copies).alias("write_count"),
+        (F.count_if(~wrote) * copies).alias("read_count"),
+        (total("physical_bytes") * copies).alias("bytes_scanned"),
+        (total("physical_rows") * copies).alias("rows_scanned"),
+    ]
+
+
 def activity_measures() -> list[Column]:
     """Aggregates that combine activity rows of disjoint queries into a row of the same shape."""
     latest = F.max("last_accessed_ts")
@@ -180,6 +212,13 @@ def sum_activity(activity: DataFrame, *keys: Column | str) -> DataFrame:
     return activity.groupBy(*keys).agg(*activity_measures())
 
 
+def activity_table(location: Location, key: Sequence[str], *more_sums: str) -> SummedTable:
+    """A stored table of activity per ``key``, to which that of further queries can be appended."""
+    combine = {"first_accessed": "min", "last_accessed": "max", "last_accessed_ts": "max"}
+    combine |= dict.fromkeys([*ACTIVITY_SUMS, *more_sums], "sum")
+    return SummedTable(location, key=key, combine=combine, clock="last_accessed_ts")
+
+
 def within_ids_of(queries: DataFrame) -> Column:
     """Whether a ``query_id`` lies between the least and the greatest of these queries.
 
@@ -199,11 +238,11 @@ def created_since(start: datetime) -> Column:
     return F.col("create_time") >= moment(start)
 
 
-def recent_window(settings: Settings, days: int) -> Column:
+def recent_window(settings: Settings, days: int) -> Span:
     """The queries of the last days, as far as the run can see them."""
-    return created_since(settings.days_ago(days)) & logged_before(settings.run_time)
+    return Span(settings.days_ago(days), settings.run_time)
 
 
-def backfill_window(settings: Settings) -> Column:
+def backfill_window(settings: Settings) -> Span:
     """The queries that the first run of any model reads."""
     return recent_window(settings, settings.lookback_days)

@@ -13,10 +13,11 @@ from tablepulse.functions.measures import has_state, queue_counters
 from tablepulse.functions.times import day_of
 from tablepulse.models import log
 from tablepulse.models.columns import QUERY_PERFORMANCE
-from tablepulse.models.identity import People, logins_of
+from tablepulse.models.identity import Identities
 from tablepulse.operators.merge import conform, sync_columns, upsert
 from tablepulse.settings import Settings
 from tablepulse.sources.scratch import materialize
+from tablepulse.sources.store import StoredTable
 
 KEY = ["date", "user_email", "source", "resource_group_id"]
 
@@ -53,10 +54,14 @@ NEEDS = {
 }
 
 
-def update_start(settings: Settings) -> datetime:
-    """Where a later run starts to recompute; percentiles cannot be added to stored ones."""
+def window(stored: StoredTable | None, settings: Settings) -> log.Span:
+    """The queries that a run reads. Percentiles do not add up, so a later run recomputes days."""
+    if stored is None:
+        return log.backfill_window(settings)
     start = settings.days_ago(settings.performance_window_days)
-    return datetime.combine(start.date(), time()) if settings.replace_whole_days else start
+    if settings.replace_whole_days:
+        start = datetime.combine(start.date(), time())
+    return log.Span(start, settings.run_time)
 
 
 def grain() -> list[Column]:
@@ -86,29 +91,17 @@ def measures() -> dict[str, Column]:
     }
 
 
-def backfill(queries: DataFrame, people: People, settings: Settings) -> DataFrame:
-    """The model from nothing."""
-    return _build(queries, people, settings, settings.lookback_start)
-
-
-def update(stored: DataFrame, queries: DataFrame, people: People, settings: Settings) -> DataFrame:
-    """The days from :func:`update_start` on, given what is ``stored`` of those days."""
-    rows = _build(queries, people, settings, update_start(settings))
-    if settings.replace_whole_days:
-        return rows
-    merged = upsert(sync_columns(stored, QUERY_PERFORMANCE), materialize(rows), KEY)
-    return conform(merged, QUERY_PERFORMANCE)
-
-
-def _build(queries: DataFrame, people: People, settings: Settings, start: datetime) -> DataFrame:
-    """The model's rows for the queries from ``start`` on that the run can see."""
-    visible = log.created_since(start) & log.logged_before(settings.run_time)
-    queries = queries.where(visible & F.col("usr").isNotNull())
-    groups = queries.groupBy(*grain())
+def build(queries: DataFrame, identities: Identities) -> DataFrame:
+    """The model's rows for these queries."""
+    groups = queries.where(F.col("usr").isNotNull()).groupBy(*grain())
     # Next to a distinct count, Spark would build the percentile summaries once per query. Apart,
     # the two aggregates end up partitioned alike, so joining them takes no further shuffle.
     counts = groups.agg(F.count_distinct("query_id").alias("query_count"))
     days = groups.agg(*named(measures())).join(counts, KEY)
-    if not settings.bridge_performance_logins:
-        people = people.without_overrides()
-    return conform(people.enrich(days, logins_of(queries)), QUERY_PERFORMANCE)
+    return conform(identities.enrich(days), QUERY_PERFORMANCE)
+
+
+def merge(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """The recomputed rows, and the stored rows of the same days whose key is not among them."""
+    merged = upsert(sync_columns(stored, QUERY_PERFORMANCE), materialize(recomputed), KEY)
+    return conform(merged, QUERY_PERFORMANCE)

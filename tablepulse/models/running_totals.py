@@ -10,64 +10,80 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablepulse.functions.tables import TABLE
 from tablepulse.models import table_usage, user_access
-from tablepulse.models.log import QueryLog, created_since, logged_before, sum_activity
+from tablepulse.models.log import (
+    QueryLog,
+    Span,
+    activity_measures,
+    activity_table,
+    logged_before,
+    sum_activity,
+)
 from tablepulse.settings import Settings
 from tablepulse.sources.files import Location
-from tablepulse.sources.store import StoredTable
+from tablepulse.sources.layers import SummedTable
+from tablepulse.sources.scratch import materialize
 
-_TICK = timedelta(microseconds=1)
+_TABLE_AND_USER = [*TABLE, "usr"]
 
 
 def accumulate_table_usage(log: QueryLog, folder: Location, settings: Settings) -> DataFrame:
     """Add the queries logged since the previous run to the totals per table, and return them.
 
-    Activity is kept per table and login, which makes the distinct users exact across runs. The
-    first run fixes how far back queries count.
+    The totals are the rows without a login. Beside them each table has a bare row per login that
+    it has counted, which keeps the distinct users exact. A run appends only what is new. The first
+    run fixes how far back queries count.
     """
-    by_login, totals = StoredTable(folder / "by_login"), StoredTable(folder / "totals")
-    notes = by_login.notes()
-    log = log.where(logged_before(settings.run_time))
-    if not notes:
-        start = settings.lookback_start
-        rows = sum_activity(log.during(created_since(start)).touches("usr"), *TABLE, "usr")
-        by_login.overwrite(rows, start=start.isoformat(), end=settings.run_time.isoformat())
-    elif (previous := datetime.fromisoformat(notes["end"])) < settings.run_time:
-        unseen = created_since(datetime.fromisoformat(notes["start"])) & ~logged_before(previous)
-        fresh = log.during(unseen).touches("usr")
-        both = by_login.read().unionByName(fresh, allowMissingColumns=True)
-        rows = sum_activity(both, *TABLE, "usr")
-        by_login.overwrite(rows, start=notes["start"], end=settings.run_time.isoformat())
-
-    notes = by_login.notes()
-    if totals.notes() != notes:
-        totals.overwrite(table_usage.measure(by_login.read(), settings.fold_login_case), **notes)
-    return totals.read()
+    table = activity_table(folder, _TABLE_AND_USER, "unique_users")
+    notes = table.notes()
+    start = datetime.fromisoformat(notes["start"]) if notes else settings.lookback_start
+    previous = datetime.fromisoformat(notes["end"]) if notes else datetime.min
+    if previous < settings.run_time:
+        unseen = Span(start, settings.run_time).holds()
+        if notes:
+            unseen &= ~logged_before(previous)
+        user = (F.lower("usr") if settings.fold_login_case else F.col("usr")).alias("usr")
+        fresh = materialize(sum_activity(log.during(unseen).touches(user), *_TABLE_AND_USER))
+        increment = _usage_increment(fresh, table.read_if_present())
+        table.append(increment, start=start.isoformat(), end=settings.run_time.isoformat())
+    return table_usage.as_totals(table.read().where(F.col("usr").isNull()))
 
 
 def merge_late_access(
-    log: QueryLog, model: StoredTable, settings: Settings, allowed_lateness: timedelta
+    log: QueryLog, model: SummedTable, settings: Settings, allowed_lateness: timedelta
 ) -> DataFrame:
     """Add uncounted queries from ``allowed_lateness`` before the high mark on; return all rows."""
-    stored = model.read_if_present()
-    spans = model.notes().get("spans", [])
-    if stored is None:
+    noted = model.notes().get("spans", [])
+    spans = [Span(*map(datetime.fromisoformat, (span["start"], span["end"]))) for span in noted]
+    if not spans:
         start = settings.lookback_start
-    elif datetime.fromisoformat(spans[-1]["end"]) >= settings.run_time:
-        return stored
+    elif spans[-1].end >= settings.run_time:
+        return model.read()
     else:
-        start = user_access.high_mark(stored, settings) - allowed_lateness + _TICK
+        start = user_access.window(model, settings).start - allowed_lateness
 
-    unseen = created_since(start) & logged_before(settings.run_time)
+    unseen = Span(start, settings.run_time).holds()
     for span in reversed(spans):
-        span_start, span_end = (datetime.fromisoformat(span[edge]) for edge in ("start", "end"))
-        unseen &= ~(created_since(span_start) & logged_before(span_end))
-        if span_start <= start:
+        unseen &= ~span.holds()
+        if span.start <= start:
             # Whatever older runs counted from ``start`` on lies within this span too.
             break
 
-    rows = user_access.add(stored, user_access.measure(log.during(unseen).activity()))
+    rows = user_access.measure(log.during(unseen).activity())
     span = {"start": start.isoformat(), "end": settings.run_time.isoformat()}
-    return model.overwrite(rows, spans=[*spans, span]).read()
+    return model.append(rows, spans=[*noted, span]).read()
+
+
+def _usage_increment(fresh: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The logins that are new to a table, and what ``fresh`` adds to each table's totals."""
+    newcomers = fresh.where(F.col("usr").isNotNull()).select(*_TABLE_AND_USER)
+    if stored is not None:
+        # Narrowed to the fresh keys first, the stored rows are scanned but need not be shuffled.
+        counted = stored.join(newcomers, _TABLE_AND_USER, "left_semi")
+        newcomers = materialize(newcomers.join(counted, _TABLE_AND_USER, "left_anti"))
+    both = fresh.unionByName(newcomers.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    totals = both.groupBy(*TABLE).agg(*activity_measures(), F.count("is_new").alias("unique_users"))
+    return totals.unionByName(newcomers, allowMissingColumns=True)

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablepulse.functions.measures import idle_days, usage_status
 from tablepulse.functions.tables import TABLE
 from tablepulse.models import inventory
 from tablepulse.models.columns import TABLE_USAGE
-from tablepulse.models.log import activity_measures, backfill_window, recent_window
+from tablepulse.models.log import Span, activity_measures, backfill_window, recent_window
 from tablepulse.operators.joins import lookup_ignoring_case
 from tablepulse.operators.merge import conform, sync_columns
 from tablepulse.settings import Settings
 from tablepulse.sources.inputs import Sources
+from tablepulse.sources.store import StoredTable
 
 _TOTALS = [
     "total_query_count",
@@ -26,7 +27,7 @@ _TOTALS = [
 _MEASURES = ["first_accessed", "last_accessed", *_TOTALS]
 
 
-def window(stored: DataFrame | None, settings: Settings) -> Column:
+def window(stored: StoredTable | None, settings: Settings) -> Span:
     """The queries that a run reads: the whole look-back at first, then the last few days."""
     if stored is None:
         return backfill_window(settings)
@@ -36,13 +37,14 @@ def window(stored: DataFrame | None, settings: Settings) -> Column:
 def measure(activity: DataFrame, fold_login_case: bool = False) -> DataFrame:
     """Dates, counts and sums per table, from activity rows that still have their ``usr``."""
     user = F.lower("usr") if fold_login_case else F.col("usr")
+    users = F.count_distinct(user).alias("unique_users")
+    return as_totals(activity.groupBy(*TABLE).agg(*activity_measures(), users))
+
+
+def as_totals(tables: DataFrame) -> DataFrame:
+    """Each table's activity and ``unique_users`` under the model's column names."""
     renamed = {name: f"total_{name}" for name in ("query_count", "bytes_scanned", "rows_scanned")}
-    return (
-        activity.groupBy(*TABLE)
-        .agg(*activity_measures(), F.count_distinct(user).alias("unique_users"))
-        .withColumnsRenamed(renamed)
-        .select(*TABLE, *_MEASURES)
-    )
+    return tables.withColumnsRenamed(renamed).select(*TABLE, *_MEASURES)
 
 
 def build(
@@ -78,7 +80,8 @@ def _describe(tables: DataFrame, sources: Sources, settings: Settings) -> DataFr
     today = settings.run_date
     listed = inventory.tables_on(sources["existing_tables"], today)
     tables = lookup_ignoring_case(tables, listed.withColumn("listed", F.lit(True)), TABLE)
-    tables = lookup_ignoring_case(tables, inventory.latest_models(sources["dbt_models"]), TABLE)
+    uploads = sources.table("dbt_models", inventory.NEEDS["dbt_models"])
+    tables = lookup_ignoring_case(tables, inventory.latest_models(uploads), TABLE)
 
     days = idle_days("last_accessed", today)
     exists = F.col("listed").isNotNull()

@@ -2,42 +2,38 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablepulse.functions.labels import client, login
 from tablepulse.functions.tables import TABLE
-from tablepulse.functions.times import moment
 from tablepulse.models.columns import USER_ACCESS
-from tablepulse.models.identity import HR_COLUMNS, People
-from tablepulse.models.log import backfill_window, logged_before, sum_activity
-from tablepulse.operators.joins import lookup
+from tablepulse.models.identity import HR_COLUMNS, Identities, People
+from tablepulse.models.log import Span, activity_table, backfill_window, sum_activity
 from tablepulse.operators.merge import conform, sync_columns
 from tablepulse.settings import Settings
+from tablepulse.sources.files import Location
+from tablepulse.sources.layers import SummedTable
 from tablepulse.sources.scratch import materialize
-from tablepulse.sources.store import StoredTable
 
 KEY = [*TABLE, "user_email", "source"]
 
 
-def high_mark(stored: DataFrame, settings: Settings) -> datetime:
-    """The latest access that is stored, or the start of the look-back if there is none."""
-    (latest,) = stored.agg(F.max("last_accessed_ts")).first()
-    return latest or settings.lookback_start
+def stored_at(location: Location) -> SummedTable:
+    """The stored model, to which an update appends just the :func:`build` of its new activity."""
+    return activity_table(location, KEY)
 
 
-def window(stored: DataFrame | None, settings: Settings) -> Column:
+def window(stored: SummedTable | None, settings: Settings) -> Span:
     """The queries that a run reads: the whole look-back at first, then those past the high mark.
 
-    The mark is part of the rows, so it cannot run ahead of or behind what was counted. A query
-    logged after the mark has passed it is missed; see :mod:`tablepulse.models.running_totals`.
+    The mark is stored in one step with the rows, so it cannot run ahead of or behind what was
+    counted. A query logged after the mark has passed it is missed; see
+    :mod:`tablepulse.models.running_totals`.
     """
     if stored is None:
         return backfill_window(settings)
-    past_mark = F.col("create_time") > moment(high_mark(stored, settings))
-    return past_mark & logged_before(settings.run_time)
+    return Span.after(stored.high_mark() or settings.lookback_start, settings.run_time)
 
 
 def measure(activity: DataFrame) -> DataFrame:
@@ -45,29 +41,20 @@ def measure(activity: DataFrame) -> DataFrame:
     return sum_activity(activity, *TABLE, login(), client())
 
 
-def add(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
-    """The measures of two sets of rows that count different queries, key by key."""
-    if stored is None:
-        return fresh
-    return sum_activity(stored.select(*fresh.columns).unionByName(fresh), *KEY)
-
-
-def backfill(activity: DataFrame, people: People, logins: DataFrame) -> DataFrame:
-    """The model from nothing; ``logins`` lists at least the logins that occur in ``activity``."""
-    return conform(people.enrich(measure(activity), logins), USER_ACCESS)
+def build(activity: DataFrame, identities: Identities) -> DataFrame:
+    """The model's rows for some activity: all of them at first, later what to add to them."""
+    return conform(identities.enrich(measure(activity)), USER_ACCESS)
 
 
-def update(stored: DataFrame, activity: DataFrame, people: People) -> DataFrame:
-    """The whole model with new activity added. Only the rows that change are enriched anew."""
-    stored = sync_columns(stored, USER_ACCESS)
-    fresh = materialize(measure(activity))
-    keys = fresh.select(*KEY)
-    changed = add(lookup(stored, keys, KEY, "left_semi"), fresh)
-    enriched = people.enrich(changed, fresh.select("user_email").distinct())
-    return conform(lookup(stored, keys, KEY, "left_anti").unionByName(enriched), USER_ACCESS)
+def update(model: SummedTable, rows: DataFrame, **notes: str) -> None:
+    """Add the rows of new activity. The stored ones are rewritten only if their columns are old."""
+    stored = model.read()
+    if (current := sync_columns(stored, USER_ACCESS)) is not stored:
+        model.overwrite(current, **model.notes())
+    model.append(rows, **notes)
 
 
-def refresh_people(model: StoredTable, people: People) -> DataFrame:
+def refresh_people(model: SummedTable, people: People) -> DataFrame:
     """Bring the HR columns of every stored row up to date, and return the rows that changed.
 
     Daily runs leave a row alone while it has no new activity, so it keeps the team it had then.

@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablepulse.functions.general import total
 from tablepulse.models import identity, inventory, log, query_performance, table_usage, user_access
-from tablepulse.models.identity import People, logins_of
-from tablepulse.models.log import QueryLog
+from tablepulse.models.facts import StoredFacts
+from tablepulse.models.identity import Identities, People, logins_of
+from tablepulse.models.log import QueryLog, Span
 from tablepulse.settings import Settings
 from tablepulse.sources.files import Location
 from tablepulse.sources.inputs import Sources
 from tablepulse.sources.store import StoredTable
+from tablepulse.sources.views import publish_view
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +33,11 @@ _NEEDS = {
     "user_access": (log.NEEDS, identity.NEEDS),
     "query_performance": (query_performance.NEEDS, identity.NEEDS),
 }
-_ACTIVITY_WINDOWS = {"table_usage": table_usage.window, "user_access": user_access.window}
+_WINDOWS = {
+    "table_usage": table_usage.window,
+    "user_access": user_access.window,
+    "query_performance": query_performance.window,
+}
 
 # Each model's columns for queries, scanned bytes and the latest date.
 _FIGURES = {
@@ -50,30 +58,41 @@ def run_models(
 
     The sources are checked before anything is written. Each model changes all at once and notes
     the run time, so a run that stopped halfway is simply started again and does what is left.
+    With ``settings.publish_schema`` each model is then published there as a view of its name.
     """
     tables = {model: model_table(folder, model) for model in models}
     sources.require(needed_columns(models))
+    if settings.publish_schema:
+        folder.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {settings.publish_schema}")
     steps = {
-        model: _Step(table, sources, settings, is_update=table.exists() and not rebuild)
+        model: _Step.of(model, table, sources, settings, table.exists() and not rebuild)
         for model, table in tables.items()
         if rebuild or _is_due(table, settings)
     }
-    activity = _read_activity(steps, sources, settings)
-    if step := steps.get("table_usage"):
-        step.store_table_usage(activity["table_usage"])
-    if step := steps.get("user_access"):
-        step.store_user_access(activity["user_access"])
-    if step := steps.get("query_performance"):
-        step.store_query_performance()
+    _carry_out(steps, sources, settings)
+    if settings.publish_schema:
+        for model, table in tables.items():
+            publish_view(table, settings.publish_schema, model)
 
 
 def model_table(folder: Location, model: str) -> StoredTable:
     """Where a model is stored. The performance model is kept by date, to replace dates alone."""
     if model not in MODELS:
         raise ValueError(f"unknown model {model!r}; choose from {', '.join(MODELS)}")
+    if model == "user_access":
+        return user_access.stored_at(folder / model)
     return StoredTable(folder / model, "date" if model == "query_performance" else None)
 
 
+def unlisted_catalogs(sources: Sources, settings: Settings) -> list[str]:
+    """The verified catalogs that the run's listing lacks. All their tables count as dropped."""
+    today = sources["existing_tables"].where(F.col("listed_on") == settings.run_date)
+    catalogs = today.select(F.lower("table_catalog").alias("name"))
+    verified = [name.lower() for name in settings.verified_catalogs]
+    listed = {name for (name,) in catalogs.where(F.col("name").isin(verified)).distinct().collect()}
+    return [name for name in verified if name not in listed]
+
+
 def needed_columns(models: Sequence[str] = MODELS) -> dict[str, list[str]]:
     """The columns of each input table that these models read."""
     needs: dict[str, set[str]] = {}
@@ -91,8 +110,7 @@ def last_run(table: StoredTable) -> datetime:
 
 def covered_span(table: StoredTable) -> Column:
     """The queries that a stored model should hold: from its backfill's start to its latest run."""
-    start = datetime.fromisoformat(table.notes()["start"])
-    return log.created_since(start) & log.logged_before(last_run(table))
+    return Span(datetime.fromisoformat(table.notes()["start"]), last_run(table)).holds()
 
 
 def register_views(folder: Location) -> None:
@@ -129,37 +147,38 @@ class _Step:
     sources: Sources
     settings: Settings
     is_update: bool
+    span: Span
 
-    def stored(self) -> DataFrame | None:
-        return self.table.read() if self.is_update else None
+    @classmethod
+    def of(
+        cls, model: str, table: StoredTable, sources: Sources, settings: Settings, is_update: bool
+    ) -> _Step:
+        span = _WINDOWS[model](table if is_update else None, settings)
+        return cls(table, sources, settings, is_update, span)
 
     def store_table_usage(self, activity: DataFrame) -> None:
-        today = self.settings.run_date
-        if self.sources["existing_tables"].where(F.col("listed_on") == today).isEmpty():
-            logger.warning("there is no catalog listing for %s; no table counts as existing", today)
-        rows = table_usage.build(activity, self.sources, self.settings, self.stored())
+        stored = self.table.read() if self.is_update else None
+        rows = table_usage.build(activity, self.sources, self.settings, stored)
         self.table.overwrite(rows, **self._notes())
 
-    def store_user_access(self, activity: DataFrame) -> None:
-        people = People.of(self.sources, self.settings.logins)
+    def store_user_access(self, activity: DataFrame, identities: Identities) -> None:
+        rows = user_access.build(activity, identities)
         if self.is_update:
-            rows = user_access.update(self.table.read(), activity, people)
+            user_access.update(self.table, rows, **self._notes())
         else:
-            queries = self.sources["completed_queries"].where(log.backfill_window(self.settings))
-            rows = user_access.backfill(activity, people, logins_of(queries))
-        self.table.overwrite(rows, **self._notes())
+            self.table.overwrite(rows, **self._notes())
 
-    def store_query_performance(self) -> None:
-        people = People.of(self.sources, self.settings.logins)
-        queries = self.sources["completed_queries"]
-        if self.is_update:
-            first_day = query_performance.update_start(self.settings).date()
-            recent = self.table.read(since=first_day)
-            rows = query_performance.update(recent, queries, people, self.settings)
-            self.table.replace_partitions(rows, since=first_day, **self._notes())
-        else:
-            rows = query_performance.backfill(queries, people, self.settings)
+    def store_query_performance(self, bridged: Identities, plain: Identities) -> None:
+        needed = query_performance.NEEDS["completed_queries"]
+        queries = self.sources.table("completed_queries", needed).where(self.span.holds())
+        identities = bridged if self.settings.bridge_performance_logins else plain
+        rows, first_day = query_performance.build(queries, identities), self.span.start.date()
+        if not self.is_update:
             self.table.overwrite(rows, **self._notes())
+            return
+        if not self.settings.replace_whole_days:
+            rows = query_performance.merge(self.table.read(since=first_day), rows)
+        self.table.replace_partitions(rows, since=first_day, **self._notes())
 
     def _notes(self) -> dict[str, str]:
         start = self.settings.lookback_start.isoformat()
@@ -179,15 +198,48 @@ def _is_due(table: StoredTable, settings: Settings) -> bool:
     return previous < settings.run_time
 
 
+def _carry_out(steps: dict[str, _Step], sources: Sources, settings: Settings) -> None:
+    """Join the logs once, resolve the logins once, and store each model as soon as it can be."""
+    with ThreadPoolExecutor(2 + len(steps)) as pool:
+
+        def start(work: Callable, *arguments: object) -> Future:
+            return pool.submit(inheritable_thread_target(sources.spark)(work), *arguments)
+
+        activity = start(_read_activity, steps, sources, settings).result
+        identities = start(_identify_logins, steps, sources, settings).result
+
+        def store(model: str) -> None:
+            if model == "table_usage":
+                steps[model].store_table_usage(activity()[model])
+            elif model == "user_access":
+                steps[model].store_user_access(activity()[model], identities()[0])
+            else:
+                steps[model].store_query_performance(*identities())
+
+        for stored in [start(store, model) for model in steps]:
+            stored.result()
+
+
 def _read_activity(
     steps: dict[str, _Step], sources: Sources, settings: Settings
 ) -> dict[str, DataFrame]:
-    """What the usage and access models have to take in, from a single join of the two logs."""
-    windows = {
-        model: window(steps[model].stored(), settings)
-        for model, window in _ACTIVITY_WINDOWS.items()
-        if model in steps
-    }
-    if not windows:
+    spans = {model: step.span for model, step in steps.items() if model != "query_performance"}
+    if not spans:
         return {}
-    return QueryLog.of(sources, settings.noise).activity_per_window(windows)
+    query_log = QueryLog.of(sources, settings.noise)
+    if not settings.facts_dir:
+        return query_log.activity_per_window(spans)
+    facts = StoredFacts.at(Location(sources.spark, settings.facts_dir))
+    facts.extend(query_log, settings.run_time)
+    return facts.activity_per_window(spans)
+
+
+def _identify_logins(
+    steps: dict[str, _Step], sources: Sources, settings: Settings
+) -> tuple[Identities, ...]:
+    starts = [step.span.start for model, step in steps.items() if model != "table_usage"]
+    if not starts:
+        return ()
+    queries = sources.table("completed_queries", log.NEEDS["completed_queries"])
+    logins = logins_of(queries.where(Span(min(starts), settings.run_time).holds()))
+    return People.of(sources, settings.logins).identify_both_ways(logins)

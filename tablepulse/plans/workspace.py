@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablepulse.functions.tables import TABLE
 from tablepulse.models import query_performance, table_usage, user_access
+from tablepulse.models.facts import StoredFacts
 from tablepulse.models.identity import People, logins_of
-from tablepulse.models.log import QueryLog, backfill_window, sum_activity
+from tablepulse.models.log import QueryLog, Span, backfill_window, sum_activity
 from tablepulse.plans.daily import last_run, model_table, run_models
 from tablepulse.session import prefer_skew_splitting
 from tablepulse.settings import DEFAULTS, Settings
@@ -24,12 +25,13 @@ class Workspace:
     """The inputs in ``data_dir`` and the models over them.
 
     With ``settings.model_dir`` the models are the ones that the daily run stored. Without it they
-    are plans over the logs, from which Spark drops whatever a report does not select.
+    are plans over the logs, or over the facts in ``settings.facts_dir``, from which Spark drops
+    whatever a report does not select.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
         self.spark = prefer_skew_splitting(spark)
-        self.sources = Sources(spark, data_dir)
+        self.sources = Sources.of(spark, data_dir, settings)
         self.settings = settings
 
     @cached_property
@@ -40,6 +42,10 @@ class Workspace:
     def log(self) -> QueryLog:
         return QueryLog.of(self.sources, self.settings.noise)
 
+    def log_with(self, *columns: str) -> QueryLog:
+        """The log, for a job that reads these columns of the queries besides the usual ones."""
+        return QueryLog.of(self.sources, self.settings.noise, *columns)
+
     @cached_property
     def people(self) -> People:
         return People.of(self.sources, self.settings.logins)
@@ -55,38 +61,41 @@ class Workspace:
 
     def identities(self) -> DataFrame:
         """Every login of the log, resolved."""
-        return self.people.resolve(logins_of(self.queries))
+        return self.people.resolve(logins_of(self.sources.table("completed_queries", ["usr"])))
 
     def table_usage(self) -> DataFrame:
         """The table usage model: one row per table."""
         if self.settings.model_dir:
             return self._stored("table_usage").read()
-        return table_usage.build(self._lookback.touches("usr"), self.sources, self.settings)
+        return table_usage.build(self._lookback(), self.sources, self.settings)
 
     def user_access(self) -> DataFrame:
         """The user access model: one row per table, login and client."""
         if self.settings.model_dir:
             return self._stored("user_access").read()
-        return self._access_from(self._lookback.activity())
+        return self._access_from(self._lookback())
 
     def query_performance(self) -> DataFrame:
         """The performance model: one row per day, login, client and resource group."""
         if self.settings.model_dir:
             return self._stored("query_performance").read()
-        return query_performance.backfill(self.queries, self.people, self.settings)
+        queries = self.queries.where(backfill_window(self.settings).holds())
+        bridged = self.settings.bridge_performance_logins
+        people = self.people if bridged else self.people.without_overrides()
+        return query_performance.build(queries, people.identify(logins_of(queries)))
 
     def usage_and_access(self) -> tuple[DataFrame, DataFrame]:
         """The table usage and user access models, from one pass over the logs."""
         if self.settings.model_dir:
             return self.table_usage(), self.user_access()
-        activity = materialize(sum_activity(self._lookback.activity(), *TABLE, "usr", "source"))
+        activity = materialize(sum_activity(self._lookback(), *TABLE, "usr", "source"))
         return table_usage.build(activity, self.sources, self.settings), self._access_from(activity)
 
     def usage_then_and_now(self, days: int) -> tuple[DataFrame, DataFrame]:
         """The table usage model as backfilled some days ago and now, from one pass."""
         then, now = self.settings.earlier(days), self.settings
         windows = {"then": backfill_window(then), "now": backfill_window(now)}
-        activity = self.log.activity_per_window(windows)
+        activity = self._activity(windows)
         return (
             table_usage.build(activity["then"], self.sources, then),
             table_usage.build(activity["now"], self.sources, now),
@@ -112,12 +121,17 @@ class Workspace:
                 run_models(self.sources, folder, settings, [model])
         return table
 
-    @cached_property
-    def _lookback(self) -> QueryLog:
-        return self.log.during(backfill_window(self.settings))
+    def _activity(self, spans: Mapping[str, Span]) -> dict[str, DataFrame]:
+        if folder := self.settings.facts_dir:
+            return StoredFacts.at(Location(self.spark, folder)).activity_per_window(spans)
+        return self.log.activity_per_window(spans)
+
+    def _lookback(self) -> DataFrame:
+        return self._activity({"lookback": backfill_window(self.settings)})["lookback"]
 
     def _access_from(self, activity: DataFrame) -> DataFrame:
-        return user_access.backfill(activity, self.people, logins_of(self._lookback.queries))
+        queries = self.log.queries.where(backfill_window(self.settings).holds())
+        return user_access.build(activity, self.people.identify(logins_of(queries)))
 
     def _stored(self, model: str) -> StoredTable:
         return model_table(Location(self.spark, self.settings.model_dir), model)

@@ -106,7 +106,8 @@ def table_performance_profile(
 ) -> DataFrame:
     """Latency, memory and failure rate of the queries on each live table."""
     workspace = Workspace(spark, data_dir, settings)
-    return tables.performance_profile(workspace.log, workspace.table_usage())
+    log = workspace.log_with("wall_time_ms", "queued_time_ms", "peak_user_memory_bytes")
+    return tables.performance_profile(log, workspace.table_usage())
 
 
 def table_usage_trend(
@@ -198,7 +199,7 @@ def never_queried_tables(
 
 def unread_writes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tables that look used only because jobs keep writing them, and what that costs."""
-    return cleanup.unread_writes(Workspace(spark, data_dir, settings).log)
+    return cleanup.unread_writes(Workspace(spark, data_dir, settings).log_with("cpu_time_ms"))
 
 
 def dropped_table_impact(
@@ -242,7 +243,7 @@ def table_cpu_allocation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """What each table costs in processor time per month."""
-    return cost.cpu_per_table(Workspace(spark, data_dir, settings).log)
+    return cost.cpu_per_table(Workspace(spark, data_dir, settings).log_with("cpu_time_ms"))
 
 
 def expensive_query_patterns(

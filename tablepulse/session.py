@@ -17,7 +17,9 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return prefer_skew_splitting(builder.getOrCreate())
 
 
-def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
+def local_session(
+    cores: int | str = "*", memory: str = "4g", conf: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session sized for one machine."""
     return build_session(
         f"local[{cores}]",
@@ -34,6 +36,7 @@ def local_session(cores: int | str = "*", memory: str = "4g") -> SparkSession:
             # A local disk lists a year of date folders faster than a listing job starts.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
             "spark.sql.codegen.cache.maxEntries": "2000",
+            **(conf or {}),
         },
     )
 

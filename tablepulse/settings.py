@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
 from typing import Any
 
@@ -45,6 +45,12 @@ class Settings:
         fold_login_case: Count spellings of a login as one user in the table usage model.
         verified_catalogs: Catalogs with a full listing, where a missing table was dropped.
         tier_limits: Last rank of each context tier but the final one.
+        source_tables: Inputs to read from the session's catalog, with their names there.
+        listing_tables: Each verified catalog's own listing by name, such as its
+            ``information_schema.tables``. They are read at each run instead of ``existing_tables``.
+        publish_schema: The schema in which the daily run publishes each model as a view.
+        facts_dir: Where the daily run keeps the joined log by date. The models are then built
+            from the dates that they need, not from the raw logs.
         model_dir: Where the daily run keeps its models. Reports read them from there; without
             it they compute the models from the logs.
         output_dir: Where a job stores what it writes; without it, a new scratch folder.
@@ -61,6 +67,10 @@ class Settings:
     tier_limits: tuple[int, int] = (50, 200)
     noise: NoiseRules = NoiseRules()
     logins: LoginRules = LoginRules()
+    source_tables: Mapping[str, str] = field(default_factory=dict, hash=False)
+    listing_tables: tuple[str, ...] = ()
+    publish_schema: str | None = None
+    facts_dir: str | None = None
     model_dir: str | None = None
     output_dir: str | None = None
 

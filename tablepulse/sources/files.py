@@ -31,6 +31,11 @@ class Location:
         system, path = self.hadoop()
         return system.isFile(path)
 
+    def size(self) -> int:
+        """The bytes of all files in and below this location."""
+        system, path = self.hadoop()
+        return system.getContentSummary(path).getLength()
+
     def children(self) -> list[str]:
         """The names in this folder, sorted; none if it is missing."""
         system, path = self.hadoop()

@@ -5,13 +5,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from datetime import date
+from functools import cache, reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablepulse.functions.times import in_utc
+from tablepulse.settings import Settings
 from tablepulse.sources.files import Location
-from tablepulse.sources.schemas import OPTIONAL_SOURCES, SOURCE_SCHEMAS
+from tablepulse.sources.schemas import LISTED_NAMES, OPTIONAL_SOURCES, SOURCE_SCHEMAS
 
 logger = logging.getLogger(__name__)
 
@@ -25,89 +30,143 @@ class SourceError(ValueError):
 
 @dataclass(frozen=True)
 class Sources:
-    """A folder with one ``<name>.parquet`` file or folder per input table.
+    """The input tables: by default, one ``<name>.parquet`` file or folder each in ``data_dir``.
 
-    A table's files are listed once, at its first use, so all steps of a run see the same rows.
-    A table that lives elsewhere, in a catalog or behind JDBC, is passed to :meth:`using`.
+    A table is opened once, at its first use, so all steps of a run see the same rows. It is never
+    handed out unchecked, as a missing column would read as nulls and spoil a result silently.
+
+    Attributes:
+        named: The tables that are read from the session's catalog instead, with their names there.
+        given: The tables that were passed to :meth:`using`.
     """
 
     spark: SparkSession
-    data_dir: str
+    data_dir: str | None = None
+    named: Mapping[str, str] = field(default_factory=dict)
     given: Mapping[str, DataFrame] = field(default_factory=dict)
-    _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
-    _stored_types: dict[str, dict[str, str]] = field(default_factory=dict, init=False, repr=False)
+    _found: dict[str, DataFrame | None] = field(default_factory=dict, init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        if unknown := sorted({*self.named, *self.given} - SOURCE_SCHEMAS.keys()):
+            raise SourceError(f"unknown input tables: {', '.join(unknown)}")
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str | None, settings: Settings) -> Sources:
+        """The sources of a run. The catalogs' own listings, if named, stand for the run's date."""
+        sources = cls(spark, data_dir, settings.source_tables)
+        if not settings.listing_tables:
+            return sources
+        listings = (
+            cls(spark, named={"existing_tables": name}).table("existing_tables", LISTED_NAMES)
+            for name in settings.listing_tables
+        )
+        return sources.using(existing_tables=combine_listings(listings, settings.run_date))
 
     def using(self, **tables: DataFrame) -> Sources:
         """The same sources with some tables taken from these DataFrames."""
-        if unknown := sorted(tables.keys() - SOURCE_SCHEMAS.keys()):
-            raise SourceError(f"unknown input tables: {', '.join(unknown)}")
-        given = {name: _without_zones(rows) for name, rows in tables.items()}
-        return replace(self, given={**self.given, **given})
+        return replace(self, given={**self.given, **tables})
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A table as it was when first asked for."""
-        if name in self.given:
-            return self.given[name]
-        if name not in self._opened:
-            self._opened[name] = self.open(name)
-        return self._opened[name]
+        """:meth:`table`, which must have all its declared columns."""
+        return self.table(name, _declared_types(name))
+
+    def table(self, name: str, columns: Iterable[str]) -> DataFrame:
+        """A table that must have these columns. An absent optional table is empty."""
+        self.require({name: columns})
+        if (rows := self._find(name)) is not None:
+            return rows
+        logger.warning("%s.parquet is absent; going on without it", name)
+        return self._empty(name)
 
     def open(self, name: str) -> DataFrame:
-        """A table's present files under its declared schema; an absent optional one is empty."""
-        location = self._location(name)
-        if name in OPTIONAL_SOURCES and not location.exists():
-            logger.warning("%s is absent; going on without it", location.path)
-            return self.spark.createDataFrame([], SOURCE_SCHEMAS[name]).limit(0)
-        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(location.path)
+        """A table as it is now, with the files that have arrived since its first use."""
+        return replace(self)[name]
 
     def stream(self, name: str, bytes_per_batch: int = 16 * 2**30) -> DataFrame:
-        """A table as a stream of the files that arrive in its folder."""
+        """A table as a stream of the files that arrive in it."""
+        self.require({name: _declared_types(name)})
+        # By default a file that is a week older than the newest one would be skipped.
+        options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.options(**options)
+        if name in self.named:
+            return _without_zones(reader.table(self.named[name]))
         location = self._location(name)
         if location.is_file():
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
             location = Location(self.spark, self.data_dir) / f"{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(SOURCE_SCHEMAS[name])
-        # By default a file that is a week older than the newest one would be skipped.
-        reader = reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
-        return reader.parquet(location.path)
+        return reader.schema(SOURCE_SCHEMAS[name]).parquet(location.path)
 
     def require(self, needs: Mapping[str, Iterable[str]]) -> None:
-        """Raise :class:`SourceError` unless each table has these columns with their types.
-
-        A declared schema reads a missing column as nulls, which would spoil a model silently.
-        """
+        """Raise :class:`SourceError` unless each table has these columns with their types."""
         faults = [fault for name, columns in needs.items() for fault in self._faults(name, columns)]
         if faults:
             raise SourceError("; ".join(faults))
 
     def _faults(self, name: str, columns: Iterable[str]) -> list[str]:
-        if name in self.given:
-            actual = _types(self.given[name].schema)
-        elif name in self._stored_types:
-            actual = self._stored_types[name]
-        elif (location := self._location(name)).exists():
-            stored = self.spark.read.parquet(location.path).schema
-            actual = self._stored_types[name] = _types(stored)
-        else:
-            return [] if name in OPTIONAL_SOURCES else [f"{name} is missing"]
-        declared = _types(StructType.fromDDL(SOURCE_SCHEMAS[name]))
+        if (rows := self._find(name)) is None:
+            may_be_absent = name in OPTIONAL_SOURCES and name not in self.named
+            return [] if may_be_absent else [f"{self.named.get(name, name)} is missing"]
+        actual, declared = dict(rows.dtypes), _declared_types(name)
         # Query ids are only ever compared, and other engines use text for them.
-        if name in self.given and actual.get("query_id") == "string":
-            declared["query_id"] = "string"
+        if actual.get("query_id") == "string":
+            declared = declared | {"query_id": "string"}
         return [
             f"{name}.{column} should be {declared[column]} but is {actual.get(column, 'missing')}"
             for column in columns
             if declared[column] not in (actual.get(column), _READABLE_AS.get(actual.get(column)))
         ]
 
+    def _find(self, name: str) -> DataFrame | None:
+        if name not in self._found:
+            self._found[name] = self._look_up(name)
+        return self._found[name]
+
+    def _look_up(self, name: str) -> DataFrame | None:
+        if name in self.given:
+            return _without_zones(self.given[name])
+        if name not in self.named:
+            return self._read_files(name)
+        if not self.spark.catalog.tableExists(self.named[name]):
+            return None
+        self.spark.catalog.refreshTable(self.named[name])
+        return _without_zones(self.spark.table(self.named[name]))
+
+    def _read_files(self, name: str) -> DataFrame | None:
+        """The declared columns that the files have, each in its declared type if it fits that."""
+        if not self.data_dir or not (location := self._location(name)).exists():
+            return None
+        try:
+            stored = dict(self.spark.read.parquet(location.path).dtypes)
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return self._empty(name)
+            raise
+        columns = [
+            f"{column} {kind if _READABLE_AS.get(stored[column]) == kind else stored[column]}"
+            for column, kind in _declared_types(name).items()
+            if column in stored
+        ]
+        return self.spark.read.schema(", ".join(columns) or StructType()).parquet(location.path)
+
+    def _empty(self, name: str) -> DataFrame:
+        return self.spark.createDataFrame([], SOURCE_SCHEMAS[name]).limit(0)
+
     def _location(self, name: str) -> Location:
         return Location(self.spark, self.data_dir) / f"{name}.parquet"
 
 
+def combine_listings(catalogs: Iterable[DataFrame], listed_on: date) -> DataFrame:
+    """One day's ``existing_tables`` rows from each catalog's ``information_schema.tables``."""
+    rows = reduce(DataFrame.unionByName, (catalog.select(*LISTED_NAMES) for catalog in catalogs))
+    return rows.withColumn("listed_on", F.lit(listed_on))
+
+
 def _without_zones(rows: DataFrame) -> DataFrame:
     zoned = (name for name, kind in rows.dtypes if kind == "timestamp")
     return rows.withColumns({name: in_utc(name) for name in zoned})
 
 
-def _types(schema: StructType) -> dict[str, str]:
+@cache
+def _declared_types(name: str) -> dict[str, str]:
+    schema = StructType.fromDDL(SOURCE_SCHEMAS[name])
     return {column.name: column.dataType.simpleString() for column in schema}

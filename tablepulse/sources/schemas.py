@@ -3,6 +3,9 @@
 _OBJECTS = "array<struct<object_domain string, object_name string, column_names array<string>>>"
 _JOB_TABLE = "struct<project_id string, dataset_id string, table_id string>"
 
+# The columns by which a catalog's own listings name a table.
+LISTED_NAMES = ["table_catalog", "table_schema", "table_name"]
+
 SOURCE_SCHEMAS = {
     # One row per query that ended. Rows that share a query_id are copies of each other.
     "completed_queries": """
@@ -21,6 +24,12 @@ SOURCE_SCHEMAS = {
     "existing_tables": """
         table_catalog string, table_schema string, table_name string, listed_on date
     """,
+    # One row per column each time a crawler captured a table; a greater id corrects a smaller.
+    "table_columns": """
+        entry_id bigint, table_catalog string, table_schema string, table_name string,
+        captured_on date, ordinal_position int, column_name string, data_type string,
+        description string, sample_values array<string>
+    """,
     # One row per managed model and metadata upload.
     "dbt_models": """
         unique_id string, database_name string, schema_name string, alias string,
@@ -53,9 +62,22 @@ SOURCE_SCHEMAS = {
         source_catalog string, source_schema string, source_table string, source_path string,
         target_catalog string, target_schema string, target_table string
     """,
+    "statement_log": """
+        statement_id bigint, started_at timestamp_ntz, user_name string, client_name string,
+        aborted boolean
+    """,
+    "scan_log": """
+        statement_id bigint, step_no int, slice_no int, step_kind string, table_id bigint,
+        row_count bigint, byte_count bigint
+    """,
+    # The names of the scan log's table ids from some time on, and the tables' sizes.
+    "table_dictionary": """
+        table_id bigint, valid_from timestamp_ntz, database_name string, schema_name string,
+        table_name string, stored_bytes bigint
+    """,
 }
 
 # Inputs that only add detail. Where one is absent, the columns it would fill stay null.
 OPTIONAL_SOURCES = frozenset(
-    {"dbt_models", "employee_list", "email_aliases", "access_roles", "role_grants"}
+    {"dbt_models", "table_columns", "employee_list", "email_aliases", "access_roles", "role_grants"}
 )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
@@ -49,15 +50,8 @@ class StoredTable:
     def read(self, since: date | None = None) -> DataFrame:
         """The current rows, unaffected by later writes; with ``since``, only those dates on."""
         version = self._latest()
-        if version.schema is None:
-            raise FileNotFoundError(f"nothing is stored at {self.location.path}")
-        spark, data = self.location.spark, self.location / "data"
-        schema = StructType.fromJson(version.schema).toNullable()
         folders = [name for name in version.folders if not since or _is_from(name, since)]
-        if not folders:
-            return spark.createDataFrame([], schema).limit(0)
-        reader = spark.read.schema(schema).option("basePath", data.path)
-        return reader.parquet(*((data / name).path for name in folders)).to(schema)
+        return self._read(version, folders)
 
     def read_if_present(self) -> DataFrame | None:
         """:meth:`read`, or ``None`` before the first write."""
@@ -97,10 +91,35 @@ class StoredTable:
         used = {name.split("/")[0] for name in self._latest().folders}
         return [(data / name).path for name in data.children() if name not in used]
 
+    def folders(self) -> list[str]:
+        """The current folders under ``data``, oldest first."""
+        return self._latest().folders
+
+    def rows_sql(self, relation_of: Callable[[Sequence[str]], str]) -> str:
+        """SQL for the current rows, given a way to name the rows of some :meth:`folders`."""
+        return f"SELECT * FROM {relation_of(self.folders())}"
+
     def _latest(self) -> _Version:
-        versions = self.location / "versions"
-        names = [name for name in versions.children() if name.endswith(".json")]
-        return _Version(**json.loads((versions / names[-1]).read_text())) if names else _Version()
+        # Versions are numbered without gaps, so the last is found without listing them all.
+        versions, number, step = self.location / "versions", 0, 1
+        while step:
+            if (versions / _file_name(number + step)).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if not number:
+            return _Version()
+        return _Version(**json.loads((versions / _file_name(number)).read_text()))
+
+    def _read(self, version: _Version, folders: Sequence[str]) -> DataFrame:
+        if version.schema is None:
+            raise FileNotFoundError(f"nothing is stored at {self.location.path}")
+        spark, data = self.location.spark, self.location / "data"
+        schema = StructType.fromJson(version.schema).toNullable()
+        if not folders:
+            return spark.createDataFrame([], schema).limit(0)
+        reader = spark.read.schema(schema).option("basePath", data.path)
+        return reader.parquet(*((data / name).path for name in folders)).to(schema)
 
     def _write(self, rows: DataFrame) -> list[str]:
         folder = f"write=w{uuid4().hex}"
@@ -119,10 +138,14 @@ class StoredTable:
     ) -> StoredTable:
         version = _Version(base.number + 1, rows.schema.jsonValue(), folders, notes)
         versions = self.location / "versions"
-        versions.publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        versions.publish_text(_file_name(version.number), json.dumps(asdict(version)))
         return self
 
 
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _partition_value(folder: str) -> str:
     return folder.rsplit("=", 1)[-1]
 

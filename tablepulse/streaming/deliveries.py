@@ -9,6 +9,7 @@ from tablepulse.functions.general import total
 from tablepulse.functions.times import day_of
 from tablepulse.ingest import listener
 from tablepulse.sources.files import Location
+from tablepulse.sources.layers import LayeredTable
 from tablepulse.sources.store import StoredTable
 from tablepulse.streaming.ledger import Ledger
 from tablepulse.streaming.sink import Feed, append_once
@@ -23,7 +24,7 @@ def listener_feed(deliveries: DataFrame, folder: Location) -> Feed:
     query under every day and state it was delivered with. The feed's own table, ``counts``, is
     written last, so a batch is repeated until all of them hold it.
     """
-    counts, ledger = StoredTable(folder / "counts"), Ledger(StoredTable(folder / "ledger"))
+    counts, ledger = StoredTable(folder / "counts"), Ledger.at(folder / "ledger")
 
     def store(batch: DataFrame, number: int) -> None:
         valid, invalid = batch.where(listener.is_valid()), batch.where(~listener.is_valid())
@@ -33,7 +34,7 @@ def listener_feed(deliveries: DataFrame, folder: Location) -> Feed:
         new = listener.split(valid.join(earlier, "query_id", "left_anti").unionByName(invalid))
 
         for name, rows in new.tables().items():
-            append_once(StoredTable(folder / name), rows, number)
+            append_once(LayeredTable(folder / name, key=rows.columns[:1]), rows, number)
         ledger.record(first_sightings, number)
         totals = _add_counts(counts.read_if_present(), batch, first_sightings)
         counts.overwrite(totals, batch=number)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tablepulse.models.log import within_ids_of
 from tablepulse.operators.joins import lookup
-from tablepulse.sources.store import StoredTable
+from tablepulse.sources.files import Location
+from tablepulse.sources.layers import LayeredTable
 from tablepulse.streaming.sink import append_once
 
 
@@ -21,7 +22,12 @@ class Ledger:
     costs a small part of what a state store does per row, and a hot query can be split.
     """
 
-    table: StoredTable
+    table: LayeredTable
+
+    @classmethod
+    def at(cls, folder: Location) -> Ledger:
+        """The ledger in a folder. It merges its batches by itself, sorted by query."""
+        return cls(LayeredTable(folder, key=["query_id"]))
 
     def earlier_rows(self, rows: DataFrame, number: int) -> DataFrame:
         """What batches before ``number`` recorded about the queries that occur in ``rows``.

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablepulse.sources.scratch import materialized
@@ -32,13 +31,14 @@ class Feed:
     After a stop, Spark repeats the batch it had begun. ``store`` therefore writes the batch's
     number as the note ``batch``, in one step with the rows, and a batch that the table already
     holds is not stored again. The stream's checkpoint lies in the table's folder, because neither
-    is valid without the other.
+    is valid without the other. ``present`` adds whatever depends on the time of reading.
     """
 
     rows: DataFrame
     table: StoredTable
     store: Callable[[DataFrame, int], object]
     output_mode: str = "append"
+    present: Callable[[DataFrame], DataFrame] = lambda stored: stored
 
     @classmethod
     def merging(
@@ -68,7 +68,11 @@ class Feed:
         self.start().awaitTermination()
         if not self.table.exists():
             self.store(self.rows.sparkSession.createDataFrame([], self.rows.schema), -1)
-        return self.table.read()
+        return self.read()
+
+    def read(self) -> DataFrame:
+        """The result as it stands."""
+        return self.present(self.table.read())
 
     def _take_batch(self, batch: DataFrame, number: int) -> None:
         # Written out, the batch updates the stream's state once however often a merge reads it,

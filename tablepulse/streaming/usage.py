@@ -16,7 +16,7 @@ from tablepulse.models import user_access
 from tablepulse.models.log import QueryLog, within_ids_of
 from tablepulse.settings import NoiseRules
 from tablepulse.sources.files import Location
-from tablepulse.sources.store import StoredTable
+from tablepulse.sources.layers import SummedTable
 from tablepulse.streaming.ledger import Ledger
 from tablepulse.streaming.sink import Feed, once_per_query
 
@@ -33,12 +33,13 @@ def user_access_feed(
     """
     needed = ["query_id", "create_time", "query_state", "usr", "source"]
     finished = once_per_query(queries.where(has_state("FINISHED")).select(*needed))
+    table = user_access.stored_at(folder)
 
-    def merge(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    def store(batch: DataFrame, number: int) -> None:
         log = QueryLog(batch, read_query_tables().where(within_ids_of(batch)), noise)
-        return user_access.add(stored, user_access.measure(log.activity()))
+        table.append(user_access.measure(log.activity()), batch=number)
 
-    return Feed.merging(finished, StoredTable(folder), merge)
+    return Feed(finished, table, store)
 
 
 def table_usage_feed(
@@ -50,26 +51,30 @@ def table_usage_feed(
 ) -> Feed:
     """Each table's queries, last read, last write and freshness, from two streams.
 
-    Whichever side of a query comes first waits in a ledger for the other. Freshness is judged as
-    of ``today``, or else as of the day of each batch.
+    Whichever side of a query comes first waits in a ledger for the other. Freshness is judged when
+    the result is read, as of ``today`` or else of that day, so tables age without any new row.
     """
     finished = queries.where(has_state("FINISHED")).select("query_id", "create_time")
     accesses = query_tables.where(is_tracked(noise)).select("query_id", *TABLE, "is_output")
-    table, ledger = StoredTable(folder), Ledger(StoredTable(folder / "ledger"))
     times = ["last_accessed_ts", "last_read_ts", "last_write_ts"]
+    combine = {"total_query_count": "sum"} | dict.fromkeys(times, "max")
+    table = SummedTable(folder, key=TABLE, combine=combine, clock="last_accessed_ts")
+    ledger = Ledger.at(folder / "ledger")
 
     def store(batch: DataFrame, number: int) -> None:
-        rows = _completed_uses(ledger.earlier_rows(batch, number), batch)
-        if table.exists():
-            rows = rows.unionByName(table.read().drop("usage_status"))
-        tables = rows.groupBy(*TABLE).agg(
+        uses = _completed_uses(ledger.earlier_rows(batch, number), batch)
+        added = uses.groupBy(*TABLE).agg(
             *sums("total_query_count"), *(F.max(name).alias(name) for name in times)
         )
-        days = idle_days(day_of("last_accessed_ts"), today or datetime.now(UTC).date())
         ledger.record(batch, number)
-        table.overwrite(tables.withColumn("usage_status", usage_status(days)), batch=number)
+        table.append(added, batch=number)
+
+    def with_status(stored: DataFrame) -> DataFrame:
+        days = idle_days(day_of("last_accessed_ts"), today or datetime.now(UTC).date())
+        return stored.withColumn("usage_status", usage_status(days))
 
-    return Feed(finished.unionByName(accesses, allowMissingColumns=True), table, store)
+    rows = finished.unionByName(accesses, allowMissingColumns=True)
+    return Feed(rows, table, store, present=with_status)
 
 
 def _completed_uses(earlier: DataFrame, batch: DataFrame) -> DataFrame:

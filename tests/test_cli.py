@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tablepulse import LoginRules, Settings, cli
-from tests.support import access, employee, pick, query, write_inputs
+from tests.support import access, employee, listed, pick, query, write_inputs
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -50,6 +50,22 @@ def test_a_missing_input_ends_with_a_plain_message(spark, tmp_path):
         cli.main(["run", "--sources", str(tmp_path), "--model-dir", str(tmp_path / "models")])
 
 
+def test_a_run_without_the_days_listing_is_refused_unless_allowed(spark, tmp_path, capsys):
+    logs = {"completed_queries": [query(1)], "query_tables": [access(1, "a")]}
+    data, models = write_inputs(tmp_path, existing_tables=[listed("a")], **logs), tmp_path / "out"
+    run = ["run", "--sources", data, "--model-dir", str(models), "--select", "table_usage"]
+    with pytest.raises(SystemExit, match="no listing of warehouse for 2025-07-01"):
+        cli.main([*run, "--run-time", "2025-07-01"])
+    assert not models.exists()
+
+    for day in ("2025-07-01", "2025-07-02"):
+        cli.main([*run, "--run-time", day, "--allow-missing-listing"])
+    capsys.readouterr()
+    cli.main(["superseded", str(models / "table_usage")])
+    (superseded,) = capsys.readouterr().out.split()
+    assert Path(superseded).is_dir()
+
+
 def test_settings_come_from_nested_tables():
     values = {"lookback_days": 30, "logins": {"domain_pairs": [["a.example", "b.example"]]}}
     logins = LoginRules(domain_pairs=(("a.example", "b.example"),))

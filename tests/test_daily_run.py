@@ -56,13 +56,11 @@ def test_a_restart_after_a_crash_ends_like_an_unbroken_run(
 
 def test_applying_the_same_update_again_changes_nothing(spark, messy_dir, unbroken):
     workspace = Workspace(spark, messy_dir)
-    usage, access = (model_table(unbroken, model).read() for model in MODELS[:2])
-    activity = workspace.log.where(table_usage.window(usage, TODAY)).activity()
-    again = table_usage.build(activity, workspace.sources, TODAY, usage)
-    assert_same_rows(again.collect(), usage.collect())
-    activity = workspace.log.where(user_access.window(access, TODAY)).activity()
-    again = user_access.update(access, activity, workspace.people)
-    assert_same_rows(again.collect(), access.collect())
+    usage, access = (model_table(unbroken, model) for model in MODELS[:2])
+    activity = workspace.log.where(table_usage.window(usage, TODAY).holds()).activity()
+    again = table_usage.build(activity, workspace.sources, TODAY, usage.read())
+    assert_same_rows(again.collect(), usage.read().collect())
+    assert workspace.log.where(user_access.window(access, TODAY).holds()).activity().isEmpty()
 
 
 def test_a_run_cannot_go_back_in_time(spark, messy_dir, unbroken):

@@ -3,9 +3,14 @@
 from datetime import date
 
 from tablepulse import Settings
+from tablepulse.definitions import definition
 from tablepulse.models import jobs
+from tablepulse.models.facts import StoredFacts
+from tablepulse.models.log import recent_window
+from tablepulse.plans.workspace import Workspace
+from tablepulse.reports import jobs as reports
 from tablepulse.sources.store import StoredTable
-from tests.support import access, pick, query, write_inputs
+from tests.support import access, assert_matches_sql, assert_same_rows, pick, query, write_inputs
 
 
 def test_writing_again_adds_no_rows_and_a_date_range_is_read_alone(spark, tmp_path, folder):
@@ -20,3 +25,19 @@ def test_writing_again_adds_no_rows_and_a_date_range_is_read_alone(spark, tmp_pa
 
     (file,) = StoredTable(folder / "table_access_facts").read(since=date(2025, 6, 3)).inputFiles()
     assert "query_date=2025-06-03" in file
+
+
+def test_with_random_ids_a_week_of_activity_reads_only_its_dates(spark, messy_dir, folder):
+    log, facts = Workspace(spark, messy_dir).log, StoredFacts.at(folder)
+    for run in [*Settings().schedule(every_days=2), Settings()]:
+        facts.extend(log, run.run_time)
+    week = {"week": recent_window(Settings(), days=7)}
+    stored, joined = (source.activity_per_window(week)["week"] for source in (facts, log))
+    assert_same_rows(stored.collect(), joined.collect())
+    assert min(name.split("/")[-2] for name in stored.inputFiles()) == "query_date=2025-06-24"
+
+
+def test_models_built_from_the_facts_equal_those_from_the_logs(spark, messy_dir, folder):
+    settings = Settings(facts_dir=folder.path)
+    for job in (jobs.user_access_incremental, reports.top_tables):
+        assert_matches_sql(job(spark, messy_dir, settings), messy_dir, definition(job.__name__))

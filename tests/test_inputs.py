@@ -4,8 +4,10 @@ from datetime import datetime
 
 import pytest
 
+from tablepulse import Settings
+from tablepulse.cli import JOBS
 from tablepulse.sources.inputs import SourceError, Sources
-from tests.support import configured, pick, query, write_inputs
+from tests.support import access, configured, listed, pick, query, write_inputs
 
 NEEDS = {"completed_queries": ["query_id", "create_time"]}
 ZONED = "SELECT 1 AS query_id, TIMESTAMP '2025-03-09 07:30:00+05:00' AS create_time"
@@ -43,3 +45,31 @@ def test_an_absent_optional_table_is_empty(spark, tmp_path, caplog):
 def test_a_misspelled_table_is_refused(spark, tmp_path):
     with pytest.raises(SourceError, match="employees"):
         Sources(spark, str(tmp_path)).using(employees=spark.range(1))
+
+
+def without_column(spark, tmp_path, column):
+    tables = {"query_tables": [access(1, "a")], "existing_tables": [listed("a")]}
+    whole = Sources(spark, write_inputs(tmp_path / "whole", completed_queries=[query(1)]))
+    data = write_inputs(tmp_path / "lacking", **tables)
+    whole["completed_queries"].drop(column).write.parquet(f"{data}/completed_queries.parquet")
+    return data
+
+
+@pytest.mark.parametrize(
+    "name, column",
+    [
+        ("top_tables", "query_state"),
+        ("table_access_facts", "query_state"),
+        ("stream_user_access", "query_state"),
+        ("table_cpu_allocation", "cpu_time_ms"),
+        ("expensive_query_patterns", "query_text"),
+    ],
+)
+def test_a_missing_column_fails_a_job_before_it_writes(spark, tmp_path, folder, name, column):
+    with pytest.raises(SourceError, match=f"{column} should be .* missing"):
+        JOBS[name](spark, without_column(spark, tmp_path, column), Settings(output_dir=folder.path))
+    assert not folder.exists()
+
+
+def test_a_column_that_a_report_does_not_need_may_be_missing(spark, tmp_path):
+    assert JOBS["top_tables"](spark, without_column(spark, tmp_path, "query_text")).count() == 1

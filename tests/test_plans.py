@@ -59,7 +59,7 @@ def test_filters_and_column_choices_reach_the_scans(spark, small_dir, plan_of):
 
 def test_an_update_pushes_its_id_range_into_the_access_scan(spark, small_dir, plan_of):
     workspace = Workspace(spark, small_dir)
-    recent = workspace.log.during(recent_window(workspace.settings, days=7))
+    recent = workspace.log.during(recent_window(workspace.settings, days=7).holds())
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(query_id", plan_of(recent.activity()))
 
 

@@ -1,6 +1,6 @@
 """Stored tables and scratch tables."""
 
-from datetime import date
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tablepulse.sources import scratch
 from tablepulse.sources.files import Location
+from tablepulse.sources.layers import LayeredTable, SummedTable
 from tablepulse.sources.store import StoredTable
-from tests.support import pick
+from tests.support import assert_same_rows, pick
 
 
 def days(spark, label, *numbers):
@@ -97,3 +98,36 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_released_table_is_gone_and_no_other_can_be_released(spark):
+    rows = scratch.materialize(spark.range(5))
+    file = Location(spark, rows.inputFiles()[0])
+    with pytest.raises(KeyError):
+        scratch.release(spark.read.parquet(file.path))
+    scratch.release(rows)
+    assert not file.exists()
+
+
+def test_many_appends_leave_few_folders(spark, folder):
+    table = LayeredTable(folder, key=["id"])
+    for batch in range(20):
+        table.append(spark.range(batch * 1000, batch * 1000 + 1000, numPartitions=1), batch=batch)
+        assert len(table.folders()) <= 5
+    assert pick(table.read(), "id") == [(n,) for n in range(20_000)]
+    assert table.notes() == {"batch": 19}
+
+
+def test_appended_rows_add_up_by_key_and_the_latest_label_holds(spark, folder):
+    table = SummedTable(folder, key=["name"], combine={"n": "sum", "at": "max"}, clock="at")
+    schema, expected = "name string, n bigint, at timestamp_ntz, label string", {}
+    for day in (1, 2, 9, 4, 5, 6):
+        names = [None, f"only {day}", *(map(str, range(3000)) if day == 1 else ["7"])]
+        at, label = datetime(2025, 6, day), None if day == 6 else f"day {day}"
+        table.append(spark.createDataFrame([(x, 1, at, label) for x in names], schema).coalesce(1))
+        for name in names:
+            count, latest, _ = expected.get(name, (0, at, None))
+            expected[name] = (count + 1, max(latest, at), label)
+        assert_same_rows(table.read().collect(), [(x, *rest) for x, rest in expected.items()])
+    assert table.high_mark() == datetime(2025, 6, 9)
+    assert 1 < len(table.folders()) < 5

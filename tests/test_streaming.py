@@ -15,7 +15,7 @@ from tablepulse.sources.store import StoredTable
 from tablepulse.streaming import jobs
 from tablepulse.streaming.sessions import session_feed
 from tests.messy_inputs import messy_tables
-from tests.support import assert_matches_sql, pick, query, write_inputs
+from tests.support import access, assert_matches_sql, pick, query, write_inputs
 
 STREAMED = {
     jobs.stream_user_access: ["completed_queries"],
@@ -122,3 +122,10 @@ def test_a_feed_without_files_yet_gives_an_empty_table(spark, tmp_path, folder):
     assert jobs.stream_user_sessions(spark, str(tmp_path), settings).isEmpty()
     write_inputs(tmp_path, completed_queries=[query(1)])
     assert jobs.stream_user_sessions(spark, str(tmp_path), settings).count() == 1
+
+
+def test_tables_age_while_nothing_arrives(spark, tmp_path, folder):
+    data = write_inputs(tmp_path, completed_queries=[query(1)], query_tables=[access(1, "a")])
+    for run_time, status in ((datetime(2025, 7, 1), "active"), (datetime(2026, 3, 1), "stale")):
+        usage = jobs.stream_table_usage(spark, data, Settings(run_time, output_dir=folder.path))
+        assert pick(usage, "total_query_count", "usage_status") == [(1, status)]

@@ -11,7 +11,6 @@ from tablepulse.models.columns import USER_ACCESS
 from tablepulse.plans.daily import model_table, run_models
 from tablepulse.plans.workspace import Workspace
 from tablepulse.sources.inputs import Sources
-from tablepulse.sources.store import StoredTable
 from tests.support import access, employee, pick, query, write_inputs
 
 TODAY = Settings()
@@ -54,7 +53,7 @@ def test_allowed_lateness_picks_them_up_once(spark, late_log):
 
 
 def test_changing_the_lateness_between_runs_counts_nothing_twice(spark, late_log, folder):
-    log, table = Workspace(spark, late_log).log, StoredTable(folder)
+    log, table = Workspace(spark, late_log).log, user_access.stored_at(folder)
     for days_back, lateness in ((14, 3), (7, 3), (6, 0), (6, 0), (5, 30), (0, 3)):
         run = TODAY.earlier(days_back)
         model = running_totals.merge_late_access(log, table, run, timedelta(days=lateness))
@@ -96,3 +95,22 @@ def test_an_update_adds_new_columns_and_drops_vanished_ones(spark, two_weeks, fo
     run_models(Sources(spark, two_weeks), folder, TODAY, ["user_access"])
     assert model.read().schema == USER_ACCESS
     assert pick(model.read(), "table_name", "job_title") == [("busy", "Analyst"), ("quiet", None)]
+
+
+def test_an_update_writes_only_its_own_rows_and_shuffles_no_others(spark, tmp_path, folder, capsys):
+    accesses = [access(1, f"t{n}") for n in range(5000)] + [access(2, "t7")]
+    queries = [query(1, "2025-06-01"), query(2, "2025-06-30")]
+    data = write_inputs(tmp_path, completed_queries=queries, query_tables=accesses)
+    model = model_table(folder, "user_access")
+    run_models(Sources(spark, data), folder, TODAY.earlier(7), ["user_access"])
+    before = set(model.read().inputFiles())
+    run_models(Sources(spark, data), folder, TODAY, ["user_access"])
+
+    after = set(model.read().inputFiles())
+    assert before < after
+    assert pick(spark.read.parquet(*after - before), "table_name", "query_count") == [("t7", 1)]
+    assert pick(model.read().where("query_count > 1"), "table_name") == [("t7",)]
+    assert model.read().count() == 5000
+    model.read().explain()
+    untouched = capsys.readouterr().out.split("Aggregate")[0]
+    assert "LeftAnti" in untouched and "hashpartitioning" not in untouched
