@@ -34,6 +34,11 @@ def total(column: Column | str) -> Column:
     return F.coalesce(F.sum(column), F.lit(0))
 
 
+def in_order(value: str, rank: str) -> Column:
+    """A short group's values as an array. Collected inside a struct, nulls keep their place."""
+    return F.sort_array(F.collect_list(F.struct(rank, value)))[value]
+
+
 def fingerprint(element: str) -> dict[str, Column]:
     """Aggregates that identify a set of distinct elements by 128 bits, without gathering it."""
     return {f"hash_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), element)) for seed in (1, 2)}

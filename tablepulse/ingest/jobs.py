@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablepulse.functions.tables import TABLE
-from tablepulse.ingest import access_history, job_history, lineage_log, listener
+from tablepulse.ingest import access_history, job_history, lineage_log, listener, scan_log
 from tablepulse.plans.workspace import Workspace
 from tablepulse.settings import DEFAULTS, Settings
 
@@ -46,3 +46,16 @@ def normalize_lineage_log(
     workspace = Workspace(spark, data_dir, settings)
     log = lineage_log.normalize(workspace.sources["lineage_log"])
     return log.store(workspace.output / "lineage_log").access_rows("create_time", "usr")
+
+
+def normalize_scan_log(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Load a statement log and its scan log of table ids, setting unresolved steps aside."""
+    workspace = Workspace(spark, data_dir, settings)
+    logs = (workspace.sources[name] for name in ("statement_log", "scan_log", "table_dictionary"))
+    stored = scan_log.normalize(*logs).store(workspace.output / "scan_log")
+    of_query = ["create_time", "usr", "source", "query_state"]
+    return stored.access_rows(*of_query).select(
+        "query_id", *TABLE, "is_output", *of_query, "physical_bytes", "physical_rows"
+    )

@@ -21,8 +21,8 @@ class LineageGraph:
 
     Attributes:
         tables: ``table``, its ``node`` number in the order of the names, its ``query_count``, its
-            ``last_write_ts``, and ``last_consumed_ts``: when a query that writes nothing, and is
-            not the system's, last read it.
+            ``last_used_ts``, ``last_write_ts``, and ``last_consumed_ts``: when a query that writes
+            nothing, and is not the system's, last read it.
         edges: ``src`` and ``dst`` numbers, with the ``query_count`` that shows the edge.
     """
 
@@ -35,6 +35,7 @@ class LineageGraph:
         use = _table_use(log, rules)
         tables = use.groupBy("table").agg(
             F.sum("queries").alias("query_count"),
+            F.max("at").alias("last_used_ts"),
             F.max(F.when(F.col("wrote"), F.col("at"))).alias("last_write_ts"),
             F.max("consumed_at").alias("last_consumed_ts"),
         )

@@ -11,6 +11,7 @@ from tablepulse.functions.general import any_null
 from tablepulse.functions.tables import TABLE, lowered_names
 from tablepulse.functions.times import to_micros
 from tablepulse.operators.joins import lookup
+from tablepulse.operators.ranking import first_per_group
 from tablepulse.sources.schemas import LISTED_NAMES
 
 MODEL_NAMES = ["database_name", "schema_name", "alias"]
@@ -93,5 +94,15 @@ def latest_models(uploads: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def current_columns(captures: DataFrame, tables: DataFrame) -> DataFrame:
+    """The columns of these tables in their latest capture, by the last entry of each position."""
+    details = ["ordinal_position", "column_name", "data_type", "description", "sample_values"]
+    entries = captures.select(*lowered_names(LISTED_NAMES), "captured_on", "entry_id", *details)
+    entries = entries.join(tables, TABLE, "left_semi")
+    latest = entries.groupBy(*TABLE).agg(F.max("captured_on").alias("captured_on"))
+    current = entries.join(latest, [*TABLE, "captured_on"])
+    return first_per_group(current, [*TABLE, "ordinal_position"], [F.desc("entry_id")])
+
+
 def _is_user_table() -> Column:
     return ~F.col("table_schema").isin(SYSTEM_SCHEMAS)

@@ -8,13 +8,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablepulse.functions.general import sums
+from tablepulse.functions.general import in_order, sums
 from tablepulse.functions.labels import is_human, is_team_member, login, ran_by_person
 from tablepulse.functions.measures import idle_days, is_idle, is_live, priority, tier_number
-from tablepulse.functions.tables import TABLE, role_names
-from tablepulse.models import inventory
+from tablepulse.functions.tables import TABLE
 from tablepulse.models.log import QueryLog
-from tablepulse.operators.joins import lookup, lookup_ignoring_case
+from tablepulse.operators.joins import lookup
 from tablepulse.operators.ranking import first_per_group, top_overall, top_per_group, with_rank
 from tablepulse.settings import LoginRules
 from tablepulse.sources.scratch import materialize
@@ -78,19 +77,34 @@ def most_queried(usage: DataFrame, limit: int = 50) -> DataFrame:
     )
 
 
-def top_users(access: DataFrame, limit: int = 3, merge_clients: bool = False) -> DataFrame:
-    """The busiest human rows of each table, with their ``user_rank``.
+def top_users(access: DataFrame, limit: int = 3) -> DataFrame:
+    """The busiest human rows of each table with their ``user_rank``: one per login and client."""
+    shown = ["user_email", "employee_name", "cost_center", "source", "query_count"]
+    order = [F.desc("query_count"), F.asc_nulls_last("user_email"), "source"]
+    rows = access.where(is_human()).select(*TABLE, *shown)
+    return top_per_group(rows, TABLE, order, limit, "user_rank")
+
+
+def top_people(access: DataFrame, identities: DataFrame, limit: int = 3) -> DataFrame:
+    """The busiest people of each table, each once and under the login they use most there.
 
-    A person holds one place per client they use, unless ``merge_clients`` is set.
+    The logins of one HR record are one person, and so is a login that HR does not know. Queries
+    without a login are nobody's.
     """
-    person = ["user_email", "employee_name", "cost_center"]
-    rows = access.where(is_human()).select(*TABLE, *person, "source", "query_count")
-    order = [F.desc("query_count"), F.asc_nulls_last("user_email")]
-    if merge_clients:
-        rows = rows.groupBy(*TABLE, *person).agg(*sums("query_count"))
-    else:
-        order.append(F.asc("source"))
-    return top_per_group(rows, TABLE, order, limit, "user_rank")
+    logins = (
+        access.where(is_human())
+        .groupBy(*TABLE, "user_email")
+        .agg(*sums("query_count"))
+        .join(identities, "user_email")
+    )
+    unmatched = F.when(F.col("record_id").isNull(), F.col("user_email"))
+    main_login = F.min_by("user_email", F.struct(-F.col("query_count"), "user_email"))
+    people = (
+        logins.groupBy(*TABLE, "record_id", unmatched, "employee_name", "cost_center")
+        .agg(main_login.alias("user_email"), *sums("query_count"))
+        .select(*TABLE, "user_email", "employee_name", "cost_center", "query_count")
+    )
+    return top_per_group(people, TABLE, [F.desc("query_count"), "user_email"], limit, "user_rank")
 
 
 def source_breakdown(access: DataFrame) -> DataFrame:
@@ -103,17 +117,15 @@ def source_breakdown(access: DataFrame) -> DataFrame:
     return lookup(ranked, totals, TABLE).select(*clients.columns, share, "source_rank")
 
 
-def recommendation(
-    usage: DataFrame, access: DataFrame, users: int = 3, merge_clients: bool = False
-) -> DataFrame:
+def recommendation(usage: DataFrame, access: DataFrame, users: int = 3) -> DataFrame:
     """Each live table with its priority, top users, their teams, main client and owner."""
     needed = ["user_email", "source", "query_count", "user_type", "employee_name", "cost_center"]
     access = materialize(access.select(*TABLE, *needed))
-    teams = F.array_sort(F.array_distinct(_in_order("cost_center", "user_rank")))
+    teams = F.array_sort(F.array_distinct(in_order("cost_center", "user_rank")))
     audience = (
-        top_users(access, users, merge_clients)
+        top_users(access, users)
         .groupBy(*TABLE)
-        .agg(_in_order("employee_name", "user_rank").alias("top_users"), teams.alias("teams"))
+        .agg(in_order("employee_name", "user_rank").alias("top_users"), teams.alias("teams"))
     )
     main_clients = first_per_group(
         _queries_per_source(access), TABLE, [F.desc("queries_from_source"), "source"]
@@ -150,44 +162,6 @@ def configuration(usage: DataFrame, limits: Sequence[int]) -> DataFrame:
     )
 
 
-def manifest(
-    usage: DataFrame,
-    uploads: DataFrame,
-    columns: DataFrame,
-    partners: DataFrame,
-    limits: Sequence[int],
-    max_columns: int = 10,
-) -> DataFrame:
-    """What an assistant is told about each live table.
-
-    Every table comes with the description and owner of its model. Above the last tier it also
-    comes with its most read ``columns`` and its join ``partners``, both best first.
-    """
-    described = inventory.latest_models(uploads, "description").select(*TABLE, "description")
-    top_columns = (
-        columns.where(F.col("column_rank") <= max_columns)
-        .groupBy(*TABLE)
-        .agg(_in_order("column_name", "column_rank").alias("top_columns"))
-    )
-    top_partners = (
-        partners.withColumn("partner", F.concat_ws(".", *role_names("partner")))
-        .groupBy(*TABLE)
-        .agg(_in_order("partner", "partner_rank").alias("join_partners"))
-    )
-    tables = tiered_tables(usage, limits, "dbt_owner").join(top_partners, TABLE, "left")
-    for details in (described, top_columns):
-        tables = lookup_ignoring_case(tables, details, TABLE)
-    detailed = F.col("tier") <= len(limits)
-    return tables.select(
-        *TABLE,
-        "tier",
-        "priority_score",
-        "description",
-        "dbt_owner",
-        *(F.when(detailed, F.col(name)).alias(name) for name in ("top_columns", "join_partners")),
-    )
-
-
 def publish_tier_lists(tiers: DataFrame, lists: StoredTable) -> None:
     """Replace the published lists with the included tables of a :func:`configuration`."""
     lists.overwrite(tiers.where(F.col("exclusion_reason").isNull()).drop("exclusion_reason"))
@@ -279,11 +253,6 @@ def coverage(
     return per_team.withColumn("covered_share", share)
 
 
-def _in_order(value: str, rank: str) -> Column:
-    """The values of a top list as an array. Collected inside a struct, nulls keep their place."""
-    return F.sort_array(F.collect_list(F.struct(rank, value)))[value]
-
-
 def _queries_per_source(access: DataFrame) -> DataFrame:
     return access.groupBy(*TABLE, "source").agg(
         F.sum("query_count").alias("queries_from_source"),

@@ -6,9 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablepulse.ingest import access_history, job_history, lineage_log, listener
-from tablepulse.mining import together
+from tablepulse.lineage.extract import LineageGraph
 from tablepulse.plans.workspace import Workspace
-from tablepulse.reports import capacity, cleanup, context, cost, summaries, tables, teams
+from tablepulse.reports import (
+    capacity,
+    cleanup,
+    context,
+    cost,
+    manifest,
+    storage,
+    summaries,
+    tables,
+    teams,
+)
 from tablepulse.settings import DEFAULTS, Settings
 
 
@@ -40,9 +50,9 @@ def top_by_query_count(
 def top_users_per_table(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Whom to ask about a table: its three busiest people, each once whatever their clients."""
-    access = Workspace(spark, data_dir, settings).user_access()
-    return context.top_users(access, merge_clients=True)
+    """Whom to ask about a table: its three busiest people, each once whatever their logins."""
+    workspace = Workspace(spark, data_dir, settings)
+    return context.top_people(workspace.user_access(), workspace.identities())
 
 
 def source_breakdown(
@@ -65,13 +75,17 @@ def context_manifest(
 ) -> DataFrame:
     """What to load for each live table: its description and, by tier, its columns and joins."""
     workspace = Workspace(spark, data_dir, settings)
-    return context.manifest(
-        workspace.table_usage(),
-        workspace.sources["dbt_models"],
-        tables.column_usage(access_history.column_reads(workspace.sources["access_history"])),
-        together.join_suggestions(workspace.log),
-        settings.tier_limits,
-    )
+    reads = access_history.column_reads(workspace.sources["access_history"])
+    return manifest.with_usage_hints(_documented_tables(workspace), reads, workspace.log)
+
+
+def context_keyword_index(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the index by which an assistant finds the tables that a word of a question means."""
+    workspace = Workspace(spark, data_dir, settings)
+    index = manifest.keyword_index(_documented_tables(workspace))
+    return workspace.output_table("context_keyword_index").overwrite(index).read()
 
 
 def team_context_tiers(
@@ -202,6 +216,16 @@ def unread_writes(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return cleanup.unread_writes(Workspace(spark, data_dir, settings).log_with("cpu_time_ms"))
 
 
+def reclaimable_storage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the tables that could be dropped, and sum the bytes that each owner would free."""
+    workspace = Workspace(spark, data_dir, settings)
+    lineage = LineageGraph.of(workspace.log, settings.logins)
+    candidates = storage.drop_candidates(workspace.sources, lineage, settings)
+    return storage.per_owner(workspace.output_table("drop_candidates").overwrite(candidates).read())
+
+
 def dropped_table_impact(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -292,3 +316,9 @@ def approx_latency_rollup(
     histograms = workspace.output_table("latency_histograms")
     histograms.overwrite(summaries.summarize_latencies(workspace.queries))
     return summaries.monthly_latencies(histograms.read())
+
+
+def _documented_tables(workspace: Workspace) -> DataFrame:
+    uploads, captures = workspace.sources["dbt_models"], workspace.sources["table_columns"]
+    limits = workspace.settings.tier_limits
+    return manifest.documented_tables(workspace.table_usage(), uploads, captures, limits)

@@ -1,28 +1,22 @@
 -- What an assistant is told about each live table.
--- uses: ranked_tables, column_usage, join_suggestions
-WITH descriptions AS (
-    SELECT DISTINCT ON (folded)
-           [lower(database_name), lower(schema_name), lower(alias)] AS folded, description
-    FROM dbt_models
-    ORDER BY folded, generated_at DESC NULLS LAST,
-             unique_id, materialization, owner, tags, path, package_name, description
+-- uses: documented_tables, history_objects, join_suggestions
+WITH column_reads AS (
+    SELECT [lower(catalog_name), lower(schema_name), lower(table_name)] AS folded,
+           lower(entry) AS name, count(DISTINCT query_id) AS queries
+    FROM (SELECT *, unnest(column_names) AS entry FROM history_objects WHERE NOT is_output)
+    WHERE entry IS NOT NULL GROUP BY ALL
 ), leading_columns AS (
-    SELECT [catalog_name, schema_name, table_name] AS folded,
-           list(column_name ORDER BY column_rank)[:10] AS top_columns
-    FROM column_usage GROUP BY ALL
+    SELECT folded, list(name ORDER BY queries DESC, name)[:10] AS top_columns
+    FROM column_reads GROUP BY ALL
 ), partners AS (
     SELECT catalog_name, schema_name, table_name,
            list(concat_ws('.', partner_catalog, partner_schema, partner_table)
                 ORDER BY partner_rank) AS join_partners
     FROM join_suggestions GROUP BY ALL
 )
-SELECT catalog_name, schema_name, table_name, tier, priority_score, description, dbt_owner,
-       if(tier < 3, top_columns, NULL) AS top_columns,
+SELECT t.*, if(tier < 3, top_columns, NULL) AS top_columns,
        if(tier < 3, join_partners, NULL) AS join_partners
-FROM (
-    SELECT *, [lower(catalog_name), lower(schema_name), lower(table_name)] AS folded
-    FROM ranked_tables WHERE state = 'backfill'
-)
-LEFT JOIN descriptions USING (folded)
-LEFT JOIN leading_columns USING (folded)
+FROM documented_tables t
+LEFT JOIN leading_columns
+  ON folded = [lower(t.catalog_name), lower(t.schema_name), lower(t.table_name)]
 LEFT JOIN partners USING (catalog_name, schema_name, table_name)

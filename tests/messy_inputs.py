@@ -83,6 +83,10 @@ def messy_tables(seed: int = 7) -> dict[str, Rows]:
         "access_history": _access_history(random),
         "job_history": _job_history(random),
         "lineage_log": _lineage_log(random),
+        "table_columns": _captured_columns(random),
+        "statement_log": _statements(random),
+        "scan_log": _step_slices(random),
+        "table_dictionary": _dictionary(random),
     }
 
 
@@ -331,3 +335,71 @@ def _lineage_log(random: Random) -> Rows:
         for _ in range(120)
     ]
     return _with_repeats(random, rows)
+
+
+def _captured_columns(random: Random) -> Rows:
+    return [
+        {
+            "entry_id": number,
+            "table_catalog": catalog,
+            "table_schema": random.choice([schema, schema.upper()]),
+            "table_name": name,
+            "captured_on": date(2025, 6, random.choice([1, 20])),
+            "ordinal_position": random.randint(1, 5),
+            "column_name": random.choice(["id", "ID", "Prix_été.2", "顧客 名", ""]),
+            "data_type": random.choice(["bigint", "varchar", None]),
+            "description": random.choice(["The core ID,\nof an account", "e\u0301 ½", "", None]),
+            "sample_values": random.choice([["1", None, ""], [], None]),
+        }
+        for number, (catalog, schema, name) in enumerate(random.choices(TABLES[1:], k=200))
+    ]
+
+
+def _statements(random: Random) -> Rows:
+    rows = [
+        {
+            "statement_id": number,
+            "started_at": RUN - timedelta(hours=6 * random.randrange(12)),
+            "user_name": random.choice(LOGINS),
+            "client_name": random.choice(["cli", None]),
+            "aborted": random.choice([False, False, True, None]),
+        }
+        for number in range(-2, 38)
+    ]
+    return _with_repeats(random, rows)
+
+
+def _step_slices(random: Random) -> Rows:
+    rows = [
+        {
+            "statement_id": number // 12 - 2,
+            "step_no": number % 12 // 3,
+            "slice_no": number % 3,
+            "step_kind": random.choice(["scan"] * 4 + ["insert", "delete", "spool", "SCAN", None]),
+            "table_id": random.choice([*range(8), -1, None]),
+            "row_count": random.choice([None, 0, 7]),
+            "byte_count": random.choice([None, None, -5, 1000]),
+        }
+        for number in range(540)
+    ]
+    return _with_repeats(random, rows)
+
+
+def _dictionary(random: Random) -> Rows:
+    scanned, others = TABLES[:2] * 3 + NOISE[5:], TABLES + RARE_TABLES
+
+    def names(table_id: int) -> dict:
+        table = random.choice(scanned if table_id < 8 else others)
+        return dict(zip(["database_name", "schema_name", "table_name"], table))
+
+    rows = [
+        {
+            "table_id": table_id,
+            "valid_from": RUN - timedelta(hours=6 * back),
+            **names(table_id),
+            "stored_bytes": random.choice([None, -1, 0, 10, 2**40]),
+        }
+        for table_id in range(60)
+        for back in random.sample(range(12), 5)
+    ]
+    return _with_repeats(random, rows)
