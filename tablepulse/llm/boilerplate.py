@@ -76,11 +76,13 @@ def _cleaned(
 ) -> DataFrame:
     """Each cleaned ``row`` as a struct, and how many lines were ``removed`` from it."""
     key = row_key(id_column, text_column)
-    lines = docs.select(
-        key,
-        F.col(site_column).cast("string").alias("site"),
-        F.posexplode(F.split(text_column, "\n")).alias("position", "line"),
-    ).withColumn("line", F.btrim("line", F.lit(_PADDING)))
+    site, text = (F.col(name).cast("string") for name in (site_column, text_column))
+    # The key is taken first; beside the generator it would hash the text again for every line.
+    lines = (
+        docs.select(key, site.alias("site"), text.alias("text"))
+        .select("key", "site", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+        .withColumn("line", F.btrim("line", F.lit(_PADDING)))
+    )
     lines = materialize(lines.where("line != ''").withColumn("line", F.unhex(F.md5("line"))))
     cuts = materialize(
         lines.join(widespread_lines(lines, min_sites), "line", "left_semi")
@@ -88,8 +90,8 @@ def _cleaned(
         .agg(F.sort_array(F.collect_set("position")).alias("cuts"))
     )
     marked = docs.select(key, F.struct("*").alias("row")).join(cuts, "key", "left")
-    text = F.col("row")[text_column].cast("string")
-    kept = F.when(F.col("cuts").isNull(), text).otherwise(_without_lines(text, "cuts"))
+    whole = F.col("row")[text_column].cast("string")
+    kept = F.when(F.col("cuts").isNull(), whole).otherwise(_without_lines(whole, "cuts"))
     removed = F.coalesce(F.array_size("cuts"), F.lit(0)).cast("bigint").alias("removed")
     row = F.col("row").withField(text_column, kept).alias("row")
     # Behind a generator a text is rebuilt once, also if a filter looks at it.
