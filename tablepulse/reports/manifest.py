@@ -72,7 +72,8 @@ def with_usage_hints(
         .groupBy(*TABLE)
         .agg(in_order("partner", "partner_rank").alias("join_partners"))
     )
-    return lookup_ignoring_case(tables, top_columns, TABLE).join(partners, TABLE, "left")
+    hints = lookup_ignoring_case(detailed, top_columns, TABLE).join(partners, TABLE, "left")
+    return tables.join(hints, TABLE, "left")
 
 
 def keyword_index(tables: DataFrame) -> DataFrame:
