@@ -98,13 +98,11 @@ def pick(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each input table in the folder."""
+    """An in-process DuckDB with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in SOURCE_SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

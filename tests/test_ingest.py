@@ -85,6 +85,27 @@ def test_lineage_rows_without_a_statement_are_quarantined(spark, tmp_path, folde
     assert pick(quarantine, "source_table", "reason") == [("lost", "no_statement_id")]
 
 
+def test_scans_take_the_name_of_their_time_or_are_quarantined(spark, tmp_path, folder):
+    def entry(day, name):
+        names = {"database_name": "db", "schema_name": "s", "table_name": name}
+        return {"table_id": 7, "valid_from": datetime(2025, 6, day), **names}
+
+    statements = [{"statement_id": n, "started_at": datetime(2025, 6, n)} for n in range(1, 6)]
+    scan = {"step_no": 0, "step_kind": "scan", "table_id": 7, "byte_count": 5}
+    data = write_inputs(
+        tmp_path,
+        table_dictionary=[entry(2, "old"), entry(3, "old"), entry(4, "new"), entry(5, None)],
+        statement_log=statements,
+        scan_log=[scan | {"statement_id": n // 2, "slice_no": n % 2} for n in range(12)] * 2,
+    )
+    rows = jobs.normalize_scan_log(spark, data, Settings(output_dir=folder.path))
+    found = pick(rows, "query_id", "table_name", "physical_bytes", "physical_rows")
+    assert found == [("2", "old", 10, None), ("3", "old", 10, None), ("4", "new", 10, None)]
+    quarantine = StoredTable(folder / "scan_log" / "quarantine").read().where("slice_no = 0")
+    reasons = {0: "unknown_statement", 1: "unknown_table_id", 5: "incomplete_name"}
+    assert pick(quarantine, "statement_id", "reason") == list(reasons.items())
+
+
 def test_the_models_run_on_another_engines_log(spark, small_dir, folder):
     sources = Sources(spark, small_dir)
     sources = sources.using(**job_history.normalize(sources["job_history"]).as_inputs())

@@ -49,6 +49,18 @@ def test_top_users_keep_unknown_people_and_one_place_per_client(spark, tmp_path)
     assert people == [(1, "ann.lee"), (2, "stranger"), (3, "bo.kim")]
 
 
+def test_a_person_with_two_logins_is_asked_once_and_a_null_login_never(spark, tmp_path):
+    logins = [None] * 9 + ["stranger"] * 4 + ["ann.lee@legacy.example"] * 3 + ["Ann.Lee"] * 2
+    data = write_inputs(
+        tmp_path,
+        completed_queries=[query(n, usr=usr) for n, usr in enumerate(logins)],
+        query_tables=[access(n, "a") for n in range(len(logins))],
+        employee_list=[employee(1, "Ann", "Lee")],
+    )
+    people = pick(jobs.top_users_per_table(spark, data), "user_rank", "user_email", "query_count")
+    assert people == [(1, "ann.lee@legacy.example", 5), (2, "stranger", 4)]
+
+
 def test_new_tier_lists_replace_the_earlier_ones_whole(spark, small_dir, folder):
     lists = StoredTable(folder / "context_tiers")
     for limits, tiers in (((5, 10), 3), ((5, 1000), 2)):
