@@ -9,7 +9,7 @@ from tablepulse.cli import JOBS
 from tablepulse.sources.inputs import SourceError, Sources
 from tests.support import access, configured, listed, pick, query, write_inputs
 
-NEEDS = {"completed_queries": ["query_id", "create_time"]}
+NEEDED = ["query_id", "create_time"]
 ZONED = "SELECT 1 AS query_id, TIMESTAMP '2025-03-09 07:30:00+05:00' AS create_time"
 IN_UTC = [(1, datetime(2025, 3, 9, 2, 30))]
 
@@ -19,14 +19,12 @@ def test_files_with_zoned_times_and_narrow_numbers_are_read(spark, tmp_path, enc
     with configured(spark, {"spark.sql.parquet.outputTimestampType": encoding}):
         spark.sql(ZONED).write.parquet(str(tmp_path / "completed_queries.parquet"))
     sources = Sources(spark, str(tmp_path))
-    sources.require(NEEDS)
-    assert pick(sources["completed_queries"], "query_id", "create_time") == IN_UTC
+    assert pick(sources.table("completed_queries", NEEDED), *NEEDED) == IN_UTC
 
 
 def test_a_given_table_with_zoned_times_is_moved_to_utc(spark, tmp_path):
     sources = Sources(spark, str(tmp_path)).using(completed_queries=spark.sql(ZONED))
-    sources.require(NEEDS)
-    assert pick(sources["completed_queries"], "query_id", "create_time") == IN_UTC
+    assert pick(sources.table("completed_queries", NEEDED), *NEEDED) == IN_UTC
 
 
 def test_a_run_does_not_see_files_that_arrive_during_it(spark, tmp_path):
