@@ -14,7 +14,7 @@ from tablepulse.definitions import definition
 from tablepulse.llm import jobs
 from tablepulse.llm.byte_bpe import ByteBpe
 from tests.llm.corpus import vocabulary
-from tests.support import assert_same_rows, connect, pick
+from tests.support import assert_matches_sql, assert_same_rows, pick
 
 STATED_IN_SQL = [
     jobs.lines_without_boilerplate,
@@ -42,13 +42,7 @@ def sha256(text):
 
 @pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, medium_dir, job):
-    result = job(spark, medium_dir)
-    with connect(medium_dir) as connection:
-        for name in ("documents", "embeddings", "pages"):
-            connection.read_parquet(f"{medium_dir}/{name}.parquet").create_view(name)
-        expected = connection.sql(definition(job.__name__))
-        assert result.columns == expected.columns
-        assert_same_rows(result.collect(), expected.fetchall())
+    assert_matches_sql(job(spark, medium_dir), medium_dir, definition(job.__name__))
 
 
 def test_nine_in_ten_true_neighbors_are_found(spark, large_dir):
