@@ -22,14 +22,15 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Pads the rows of a matrix, and is the rank of a pair that forms no token.
 _NONE = np.iinfo(np.int32).max
+_LONG_ROW = 512
 _STRINGS = pa.list_(pa.string())
 
 
 def encode(docs: DataFrame, codec: ByteBpe, text_column: str = "text") -> DataFrame:
     """All rows with ``ids``, the tokens of their whole text; none for a null or empty one.
 
-    Rows are independent, so repeated rows repeat and nothing is shuffled. Time is linear in a
-    text's length, but quadratic in that of a single piece, such as a run of letters.
+    Rows are independent, so repeated rows repeat and nothing is shuffled. Texts and their pieces
+    may have any length.
     """
     return with_computed(
         docs, lambda texts: [codec.encode(texts)], "ids array<int>", text_or_empty(text_column)
@@ -72,7 +73,8 @@ class ByteBpe:
         whole = to_numpy(pc.index_in(distinct, self._tokens).fill_null(_NONE))
         places, ids = [np.flatnonzero(whole != _NONE)], [_unpadded(whole[whole != _NONE, None])]
         for members, matrix in self._buckets(distinct, whole == _NONE):
-            for rows, merged in self._merge(matrix):
+            merge = self._merge if matrix.shape[1] <= _LONG_ROW else self._merge_long
+            for rows, merged in merge(matrix):
                 places.append(members[rows])
                 ids.append(_unpadded(merged))
         return pieces.expand(pa.concat_arrays(ids).take(np.argsort(np.concatenate(places))))
@@ -117,6 +119,29 @@ class ByteBpe:
             kept[each, at + 1] = False
             ids, ranks = ids[kept].reshape(len(rows), -1), ranks[kept].reshape(len(rows), -1)
 
+    def _merge_long(self, matrix: np.ndarray) -> Iterator[tuple]:
+        """:meth:`_merge` for rows so long that a pass per merge would take quadratic time.
+
+        A pass makes the merges that would follow each other anyway: those of the least rank, from
+        the left, up to the first that forms a pair of a still lower rank.
+        """
+        for row, ids in enumerate(matrix):
+            ranks = self._pairs.rank(ids, np.roll(ids, -1))
+            while (token := ranks.min()) != _NONE:
+                at = np.flatnonzero(ranks == token)
+                run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
+                at = at[(at - run_start) % 2 == 0]
+                tokens = np.full(len(at), token)
+                left = np.where(np.diff(at, prepend=-2) == 2, token, ids[at - 1])
+                before = self._pairs.rank(left, tokens)
+                after = self._pairs.rank(tokens, ids[at + 2])
+                turns = slice(np.append(np.minimum(before, after) < token, True).argmax() + 1)
+                at = at[turns]
+                ids[at], ranks[at] = token, after[turns]
+                ids, ranks = np.delete(ids, at + 1), np.delete(ranks, at + 1)
+                ranks[at - np.arange(len(at)) - 1] = before[turns]
+            yield [row], ids[None]
+
 
 class _PairTable:
     """An open-addressing hash table from two ids to the token that their bytes form together."""

@@ -2,6 +2,8 @@
 
 import base64
 import unicodedata
+from itertools import product
+from random import Random
 
 import pyarrow as pa
 import pytest
@@ -61,6 +63,22 @@ def test_of_equal_ranks_the_leftmost_merges_and_a_whole_token_is_taken_as_it_is(
     assert encoded == [[256, 97], [257], list(b"xyzx")]
 
 
+def test_long_pieces_merge_like_the_library_even_with_ranks_in_any_order():
+    random = Random(16)
+    for _ in range(40):
+        tokens = [bytes(token) for size in range(2, 6) for token in product(b"ab", repeat=size)]
+        ranks = BYTES | {token: rank for rank, token in enumerate(random.sample(tokens, 40), 256)}
+        other = tiktoken.Encoding("", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+        texts = ["a" * 700, *("".join(random.choices("aab", k=size)) for size in (40, 600, 900))]
+        encoded = ByteBpe(ranks).encode(pa.array(texts)).to_pylist()
+        assert encoded == list(map(other.encode_ordinary, texts))
+
+
+def test_a_single_piece_of_megabytes_makes_the_round_trip(codec):
+    texts = pa.array(["a" * 2_000_001, "thing" * 400_000])
+    assert codec.decode(codec.encode(texts)) == texts.cast(pa.binary())
+
+
 def test_missing_ids_decode_to_nothing_and_unknown_ones_fail(spark):
     rows = table(spark, "n int, ids array<int>", [(1, None), (2, []), (3, [104, None, 195])])
     decoded = pick(byte_bpe.decode(rows, ByteBpe(BYTES)), "n", "decoded")
