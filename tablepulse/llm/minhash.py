@@ -6,13 +6,14 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -129,18 +130,21 @@ class MinHash:
         return alive
 
     def are_similar(self, left: pa.Array, right: pa.Array) -> list[bool]:
-        """Compare pairs of texts on the words of all their shingles, without any hashing."""
-        shingles = lru_cache(maxsize=4)(self._shingles)
+        """Compare pairs of texts on the words of all their shingles, not on hashes of them."""
+        words = Pieces.words(pc.ascii_lower(pa.concat_arrays([left, right])))
+        sets = [self._shingles(words.index[start:end]) for start, end in pairwise(words.bounds)]
         verdicts = []
-        for pair in zip(to_numpy(left), to_numpy(right)):
-            first, second = map(shingles, pair)
-            common = len(first & second)
+        for first, second in zip(sets, sets[len(left) :]):
+            common = pc.is_in(first, second).true_count
             verdicts.append(common > 0 and self.reaches(common, len(first) + len(second) - common))
         return verdicts
 
-    def _shingles(self, text: str) -> set[tuple[bytes, ...]]:
-        words = text.encode().lower().split()
-        return set(zip(*(words[place:] for place in range(min(self.shingle_words, len(words))))))
+    def _shingles(self, words: np.ndarray) -> pa.Array:
+        """The distinct shingles of numbered words, each as the bytes of its numbers."""
+        filler = np.full(max(self.shingle_words - len(words), 0), -1, words.dtype)
+        runs = sliding_window_view(np.append(words, filler), self.shingle_words)[: len(words)]
+        kind = pa.binary(words.itemsize * self.shingle_words)
+        return pa.Array.from_buffers(kind, len(runs), [None, pa.py_buffer(runs.tobytes())]).unique()
 
     def _bands_needed(self, width: int) -> int:
         return math.ceil(math.log(self.miss_probability / 2) / math.log1p(-(self.threshold**width)))
