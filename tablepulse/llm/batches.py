@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import Iterator
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -59,7 +60,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    system, path = (new_folder(spark) / f"{_PACKAGE.name}-modules.zip").hadoop()
+    system, path = (new_folder(spark) / f"{_PACKAGE.name}-{uuid4().hex}.zip").hadoop()
     stream = system.create(path, False)
     try:
         stream.write(content.getvalue())

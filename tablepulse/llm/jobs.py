@@ -15,13 +15,12 @@ from tablepulse.llm.learned_index import LearnedIndex
 from tablepulse.llm.minhash import MinHash
 from tablepulse.llm.near_duplicates import near_duplicate_groups
 from tablepulse.llm.packing import pack
-from tablepulse.llm.token_counts import count_tokens
+from tablepulse.llm.token_counts import count_tokens, token_cache
 from tablepulse.llm.tokenizer import Tokenizer
 from tablepulse.session import prefer_skew_splitting
 from tablepulse.settings import DEFAULTS
 from tablepulse.sources.files import Location
 from tablepulse.sources.scratch import new_folder
-from tablepulse.sources.store import StoredTable
 
 CONTEXT_TOKENS = 2048
 END_OF_DOCUMENT = 1
@@ -120,7 +119,7 @@ def document_token_counts(
     spark: SparkSession, data_dir: str, cache_dir: str | None = None
 ) -> DataFrame:
     """The bytes and tokens of every document. Runs that share a ``cache_dir`` share the work."""
-    cache = StoredTable(Location(spark, cache_dir) if cache_dir else new_folder(spark))
+    cache = token_cache(Location(spark, cache_dir) if cache_dir else new_folder(spark))
     counts = count_tokens(read_table(spark, data_dir, "documents"), _word_tokenizer(), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 

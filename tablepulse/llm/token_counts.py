@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from tablepulse.llm.batches import with_computed
 from tablepulse.llm.documents import row_key, text_or_empty
 from tablepulse.llm.tokenizer import Tokenizer
+from tablepulse.sources.files import Location
+from tablepulse.sources.layers import LayeredTable
 from tablepulse.sources.scratch import materialize, materialize_counting
 from tablepulse.sources.store import StoredTable
 
 _CACHE_SCHEMA = "tokenizer string, content binary, n_tokens bigint"
 
 
+def token_cache(folder: Location) -> StoredTable:
+    """The cache in a folder, which need not exist yet. It merges its appends by itself."""
+    return LayeredTable(folder, key=["tokenizer", "content"])
+
+
 def count_tokens(
     docs: DataFrame,
     tokenizer: Tokenizer,
