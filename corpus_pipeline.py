@@ -18,6 +18,7 @@ from tablepulse.llm.boilerplate import without_boilerplate
 from tablepulse.llm.language import fit_language_model, keep_identified
 from tablepulse.llm.near_duplicates import drop_near_duplicates
 from tablepulse.llm.secret_scan import redact_secrets
+from tablepulse.session import prefer_skew_splitting
 from tablepulse.sources.scratch import materialize
 
 
@@ -42,6 +43,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Of repeated rows one stays. Null texts and texts without words belong to no group and stay.
     """
+    prefer_skew_splitting(spark)
     return drop_near_duplicates(docs, jobs.NEAR_DUPLICATES)
 
 
