@@ -13,5 +13,8 @@ def text_or_empty(text_column: str) -> Column:
 
 def row_key(id_column: str, text_column: str) -> Column:
     """A join key that leads back to a row's text even where its ``id`` is null or used twice."""
-    checksum = F.xxhash64(F.col(text_column).cast("string"))
-    return F.struct(F.col(id_column).alias("id"), checksum.alias("checksum")).alias("key")
+    fields = {"id": F.col(id_column), "checksum": F.xxhash64(F.col(text_column).cast("string"))}
+    # Written and read again, the fields are nullable. Unless they are so here too, a join casts the
+    # key, and a grouping that follows shuffles the texts a second time.
+    nullable = (F.when(value.isNotNull(), value).alias(name) for name, value in fields.items())
+    return F.struct(*nullable).alias("key")

@@ -123,6 +123,12 @@ def test_of_odd_rows_one_per_group_stays_with_all_its_columns(spark):
     assert_same_rows(kept.select("doc_id", "text").collect(), expected)
 
 
+def test_the_rows_and_the_keys_to_keep_are_shuffled_once_each(spark, capsys):
+    with configured(spark, SPREAD_OUT):
+        drop_near_duplicates(documents(spark, [(1, "a"), (2, "b")])).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
