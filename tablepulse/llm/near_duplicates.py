@@ -7,7 +7,8 @@ that lose no link:
 1. Every node is paired with the hub of each of its buckets. That settles a group of near copies
    with about one pair per member.
 2. Where a bucket's other nodes are still apart, they are paired only if they share a shingle so
-   early in the order of rarity that enough could follow to reach the threshold.
+   early in the order of rarity that enough could follow to reach the threshold. These pairs are
+   taken in growing portions, and those that earlier portions have connected are never formed.
 
 Every candidate then faces the sequential test of the signatures, and every survivor the exact one.
 """
@@ -15,19 +16,24 @@ Every candidate then faces the sequential test of the signatures, and every surv
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablepulse.functions.general import total
 from tablepulse.llm.batches import with_computed
 from tablepulse.llm.documents import row_key, text_or_empty
 from tablepulse.llm.minhash import MinHash
 from tablepulse.operators.graph import connected_components
 from tablepulse.operators.joins import lookup
-from tablepulse.sources.scratch import materialize
+from tablepulse.sources.scratch import materialize, materialize_measuring
 
 # The nodes behind one frequent shingle are dealt to this many join keys.
 _SALTS = 32
+# The first portion has about this many pairs per node, and each further one four times as many.
+_FIRST_PORTION = 16
+_DRAWS = 2**40
 
 
 def near_duplicate_groups(
@@ -106,8 +112,7 @@ def _links(nodes: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
     hub_links = _confirm(to_hubs.distinct(), contents, scheme)
 
     unsettled = contents.join(_unsettled(spokes, hub_links), "node")
-    other_links = _confirm(_pairs_by_rare_shingles(unsettled, scheme), contents, scheme)
-    return hub_links.drop("hub").unionByName(other_links)
+    return _settle(_rare_shingles(unsettled, scheme), hub_links.drop("hub"), contents, scheme)
 
 
 def _bucket_members(nodes: DataFrame, scheme: MinHash) -> DataFrame:
@@ -136,13 +141,12 @@ def _unsettled(spokes: DataFrame, hub_links: DataFrame) -> DataFrame:
     return in_divided.select("node", "camp").distinct()
 
 
-def _pairs_by_rare_shingles(nodes: DataFrame, scheme: MinHash) -> DataFrame:
-    """The pairs of different camps that positional filtering (Xiao et al., 2008) cannot rule out.
+def _rare_shingles(nodes: DataFrame, scheme: MinHash) -> DataFrame:
+    """Each ``node`` and ``camp`` with a ``cell`` per shingle at which it may meet a similar one.
 
     With all shingles ordered from rare to frequent, two sets have at most as many in common as
-    either has ``left`` from their first common one on. Nodes that agree in that shingle, in size
-    and in what is left form a cell, which is tested as a whole. Only the lower camp asks, so the
-    members of a large group never look through each other.
+    either has ``left`` from their first common one on (Xiao et al., 2008). The nodes of a cell
+    agree in the shingle, in size and in what is left, so that bound holds for all or none of them.
     """
     hashed = with_computed(
         nodes,
@@ -155,21 +159,64 @@ def _pairs_by_rare_shingles(nodes: DataFrame, scheme: MinHash) -> DataFrame:
     shared = shingles.groupBy("shingle").count().where("count > 1")
     left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
     cell = F.struct("shingle", "size", "left", F.pmod(F.xxhash64("node"), _SALTS).alias("salt"))
-    entries = materialize(
+    return (
         lookup(shingles, shared, ["shingle"], "inner")
         .withColumn("left", left.cast("bigint"))
         .where(scheme.reaches(F.col("left"), F.col("size")))
         .select("node", "camp", cell.alias("cell"))
     )
-    cells = entries.groupBy("cell").agg(F.max("camp").alias("highest"))
+
+
+def _settle(
+    entries: DataFrame, links: DataFrame, contents: DataFrame, scheme: MinHash
+) -> DataFrame:
+    """The ``links`` so far, and enough between the camps of the entries to leave none apart.
+
+    A turn draws as many nodes as its portion allows and tests all their pairs. They then leave,
+    and the others regroup by the links found. The last turn draws all that remain.
+    """
+    for turn in count():
+        entries, known = materialize_measuring(entries, nodes=F.approx_count_distinct("node"))
+        visits, due = materialize_measuring(_visits(entries, scheme), pairs=total("members"))
+        share = _FIRST_PORTION * 4**turn * (known["nodes"] + 1) / (due["pairs"] + 1)
+        asker, host = (
+            F.pmod(F.xxhash64(F.lit(turn), node), _DRAWS) < share * _DRAWS
+            for node in ("src", "node")
+        )
+        pairs = visits.where(asker).join(entries, "cell")
+        if share < 1:
+            pairs = pairs.unionByName(visits.where(~asker).join(entries.where(host), "cell"))
+        pairs = pairs.where("own < camp").select("src", F.col("node").alias("dst")).distinct()
+        links = links.unionByName(_confirm(pairs, contents, scheme))
+        if share >= 1:
+            return links
+        entries = _regrouped(entries.where(~host), connected_components(links))
+
+
+def _visits(entries: DataFrame, scheme: MinHash) -> DataFrame:
+    """Each node ``src`` with its ``own`` camp, and each ``cell`` that may hold a similar node.
+
+    Only the lower camp asks, so the members of a large group never look through each other.
+    """
+    cells = entries.groupBy("cell").agg(
+        F.max("camp").alias("highest"), F.count("*").cast("double").alias("members")
+    )
     asking = entries.select(F.col("node").alias("src"), F.col("camp").alias("own"), "cell.*")
     common = F.least("left", "cell.left")
-    promising = asking.join(cells, F.col("shingle") == F.col("cell.shingle")).where(
-        (F.col("own") < F.col("highest"))
-        & scheme.reaches(common, F.col("size") + F.col("cell.size") - common)
+    return (
+        asking.join(cells, F.col("shingle") == F.col("cell.shingle"))
+        .where(F.col("own") < F.col("highest"))
+        .where(scheme.reaches(common, F.col("size") + F.col("cell.size") - common))
+        .select("src", "own", "cell", "members")
     )
-    pairs = promising.select("src", "own", "cell").join(entries, "cell").where("own < camp")
-    return pairs.select("src", F.col("node").alias("dst")).distinct()
+
+
+def _regrouped(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """The entries with their component as their camp, a larger one standing higher."""
+    sized = lookup(components, components.groupBy("label").count(), ["label"])
+    company, label = F.coalesce("count", F.lit(1)), F.coalesce("label", "node")
+    camp = F.struct(company.alias("company"), label.alias("node")).alias("camp")
+    return entries.join(sized, "node", "left").select("node", camp, "cell")
 
 
 def _confirm(pairs: DataFrame, contents: DataFrame, scheme: MinHash) -> DataFrame:

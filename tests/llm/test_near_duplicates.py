@@ -19,6 +19,19 @@ SCHEME = MinHash(threshold=0.85)
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
+@pytest.fixture
+def candidates(monkeypatch):
+    """The sizes of all batches of pairs that are put to the tests of similarity."""
+    confirm, sizes = near_duplicates._confirm, []
+
+    def counting(pairs, *rest):
+        sizes.append(pairs.count())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    return sizes
+
+
 def shingles(text):
     parts = re.findall(r"[^\x20\x09-\x0d]+", (text or "").translate(LOWER))
     return {tuple(parts[at : at + 5]) for at in range(max(len(parts) - 4, 1))} - {()}
@@ -69,25 +82,41 @@ def test_a_pair_right_at_the_threshold_is_linked_and_one_below_is_not(spark):
 
 
 @pytest.mark.parametrize("replaced, groups", [(1, 1), (4, 2001)])
-def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch, replaced, groups):
+def test_a_large_family_is_not_compared_pair_by_pair(spark, candidates, replaced, groups):
     random = Random(3)
     original = words(random, 200)
     texts = [" ".join(original)]
     for copy in range(2000):
         changed = set(random.sample(range(5, 195, 5), replaced))
         texts.append(" ".join(f"x{copy}" if n in changed else w for n, w in enumerate(original)))
-    confirm, candidates = near_duplicates._confirm, []
-
-    def counting(pairs, *rest):
-        candidates.append(pairs.count())
-        return confirm(pairs, *rest)
-
-    monkeypatch.setattr(near_duplicates, "_confirm", counting)
     found = near_duplicate_groups(documents(spark, enumerate(reversed(texts))), SCHEME)
     assert found.where("kept").count() == groups
     assert sum(candidates) < 25 * len(texts)
 
 
+def test_nor_is_one_without_an_original_that_hangs_together_in_a_chain(spark, candidates):
+    # Two of these are similar only if their changed words are at most two places apart.
+    def changed(copy):
+        return " ".join(f"x{copy}" if n == 5 + copy % 90 else f"w{n}" for n in range(100))
+
+    docs = documents(spark, [(copy, changed(copy)) for copy in range(3000)])
+    assert near_duplicate_groups(docs, SCHEME).where("kept").count() == 1
+    assert sum(candidates) < 50 * 3000
+
+
+def test_taking_the_pairs_in_many_portions_loses_no_link(spark, candidates, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_FIRST_PORTION", 8)
+    random = Random(17)
+    places = (random.sample(range(5, 145), 2) for _ in range(300))
+    texts = [
+        " ".join(f"x{copy}" if n in changed else f"w{n}" for n in range(150))
+        for copy, changed in enumerate(places)
+    ]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), SCHEME)
+    assert_same_rows(groups.collect(), groups_by_hand(texts, 85))
+    assert len(candidates) > 3
+
+
 def test_pruning_misses_no_more_than_the_chosen_share_and_drops_dissimilar_pairs():
     scheme, random = MinHash(0.8, miss_probability=0.05), np.random.default_rng(4)
 
