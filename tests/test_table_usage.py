@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 from tablepulse import NoiseRules, Settings
 from tablepulse.models import inventory, jobs, running_totals
 from tablepulse.plans.workspace import Workspace
+from tablepulse.sources.inputs import combine_listings
 from tests.support import access, listed, pick, query, write_inputs
 
 
@@ -114,7 +115,7 @@ def test_catalog_listings_combine_into_one_dated_listing(spark):
     columns = "table_catalog string, table_schema string, table_name string"
     lake = spark.createDataFrame([("lake", "core", "a")] * 2, columns)
     warehouse = spark.createDataFrame([("warehouse", "core", "a")], columns)
-    listing = inventory.combine_listings([lake, warehouse], date(2025, 7, 1))
+    listing = combine_listings([lake, warehouse], date(2025, 7, 1))
     assert pick(listing, "table_catalog", "listed_on") == [
         ("lake", date(2025, 7, 1)),
         ("warehouse", date(2025, 7, 1)),
