@@ -4,7 +4,7 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from tablepulse import NoiseRules, Settings
-from tablepulse.models import inventory, jobs, running_totals
+from tablepulse.models import jobs, running_totals
 from tablepulse.plans.workspace import Workspace
 from tablepulse.sources.inputs import combine_listings
 from tests.support import access, listed, pick, query, write_inputs
