@@ -70,7 +70,7 @@ def alias_suggestions(
 def role_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many holders of each role were active in the last 90 days, and on how much."""
     workspace = Workspace(spark, data_dir, settings)
-    holders, roles = workspace.people.holders, workspace.sources["access_roles"]
+    holders, roles = workspace.people.holders.distinct(), workspace.sources["access_roles"]
     return people.role_usage(workspace.log, holders, roles, since=settings.days_ago(90))
 
 

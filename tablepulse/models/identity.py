@@ -37,10 +37,10 @@ def logins_of(queries: DataFrame) -> DataFrame:
 
 
 def role_holders(grants: DataFrame, roles: DataFrame) -> DataFrame:
-    """Each ``user_email`` with each ``role_name`` granted to it, once."""
+    """Each ``user_email`` with each ``role_name`` granted to it, as often as it was granted."""
     names = roles.select(F.col("id").alias("role_id"), F.col("name").alias("role_name"))
     personal = grants.where(F.col("subject_user").isNotNull()).join(names, "role_id")
-    return personal.select(F.lower("subject_user").alias("user_email"), "role_name").distinct()
+    return personal.select(F.lower("subject_user").alias("user_email"), "role_name")
 
 
 @dataclass(frozen=True)

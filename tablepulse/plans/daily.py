@@ -39,6 +39,7 @@ _WINDOWS = {
     "query_performance": query_performance.window,
 }
 
+_RUN = ["model_name", "run_date", "run_mode"]
 # Each model's columns for queries, scanned bytes and the latest date.
 _FIGURES = {
     "table_usage": ("total_query_count", "total_bytes_scanned", "last_accessed"),
@@ -123,20 +124,25 @@ def register_views(folder: Location) -> None:
 def describe_models(folder: Location, models: Sequence[str] = MODELS) -> DataFrame:
     """One row per model as it is stored now: its latest run, its size and its totals."""
 
-    def describe(model: str) -> DataFrame:
+    def figures(model: str) -> DataFrame:
         table = model_table(folder, model)
-        queries, scanned, day = _FIGURES[model]
-        return table.read().agg(
-            F.lit(model).alias("model_name"),
-            F.lit(last_run(table).date()).alias("run_date"),
-            F.lit(table.notes()["run_mode"]).alias("run_mode"),
-            F.count("*").alias("row_count"),
-            total(queries).alias("query_total"),
-            total(scanned).alias("bytes_total"),
-            F.max(day).alias("latest_date"),
+        stored = table.read().select(*_FIGURES[model], F.lit(1))
+        rows = stored.toDF("queries", "bytes", "day", "stored")
+        # A row of nulls keeps an empty model in the result.
+        padded = rows.unionByName(folder.spark.range(1, numPartitions=1), allowMissingColumns=True)
+        run = [model, last_run(table).date(), table.notes()["run_mode"]]
+        return padded.withColumns(dict(zip(_RUN, map(F.lit, run))))
+
+    return (
+        reduce(DataFrame.unionByName, map(figures, models))
+        .groupBy(*_RUN)
+        .agg(
+            F.count("stored").alias("row_count"),
+            total("queries").alias("query_total"),
+            total("bytes").alias("bytes_total"),
+            F.max("day").alias("latest_date"),
         )
-
-    return reduce(DataFrame.unionByName, map(describe, models))
+    )
 
 
 @dataclass(frozen=True)
