@@ -15,6 +15,7 @@ from tablepulse.sources.scratch import materialize
 
 _RECORD = ["record_id", "full_name", "job_title", "cost_center", "cost_center_hierarchy"]
 HR_COLUMNS = ["employee_name", "job_title", "cost_center", "cost_center_hierarchy"]
+_SHOWN = ["user_email", *HR_COLUMNS, "roles"]
 
 NEEDS = {
     "employee_list": [
@@ -109,22 +110,28 @@ class People:
         """
         return self._matched(self._with_hr_email(logins.join(self.roles(), "user_email", "left")))
 
-    def identify(self, logins: DataFrame) -> Identities:
+    def identify(self, logins: DataFrame, overrides: bool = True) -> Identities:
         """What the models show about each distinct ``user_email``."""
-        known = self.resolve(logins).select("user_email", *HR_COLUMNS, "roles")
-        return Identities(known, self.rules)
-
-    def identify_both_ways(self, logins: DataFrame) -> tuple[Identities, Identities]:
-        """:meth:`identify`, and the same :meth:`without_overrides`, from one chain of lookups."""
+        people = self if overrides else self.without_overrides()
+        return Identities(people.resolve(logins).select(*_SHOWN), self.rules)
+
+    def identify_for(
+        self, overrides: Mapping[str, bool], logins: DataFrame
+    ) -> dict[str, Identities]:
+        """:meth:`identify` for each named reader. Several readers share one chain of lookups."""
+        if len(overrides) == 1:
+            return {reader: self.identify(logins, used) for reader, used in overrides.items()}
         addresses = self._with_hr_email(logins.join(self.roles(), "user_email", "left")).select(
             "user_email",
             "roles",
-            F.posexplode(F.array("hr_email", "user_email")).alias("resolved_by", "hr_email"),
+            F.posexplode(F.array("user_email", "hr_email")).alias("resolved_by", "hr_email"),
         )
-        shown = ["user_email", *HR_COLUMNS, "roles"]
-        both = materialize(self._matched(addresses).select("resolved_by", *shown))
-        ways = (both.where(F.col("resolved_by") == way).select(*shown) for way in (0, 1))
-        return tuple(Identities(known, self.rules) for known in ways)
+        both = materialize(self._matched(addresses).select("resolved_by", *_SHOWN))
+        overridden = F.col("resolved_by") == 1
+        return {
+            reader: Identities(both.where(overridden == used).select(*_SHOWN), self.rules)
+            for reader, used in overrides.items()
+        }
 
     def _matched(self, addresses: DataFrame) -> DataFrame:
         emails = self.by_email().select(

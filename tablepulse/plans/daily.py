@@ -174,10 +174,9 @@ class _Step:
         else:
             self.table.overwrite(rows, **self._notes())
 
-    def store_query_performance(self, bridged: Identities, plain: Identities) -> None:
+    def store_query_performance(self, identities: Identities) -> None:
         needed = query_performance.NEEDS["completed_queries"]
         queries = self.sources.table("completed_queries", needed).where(self.span.holds())
-        identities = bridged if self.settings.bridge_performance_logins else plain
         rows, first_day = query_performance.build(queries, identities), self.span.start.date()
         if not self.is_update:
             self.table.overwrite(rows, **self._notes())
@@ -218,9 +217,9 @@ def _carry_out(steps: dict[str, _Step], sources: Sources, settings: Settings) ->
             if model == "table_usage":
                 steps[model].store_table_usage(activity()[model])
             elif model == "user_access":
-                steps[model].store_user_access(activity()[model], identities()[0])
+                steps[model].store_user_access(activity()[model], identities()[model])
             else:
-                steps[model].store_query_performance(*identities())
+                steps[model].store_query_performance(identities()[model])
 
         for stored in [start(store, model) for model in steps]:
             stored.result()
@@ -242,10 +241,12 @@ def _read_activity(
 
 def _identify_logins(
     steps: dict[str, _Step], sources: Sources, settings: Settings
-) -> tuple[Identities, ...]:
-    starts = [step.span.start for model, step in steps.items() if model != "table_usage"]
-    if not starts:
-        return ()
+) -> dict[str, Identities]:
+    bridging = {"user_access": True, "query_performance": settings.bridge_performance_logins}
+    bridging = {model: bridged for model, bridged in bridging.items() if model in steps}
+    if not bridging:
+        return {}
+    span = Span(min(steps[model].span.start for model in bridging), settings.run_time)
     queries = sources.table("completed_queries", log.NEEDS["completed_queries"])
-    logins = logins_of(queries.where(Span(min(starts), settings.run_time).holds()))
-    return People.of(sources, settings.logins).identify_both_ways(logins)
+    people = People.of(sources, settings.logins)
+    return people.identify_for(bridging, logins_of(queries.where(span.holds())))

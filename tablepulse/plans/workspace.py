@@ -81,8 +81,7 @@ class Workspace:
             return self._stored("query_performance").read()
         queries = self.queries.where(backfill_window(self.settings).holds())
         bridged = self.settings.bridge_performance_logins
-        people = self.people if bridged else self.people.without_overrides()
-        return query_performance.build(queries, people.identify(logins_of(queries)))
+        return query_performance.build(queries, self.people.identify(logins_of(queries), bridged))
 
     def usage_and_access(self) -> tuple[DataFrame, DataFrame]:
         """The table usage and user access models, from one pass over the logs."""
