@@ -45,6 +45,7 @@ def with_computed(
             for part in slices(batch):
                 columns = list(compute(*part.flatten()))
                 yield pa.record_batch(columns, schema=arrow_schema).to_struct_array()
+                pa.default_memory_pool().release_unused()
 
     arguments = F.struct(*(_column(value).alias(f"_{at}") for at, value in enumerate(inputs)))
     kept = [_quoted(name) for name in rows.columns if name.lower() not in fields.names]
