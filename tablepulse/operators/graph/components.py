@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablepulse.operators.graph.nodes import compose_labels, relabel
 from tablepulse.operators.joins import lookup
-from tablepulse.sources.scratch import materialize, materialize_counting
+from tablepulse.sources.scratch import materialize, materialize_counting, materialize_only, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,6 +20,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and its neighbors as its label, and the labels are the nodes of the next, smaller graph. Hubs
     come first, so that a star collapses at once; among nodes of like degree a hash decides.
     """
+    return materialize_only(_contract, edges)
+
+
+def strong_components(edges: DataFrame) -> DataFrame:
+    """A ``label`` shared by the nodes that reach each other; a ``node`` without a row is alone.
+
+    Nodes of one component agree on the least node upstream of them and on the least downstream.
+    Where those two are the same node, its component is found. Edges between nodes that disagree
+    lie on no cycle and are cut, which splits the rest for the next pass.
+    """
+    return materialize_only(_cut_until_settled, edges)
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     steps = []
     for step in count():
         arcs = _both_ways(edges)
@@ -33,22 +47,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         edges, remaining = materialize_counting(contracted.where("src != dst").distinct())
         if not remaining:
-            return materialize(compose_labels(steps))
+            return compose_labels(steps)
 
 
-def strong_components(edges: DataFrame) -> DataFrame:
-    """A ``label`` shared by the nodes that reach each other; a ``node`` without a row is alone.
-
-    Nodes of one component agree on the least node upstream of them and on the least downstream.
-    Where those two are the same node, its component is found. Edges between nodes that disagree
-    lie on no cycle and are cut, which splits the rest for the next pass.
-    """
+def _cut_until_settled(edges: DataFrame) -> DataFrame:
     found = [edges.select(F.col("src").alias("node"), F.col("src").alias("label")).limit(0)]
     while True:
         edges, remaining = _trim(edges.select("src", "dst"))
         if not remaining:
             return reduce(DataFrame.unionByName, found)
-        marks = _least_reachable(edges)
+        marks = materialize_only(_least_reachable, edges)
         settled = F.col("upstream") == F.col("downstream")
         found.append(marks.where(settled).select("node", F.col("upstream").alias("label")))
         unsettled = marks.where(~settled)
@@ -87,14 +95,17 @@ def _least_reachable(edges: DataFrame) -> DataFrame:
     offers = arcs.select(
         F.col("dst").alias("node"), "forward", F.explode(F.array("node", "dst")).alias("mark")
     ).withColumn("held", F.lit(False))
+    earlier = None
     while True:
         least = F.min_by("mark", F.xxhash64("mark"))
         previous = F.max(F.when(F.col("held"), F.col("mark")))
         chosen = offers.groupBy("node", "forward").agg(
             least.alias("mark"), least.eqNullSafe(previous).alias("held")
         )
-        marks, moved = materialize_counting(chosen, ~F.col("held"))
-        marks = marks.drop("held")
+        written, moved = materialize_counting(chosen, ~F.col("held"))
+        if earlier is not None:
+            release(earlier)
+        earlier, marks = written, written.drop("held")
         if not moved:
             break
         passed = marks.join(arcs, ["node", "forward"]).select("dst", "forward", "mark")
@@ -107,8 +118,6 @@ def _least_reachable(edges: DataFrame) -> DataFrame:
         return F.coalesce(F.max(F.when(direction, F.col("mark"))), "node")
 
     forward = F.col("forward")
-    return materialize(
-        marks.groupBy("node").agg(
-            mark_where(forward).alias("upstream"), mark_where(~forward).alias("downstream")
-        )
+    return marks.groupBy("node").agg(
+        mark_where(forward).alias("upstream"), mark_where(~forward).alias("downstream")
     )

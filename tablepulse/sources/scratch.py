@@ -8,8 +8,9 @@ whether a join may broadcast them.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tablepulse.sources.files import Location
 
 _folders: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+_on_the_way: ContextVar[list[Location]] = ContextVar("on_the_way")
 
 
 def new_folder(spark: SparkSession) -> Location:
@@ -41,13 +43,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     system, path = folder.hadoop()
     system.deleteOnExit(path)
     _folders[written] = folder
+    _on_the_way.get([]).append(folder)
+    return written
+
+
+def materialize_only(build: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """:func:`materialize` ``build(*arguments)``, and free all that it materialized on the way.
+
+    Tables that existed before the call, or that other threads write meanwhile, are left alone.
+    """
+    intermediates: list[Location] = []
+    outer = _on_the_way.set(intermediates)
+    try:
+        rows = build(*arguments)
+    finally:
+        _on_the_way.reset(outer)
+    written = materialize(rows)
+    for folder in intermediates:
+        _remove(folder)
     return written
 
 
 def release(written: DataFrame) -> None:
     """Free the files of a result of :func:`materialize` that nothing will read again."""
-    system, path = _folders.pop(written).hadoop()
-    system.delete(path, True)
+    _remove(_folders.pop(written))
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -71,8 +90,13 @@ def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     try:
         yield _write_and_read(rows, folder)
     finally:
-        system, path = folder.hadoop()
-        system.delete(path, True)
+        _remove(folder)
+
+
+def _remove(own_folder: Location) -> None:
+    system, path = own_folder.hadoop()
+    system.delete(path, True)
+    system.cancelDeleteOnExit(path)
 
 
 def _write_and_read(rows: DataFrame, folder: Location) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from tablepulse.session import local_session
 from tablepulse.sources.files import Location
+from tablepulse.sources.scratch import new_folder
 from tests.messy_inputs import messy_tables
 from tests.support import write_inputs
 
@@ -56,3 +57,11 @@ def messy_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 def folder(spark: SparkSession, tmp_path: Path) -> Location:
     """An empty place to store results."""
     return Location(spark, str(tmp_path / "stored"))
+
+
+@pytest.fixture
+def scratch_tables(spark: SparkSession) -> Callable[[], set[Path]]:
+    """Lists the intermediate tables that the test has written and that still exist."""
+    root = Path(new_folder(spark).hadoop()[1].toUri().getPath()).parent
+    before = set(root.glob("*"))
+    return lambda: {part.parent for part in root.glob("*/*.parquet")} - before
