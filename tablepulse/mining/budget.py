@@ -16,7 +16,9 @@ from tablepulse.models.log import QueryLog
 from tablepulse.operators.graph import number_nodes
 from tablepulse.operators.joins import lookup_ignoring_case
 from tablepulse.settings import LoginRules
-from tablepulse.sources.scratch import materialize
+from tablepulse.sources.scratch import materialize, release
+
+_PICKS_PER_REWRITE = 10
 
 
 def select_tables(
@@ -25,7 +27,8 @@ def select_tables(
     """Pick ``budget`` existing tables, each the one that completes the most queries of people.
 
     Ties go to the table that more queries read, then to the first by name. Every pick is one pass,
-    not over the log, but over the distinct sets of tables that can still be completed.
+    not over the log, but over the distinct sets of tables that can still be completed. These
+    shrink as picking goes on, because sets that lack the same tables are merged.
     """
     baskets = Baskets.of(log.where(ran_by_person(rules)), narrow=budget)
     tables = number_nodes(_contenders(baskets, listings, budget), [F.desc("queries"), "table"])
@@ -44,6 +47,9 @@ def select_tables(
     picks: dict[int, int] = {}
     while len(picks) < budget and (best := _gains(sets, list(picks)).first()):
         picks[best.node] = best.gain
+        if len(picks) % _PICKS_PER_REWRITE == 0 and len(picks) < budget:
+            earlier, sets = sets, materialize(_still_open(sets, list(picks), budget))
+            release(earlier)
 
     gains = list(picks.values())
     place = F.array_position(_numbers(list(picks)), F.col("node")).cast("int")
@@ -75,6 +81,16 @@ def _contenders(baskets: Baskets, listings: DataFrame, budget: int) -> DataFrame
     return tables.where(F.col("queries") >= assured)
 
 
+def _still_open(sets: DataFrame, chosen: list[int], budget: int) -> DataFrame:
+    """The ``nodes`` that sets lack, where the rest of the budget can buy them, by ``weight``."""
+    return (
+        sets.withColumn("nodes", F.sort_array(F.array_except("nodes", _numbers(chosen))))
+        .where(F.size("nodes").between(1, budget - len(chosen)))
+        .groupBy("nodes")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
 def _gains(sets: DataFrame, chosen: list[int]) -> DataFrame:
     """The ``gain`` of adding each other ``node``, best first."""
     return (
