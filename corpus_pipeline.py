@@ -2,7 +2,8 @@
 
 A stage is a function of the session, the documents so far and the folder of input tables. Its
 result is written as Parquet to the cluster's shared checkpoint folder and read again by the next,
-so a lost executor costs a part of one stage at most.
+so a lost executor costs a part of one stage at most. Once it is written, the stage's intermediate
+tables and the previous result are freed, so the folder never holds more than one stage's needs.
 
 Every stage reads whole texts and takes an empty table, nulls in any column and repeated rows. All
 but the last return the columns that they were given, whatever further ones are called.
@@ -19,7 +20,7 @@ from tablepulse.llm.language import fit_language_model, keep_identified
 from tablepulse.llm.near_duplicates import drop_near_duplicates
 from tablepulse.llm.secret_scan import redact_secrets
 from tablepulse.session import prefer_skew_splitting
-from tablepulse.sources.scratch import materialize
+from tablepulse.sources.scratch import materialize_only, release
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,10 +42,11 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of copies and near copies.
 
-    Of repeated rows one stays. Null texts and texts without words belong to no group and stay.
+    Near copies have a Jaccard similarity of 0.8 or more on their runs of five words. Of repeated
+    rows one stays. Null texts and texts without words belong to no group and stay.
     """
     prefer_skew_splitting(spark)
-    return drop_near_duplicates(docs, jobs.NEAR_DUPLICATES)
+    return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,9 +73,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's ``documents`` through all stages."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
+    docs = raw = jobs.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        given, docs = docs, materialize_only(stage, spark, docs, sf_dir)
+        if given is not raw:
+            release(given)
     return docs
 
 

@@ -9,10 +9,10 @@ import tokenizers
 import corpus_pipeline
 from tablepulse.sources.scratch import materialize
 from tests.llm.corpus import documents, odd_rows, prose, vocabulary
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, pick
 
 
-def test_every_stage_takes_effect_and_clean_documents_are_left_alone(spark, tmp_path):
+def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, scratch_tables):
     random = Random(15)
     clean = {n: prose(random, 80, ["en", "de"][n % 2]) for n in range(24)}
     texts = {n: f"{text}\nAll rights reserved" for n, text in clean.items()}
@@ -28,6 +28,17 @@ def test_every_stage_takes_effect_and_clean_documents_are_left_alone(spark, tmp_
     library = tokenizers.Tokenizer.from_file(str(vocabulary("word_bpe_49k.json")))
     clean[6] += " password=[REDACTED]"
     assert packed == {n: library.encode(text).ids + [1] for n, text in clean.items()}
+    assert len(scratch_tables()) == 1
+    assert spark.read.parquet(str(tmp_path / "documents.parquet")).count() == len(rows)
+
+
+def test_near_copies_go_from_a_similarity_of_four_fifths(spark):
+    def start_of(stem, shingles):
+        return " ".join(f"{stem}{place}" for place in range(shingles + 4))
+
+    texts = [start_of("a", 100), start_of("a", 80), start_of("b", 100), start_of("b", 79)]
+    kept = corpus_pipeline.keep_one_per_group(spark, documents(spark, enumerate(texts)), "")
+    assert pick(kept, "doc_id") == [(0,), (2,), (3,)]
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None)], odd_rows()], ids=["none", "null", "odd"])
