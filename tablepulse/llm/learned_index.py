@@ -141,9 +141,19 @@ def _routed(
     return routed.select("id", "vector", F.posexplode("route").alias("turn", "partition"))
 
 
+def _first_copies(vectors: np.ndarray, ids: np.ndarray, count: int) -> tuple:
+    """The vectors and ids of the rows that have one of the ``count`` least ids of their vector."""
+    content = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
+    groups = np.unique(content, return_inverse=True)[1]
+    order = np.lexsort((ids, groups))
+    first = order[np.arange(len(order)) - np.searchsorted(groups[order], groups[order]) < count]
+    return vectors[first], ids[first]
+
+
 def _rerank(k: int, shard: pa.Table, block: pa.Table) -> tuple:
     """Each query's nearest rows: a matrix product narrows them down, differences decide."""
-    vectors, ids = to_matrix(shard["vector"]), to_numpy(shard["id"])
+    # Ties go to the smaller id, so later copies are nobody's neighbors. One may be the query.
+    vectors, ids = _first_copies(to_matrix(shard["vector"]), to_numpy(shard["id"]), k + 1)
     queries, query_ids = to_matrix(block["vector"]), to_numpy(block["id"])
     norms, place = np.einsum("ij,ij->i", vectors, vectors), min(k, len(ids) - 1)
     step, found = max(_DISTANCES_AT_ONCE // len(ids), 1), []

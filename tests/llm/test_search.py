@@ -54,11 +54,12 @@ def test_clustered_vectors_need_few_probes_for_a_high_recall(spark):
     assert len(true.intersection(found)) >= 0.9 * len(true)
 
 
-def test_probing_everything_is_exact_across_split_cells_and_ties(spark):
+@pytest.mark.parametrize("cell_bytes", [2**10, 2**20], ids=["split", "whole"])
+def test_probing_everything_is_exact_across_cells_copies_and_ties(spark, cell_bytes):
     vectors = np.random.default_rng(13).integers(1, 5, size=(600, 4)) + 1e6
     vectors[::3] = vectors[0]
     rows = embeddings(spark, enumerate(vectors.tolist()))
-    index = LearnedIndex.build(rows, partitions=4, cell_bytes=1024)
+    index = LearnedIndex.build(rows, partitions=4, cell_bytes=cell_bytes)
     found = index.search(rows.where("vec_id % 10 = 0"), probes=4)
     assert_same_rows(found.collect(), euclidean(vectors, 10))
 
