@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import lru_cache, partial
 from importlib import metadata
 from pathlib import Path
 
@@ -18,10 +17,10 @@ import tokenizers
 
 from tablepulse.llm.batches import to_numpy
 from tablepulse.llm.pieces import Pieces, to_lists
+from tablepulse.llm.word_memory import Encoder, WordMemory
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _IDS = pa.list_(pa.int32())
-_REMEMBERED_BYTES = 64 * 2**20
 _TEXTS_PER_CALL = 64
 _WORDS_PER_LINE = 64
 _SEPARATOR = "\x01"
@@ -66,53 +65,28 @@ class Tokenizer:
         return words.expand(_word_memory(self).encode(words.distinct))
 
 
-class _WordMemory:
-    """The ids of the words that this process has met. It starts over when it is full."""
-
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]) -> None:
-        self._encode = encode
-        self._forget()
-
-    def encode(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each of these distinct words."""
-        if self._known.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        # Hashing the batch and scanning the memory is cheaper than the other way round.
-        wanted = to_numpy(pc.index_in(self._known["word"], words).fill_null(-1))
-        places = np.full(len(words), -1)
-        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._known) + np.arange(len(new))
-        learned = pa.record_batch({"word": new, "ids": self._encode_in_lines(new)})
-        self._known = pa.concat_batches([self._known, learned])
-        return self._known["ids"].take(places)
-
-    def _encode_in_lines(self, words: pa.Array) -> pa.ListArray:
-        """Encode many words per text, as the library's cost per text is that of a word.
-
-        A separator follows each word. Unless its id shows up exactly that often, the words are
-        encoded one by one after all.
-        """
-        bounds = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
-        closed = pc.binary_join_element_wise(words, _SEPARATOR, " ")
-        ids = to_numpy(self._encode(pc.binary_join(to_lists(closed, np.diff(bounds)), " ")).values)
-        is_separator = np.isin(ids, to_numpy(self._encode(pa.array([_SEPARATOR])).values))
-        if is_separator.sum() != len(words):
-            return self._encode(words)
-        return to_lists(ids[~is_separator], np.diff(np.flatnonzero(is_separator), prepend=-1) - 1)
-
-    def _forget(self) -> None:
-        nothing = {"word": pa.array([], pa.string()), "ids": pa.array([], _IDS)}
-        self._known = pa.record_batch(nothing)
+@lru_cache(maxsize=1)
+def _word_memory(tokenizer: Tokenizer) -> WordMemory:
+    return WordMemory(partial(_encode_in_lines, _library_encoder(tokenizer)))
 
 
-@lru_cache(maxsize=1)
-def _word_memory(tokenizer: Tokenizer) -> _WordMemory:
-    return _WordMemory(_library_encoder(tokenizer))
+def _encode_in_lines(encode: Encoder, words: pa.Array) -> pa.ListArray:
+    """Encode many words per text, as the library's cost per text is that of a word.
+
+    A separator follows each word. Unless its id shows up exactly that often, the words are
+    encoded one by one after all.
+    """
+    bounds = np.append(np.arange(0, len(words), _WORDS_PER_LINE), len(words))
+    closed = pc.binary_join_element_wise(words, _SEPARATOR, " ")
+    ids = to_numpy(encode(pc.binary_join(to_lists(closed, np.diff(bounds)), " ")).values)
+    is_separator = np.isin(ids, to_numpy(encode(pa.array([_SEPARATOR])).values))
+    if is_separator.sum() != len(words):
+        return encode(words)
+    return to_lists(ids[~is_separator], np.diff(np.flatnonzero(is_separator), prepend=-1) - 1)
 
 
 @lru_cache(maxsize=2)
-def _library_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
+def _library_encoder(tokenizer: Tokenizer) -> Encoder:
     if tokenizer.library == "sentencepiece":
         processor = sentencepiece.SentencePieceProcessor(model_proto=tokenizer.content)
         return lambda texts: pa.array(processor.encode(texts.to_pylist(), num_threads=1), _IDS)

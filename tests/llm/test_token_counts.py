@@ -50,12 +50,6 @@ def test_word_by_word_gives_the_ids_of_whole_texts(by_word, encode_whole, texts)
     assert by_word.encode(pa.array(texts)).to_pylist() == list(map(encode_whole, texts))
 
 
-def test_a_full_word_memory_starts_over(by_word, encode_whole, monkeypatch):
-    monkeypatch.setattr("tablepulse.llm.tokenizer._REMEMBERED_BYTES", 1)
-    for text in ("first words", "other words"):
-        assert by_word.encode(pa.array([text])).to_pylist() == [encode_whole(text)]
-
-
 def test_a_tokenizer_that_encodes_spaces_cannot_work_by_word():
     with pytest.raises(ValueError, match="white space"):
         Tokenizer.load(vocabulary(BYTES), by_word=True)
