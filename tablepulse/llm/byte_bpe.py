@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tablepulse.llm.batches import to_numpy, with_computed
 from tablepulse.llm.documents import text_or_empty
-from tablepulse.llm.pieces import Pieces, to_lists
+from tablepulse.llm.pieces import Pieces, offsets, to_lists
+from tablepulse.llm.word_memory import WordMemory
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -24,6 +26,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _NONE = np.iinfo(np.int32).max
 _LONG_ROW = 512
 _STRINGS = pa.list_(pa.string())
+# In UTF-8, every white space character starts with one of these bytes.
+_WHITE_SPACE_STARTS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
 
 def encode(docs: DataFrame, codec: ByteBpe, text_column: str = "text") -> DataFrame:
@@ -65,10 +69,24 @@ class ByteBpe:
         entries = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
+    def __eq__(self, other: object) -> bool:
+        if not isinstance(other, ByteBpe):
+            return NotImplemented
+        return self._pattern.pattern == other._pattern.pattern and self._tokens == other._tokens
+
+    def __hash__(self) -> int:
+        return hash((self._pattern.pattern, len(self._tokens)))
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. A piece that is a token as it stands is not merged at all."""
-        matches = (pa.array([self._pattern.findall(text)], _STRINGS) for text in to_numpy(texts))
-        pieces = Pieces.of(pa.concat_arrays(matches))
+        """The ids of each text. With the usual pattern, a process remembers the words it merged."""
+        if self._pattern.pattern != SPLIT_PATTERN:
+            return self.split_and_merge(texts)
+        words = _spaced_words(texts)
+        return words.expand(_word_memory(self).encode(words.distinct))
+
+    def split_and_merge(self, texts: pa.Array) -> pa.ListArray:
+        """:meth:`encode` without a memory. A piece that is a token as it stands is not merged."""
+        pieces = Pieces.of(pa.array(list(map(self._pattern.findall, to_numpy(texts))), _STRINGS))
         distinct = pieces.distinct.cast(pa.binary())
         whole = to_numpy(pc.index_in(distinct, self._tokens).fill_null(_NONE))
         places, ids = [np.flatnonzero(whole != _NONE)], [_unpadded(whole[whole != _NONE, None])]
@@ -178,6 +196,31 @@ class _PairTable:
         return keys, (keys * np.uint64(0x9E3779B97F4A7C15) >> (64 - self._bits)).astype(np.intp)
 
 
+@lru_cache(maxsize=1)
+def _word_memory(codec: ByteBpe) -> WordMemory:
+    return WordMemory(codec.split_and_merge)
+
+
+def _spaced_words(texts: pa.Array) -> Pieces:
+    """The texts cut before spaces that are followed by anything but white space or the end.
+
+    A match of ``SPLIT_PATTERN`` starts at every such space, and the matches before it are those of
+    a text that ends there. So the parts can be encoded on their own.
+    """
+    content = b"".join(to_numpy(texts.cast(pa.binary())))
+    codes = np.frombuffer(content, np.uint8)
+    bounds = offsets(to_numpy(pc.binary_length(texts)))
+    spaces = np.flatnonzero(codes[:-1] == ord(" "))
+    is_cut = np.zeros(len(codes) + 1, bool)
+    is_cut[spaces] = ~np.isin(codes[spaces + 1], _WHITE_SPACE_STARTS)
+    is_cut[bounds - 1] = False
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+    coded = words.dictionary_encode()
+    return Pieces(coded.dictionary, to_numpy(coded.indices), np.searchsorted(cuts, bounds))
+
+
 def _unpadded(matrix: np.ndarray) -> pa.ListArray:
     present = matrix != _NONE
     return to_lists(matrix[present], present.sum(axis=1))

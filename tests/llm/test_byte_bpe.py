@@ -57,6 +57,26 @@ def test_every_assigned_character_is_split_like_the_library(codec, library):
     assert codec.encode(pa.array([text])).to_pylist() == [library.encode_ordinary(text)]
 
 
+def test_spaces_next_to_white_space_or_the_end_are_split_like_the_library():
+    # Any byte merges with a space after it, so that a wrong cut changes the ids.
+    ranks = BYTES | {byte + b" ": 256 + value for byte, value in BYTES.items()}
+    other = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    blanks = [character for character in map(chr, range(0x3001)) if character.isspace()]
+    texts = ["".join(run) for blank in blanks for run in product([" ", blank, "'s"], repeat=5)]
+    encoded = ByteBpe(ranks).encode(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, encoded) if ids != other.encode_ordinary(text)] == []
+
+
+def test_vocabularies_do_not_share_remembered_words():
+    for rank in (256, 257):
+        assert ByteBpe(BYTES | {b"aa": rank}).encode(pa.array(["aa"])).to_pylist() == [[rank]]
+
+
+def test_another_pattern_may_merge_across_spaces():
+    codec = ByteBpe(BYTES | {b"a ": 256}, pattern=".+")
+    assert codec.encode(pa.array(["a b"])).to_pylist() == [[256, 98]]
+
+
 def test_of_equal_ranks_the_leftmost_merges_and_a_whole_token_is_taken_as_it_is():
     codec = ByteBpe(BYTES | {b"aa": 256, b"xyz": 257})
     encoded = codec.encode(pa.array(["aaa", "xyz", "xyzx"])).to_pylist()
