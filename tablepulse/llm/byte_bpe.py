@@ -198,7 +198,8 @@ class _PairTable:
 
 @lru_cache(maxsize=1)
 def _word_memory(codec: ByteBpe) -> WordMemory:
-    return WordMemory(codec.split_and_merge)
+    # About 28 MB. Workers take turns at encoding and decoding, so a core may hold two of these.
+    return WordMemory(codec.split_and_merge, max_words=2**19, max_ids=5 * 2**19)
 
 
 def _spaced_words(texts: pa.Array) -> Pieces:
