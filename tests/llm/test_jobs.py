@@ -101,7 +101,7 @@ def test_secrets_of_known_shape_are_all_reported(spark, medium_dir, docs):
     assert len(rows) == len(docs) and any(row.n_assign for row in rows)
     for row in rows:
         spans = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, pattern, least in shapes
             for match in re.finditer(pattern, docs[row.doc_id]["text"], re.ASCII)
             if len(match[1]) >= least
