@@ -17,6 +17,7 @@ from tablepulse.functions.measures import has_state
 from tablepulse.functions.tables import TABLE, is_tracked
 from tablepulse.functions.times import day_of, moment
 from tablepulse.operators.joins import lookup
+from tablepulse.operators.spreading import spread
 from tablepulse.settings import NoiseRules, Settings
 from tablepulse.sources.files import Location
 from tablepulse.sources.inputs import Sources
@@ -108,16 +109,19 @@ class QueryLog:
         """
         return self.tracked_tables().join(self.finished_queries(*columns), "query_id")
 
+    def spread_by_touch(self, accesses: DataFrame) -> DataFrame:
+        """Accesses of this log in small tasks, ready to be grouped by query and table."""
+        return spread(accesses, ["query_id", *TABLE], self.query_tables.count())
+
     def touches(self, *columns: Column | str) -> DataFrame:
         """One row per finished query and table, with the measures of :func:`sum_activity`.
 
-        It reuses the partitioning of the join, and turns every later count of distinct queries
+        Its tasks do not grow with the log, and it turns every later count of distinct queries
         into a plain sum that tasks can pre-aggregate, however hot a table or login is.
         """
         queries = self.finished_queries(*columns)
         return (
-            self.tracked_tables()
-            .join(queries, "query_id")
+            self.spread_by_touch(self.tracked_tables().join(queries, "query_id"))
             .groupBy(*queries.columns, *TABLE)
             .agg(*touch_measures(F.col("copies")))
             .drop("copies")
