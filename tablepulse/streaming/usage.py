@@ -14,6 +14,7 @@ from tablepulse.functions.tables import TABLE, is_tracked
 from tablepulse.functions.times import day_of
 from tablepulse.models import user_access
 from tablepulse.models.log import QueryLog, within_ids_of
+from tablepulse.operators.spreading import spread
 from tablepulse.settings import NoiseRules
 from tablepulse.sources.files import Location
 from tablepulse.sources.layers import SummedTable
@@ -91,10 +92,9 @@ def _completed_uses(earlier: DataFrame, batch: DataFrame) -> DataFrame:
         .agg(F.bool_or("known").alias("query_known"))
     )
     counted_before = F.col("query_known") & F.bool_or("known")
+    accesses = rows.where(is_access).drop("create_time").join(queries, "query_id")
     return (
-        rows.where(is_access)
-        .drop("create_time")
-        .join(queries, "query_id")
+        spread(accesses, ["query_id", *TABLE], rows.where(is_access).count())
         .groupBy(*queries.columns, *TABLE)
         .agg(
             (~counted_before).cast("bigint").alias("total_query_count"),

@@ -11,6 +11,7 @@ from tablepulse.models.log import QueryLog
 from tablepulse.operators import spreading
 from tablepulse.reports import jobs as reports
 from tablepulse.sources.scratch import materialize
+from tablepulse.streaming import jobs as streaming
 from tests.support import access, ask, assert_same_rows, listed, query, write_inputs
 
 QUERIES = 60
@@ -92,6 +93,7 @@ def test_tasks_stay_small_with_a_hot_query_and_a_hot_table(spark, monkeypatch, s
     "job",
     [
         reports.read_freshness,
+        streaming.stream_table_usage,
     ],
 )
 def test_small_tasks_give_the_defined_rows(log_dir, in_small_tasks, job):
