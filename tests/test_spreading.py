@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tablepulse.definitions import definition
+from tablepulse.learning import jobs as learning
 from tablepulse.models.log import QueryLog
 from tablepulse.operators import spreading
 from tablepulse.reports import jobs as reports
@@ -100,3 +101,9 @@ def test_small_tasks_give_the_defined_rows(log_dir, in_small_tasks, job):
     expected = ask(log_dir, definition(job.__name__))
     assert expected
     assert_same_rows(in_small_tasks(job), expected)
+
+
+def test_small_tasks_give_the_same_chances_of_use(spark, log_dir, in_small_tasks):
+    expected = learning.table_dormancy_model(spark, log_dir).collect()
+    assert expected
+    assert_same_rows(in_small_tasks(learning.table_dormancy_model), expected)
