@@ -95,6 +95,7 @@ def test_tasks_stay_small_with_a_hot_query_and_a_hot_table(spark, monkeypatch, s
     [
         reports.read_freshness,
         streaming.stream_table_usage,
+        reports.table_usage_trend,
     ],
 )
 def test_small_tasks_give_the_defined_rows(log_dir, in_small_tasks, job):
