@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablepulse.definitions import definition
 from tablepulse.learning import jobs as learning
+from tablepulse.lineage import jobs as lineage
 from tablepulse.models.log import QueryLog
 from tablepulse.operators import spreading
 from tablepulse.reports import jobs as reports
@@ -96,6 +97,7 @@ def test_tasks_stay_small_with_a_hot_query_and_a_hot_table(spark, monkeypatch, s
         reports.read_freshness,
         streaming.stream_table_usage,
         reports.table_usage_trend,
+        lineage.lineage_downstream_impact,
     ],
 )
 def test_small_tasks_give_the_defined_rows(log_dir, in_small_tasks, job):
