@@ -185,9 +185,9 @@ def usage_across_platforms(logs: Mapping[str, QueryLog], main: str = "main") ->
     """Use of each table, named in lower case, summed over the logs of several engines."""
 
     def per_login(platform: str) -> DataFrame:
-        accesses = logs[platform].accesses(login())
+        log, columns = logs[platform], ["query_id", "create_time", "user_email", *lowered_names()]
         return (
-            accesses.select("query_id", "create_time", "user_email", *lowered_names())
+            log.spread_by_touch(log.accesses(login()).select(*columns))
             .distinct()
             .groupBy(*TABLE, "user_email")
             .agg(F.count("*").alias("queries"), F.max(day_of()).alias("last_day"))

@@ -105,6 +105,7 @@ def test_tasks_stay_small_with_a_hot_query_and_a_hot_table(spark, monkeypatch, s
         lineage.migration_order,
         streaming.stream_user_access,
         reports.unread_writes,
+        reports.cross_platform_usage,
     ],
 )
 def test_small_tasks_give_the_defined_rows(log_dir, in_small_tasks, job):
