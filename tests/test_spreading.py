@@ -106,6 +106,7 @@ def test_tasks_stay_small_with_a_hot_query_and_a_hot_table(spark, monkeypatch, s
         streaming.stream_user_access,
         reports.unread_writes,
         reports.cross_platform_usage,
+        reports.tier_changes,
     ],
 )
 def test_small_tasks_give_the_defined_rows(log_dir, in_small_tasks, job):
