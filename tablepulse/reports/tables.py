@@ -145,10 +145,9 @@ def performance_profile(log: QueryLog, usage: DataFrame) -> DataFrame:
         "queued_time_ms",
         "peak_user_memory_bytes",
     )
+    accesses = log.tracked_tables().select("query_id", *TABLE).join(queries, "query_id")
     by_latency = materialize(
-        log.tracked_tables()
-        .select("query_id", *TABLE)
-        .join(queries, "query_id")
+        log.spread_by_touch(accesses)
         .distinct()
         .groupBy(*TABLE, "wall_time_ms")
         .agg(

@@ -107,6 +107,7 @@ def test_tasks_stay_small_with_a_hot_query_and_a_hot_table(spark, monkeypatch, s
         reports.unread_writes,
         reports.cross_platform_usage,
         reports.tier_changes,
+        reports.table_performance_profile,
     ],
 )
 def test_small_tasks_give_the_defined_rows(log_dir, in_small_tasks, job):
