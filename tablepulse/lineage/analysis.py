@@ -13,7 +13,8 @@ from tablepulse.lineage.extract import LineageGraph
 from tablepulse.models.log import QueryLog
 from tablepulse.operators import graph
 from tablepulse.operators.joins import lookup
-from tablepulse.sources.scratch import materialize
+from tablepulse.operators.spreading import spread, spread_join
+from tablepulse.sources.scratch import materialize, materialize_counting
 
 
 def downstream_impact(lineage: LineageGraph) -> DataFrame:
@@ -50,16 +51,7 @@ def importance(lineage: LineageGraph, iterations: int = 20, damping: float = 0.8
 def migration_groups(lineage: LineageGraph, log: QueryLog) -> DataFrame:
     """Each table with the group that lineage ties it to, and the size and queries of the group."""
     members = _labelled(lineage.tables, graph.connected_components(lineage.edges))
-    queries = (
-        log.tracked_tables()
-        .join(members.select("table.*", "label"), TABLE)
-        .select("query_id", "label")
-        .distinct()
-        .join(log.finished_queries(), "query_id")
-        .groupBy("label")
-        .agg(F.count("*").alias("group_queries"))
-    )
-    groups = _groups(members).join(queries, "label")
+    groups = _groups(members).join(_queries_per_group(members, log), "label")
     return lookup(members, groups, ["label"]).select(
         "table.*",
         *unpack_table("first_member", role_names("group")),
@@ -96,3 +88,14 @@ def _labelled(tables: DataFrame, labels: DataFrame) -> DataFrame:
 def _groups(members: DataFrame) -> DataFrame:
     first = F.min("table").alias("first_member")
     return members.groupBy("label").agg(first, F.count("*").alias("size"))
+
+
+def _queries_per_group(members: DataFrame, log: QueryLog) -> DataFrame:
+    """The distinct finished queries on each group, counted in small tasks."""
+    labels, use = members.select("table.*", "label"), ["query_id", "label"]
+    accesses = log.tracked_tables()
+    labelled = spread_join(accesses, labels, TABLE, log.access_count, spread_by=["query_id"])
+    uses = spread(labelled.select(*use), use, log.access_count).distinct()
+    uses, count = materialize_counting(uses)
+    finished = spread_join(uses, log.finished_queries(), ["query_id"], count, spread_by=["label"])
+    return finished.groupBy("label").agg(F.count("*").alias("group_queries"))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablepulse.functions.tables import table_key
+from tablepulse.functions.tables import TABLE, table_key
 from tablepulse.models.log import QueryLog, with_query_totals
 from tablepulse.operators.graph import number_edges, number_nodes
 from tablepulse.operators.joins import tile_count, tiled_join
@@ -58,8 +58,9 @@ def _table_use(log: QueryLog, rules: LoginRules) -> DataFrame:
     """A row per table and query that both reads and writes; all other use summed per table."""
     read, wrote = F.col("read_count") > 0, F.col("write_count") > 0
     by_system = F.lower("usr").eqNullSafe(rules.system_login).alias("by_system")
+    needed = ["query_id", "create_time", "by_system", *TABLE, "read_count", "write_count"]
     touches = with_query_totals(
-        log.touches(by_system), sources=F.count_if(read), targets=F.count_if(wrote)
+        log.touches(by_system).select(*needed), sources=F.count_if(read), targets=F.count_if(wrote)
     )
     pairs = F.col("sources") * F.col("targets")
     consumed = read & (F.col("targets") == 0) & ~F.col("by_system")
@@ -83,7 +84,7 @@ def _edges(use: DataFrame) -> DataFrame:
     sources = builds.where("read").select("builder", "tiles", F.col("table").alias("source"))
     targets = builds.where("wrote").select("builder", "tiles", F.col("table").alias("target"), "at")
     return (
-        tiled_join(sources, targets, "builder", spread_by="source")
+        tiled_join(sources, targets, "builder", spread_by="source", count=builds.count())
         .where(F.col("source") != F.col("target"))
         .groupBy("source", "target")
         .agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +17,12 @@ from tablepulse.functions.measures import has_state
 from tablepulse.functions.tables import TABLE, is_tracked
 from tablepulse.functions.times import day_of, moment
 from tablepulse.operators.joins import lookup
-from tablepulse.operators.spreading import spread
+from tablepulse.operators.spreading import spread, spread_join, task_count
 from tablepulse.settings import NoiseRules, Settings
 from tablepulse.sources.files import Location
 from tablepulse.sources.inputs import Sources
 from tablepulse.sources.layers import SummedTable
-from tablepulse.sources.scratch import materialize
+from tablepulse.sources.scratch import materialize, materialize_counting
 
 ACCESS_COLUMNS = [*TABLE, "is_output", "physical_bytes", "physical_rows"]
 ACTIVITY_SUMS = ["query_count", "write_count", "read_count", "bytes_scanned", "rows_scanned"]
@@ -109,9 +109,14 @@ class QueryLog:
         """
         return self.tracked_tables().join(self.finished_queries(*columns), "query_id")
 
+    @cached_property
+    def access_count(self) -> int:
+        """The rows of ``query_tables``, by which the tasks that work on them are sized."""
+        return self.query_tables.count()
+
     def spread_by_touch(self, accesses: DataFrame) -> DataFrame:
         """Accesses of this log in small tasks, ready to be grouped by query and table."""
-        return spread(accesses, ["query_id", *TABLE], self.query_tables.count())
+        return spread(accesses, ["query_id", *TABLE], self.access_count)
 
     def touches(self, *columns: Column | str) -> DataFrame:
         """One row per finished query and table, with the measures of :func:`sum_activity`.
@@ -121,7 +126,7 @@ class QueryLog:
         """
         queries = self.finished_queries(*columns)
         return (
-            self.spread_by_touch(self.tracked_tables().join(queries, "query_id"))
+            self.spread_by_touch(self._accesses_of(queries))
             .groupBy(*queries.columns, *TABLE)
             .agg(*touch_measures(F.col("copies")))
             .drop("copies")
@@ -160,6 +165,13 @@ class QueryLog:
         log = self.during(reduce(or_, (span.holds() for span in spans.values())))
         return split_by_span(spans, partial(log.touches, "usr", "source"))
 
+    def _accesses_of(self, queries: DataFrame) -> DataFrame:
+        """The logs joined in small tasks; few queries are left to Spark, which may broadcast."""
+        accesses, count = self.tracked_tables(), self.access_count
+        if task_count(count) <= 1 or task_count(self.queries.count()) <= 1:
+            return accesses.join(queries, "query_id")
+        return spread_join(accesses, queries, ["query_id"], count, spread_by=TABLE)
+
 
 def split_by_span(
     spans: Mapping[str, Span], activity: Callable[..., DataFrame]
@@ -178,12 +190,15 @@ def each_query_once(queries: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def with_query_totals(rows: DataFrame, **aggregates: Column) -> DataFrame:
-    """Add to each row some aggregates over all rows of its query.
+    """Add to each row, which must have a ``query_id``, some aggregates over all rows of its query.
 
-    Unlike a window, aggregating and joining back lets Spark split a query with very many rows.
+    Unlike a window, aggregating and joining back lets a query with very many rows be split.
     """
-    rows = materialize(rows)
-    return lookup(rows, rows.groupBy("query_id").agg(*named(aggregates)), ["query_id"])
+    rows, count = materialize_counting(rows)
+    totals = rows.groupBy("query_id").agg(*named(aggregates))
+    if task_count(count) <= 1:
+        return lookup(rows, totals, ["query_id"])
+    return spread_join(rows, totals, ["query_id"], count, spread_by=rows.columns)
 
 
 def touch_measures(copies: Column | int = 1) -> list[Column]:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablepulse.operators.spreading import task_count
 from tablepulse.session import shuffle_partitions
 from tablepulse.sources.scratch import materialize
 
@@ -39,14 +40,17 @@ def tile_count(pairs: Column) -> Column:
     return F.greatest(F.ceil(pairs / PAIRS_PER_TILE), F.lit(1)).alias("tiles")
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, spread_by: str, count: int = 0
+) -> DataFrame:
     """A many-to-many inner join whose large keys are shared out over tasks.
 
     Spark detects skew by input size, so it misses a key whose few rows multiply to many. Here
     both sides carry ``tiles``, equal within a key. A key's left rows are dealt to that many tiles
-    by ``spread_by``, and its right rows go to each of them.
+    by ``spread_by``, and its right rows go to each of them. Given the ``count`` of rows that go
+    in, the join takes more tasks than the session's partitions where they fill more.
     """
-    tasks = shuffle_partitions(left.sparkSession)
+    tasks = max(shuffle_partitions(left.sparkSession), task_count(count))
     tiles = F.least("tiles", F.lit(4 * tasks))
     dealt = left.withColumn("_tile", F.pmod(F.xxhash64(spread_by), tiles)).drop("tiles")
     copied = right.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop("tiles")

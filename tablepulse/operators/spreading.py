@@ -1,4 +1,4 @@
-"""Keeping the tasks of an aggregate small where it has nearly as many groups as rows."""
+"""Keeping tasks small in a join, or in an aggregate that has nearly as many groups as rows."""
 
 from __future__ import annotations
 
@@ -6,8 +6,18 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablepulse.sources.scratch import materialize_counting
 
 ROWS_PER_TASK = 250_000
+# The tiles of a hot key are a fraction of a task, as several of them may be dealt to the same one.
+_TILES_PER_TASK = 10
+
+
+def task_count(rows: int) -> int:
+    """How many small tasks that many rows fill."""
+    return math.ceil(rows / ROWS_PER_TASK)
 
 
 def spread(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
@@ -17,7 +27,30 @@ def spread(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     compress so well that this gives it millions of rows, and each aggregate that follows in the
     same stage holds them once more. Rows that would fit one task anyway are left as they are.
     """
-    tasks = math.ceil(count / ROWS_PER_TASK)
+    tasks = task_count(count)
     if tasks <= 1:
         return rows
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def spread_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], count: int, spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner join of up to ``count`` rows to few of ``other`` per key, :func:`spread` by key.
+
+    A task sorts all its rows of both sides, and Spark splits no hot key once the number of tasks is
+    stated. So ``rows`` is read twice, first to count its keys. A hot key's rows are dealt to tiles
+    by ``spread_by``, and its rows of ``other`` go to each tile.
+    """
+    keys = list(keys)
+    if task_count(count) <= 1:
+        return rows.join(other, keys)
+    needed = F.ceil(F.count("*") * _TILES_PER_TASK / ROWS_PER_TASK).alias("_tiles")
+    hot, hot_keys = materialize_counting(rows.groupBy(*keys).agg(needed).where("_tiles > 1"))
+    if hot_keys:
+        tiles = F.coalesce("_tiles", F.lit(1))
+        one, each = F.pmod(F.xxhash64(*spread_by), tiles), F.sequence(F.lit(0), tiles - 1)
+        rows = rows.join(hot, keys, "left").withColumn("_tile", one).drop("_tiles")
+        other = other.join(hot, keys, "left").withColumn("_tile", F.explode(each)).drop("_tiles")
+        keys.append("_tile")
+    return spread(rows, keys, count).join(spread(other, keys, count), keys).drop("_tile")

@@ -1,12 +1,13 @@
 """Grouping the log by query and table takes more tasks, not larger ones, as the log grows."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tablepulse.definitions import definition
+from tablepulse.definitions import definition, has_definition
 from tablepulse.learning import jobs as learning
 from tablepulse.lineage import jobs as lineage
 from tablepulse.models.log import QueryLog
@@ -14,12 +15,13 @@ from tablepulse.operators import spreading
 from tablepulse.reports import jobs as reports
 from tablepulse.sources.scratch import materialize
 from tablepulse.streaming import jobs as streaming
-from tests.support import access, ask, assert_same_rows, listed, query, write_inputs
+from tests.support import access, ask, assert_same_rows, configured, listed, query, write_inputs
 
 QUERIES = 60
 BY_TOUCH = re.compile(
     r"hashpartitioning\(query_id\S+ catalog_name\S+ schema_name\S+ table_name\S+ (\d+)\), REPART"
 )
+DEALT_BY = re.compile(r"hashpartitioning\((.+), \d+\), REPARTITION_BY_NUM")
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +122,60 @@ def test_small_tasks_give_the_same_chances_of_use(spark, log_dir, in_small_tasks
     expected = learning.table_dormancy_model(spark, log_dir).collect()
     assert expected
     assert_same_rows(in_small_tasks(learning.table_dormancy_model), expected)
+
+
+def largest_task(rows):
+    """The most rows that one task makes."""
+    tasks = rows.select(F.spark_partition_id(), "*").collect()
+    return max(Counter(row[0] for row in tasks).values())
+
+
+@pytest.mark.parametrize("size, hot_rows", [(10_000, 0), (10_000, 3000), (40_000, 12_000)])
+def test_a_join_takes_more_tasks_and_not_larger_ones(spark, monkeypatch, size, hot_rows):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 1000)
+    key = F.when(F.col("id") < hot_rows, 0).otherwise(F.col("id"))
+    rows, other = spark.range(size).withColumn("key", key), spark.range(size).toDF("key")
+    joined = spreading.spread_join(rows, other, ["key"], size, spread_by=["id"])
+    assert joined.count() == size and largest_task(joined) < 2000
+
+
+@pytest.mark.parametrize("rows_per_task", [10, 199, 200])
+def test_a_spread_join_treats_repeated_null_and_unmatched_keys_as_any_join(
+    spark, monkeypatch, rows_per_task
+):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", rows_per_task)
+    rows = spark.createDataFrame([(n % 20 or None, n % 3) for n in range(200)], "key int, a int")
+    other = spark.createDataFrame([(None, 0), (1, 1), (1, 1), (2, None), (99, 3)], "key int, b int")
+    joined = spreading.spread_join(rows, other, ["key"], 200, spread_by=["a"])
+    assert joined.columns == ["key", "a", "b"]
+    assert Counter(joined.collect()) == Counter(rows.join(other, "key").collect())
+
+
+@pytest.mark.parametrize(
+    "job, sides",
+    [
+        (learning.table_dormancy_model, {"query_id": 2}),
+    ],
+)
+def test_both_sides_of_each_join_of_the_log_are_dealt_to_small_tasks(
+    spark, log_dir, monkeypatch, capsys, job, sides
+):
+    write = DataFrameWriter.parquet
+
+    def noting_the_plan(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    if has_definition(job.__name__):
+        expected = ask(log_dir, definition(job.__name__))
+    else:
+        expected = job(spark, log_dir).collect()
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 40)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        result = job(spark, log_dir)
+        result.explain()
+    plans = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    assert Counter(DEALT_BY.findall(plans)) >= Counter(sides)
+    assert expected
+    assert_same_rows(result.collect(), expected)
