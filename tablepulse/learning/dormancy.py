@@ -13,6 +13,7 @@ from tablepulse.functions.tables import TABLE
 from tablepulse.functions.times import day_of, moment
 from tablepulse.learning.regression import fit_probability
 from tablepulse.models.log import QueryLog
+from tablepulse.operators.spreading import spread
 from tablepulse.sources.scratch import materialize
 
 _RECENT_DAYS = (7, 30, 90)
@@ -25,12 +26,9 @@ def predict_use(log: QueryLog, cutoff: date, end: date) -> DataFrame:
 
     The model learns from the same question asked one such span earlier.
     """
-    daily = materialize(
-        log.where(F.col("create_time") < moment(end))
-        .touches()
-        .groupBy(*TABLE, day_of().alias("day"))
-        .agg(F.count("*").alias("queries"))
-    )
+    log, by_day = log.where(F.col("create_time") < moment(end)), [*TABLE, "day"]
+    uses = spread(log.touches().select(*TABLE, day_of().alias("day")), by_day, log.access_count)
+    daily = materialize(uses.groupBy(*by_day).agg(F.count("*").alias("queries")))
     rehearsal = _as_of(daily, cutoff - (end - cutoff), cutoff)
     examples = materialize(rehearsal.withColumn("label", F.col("used_again").cast("double")))
     chance = F.round(fit_probability(examples, _FEATURES), 6).alias("use_probability")

@@ -168,9 +168,9 @@ class QueryLog:
     def _accesses_of(self, queries: DataFrame) -> DataFrame:
         """The logs joined in small tasks; few queries are left to Spark, which may broadcast."""
         accesses, count = self.tracked_tables(), self.access_count
-        if task_count(count) <= 1 or task_count(self.queries.count()) <= 1:
+        if task_count(count) <= 1 or task_count(logged := self.queries.count()) <= 1:
             return accesses.join(queries, "query_id")
-        return spread_join(accesses, queries, ["query_id"], count, spread_by=TABLE)
+        return spread_join(accesses, queries, ["query_id"], max(count, logged), spread_by=TABLE)
 
 
 def split_by_span(

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablepulse.sources.scratch import materialize_counting
@@ -13,6 +14,10 @@ from tablepulse.sources.scratch import materialize_counting
 ROWS_PER_TASK = 250_000
 # The tiles of a hot key are a fraction of a task, as several of them may be dealt to the same one.
 _TILES_PER_TASK = 10
+# A bucket of ordinary keys is a fraction of a tile, so it takes a hot key to make it hot.
+_BUCKETS_PER_TASK = 100
+# So many counters cost a task a few MB, and few ordinary keys get tiled along with a hot one.
+_FEWEST_BUCKETS = 2**16
 
 
 def task_count(rows: int) -> int:
@@ -36,21 +41,61 @@ def spread(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
 def spread_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], count: int, spread_by: Sequence[str]
 ) -> DataFrame:
-    """An inner join of up to ``count`` rows to few of ``other`` per key, :func:`spread` by key.
+    """An inner join of up to ``count`` rows to few of ``other`` per key, in small tasks."""
+    if task_count(count) <= 1:
+        return rows.join(other, list(keys))
+    return SpreadRows.of(rows, keys, count, spread_by).join(other)
+
+
+@dataclass(frozen=True)
+class SpreadRows:
+    """Rows :func:`spread` by key, those of a hot key over several tasks.
 
-    A task sorts all its rows of both sides, and Spark splits no hot key once the number of tasks is
-    stated. So ``rows`` is read twice, first to count its keys. A hot key's rows are dealt to tiles
-    by ``spread_by``, and its rows of ``other`` go to each tile.
+    Spark splits no hot key once the number of tasks is stated. So the rows are read twice, first to
+    count them. They are counted per bucket of keys, as a count per key would hold about as many
+    entries in a task as it reads rows.
+
+    Attributes:
+        hot: Each ``_bucket`` that takes several ``_tiles``, if there is any.
     """
-    keys = list(keys)
-    if task_count(count) <= 1:
-        return rows.join(other, keys)
-    needed = F.ceil(F.count("*") * _TILES_PER_TASK / ROWS_PER_TASK).alias("_tiles")
-    hot, hot_keys = materialize_counting(rows.groupBy(*keys).agg(needed).where("_tiles > 1"))
-    if hot_keys:
-        tiles = F.coalesce("_tiles", F.lit(1))
-        one, each = F.pmod(F.xxhash64(*spread_by), tiles), F.sequence(F.lit(0), tiles - 1)
-        rows = rows.join(hot, keys, "left").withColumn("_tile", one).drop("_tiles")
-        other = other.join(hot, keys, "left").withColumn("_tile", F.explode(each)).drop("_tiles")
-        keys.append("_tile")
-    return spread(rows, keys, count).join(spread(other, keys, count), keys).drop("_tile")
+
+    rows: DataFrame
+    keys: Sequence[str]
+    count: int
+    hot: DataFrame | None = None
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], count: int, spread_by: Sequence[str]
+    ) -> SpreadRows:
+        """Deal up to ``count`` rows out, those of a hot bucket to its tiles by ``spread_by``."""
+        needed = F.ceil(F.count("*") * _TILES_PER_TASK / ROWS_PER_TASK).alias("_tiles")
+        buckets = rows.groupBy(_bucket(keys, count)).agg(needed)
+        hot, hot_buckets = materialize_counting(buckets.where("_tiles > 1"))
+        if not hot_buckets:
+            return cls(spread(rows, keys, count), keys, count)
+        one = F.pmod(F.xxhash64(*spread_by), F.col("_tiles"))
+        dealt = _with_tiles(rows, keys, count, hot).withColumn("_tile", one).drop("_tiles")
+        return cls(spread(dealt, [*keys, "_tile"], count), keys, count, hot)
+
+    def join(self, other: DataFrame) -> DataFrame:
+        """An inner join to few rows of ``other`` per key, which go to each tile of their key."""
+        keys = list(self.keys)
+        if self.hot is not None:
+            each = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
+            other = _with_tiles(other, keys, self.count, self.hot).withColumn("_tile", each)
+            keys.append("_tile")
+        other = spread(other.drop("_tiles"), keys, self.count)
+        return self.rows.join(other, keys).drop("_tile")
+
+
+def _bucket(keys: Sequence[str], count: int) -> Column:
+    buckets = max(task_count(count) * _BUCKETS_PER_TASK, _FEWEST_BUCKETS)
+    # As text, a key hashes alike where one side holds it in a narrower integer than the other.
+    texts = (F.col(key).cast("string") for key in keys)
+    return F.pmod(F.xxhash64(*texts), F.lit(buckets)).alias("_bucket")
+
+
+def _with_tiles(rows: DataFrame, keys: Sequence[str], count: int, hot: DataFrame) -> DataFrame:
+    marked = rows.select("*", _bucket(keys, count)).join(hot, "_bucket", "left")
+    return marked.fillna(1, ["_tiles"]).drop("_bucket")

@@ -22,6 +22,7 @@ BY_TOUCH = re.compile(
     r"hashpartitioning\(query_id\S+ catalog_name\S+ schema_name\S+ table_name\S+ (\d+)\), REPART"
 )
 DEALT_BY = re.compile(r"hashpartitioning\((.+), \d+\), REPARTITION_BY_NUM")
+NAME = "catalog_name, schema_name, table_name"
 
 
 @pytest.fixture(scope="module")
@@ -151,10 +152,18 @@ def test_a_spread_join_treats_repeated_null_and_unmatched_keys_as_any_join(
     assert Counter(joined.collect()) == Counter(rows.join(other, "key").collect())
 
 
+def test_a_hot_key_meets_its_match_in_a_wider_type(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 100)
+    rows = spark.range(500).withColumn("key", (F.col("id") % 2).cast("int"))
+    joined = spreading.spread_join(rows, spark.range(5).toDF("key"), ["key"], 500, spread_by=["id"])
+    assert sorted(row.id for row in joined.collect()) == list(range(500))
+
+
 @pytest.mark.parametrize(
     "job, sides",
     [
         (learning.table_dormancy_model, {"query_id": 2}),
+        (learning.table_dormancy_model, {f"{NAME}, day": 1}),
     ],
 )
 def test_both_sides_of_each_join_of_the_log_are_dealt_to_small_tasks(
