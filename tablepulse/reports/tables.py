@@ -24,21 +24,24 @@ from tablepulse.models.log import QueryLog, each_query_once
 from tablepulse.operators.joins import lookup
 from tablepulse.operators.percentiles import exact_percentiles
 from tablepulse.operators.ranking import with_rank
-from tablepulse.sources.scratch import materialize
+from tablepulse.operators.spreading import spread
+from tablepulse.sources.scratch import materialize, materialize_counting
 
 
 def monthly_trend(log: QueryLog) -> DataFrame:
     """Each table's use per month from its first on, silent months included, with the change."""
-    months = materialize(
-        log.touches(login())
-        .groupBy(*TABLE, month_of())
+    uses = log.touches(login()).select(*TABLE, month_of(), "user_email")
+    months, month_count = materialize_counting(
+        spread(uses, uses.columns, log.access_count)
+        .groupBy(*TABLE, "month_start")
         .agg(F.count("*").alias("queries"), F.count_distinct("user_email").alias("users"))
         .withColumnRenamed("month_start", "used_in")
     )
     # Each month with use is stretched up to the table's next one, or to the end of the log.
     last_month = months.select(F.max("used_in")).scalar()
     next_use = F.lead("used_in").over(Window.partitionBy(*TABLE).orderBy("used_in"))
-    filled = months.withColumn("until", F.coalesce(F.add_months(next_use, -1), last_month))
+    filled = spread(months, TABLE, month_count)
+    filled = filled.withColumn("until", F.coalesce(F.add_months(next_use, -1), last_month))
     filled = filled.withColumn(
         "month_start", F.explode(F.sequence("used_in", "until", F.expr("INTERVAL 1 MONTH")))
     )

@@ -70,6 +70,25 @@ def in_small_tasks(spark, log_dir, monkeypatch, capsys):
     return run
 
 
+@pytest.fixture
+def plans_of(spark, log_dir, monkeypatch, capsys):
+    """Gives the plans of all steps of a job, which must return its defined rows."""
+    write = DataFrameWriter.parquet
+
+    def noting_the_plan(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    def run(job):
+        monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+        result = job(spark, log_dir)
+        result.explain()
+        assert_same_rows(result.collect(), ask(log_dir, definition(job.__name__)))
+        return re.sub(r"#\d+L?", "", capsys.readouterr().out)
+
+    return run
+
+
 @pytest.mark.parametrize("size", [10_000, 40_000])
 def test_tasks_stay_small_with_a_hot_query_and_a_hot_table(spark, monkeypatch, size):
     monkeypatch.setattr(spreading, "ROWS_PER_TASK", 1000)
@@ -164,6 +183,7 @@ def test_a_hot_key_meets_its_match_in_a_wider_type(spark, monkeypatch):
     [
         (learning.table_dormancy_model, {"query_id": 2}),
         (learning.table_dormancy_model, {f"{NAME}, day": 1}),
+        (reports.table_usage_trend, {"query_id": 2, f"{NAME}, month_start, user_email": 1}),
     ],
 )
 def test_both_sides_of_each_join_of_the_log_are_dealt_to_small_tasks(
@@ -188,3 +208,8 @@ def test_both_sides_of_each_join_of_the_log_are_dealt_to_small_tasks(
     assert Counter(DEALT_BY.findall(plans)) >= Counter(sides)
     assert expected
     assert_same_rows(result.collect(), expected)
+
+
+def test_the_months_of_the_tables_are_filled_in_small_tasks(plans_of, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 5)
+    assert NAME in DEALT_BY.findall(plans_of(reports.table_usage_trend))
