@@ -18,10 +18,14 @@ def number_nodes(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def number_edges(pairs: DataFrame, nodes: DataFrame, key: str, src: str, dst: str) -> DataFrame:
-    """Replace two columns that hold a ``key`` of ``nodes`` by the numbers ``src`` and ``dst``."""
+    """Replace two columns that hold a ``key`` of ``nodes`` by the numbers ``src`` and ``dst``.
+
+    The nodes are never broadcast. Their sorted keys compress so well that Spark, going by the size
+    of their files, would hand all of them to every task, once for each end.
+    """
     for column, end in ((src, "src"), (dst, "dst")):
         numbers = nodes.select(F.col(key).alias(column), F.col("node").alias(end))
-        pairs = pairs.join(numbers, column).drop(column)
+        pairs = pairs.join(numbers.hint("merge"), column).drop(column)
     return pairs
 
 

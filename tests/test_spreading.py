@@ -213,3 +213,14 @@ def test_both_sides_of_each_join_of_the_log_are_dealt_to_small_tasks(
 def test_the_months_of_the_tables_are_filled_in_small_tasks(plans_of, monkeypatch):
     monkeypatch.setattr(spreading, "ROWS_PER_TASK", 5)
     assert NAME in DEALT_BY.findall(plans_of(reports.table_usage_trend))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        lineage.lineage_downstream_impact,
+    ],
+)
+def test_the_names_of_all_tables_are_not_broadcast_to_number_the_edges(plans_of, job):
+    joins = re.findall(r"(\w+Join) \[(?:source|target)\]", plans_of(job))
+    assert joins == ["SortMergeJoin"] * 2
