@@ -17,7 +17,7 @@ from tablepulse.functions.measures import has_state
 from tablepulse.functions.tables import TABLE, is_tracked
 from tablepulse.functions.times import day_of, moment
 from tablepulse.operators.joins import lookup
-from tablepulse.operators.spreading import spread, spread_join, task_count
+from tablepulse.operators.spreading import SpreadRows, spread, spread_join, task_count
 from tablepulse.settings import NoiseRules, Settings
 from tablepulse.sources.files import Location
 from tablepulse.sources.inputs import Sources
@@ -195,10 +195,11 @@ def with_query_totals(rows: DataFrame, **aggregates: Column) -> DataFrame:
     Unlike a window, aggregating and joining back lets a query with very many rows be split.
     """
     rows, count = materialize_counting(rows)
-    totals = rows.groupBy("query_id").agg(*named(aggregates))
+    key, totals = ["query_id"], named(aggregates)
     if task_count(count) <= 1:
-        return lookup(rows, totals, ["query_id"])
-    return spread_join(rows, totals, ["query_id"], count, spread_by=rows.columns)
+        return lookup(rows, rows.groupBy(*key).agg(*totals), key)
+    dealt = SpreadRows.of(rows, key, count, spread_by=rows.columns)
+    return dealt.join(dealt.rows.groupBy(*key).agg(*totals))
 
 
 def touch_measures(copies: Column | int = 1) -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablepulse.definitions import definition, has_definition
 from tablepulse.learning import jobs as learning
 from tablepulse.lineage import jobs as lineage
-from tablepulse.models.log import QueryLog
+from tablepulse.models.log import QueryLog, with_query_totals
 from tablepulse.operators import spreading
 from tablepulse.reports import jobs as reports
 from tablepulse.sources.scratch import materialize
@@ -224,3 +224,18 @@ def test_the_months_of_the_tables_are_filled_in_small_tasks(plans_of, monkeypatc
 def test_the_names_of_all_tables_are_not_broadcast_to_number_the_edges(plans_of, job):
     joins = re.findall(r"(\w+Join) \[(?:source|target)\]", plans_of(job))
     assert joins == ["SortMergeJoin"] * 2
+
+
+@pytest.mark.parametrize("hot_rows", [0, 3000])
+def test_totals_per_query_are_summed_after_the_rows_are_dealt_out(
+    spark, monkeypatch, capsys, hot_rows
+):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 1000)
+    rows = [(0 if number < hot_rows else number // 2, number) for number in range(10_000)]
+    accesses = spark.createDataFrame(rows, "query_id long, number long")
+    sized = with_query_totals(accesses, width=F.count("*"))
+    sized.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out.split("partial_count")[1]
+    widths = Counter(query_id for query_id, _ in rows)
+    assert sorted(sized.collect()) == [(*row, widths[row[0]]) for row in rows]
+    assert largest_task(sized) < 2000
