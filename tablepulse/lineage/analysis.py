@@ -43,7 +43,8 @@ def importance(lineage: LineageGraph, iterations: int = 20, damping: float = 0.8
     tables = lineage.tables.withColumn("base_share", F.col("query_count") / all_queries)
     base = tables.select("node", F.col("base_share").alias("value"))
     ranks = graph.personalized_page_rank(base, _toward_sources(lineage), iterations, damping)
-    return tables.join(ranks, "node").select(
+    # The names are far larger in memory than in their files, by which Spark would broadcast them.
+    return tables.join(ranks.hint("merge"), "node").select(
         "table.*", "base_share", F.col("value").alias("importance")
     )
 

@@ -219,6 +219,7 @@ def test_the_months_of_the_tables_are_filled_in_small_tasks(plans_of, monkeypatc
     "job",
     [
         lineage.lineage_downstream_impact,
+        lineage.lineage_importance,
     ],
 )
 def test_the_names_of_all_tables_are_not_broadcast_to_number_the_edges(plans_of, job):
@@ -239,3 +240,8 @@ def test_totals_per_query_are_summed_after_the_rows_are_dealt_out(
     widths = Counter(query_id for query_id, _ in rows)
     assert sorted(sized.collect()) == [(*row, widths[row[0]]) for row in rows]
     assert largest_task(sized) < 2000
+
+
+def test_importance_is_named_without_a_broadcast_of_all_tables(spark, log_dir, capsys):
+    lineage.lineage_importance(spark, log_dir).explain()
+    assert re.search(r"\w+Join", capsys.readouterr().out)[0] == "SortMergeJoin"
