@@ -86,7 +86,8 @@ class SpreadRows:
             other = _with_tiles(other, keys, self.count, self.hot).withColumn("_tile", each)
             keys.append("_tile")
         other = spread(other.drop("_tiles"), keys, self.count)
-        return self.rows.join(other, keys).drop("_tile")
+        # Unasked, Spark would still hand every task the whole of a side whose files are small.
+        return self.rows.join(other.hint("merge"), keys).drop("_tile")
 
 
 def _bucket(keys: Sequence[str], count: int) -> Column:

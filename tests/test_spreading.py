@@ -221,6 +221,7 @@ def test_the_months_of_the_tables_are_filled_in_small_tasks(plans_of, monkeypatc
         lineage.lineage_downstream_impact,
         lineage.lineage_importance,
         lineage.lineage_safe_cleanup,
+        lineage.migration_groups,
     ],
 )
 def test_the_names_of_all_tables_are_not_broadcast_to_number_the_edges(plans_of, job):
@@ -246,3 +247,11 @@ def test_totals_per_query_are_summed_after_the_rows_are_dealt_out(
 def test_importance_is_named_without_a_broadcast_of_all_tables(spark, log_dir, capsys):
     lineage.lineage_importance(spark, log_dir).explain()
     assert re.search(r"\w+Join", capsys.readouterr().out)[0] == "SortMergeJoin"
+
+
+def test_a_spread_join_broadcasts_no_side_however_well_it_compresses(spark, monkeypatch, capsys):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 1000)
+    rows = materialize(spark.range(5000).withColumn("key", F.col("id")))
+    labels = materialize(rows.select("key", F.lit("x" * 200).alias("label")))
+    spreading.spread_join(rows, labels, ["key"], 5000, spread_by=["id"]).explain()
+    assert re.findall(r"\w+Join", capsys.readouterr().out) == ["SortMergeJoin"]
