@@ -37,7 +37,9 @@ def user_access_feed(
     table = user_access.stored_at(folder)
 
     def store(batch: DataFrame, number: int) -> None:
-        log = QueryLog(batch, read_query_tables().where(within_ids_of(batch)), noise)
+        # Each query comes once, so its id deals the batch out evenly.
+        dealt = spread(batch, ["query_id"], batch.count())
+        log = QueryLog(dealt, read_query_tables().where(within_ids_of(batch)), noise)
         table.append(user_access.measure(log.activity()), batch=number)
 
     return Feed(finished, table, store)

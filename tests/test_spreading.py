@@ -184,6 +184,7 @@ def test_a_hot_key_meets_its_match_in_a_wider_type(spark, monkeypatch):
         (learning.table_dormancy_model, {"query_id": 2}),
         (learning.table_dormancy_model, {f"{NAME}, day": 1}),
         (reports.table_usage_trend, {"query_id": 2, f"{NAME}, month_start, user_email": 1}),
+        (streaming.stream_user_access, {"query_id": 2}),
     ],
 )
 def test_both_sides_of_each_join_of_the_log_are_dealt_to_small_tasks(
@@ -256,3 +257,10 @@ def test_a_spread_join_broadcasts_no_side_however_well_it_compresses(spark, monk
     labels = materialize(rows.select("key", F.lit("x" * 200).alias("label")))
     spreading.spread_join(rows, labels, ["key"], 5000, spread_by=["id"]).explain()
     assert re.findall(r"\w+Join", capsys.readouterr().out) == ["SortMergeJoin"]
+
+
+def test_a_batch_of_queries_is_dealt_out_before_it_is_grouped(plans_of, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 40)
+    plans = plans_of(streaming.stream_user_access)
+    grouping = "keys=[query_id, create_time, usr, source], functions=[partial_count(1)])\n"
+    assert DEALT_BY.findall(plans.split(grouping)[1].splitlines()[0]) == ["query_id"]
