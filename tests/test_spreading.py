@@ -185,6 +185,7 @@ def test_a_hot_key_meets_its_match_in_a_wider_type(spark, monkeypatch):
         (learning.table_dormancy_model, {f"{NAME}, day": 1}),
         (reports.table_usage_trend, {"query_id": 2, f"{NAME}, month_start, user_email": 1}),
         (streaming.stream_user_access, {"query_id": 2}),
+        (reports.unread_writes, {"query_id": 2}),
     ],
 )
 def test_both_sides_of_each_join_of_the_log_are_dealt_to_small_tasks(
