@@ -180,8 +180,8 @@ def split_by_span(
     if len(spans) == 1:
         return dict.fromkeys(spans, activity())
     flagged = activity(*(span.holds().alias(name) for name, span in spans.items()))
-    shared = materialize(sum_activity(flagged, *TABLE, "usr", "source", *spans))
-    return {name: shared.where(F.col(name)) for name in spans}
+    shared, count = materialize_counting(sum_activity(flagged, *TABLE, "usr", "source", *spans))
+    return {name: spread(shared.where(F.col(name)), [*TABLE, "usr"], count) for name in spans}
 
 
 def each_query_once(queries: DataFrame, *columns: Column | str) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tablepulse.definitions import definition, has_definition
 from tablepulse.learning import jobs as learning
 from tablepulse.lineage import jobs as lineage
-from tablepulse.models.log import QueryLog, with_query_totals
+from tablepulse.models.log import QueryLog, backfill_window, with_query_totals
 from tablepulse.operators import spreading
+from tablepulse.plans.workspace import Workspace
 from tablepulse.reports import jobs as reports
 from tablepulse.sources.scratch import materialize
 from tablepulse.streaming import jobs as streaming
@@ -265,3 +266,15 @@ def test_a_batch_of_queries_is_dealt_out_before_it_is_grouped(plans_of, monkeypa
     plans = plans_of(streaming.stream_user_access)
     grouping = "keys=[query_id, create_time, usr, source], functions=[partial_count(1)])\n"
     assert DEALT_BY.findall(plans.split(grouping)[1].splitlines()[0]) == ["query_id"]
+
+
+def test_the_activity_of_each_span_is_dealt_out_by_table_and_login(
+    spark, log_dir, monkeypatch, capsys
+):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 5)
+    workspace = Workspace(spark, log_dir)
+    now = workspace.settings
+    spans = {"then": backfill_window(now.earlier(14)), "now": backfill_window(now)}
+    for activity in workspace.log.activity_per_window(spans).values():
+        activity.explain()
+        assert DEALT_BY.findall(re.sub(r"#\d+", "", capsys.readouterr().out)) == [f"{NAME}, usr"]
