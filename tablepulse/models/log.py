@@ -124,9 +124,12 @@ class QueryLog:
         Its tasks do not grow with the log, and it turns every later count of distinct queries
         into a plain sum that tasks can pre-aggregate, however hot a table or login is.
         """
-        queries = self.finished_queries(*columns)
+        count = self._rows_to_join()
+        dealt = replace(self, queries=spread(self.queries, ["query_id"], count))
+        queries = dealt.finished_queries(*columns)
+        accesses = spread_join(self.tracked_tables(), queries, ["query_id"], count, spread_by=TABLE)
         return (
-            self.spread_by_touch(self._accesses_of(queries))
+            self.spread_by_touch(accesses)
             .groupBy(*queries.columns, *TABLE)
             .agg(*touch_measures(F.col("copies")))
             .drop("copies")
@@ -165,12 +168,11 @@ class QueryLog:
         log = self.during(reduce(or_, (span.holds() for span in spans.values())))
         return split_by_span(spans, partial(log.touches, "usr", "source"))
 
-    def _accesses_of(self, queries: DataFrame) -> DataFrame:
-        """The logs joined in small tasks; few queries are left to Spark, which may broadcast."""
-        accesses, count = self.tracked_tables(), self.access_count
-        if task_count(count) <= 1 or task_count(logged := self.queries.count()) <= 1:
-            return accesses.join(queries, "query_id")
-        return spread_join(accesses, queries, ["query_id"], max(count, logged), spread_by=TABLE)
+    def _rows_to_join(self) -> int:
+        """The rows that size the join; 0 leaves a short log to Spark, which may broadcast it."""
+        if task_count(self.access_count) <= 1 or task_count(logged := self.queries.count()) <= 1:
+            return 0
+        return max(self.access_count, logged)
 
 
 def split_by_span(

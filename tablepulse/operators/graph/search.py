@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablepulse.functions.bits import bit_of, block_of, without
 from tablepulse.functions.general import total
 from tablepulse.operators.joins import many_to_many
+from tablepulse.operators.spreading import spread, spread_aggregate
 from tablepulse.sources.scratch import (
     materialize,
     materialize_counting,
@@ -38,7 +39,7 @@ def reach(edges: DataFrame) -> DataFrame:
     )
     found = latest = materialize(successors)
     searched = 1
-    for leaps, stride in _leaps(edges):
+    for leaps, stride, _ in _leaps(edges):
         further = _search_further(found, latest, leaps, searched, stride)
         searched += stride
         latest, open_ends = materialize_counting(further, F.col("frontier") != 0)
@@ -54,17 +55,22 @@ def reach(edges: DataFrame) -> DataFrame:
 
 def distances_from(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """The fewest ``hops`` to each reachable ``node`` from any ``node`` of ``seeds``."""
-    found, searched = materialize(seeds.select("node", F.lit(0).alias("hops"))), 0
+    found, reached = materialize_counting(seeds.select("node", F.lit(0).alias("hops")))
+    searched, fewest = 0, F.min("hops").alias("hops")
     useful = edges.join(seeds.select(F.col("node").alias("dst")), "dst", "left_anti")
-    for leaps, stride in _leaps(materialize(useful)):
+    for leaps, stride, count in _leaps(materialize(useful)):
         ends = found.where(F.col("hops") == searched).select(F.col("node").alias("src"))
-        onward = leaps.join(ends, "src").select("dst", F.col("hops") + searched)
+        onward = leaps.join(ends, "src").select("dst", F.col("hops") + searched, "src")
         searched += stride
-        nearest = found.union(onward).groupBy("node").agg(F.min("hops").alias("hops"))
-        nearest, open_ends = materialize_counting(nearest, F.col("hops") == searched)
+        offers = found.withColumn("via", F.col("node")).union(onward)
+        nearest, sizes = materialize_measuring(
+            spread_aggregate(offers, ["node"], reached + count, fewest, spread_by=["via"]),
+            reached=F.count("*"),
+            open_ends=F.count_if(F.col("hops") == searched),
+        )
         release(found)
-        found = nearest
-        if not open_ends:
+        found, reached = nearest, sizes["reached"]
+        if not sizes["open_ends"]:
             break
     return found
 
@@ -127,20 +133,21 @@ def _search_further(
     )
 
 
-def _leaps(edges: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-    """For each step of a search, all shortest paths up to some stride, and that stride."""
+def _leaps(edges: DataFrame) -> Iterator[tuple[DataFrame, int, int]]:
+    """For each step of a search, all shortest paths up to a stride, the stride and their number."""
     leaps, stride = edges.select("src", "dst", F.lit(1).alias("hops")), 1
+    count = edge_count = edges.count()
     # Most searches end within a few steps, before longer leaps would pay for themselves.
-    yield from repeat((leaps, stride), 3)
-    edge_count = edges.count()
+    yield from repeat((leaps, stride, count), 3)
     while True:
-        if _extension_size(leaps, stride) <= _LEAP_COST * stride * edge_count:
+        if (added := _extension_size(leaps, stride)) <= _LEAP_COST * stride * edge_count:
             longest = leaps.where(F.col("hops") == stride).select("src", F.col("dst").alias("via"))
             onward = longest.join(leaps.withColumnRenamed("src", "via"), "via")
             both = leaps.union(onward.select("src", "dst", F.col("hops") + stride))
-            leaps = materialize(both.groupBy("src", "dst").agg(F.min("hops").alias("hops")))
+            by_ends = spread(both, ["src", "dst"], count + int(added)).groupBy("src", "dst")
+            leaps, count = materialize_counting(by_ends.agg(F.min("hops").alias("hops")))
             stride *= 2
-        yield leaps, stride
+        yield leaps, stride, count
 
 
 def _extension_size(leaps: DataFrame, stride: int) -> float:

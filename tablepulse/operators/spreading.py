@@ -47,6 +47,22 @@ def spread_join(
     return SpreadRows.of(rows, keys, count, spread_by).join(other)
 
 
+def spread_aggregate(
+    rows: DataFrame, keys: Sequence[str], count: int, *totals: Column, spread_by: Sequence[str]
+) -> DataFrame:
+    """The ``totals`` of each key of up to ``count`` rows, in small tasks.
+
+    The tiles of a hot key are combined in a second step. So the totals must apply to their own
+    results as well, like a sum or a maximum that is named after its column.
+    """
+    if task_count(count) > 1:
+        dealt = SpreadRows.of(rows, keys, count, spread_by)
+        rows = dealt.rows
+        if dealt.hot is not None:
+            rows = spread(rows.groupBy(*keys, "_tile").agg(*totals), keys, count)
+    return rows.groupBy(*keys).agg(*totals)
+
+
 @dataclass(frozen=True)
 class SpreadRows:
     """Rows :func:`spread` by key, those of a hot key over several tasks.

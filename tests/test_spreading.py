@@ -11,7 +11,7 @@ from tablepulse.definitions import definition, has_definition
 from tablepulse.learning import jobs as learning
 from tablepulse.lineage import jobs as lineage
 from tablepulse.models.log import QueryLog, backfill_window, with_query_totals
-from tablepulse.operators import spreading
+from tablepulse.operators import graph, spreading
 from tablepulse.plans.workspace import Workspace
 from tablepulse.reports import jobs as reports
 from tablepulse.sources.scratch import materialize
@@ -278,3 +278,39 @@ def test_the_activity_of_each_span_is_dealt_out_by_table_and_login(
     for activity in workspace.log.activity_per_window(spans).values():
         activity.explain()
         assert DEALT_BY.findall(re.sub(r"#\d+", "", capsys.readouterr().out)) == [f"{NAME}, usr"]
+
+
+def test_the_copies_of_queries_are_counted_after_they_are_dealt_out(plans_of, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 40)
+    counting = r"keys=\[query_id, create_time, \w+\], functions=\[partial_count\(1\)\]\)(.*?)FileScan"
+    steps_before = re.search(counting, plans_of(lineage.lineage_safe_cleanup), re.DOTALL)[1]
+    assert DEALT_BY.findall(steps_before) == ["query_id"]
+
+
+@pytest.mark.parametrize("null_keys", [1, 6000])
+def test_a_spread_aggregate_gives_each_key_once_however_hot(spark, monkeypatch, null_keys):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 1000)
+    rows = spark.range(10_000).withColumn("key", F.expr(f"if(id < {null_keys}, NULL, id DIV 2)"))
+    summed = F.sum("id").alias("id")
+    totals = spreading.spread_aggregate(rows, ["key"], 10_000, summed, spread_by=["id"])
+    assert Counter(totals.collect()) == Counter(rows.groupBy("key").agg(summed).collect())
+    assert largest_task(totals) < 1000
+
+
+def largest_file(written):
+    """The most rows that one task wrote."""
+    return max(Counter(written.select(F.input_file_name()).collect()).values())
+
+
+@pytest.fixture
+def funnel(spark):
+    """Node 0 feeds a thousand chains of five nodes, which all end in node 5001."""
+    edges = [(max(node - 1000, 0), min(node, 5001)) for node in range(1, 6001)]
+    return materialize(spark.createDataFrame(edges, "src bigint, dst bigint"))
+
+
+def test_no_task_holds_all_the_nodes_that_a_search_has_reached(spark, monkeypatch, funnel):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 2000)
+    found = graph.distances_from(spark.range(1).toDF("node"), funnel)
+    assert sorted(found.collect()) == [(node, (node + 999) // 1000) for node in range(5002)]
+    assert largest_file(found) < 2000
