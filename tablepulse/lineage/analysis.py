@@ -66,12 +66,17 @@ def migration_order(lineage: LineageGraph) -> DataFrame:
     cycles = graph.strong_components(lineage.edges)
     members = _labelled(lineage.linked_tables(), cycles)
     between_units = graph.relabel(lineage.edges, cycles).select("src", "dst").where("src != dst")
+    between_units = spread(between_units, ["src", "dst"], lineage.edges.count())
     depths = graph.longest_paths(materialize(between_units.distinct()))
-    units = _groups(members).join(depths.withColumnRenamed("node", "label"), "label", "left")
-    return lookup(members, units, ["label"]).select(
+    # A table on no cycle is a unit alone, so its name need not be grouped and joined back.
+    units = _groups(lineage.tables.join(cycles.hint("merge"), "node"))
+    # Broadcast, the depths and the units of the whole graph would lie in every task.
+    staged = lookup(members, depths.withColumnRenamed("node", "label").hint("merge"), ["label"])
+    rows = lookup(staged, units.hint("merge"), ["label"])
+    return rows.withColumn("first_member", F.coalesce("first_member", "table")).select(
         "table.*",
         *unpack_table("first_member", role_names("unit")),
-        F.col("size").alias("unit_size"),
+        F.coalesce("size", F.lit(1)).alias("unit_size"),
         (F.coalesce("length", F.lit(0)) + 1).alias("stage"),
     )
 

@@ -76,8 +76,9 @@ def _trim(edges: DataFrame) -> tuple[DataFrame, int]:
     """Peel off edges that leave a source or enter a sink, for as long as that halves the graph."""
     before = float("inf")
     while True:
-        entered = edges.select(F.col("dst").alias("src")).distinct()
-        exited = edges.select(F.col("src").alias("dst")).distinct()
+        # Numbers compress so well that Spark would hand both sets of nodes to every task.
+        entered = edges.select(F.col("dst").alias("src")).distinct().hint("merge")
+        exited = edges.select(F.col("src").alias("dst")).distinct().hint("merge")
         inner = lookup(lookup(edges, entered, ["src"], "left_semi"), exited, ["dst"], "left_semi")
         edges, remaining = materialize_counting(inner)
         if not remaining or remaining > before / 2:

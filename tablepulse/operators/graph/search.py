@@ -84,18 +84,20 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     """
     best = [F.max_by("start", "length").alias("start"), F.max("length").alias("length")]
     offers = edges.select(
-        F.col("dst").alias("node"), F.col("src").alias("start"), F.lit(1).alias("length")
+        F.col("dst").alias("node"), F.col("src").alias("start"), F.lit(1).alias("length"), "src"
     )
+    count = edge_count = edges.count()
     known = earlier = None
     while True:
-        paths, found = materialize_measuring(offers.groupBy("node").agg(*best), sum=total("length"))
+        longest = spread_aggregate(offers, ["node"], count, *best, spread_by=["src"])
+        paths, found = materialize_measuring(longest, sum=total("length"), nodes=F.count("*"))
         if earlier is not None:
             release(earlier)
         if found["sum"] == known:
             return paths.select("node", "length")
         known, earlier = found["sum"], paths
         onward = paths.join(edges, F.col("node") == F.col("src")).select(
-            F.col("dst").alias("node"), "start", (F.col("length") + 1).alias("length")
+            F.col("dst").alias("node"), "start", (F.col("length") + 1).alias("length"), "src"
         )
         before = paths.toDF("start", "earlier_start", "earlier_length")
         spliced = paths.join(before, "start").select(
@@ -103,7 +105,8 @@ def longest_paths(edges: DataFrame) -> DataFrame:
             F.col("earlier_start").alias("start"),
             (F.col("length") + F.col("earlier_length")).alias("length"),
         )
-        offers = paths.unionByName(onward).unionByName(spliced)
+        offers = paths.unionByName(spliced).withColumn("src", F.col("node")).unionByName(onward)
+        count = edge_count + 2 * found["nodes"]
 
 
 def _search_further(

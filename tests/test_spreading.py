@@ -314,3 +314,17 @@ def test_no_task_holds_all_the_nodes_that_a_search_has_reached(spark, monkeypatc
     found = graph.distances_from(spark.range(1).toDF("node"), funnel)
     assert sorted(found.collect()) == [(node, (node + 999) // 1000) for node in range(5002)]
     assert largest_file(found) < 2000
+
+
+def test_no_task_holds_the_longest_paths_of_all_nodes(monkeypatch, funnel):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 2000)
+    paths = graph.longest_paths(funnel)
+    assert sorted(paths.collect()) == [(node, (node + 999) // 1000) for node in range(1, 5002)]
+    assert largest_file(paths) < 2000
+
+
+def test_units_are_found_and_staged_without_a_broadcast_of_all_nodes(plans_of):
+    plans = plans_of(lineage.migration_order)
+    trimming = re.findall(r"(\w+Join) \[coalesce\((?:src|dst).*LeftSemi", plans)
+    assert set(trimming) == {"SortMergeJoin"}
+    assert re.findall(r"(\w+Join) \[coalesce\(label", plans) == ["SortMergeJoin"] * 2
