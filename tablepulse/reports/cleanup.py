@@ -17,7 +17,8 @@ from tablepulse.models import inventory
 from tablepulse.models.log import QueryLog
 from tablepulse.operators.joins import lookup
 from tablepulse.operators.ranking import with_running_totals
-from tablepulse.sources.scratch import materialize
+from tablepulse.operators.spreading import spread_aggregate, spread_join
+from tablepulse.sources.scratch import materialize, materialize_counting
 
 
 def stale_candidates(usage: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def unread_writes(log: QueryLog, grace: timedelta = timedelta(days=30)) -> DataF
     """
     wrote, read = F.col("write_count") > 0, F.col("read_count") > 0
     # One row per table and moment of writing, and one row for all the reads of a table.
-    events = materialize(
+    events, count = materialize_counting(
         log.touches("cpu_time_ms")
         .where(wrote | read)
         .groupBy(*TABLE, F.when(wrote, F.col("create_time")).alias("written_at"))
@@ -73,13 +74,15 @@ def unread_writes(log: QueryLog, grace: timedelta = timedelta(days=30)) -> DataF
         )
     )
     last_read, written_at = F.col("last_read_ts"), F.col("written_at")
+    latest = (F.max(name).alias(name) for name in ("read_at", "written_at"))
     neglected = (
-        events.groupBy(*TABLE)
-        .agg(F.max("read_at").alias("last_read_ts"), F.max(written_at).alias("last_write_ts"))
+        spread_aggregate(events, TABLE, count, *latest, spread_by=["written_at"])
+        .toDF(*TABLE, "last_read_ts", "last_write_ts")
         .where(last_read.isNull() | (F.col("last_write_ts") - last_read > F.lit(grace)))
     )
+    writes = events.where(written_at.isNotNull())
     return (
-        lookup(events.where(written_at.isNotNull()), neglected, TABLE, "inner")
+        spread_join(writes, neglected, TABLE, count, spread_by=["written_at"])
         .where(last_read.isNull() | (written_at > last_read))
         .groupBy(*TABLE, "last_read_ts", "last_write_ts")
         .agg(F.sum("queries").alias("unread_write_count"), F.sum("cpu_ms").alias("wasted_cpu_ms"))

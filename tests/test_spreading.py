@@ -282,7 +282,7 @@ def test_the_activity_of_each_span_is_dealt_out_by_table_and_login(
 
 def test_the_copies_of_queries_are_counted_after_they_are_dealt_out(plans_of, monkeypatch):
     monkeypatch.setattr(spreading, "ROWS_PER_TASK", 40)
-    counting = r"keys=\[query_id, create_time, \w+\], functions=\[partial_count\(1\)\]\)(.*?)FileScan"
+    counting = r"\[query_id, create_time, \w+\], functions=\[partial_count\(1\)\]\)(.*?)FileScan"
     steps_before = re.search(counting, plans_of(lineage.lineage_safe_cleanup), re.DOTALL)[1]
     assert DEALT_BY.findall(steps_before) == ["query_id"]
 
@@ -328,3 +328,11 @@ def test_units_are_found_and_staged_without_a_broadcast_of_all_nodes(plans_of):
     trimming = re.findall(r"(\w+Join) \[coalesce\((?:src|dst).*LeftSemi", plans)
     assert set(trimming) == {"SortMergeJoin"}
     assert re.findall(r"(\w+Join) \[coalesce\(label", plans) == ["SortMergeJoin"] * 2
+
+
+def test_writes_meet_the_last_read_of_their_table_in_small_tasks(plans_of, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 15)
+    plans = plans_of(reports.unread_writes)
+    steps_before = re.findall(r"partial_max\(read_at\).*\n(.*)", plans)
+    assert DEALT_BY.findall("\n".join(steps_before)) == [NAME, f"{NAME}, _tile"]
+    assert re.findall(r"(\w+Join) \[\S*catalog_name", plans) == ["SortMergeJoin"]
