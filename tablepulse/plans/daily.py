@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
 
@@ -21,6 +22,7 @@ from tablepulse.models.log import QueryLog, Span
 from tablepulse.settings import Settings
 from tablepulse.sources.files import Location
 from tablepulse.sources.inputs import Sources
+from tablepulse.sources.scratch import materialized
 from tablepulse.sources.store import StoredTable
 from tablepulse.sources.views import publish_view
 
@@ -70,7 +72,9 @@ def run_models(
         for model, table in tables.items()
         if rebuild or _is_due(table, settings)
     }
-    _carry_out(steps, sources, settings)
+    if steps:
+        with _read_queries(steps, sources, settings) as queries:
+            _carry_out(steps, queries, sources, settings)
     if settings.publish_schema:
         for model, table in tables.items():
             publish_view(table, settings.publish_schema, model)
@@ -174,9 +178,8 @@ class _Step:
         else:
             self.table.overwrite(rows, **self._notes())
 
-    def store_query_performance(self, identities: Identities) -> None:
-        needed = query_performance.NEEDS["completed_queries"]
-        queries = self.sources.table("completed_queries", needed).where(self.span.holds())
+    def store_query_performance(self, queries: DataFrame, identities: Identities) -> None:
+        queries = queries.where(self.span.holds())
         rows, first_day = query_performance.build(queries, identities), self.span.start.date()
         if not self.is_update:
             self.table.overwrite(rows, **self._notes())
@@ -203,15 +206,34 @@ def _is_due(table: StoredTable, settings: Settings) -> bool:
     return previous < settings.run_time
 
 
-def _carry_out(steps: dict[str, _Step], sources: Sources, settings: Settings) -> None:
+def _read_queries(
+    steps: dict[str, _Step], sources: Sources, settings: Settings
+) -> AbstractContextManager[DataFrame]:
+    """The queries from which each step takes its span. An update scans the log for them once.
+
+    Spark skips no Parquet data by a time without a zone, so each pass over a few days would read
+    the whole log. A backfill takes too much of it to gain from a copy, and stored facts catch up
+    from a mark of their own.
+    """
+    columns = needed_columns(list(steps))["completed_queries"]
+    queries = sources.table("completed_queries", columns)
+    if settings.facts_dir or not all(step.is_update for step in steps.values()):
+        return nullcontext(queries)
+    span = Span(min(step.span.start for step in steps.values()), settings.run_time)
+    return materialized(queries.where(span.holds()).select(*columns), sources.spark)
+
+
+def _carry_out(
+    steps: dict[str, _Step], queries: DataFrame, sources: Sources, settings: Settings
+) -> None:
     """Join the logs once, resolve the logins once, and store each model as soon as it can be."""
     with ThreadPoolExecutor(2 + len(steps)) as pool:
 
         def start(work: Callable, *arguments: object) -> Future:
             return pool.submit(inheritable_thread_target(sources.spark)(work), *arguments)
 
-        activity = start(_read_activity, steps, sources, settings).result
-        identities = start(_identify_logins, steps, sources, settings).result
+        activity = start(_read_activity, steps, queries, sources, settings).result
+        identities = start(_identify_logins, steps, queries, sources, settings).result
 
         def store(model: str) -> None:
             if model == "table_usage":
@@ -219,19 +241,19 @@ def _carry_out(steps: dict[str, _Step], sources: Sources, settings: Settings) ->
             elif model == "user_access":
                 steps[model].store_user_access(activity()[model], identities()[model])
             else:
-                steps[model].store_query_performance(identities()[model])
+                steps[model].store_query_performance(queries, identities()[model])
 
         for stored in [start(store, model) for model in steps]:
             stored.result()
 
 
 def _read_activity(
-    steps: dict[str, _Step], sources: Sources, settings: Settings
+    steps: dict[str, _Step], queries: DataFrame, sources: Sources, settings: Settings
 ) -> dict[str, DataFrame]:
     spans = {model: step.span for model, step in steps.items() if model != "query_performance"}
     if not spans:
         return {}
-    query_log = QueryLog.of(sources, settings.noise)
+    query_log = replace(QueryLog.of(sources, settings.noise), queries=queries)
     if not settings.facts_dir:
         return query_log.activity_per_window(spans)
     facts = StoredFacts.at(Location(sources.spark, settings.facts_dir))
@@ -240,13 +262,12 @@ def _read_activity(
 
 
 def _identify_logins(
-    steps: dict[str, _Step], sources: Sources, settings: Settings
+    steps: dict[str, _Step], queries: DataFrame, sources: Sources, settings: Settings
 ) -> dict[str, Identities]:
     bridging = {"user_access": True, "query_performance": settings.bridge_performance_logins}
     bridging = {model: bridged for model, bridged in bridging.items() if model in steps}
     if not bridging:
         return {}
     span = Span(min(steps[model].span.start for model in bridging), settings.run_time)
-    queries = sources.table("completed_queries", log.NEEDS["completed_queries"])
     people = People.of(sources, settings.logins)
     return people.identify_for(bridging, logins_of(queries.where(span.holds())))
