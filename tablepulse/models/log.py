Drop the two counting scans of the logs in user_access_incremental

Symptom: Before joining long logs, a run scanned each of them once more only to count the rows by which it sizes its tasks.
Evidence: In the backfill the two counts read 803,106 queries and 1,654,601 accesses, the same rows as the searches for the id range and for hot queries (0.08 GB of input).
Fix: Count the queries in the pass that finds their id range, and add up the accesses from the bucket counts that find hot queries; the numbers of tasks stay as they were.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1046 -> 976 s, shuffle 5.80 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 2.05 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 366 -> 366 MB; at 6 GB of input CPU 3466 -> 3185 s, shuffle 36.43 -> 36.43 GB, spill 0.00 -> 0.00 GB, read 20.75 -> 12.65 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 963 -> 883 s, shuffle 4.83 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.19 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 483 -> 483 MB.

@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 from functools import cached_property, partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablepulse.functions.general import named, sums, total
@@ -17,7 +17,7 @@ from tablepulse.functions.measures import has_state
 from tablepulse.functions.tables import TABLE, is_tracked
 from tablepulse.functions.times import day_of, moment
 from tablepulse.operators.joins import lookup
-from tablepulse.operators.spreading import SpreadRows, spread, spread_join, task_count
+from tablepulse.operators.spreading import KeyCounts, SpreadRows, spread, spread_join, task_count
 from tablepulse.settings import NoiseRules, Settings
 from tablepulse.sources.files import Location
 from tablepulse.sources.inputs import Sources
@@ -56,11 +56,15 @@ class QueryLog:
 
     Methods that take ``columns`` carry only those columns or expressions of the query along, so
     nothing else is read or shuffled.
+
+    Attributes:
+        query_count: The rows of ``queries``, if an earlier pass has counted them.
     """
 
     queries: DataFrame
     query_tables: DataFrame
     noise: NoiseRules = NoiseRules()
+    query_count: int | None = None
 
     @classmethod
     def of(cls, sources: Sources, noise: NoiseRules, *columns: str) -> QueryLog:
@@ -70,15 +74,18 @@ class QueryLog:
 
     def where(self, condition: Column) -> QueryLog:
         """The log of the queries that meet a condition."""
-        return replace(self, queries=self.queries.where(condition))
+        return replace(self, queries=self.queries.where(condition), query_count=None)
 
     def during(self, window: Column) -> QueryLog:
         """:meth:`where` for a span of time, whose range of ids is pushed into the access scan.
 
         Accesses have no time of their own, so a run over a few days would otherwise read them all.
+        The pass that finds the range also counts the queries.
         """
-        queries = self.queries.where(window)
-        return QueryLog(queries, self.query_tables.where(within_ids_of(queries)), self.noise)
+        queries, seen = self.queries.where(window), Observation()
+        ids = queries.select("query_id").observe(seen, F.count("*").alias("count"))
+        accesses = self.query_tables.where(within_ids_of(ids))
+        return QueryLog(queries, accesses, self.noise, seen.get["count"])
 
     def only_reads(self) -> QueryLog:
         """The log without writes and without accesses of unknown direction."""
@@ -112,7 +119,7 @@ class QueryLog:
     @cached_property
     def access_count(self) -> int:
         """The rows of ``query_tables``, by which the tasks that work on them are sized."""
-        return self.query_tables.count()
+        return self._counted_ids.count if self._counted_ids else self.query_tables.count()
 
     def spread_by_touch(self, accesses: DataFrame) -> DataFrame:
         """Accesses of this log in small tasks, ready to be grouped by query and table."""
@@ -127,7 +134,14 @@ class QueryLog:
         count = self._rows_to_join()
         dealt = replace(self, queries=spread(self.queries, ["query_id"], count))
         queries = dealt.finished_queries(*columns)
-        accesses = spread_join(self.tracked_tables(), queries, ["query_id"], count, spread_by=TABLE)
+        accesses = spread_join(
+            self.tracked_tables(),
+            queries,
+            ["query_id"],
+            count,
+            spread_by=TABLE,
+            counted=self._counted_ids,
+        )
         return (
             self.spread_by_touch(accesses)
             .groupBy(*queries.columns, *TABLE)
@@ -168,11 +182,19 @@ class QueryLog:
         log = self.during(reduce(or_, (span.holds() for span in spans.values())))
         return split_by_span(spans, partial(log.touches, "usr", "source"))
 
+    @cached_property
+    def _counted_ids(self) -> KeyCounts | None:
+        """The accesses by query, if the log is known to be so long that its join will need them."""
+        if self.query_count is None or task_count(self.query_count) <= 1:
+            return None
+        return KeyCounts.of(self.query_tables, ["query_id"], self.query_count)
+
     def _rows_to_join(self) -> int:
         """The rows that size the join; 0 leaves a short log to Spark, which may broadcast it."""
-        if task_count(self.access_count) <= 1 or task_count(logged := self.queries.count()) <= 1:
+        if task_count(self.access_count) <= 1:
             return 0
-        return max(self.access_count, logged)
+        logged = self.queries.count() if self.query_count is None else self.query_count
+        return max(self.access_count, logged) if task_count(logged) > 1 else 0
 
 
 def split_by_span(

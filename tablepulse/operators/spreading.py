@@ -6,9 +6,10 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tablepulse.functions.general import total
 from tablepulse.sources.scratch import materialize_counting
 
 ROWS_PER_TASK = 250_000
@@ -39,12 +40,20 @@ def spread(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
 
 
 def spread_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], count: int, spread_by: Sequence[str]
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    count: int,
+    spread_by: Sequence[str],
+    counted: KeyCounts | None = None,
 ) -> DataFrame:
-    """An inner join of up to ``count`` rows to few of ``other`` per key, in small tasks."""
+    """An inner join of up to ``count`` rows to few of ``other`` per key, in small tasks.
+
+    It saves a pass if the keys of ``rows``, or of a table that holds them, are already ``counted``.
+    """
     if task_count(count) <= 1:
         return rows.join(other, list(keys))
-    return SpreadRows.of(rows, keys, count, spread_by).join(other)
+    return SpreadRows.of(rows, keys, count, spread_by, counted).join(other)
 
 
 def spread_aggregate(
@@ -58,61 +67,90 @@ def spread_aggregate(
     if task_count(count) > 1:
         dealt = SpreadRows.of(rows, keys, count, spread_by)
         rows = dealt.rows
-        if dealt.hot is not None:
+        if dealt.counted.hot is not None:
             rows = spread(rows.groupBy(*keys, "_tile").agg(*totals), keys, count)
     return rows.groupBy(*keys).agg(*totals)
 
 
 @dataclass(frozen=True)
-class SpreadRows:
-    """Rows :func:`spread` by key, those of a hot key over several tasks.
+class KeyCounts:
+    """How many rows there are and which of their keys are hot, from one pass.
 
-    Spark splits no hot key once the number of tasks is stated. So the rows are read twice, first to
-    count them. They are counted per bucket of keys, as a count per key would hold about as many
-    entries in a task as it reads rows.
+    Rows are counted per bucket of keys, as a count per key would hold about as many entries in a
+    task as it reads rows.
 
     Attributes:
         hot: Each ``_bucket`` that takes several ``_tiles``, if there is any.
     """
 
+    keys: Sequence[str]
+    count: int
+    buckets: int
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], expected: int) -> KeyCounts:
+        """Count rows in as many buckets as ``expected`` rows need, or more if those are too few."""
+        buckets = max(task_count(expected) * _BUCKETS_PER_TASK, _FEWEST_BUCKETS)
+        sizes, seen = rows.groupBy(_bucket(keys, buckets)).count(), Observation()
+        needed = F.ceil(F.col("count") * _TILES_PER_TASK / ROWS_PER_TASK).alias("_tiles")
+        tiles = sizes.observe(seen, total("count").alias("count")).select("_bucket", needed)
+        hot, hot_buckets = materialize_counting(tiles.where("_tiles > 1"))
+        count = seen.get["count"]
+        # Once the average bucket fills over half a tile, ordinary keys begin to pass for hot.
+        if 2 * task_count(count) * _TILES_PER_TASK > buckets:
+            return cls.of(rows, keys, count)
+        return cls(keys, count, buckets, hot if hot_buckets else None)
+
+    def with_tiles(self, rows: DataFrame) -> DataFrame:
+        """Rows with the number of ``_tiles`` that their key takes, given that any key is hot."""
+        marked = rows.select("*", _bucket(self.keys, self.buckets))
+        return marked.join(self.hot, "_bucket", "left").fillna(1, ["_tiles"]).drop("_bucket")
+
+
+@dataclass(frozen=True)
+class SpreadRows:
+    """Rows :func:`spread` by key, those of a hot key over several tasks.
+
+    Spark splits no hot key once the number of tasks is stated. So the rows are read twice, first to
+    count them.
+    """
+
     rows: DataFrame
     keys: Sequence[str]
     count: int
-    hot: DataFrame | None = None
+    counted: KeyCounts
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], count: int, spread_by: Sequence[str]
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        count: int,
+        spread_by: Sequence[str],
+        counted: KeyCounts | None = None,
     ) -> SpreadRows:
         """Deal up to ``count`` rows out, those of a hot bucket to its tiles by ``spread_by``."""
-        needed = F.ceil(F.count("*") * _TILES_PER_TASK / ROWS_PER_TASK).alias("_tiles")
-        buckets = rows.groupBy(_bucket(keys, count)).agg(needed)
-        hot, hot_buckets = materialize_counting(buckets.where("_tiles > 1"))
-        if not hot_buckets:
-            return cls(spread(rows, keys, count), keys, count)
+        counted = counted or KeyCounts.of(rows, keys, count)
+        if counted.hot is None:
+            return cls(spread(rows, keys, count), keys, count, counted)
         one = F.pmod(F.xxhash64(*spread_by), F.col("_tiles"))
-        dealt = _with_tiles(rows, keys, count, hot).withColumn("_tile", one).drop("_tiles")
-        return cls(spread(dealt, [*keys, "_tile"], count), keys, count, hot)
+        dealt = counted.with_tiles(rows).withColumn("_tile", one).drop("_tiles")
+        return cls(spread(dealt, [*keys, "_tile"], count), keys, count, counted)
 
     def join(self, other: DataFrame) -> DataFrame:
         """An inner join to few rows of ``other`` per key, which go to each tile of their key."""
         keys = list(self.keys)
-        if self.hot is not None:
+        if self.counted.hot is not None:
             each = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
-            other = _with_tiles(other, keys, self.count, self.hot).withColumn("_tile", each)
+            other = self.counted.with_tiles(other).withColumn("_tile", each)
             keys.append("_tile")
         other = spread(other.drop("_tiles"), keys, self.count)
         # Unasked, Spark would still hand every task the whole of a side whose files are small.
         return self.rows.join(other.hint("merge"), keys).drop("_tile")
 
 
-def _bucket(keys: Sequence[str], count: int) -> Column:
-    buckets = max(task_count(count) * _BUCKETS_PER_TASK, _FEWEST_BUCKETS)
+def _bucket(keys: Sequence[str], buckets: int) -> Column:
     # As text, a key hashes alike where one side holds it in a narrower integer than the other.
     texts = (F.col(key).cast("string") for key in keys)
     return F.pmod(F.xxhash64(*texts), F.lit(buckets)).alias("_bucket")
-
-
-def _with_tiles(rows: DataFrame, keys: Sequence[str], count: int, hot: DataFrame) -> DataFrame:
-    marked = rows.select("*", _bucket(keys, count)).join(hot, "_bucket", "left")
-    return marked.fillna(1, ["_tiles"]).drop("_bucket")

@@ -4,8 +4,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tablepulse import Settings
+from tablepulse.models.log import QueryLog, backfill_window
+from tablepulse.operators import spreading
 from tablepulse.plans.daily import MODELS, describe_models, model_table, run_models
 from tablepulse.sources.inputs import Sources
 from tests.support import access, employee, listed, pick, query, write_inputs
@@ -73,3 +76,38 @@ def test_an_update_without_new_queries_keeps_the_stored_rows(odd_log, folder):
         run_models(odd_log, folder, TODAY.earlier(days_back))
     figures = pick(describe_models(folder), "run_mode", "row_count", "query_total")
     assert figures == [("incremental", 1, 1)] * 3
+
+
+def test_a_long_log_is_not_scanned_just_to_be_counted(odd_log, folder, inputs_read, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 2)
+    run_models(odd_log, folder, TODAY, ["user_access"])
+
+    accesses = model_table(folder, "user_access").read()
+    counts = pick(accesses, "employee_name", "query_count", "read_count")
+    assert counts == [(None, 1, 1), ("Ann Lee", 2, 3)]
+    # Besides the model's write, one step finds the range of ids and one the hot queries.
+    assert inputs_read.count("completed_queries") == 2
+    assert inputs_read.count("query_tables") == 2
+
+
+@pytest.mark.parametrize("rows_per_task", [2, 1000])
+def test_a_span_counts_repeated_and_null_ids_too(odd_log, monkeypatch, rows_per_task):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", rows_per_task)
+    log = QueryLog.of(odd_log, TODAY.noise).during(backfill_window(TODAY).holds())
+    assert (log.query_count, log.access_count) == (5, 4)
+
+
+@pytest.mark.parametrize("table", ["completed_queries", "query_tables"])
+@pytest.mark.parametrize("nothing", ["false", "query_id % 100 = 99"])
+def test_a_span_of_an_empty_log_has_no_activity(odd_log, monkeypatch, table, nothing):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 2)
+    log = QueryLog.of(odd_log.using(**{table: odd_log[table].where(nothing)}), TODAY.noise)
+    assert log.during(backfill_window(TODAY).holds()).activity().isEmpty()
+
+
+def test_far_more_rows_than_expected_make_no_ordinary_key_hot(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(spreading, "_FEWEST_BUCKETS", 1)
+    rows = spark.range(50_000).select(F.greatest("id", F.lit(10_000)).alias("key"))
+    counted = spreading.KeyCounts.of(rows, ["key"], expected=1000)
+    assert (counted.count, counted.hot.count()) == (50_000, 1)
