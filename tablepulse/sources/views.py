@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -16,7 +17,9 @@ def publish_view(table: StoredTable, schema: str, name: str) -> None:
     The table's folders are the partitions of an external table, and the view names those of the
     current version. Altering it is one step, so a reader sees either version whole.
     """
-    spark, columns = table.location.spark, table.read().schema
+    # The columns are known without opening any date, which would cost a listing task for each.
+    since = date.max if table.partition_by else None
+    spark, columns = table.location.spark, table.read(since).schema
     files = _external_table(table, f"{schema}._{name}", columns)
     if folders := table.folders():
         partitions = (f"PARTITION ({', '.join(_equalities(folder))})" for folder in folders)

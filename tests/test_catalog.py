@@ -1,6 +1,7 @@
 """Running on named tables of the session's own catalog, and publishing the models there."""
 
 from dataclasses import replace
+from datetime import date
 from uuid import uuid4
 
 import pytest
@@ -11,7 +12,9 @@ from tablepulse.plans.catalog import published_overview, run_in_catalog
 from tablepulse.plans.daily import MODELS, model_table, needed_columns
 from tablepulse.reports import jobs
 from tablepulse.sources.inputs import SourceError
-from tests.support import assert_matches_sql, assert_same_rows
+from tablepulse.sources.store import StoredTable
+from tablepulse.sources.views import publish_view
+from tests.support import assert_matches_sql, assert_same_rows, configured
 
 TODAY = Settings()
 
@@ -49,6 +52,21 @@ def test_published_models_show_their_current_rows_and_descriptions(spark, messy_
     assert_matches_sql(overview, messy_dir, definition("published_overview"))
 
 
+@pytest.mark.parametrize("days", [0, 3])
+def test_publishing_starts_no_job_to_list_the_dates(spark, folder, days):
+    rows = [(n, date(2025, 6, day + 1)) for day in range(days) for n in (None, 1, 1)]
+    table = StoredTable(folder, "day").overwrite(spark.createDataFrame(rows, "n int, day date"))
+    name, context = f"days_{uuid4().hex}", spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        with configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1"}):
+            publish_view(table, "default", name)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(spark.table(name).collect(), rows)
+    assert not context.statusTracker().getJobIdsForGroup(name)
+
+
 def test_a_name_that_cannot_be_found_fails_the_run_before_it_writes(spark, names):
     listings = listing_as_of(spark, names, TODAY.run_date)
     with pytest.raises(SourceError, match="default.gone is missing"):
